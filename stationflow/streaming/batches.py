@@ -1,0 +1,103 @@
+"""Micro-batches that run batch operators and carry small tables from one batch to the next.
+
+Spark's keyed state hands all rows of a key to one task. Work that needs a station's rows in order therefore runs here,
+in ``foreachBatch``, where a hot station is split like in any batch job. What a batch carries over is written beside the
+query's checkpoint under the batch's number, so a batch that is run again starts from the same state and finds whatever
+it had already finished.
+"""
+
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from stationflow.functions.times import EPOCH, MICROSECOND, instant, micros
+from stationflow.sources.folders import Folder, OwnFolder
+from stationflow.sources.workspace import fresh_folder, working_scope
+from stationflow.streaming.feed import Feed
+from stationflow.streaming.running import start
+
+_BEFORE_ANY_ARRIVAL = datetime(1900, 1, 1, tzinfo=UTC)
+_CLOCK = "clock="
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """One batch of a feed.
+
+    ``clock`` is the newest arrival so far and ``earlier_clock`` what it was before this batch. ``load`` names this
+    batch's appends, which makes them safe to repeat. ``tables`` is for tables that outlive single batches.
+    """
+
+    rows: DataFrame
+    load: str
+    clock: datetime
+    earlier_clock: datetime
+    tables: Folder
+    _before: Folder
+    _after: Folder
+
+    def arrival(self) -> Column:
+        """When a row became known: ``received_at``, unless it was published after the clock had moved past that."""
+        return F.greatest("received_at", instant(self.earlier_clock))
+
+    def recall(self, name: str, schema: StructType) -> DataFrame:
+        """What the previous batch remembered under ``name``; nothing in the first batch."""
+        folder = self._before / name
+        return folder.read(schema) if folder.exists() else folder.spark.read.schema(schema).parquet().limit(0)
+
+    def remember(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` for the next batch to recall, and return them as written."""
+        folder = self._after / name
+        if not folder.exists():
+            staged = fresh_folder(self._after, "_staging") / "rows"
+            rows.write.parquet(staged.path)
+            staged.publish_as(folder)
+        return folder.read(rows.schema)
+
+    def held(self, name: str, schema: StructType) -> DataFrame:
+        """The rows that earlier calls of ``hold`` have not let go yet."""
+        return self.recall(name, StructType([*schema]).add("_ready", "boolean")).where(~F.col("_ready")).drop("_ready")
+
+    def hold(self, name: str, rows: DataFrame, ready: Column) -> DataFrame:
+        """Hold ``rows`` back until they are ``ready``. Returns those that are now, from this batch or earlier ones."""
+        waiting = self.held(name, rows.schema).unionByName(rows).withColumn("_ready", ready)
+        return self.remember(name, waiting).where("_ready").drop("_ready")
+
+
+def start_batches(
+    feed: Feed, handle: Callable[[MicroBatch], None], checkpoint: Folder, every: timedelta | None = None
+) -> StreamingQuery:
+    """Call ``handle`` for each batch of a feed."""
+    spark, carried = checkpoint.spark, checkpoint / "carried"
+    made_in_this_run: deque[OwnFolder] = deque()
+
+    def run(rows: DataFrame, number: int) -> None:
+        before, after = carried / str(number - 1), carried / str(number)
+        if not after.exists():
+            made_in_this_run.append(OwnFolder(spark, after.create().path))
+        earlier_clock = _read_clock(before) if number else _BEFORE_ANY_ARRIVAL
+        newest = rows.agg(F.unix_micros(F.max(feed.clock))).first()[0]
+        clock = earlier_clock if newest is None else max(earlier_clock, EPOCH + newest * MICROSECOND)
+        (after / f"{_CLOCK}{micros(clock - EPOCH)}").create()
+
+        # The query's id lasts as long as its checkpoint, so two streams into one table never share a load name.
+        load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+        with working_scope(spark):
+            handle(MicroBatch(rows.where(feed.is_row()), load, clock, earlier_clock, checkpoint / "tables", before, after))
+        while len(made_in_this_run) > 2:
+            made_in_this_run.popleft().remove()
+
+    return start(feed.stream().writeStream.foreachBatch(run), checkpoint, every)
+
+
+def _read_clock(folder: Folder) -> datetime:
+    marks = folder.children(_CLOCK)
+    if not marks:
+        raise FileNotFoundError(f"the state of the previous batch is missing from {folder.path}")
+    return EPOCH + int(marks[0].removeprefix(_CLOCK)) * MICROSECOND
