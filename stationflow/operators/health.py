@@ -108,7 +108,7 @@ def station_availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
             F.count_if(~quarter_of("ts").eqNullSafe(quarter_of("previous_ts"))).alias("intervals_heard"),
             (quarter_of(F.max("ts")) - quarter_of(F.min("ts")) + 1).alias("intervals_expected"),
-            whole(F.max(elapsed("previous_ts", "ts")), SECOND).alias("longest_gap_seconds"),
+            whole(F.nullifzero(F.max(elapsed("previous_ts", "ts"))), SECOND).alias("longest_gap_seconds"),
         )
     )
     return (
