@@ -4,9 +4,6 @@
 old archives.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,12 +74,15 @@ def feels_like(temperature: Column, speed: Column, chill: Column, heat: Column,
 def beaufort(speed: Column) -> Column:
     """Force 0 to 12. A speed on a bound takes the higher force."""
     reached = speed + _HAIR
-    return reduce(add, ((reached >= bound).cast("int") for bound in BEAUFORT_BOUNDS))
+    forces = F.when(speed.isNull(), None)
+    for force, bound in enumerate(BEAUFORT_BOUNDS):
+        forces = forces.when(reached < bound, force)
+    return forces.otherwise(len(BEAUFORT_BOUNDS))
 
 
 def compass_point(degrees: Column) -> Column:
-    sector = (((degrees + 11.25) / 22.5) % 16).cast("int")
-    return F.get(F.lit(list(COMPASS_POINTS)), F.pmod(sector, 16))
+    sector = ((degrees + 11.25) / 22.5).try_cast("long")
+    return F.get(F.lit(list(COMPASS_POINTS)), F.pmod(sector, 16).cast("int"))
 
 
 def _quadratic(x: Column, constant: Column | float, linear: Column | float, square: Column | float) -> Column:

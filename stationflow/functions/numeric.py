@@ -14,16 +14,13 @@ def finite(name: str) -> Column:
 
 
 def rounded(name: str, places: int = 2) -> Column:
-    """The named measure, rounded with ties going up.
+    """The named measure rounded as ``floor(x * 10**places + 0.500001) / 10**places``: ties go up.
 
     Means of one-decimal readings often fall on a tie, where the last bit of a floating sum would decide. The extra
-    millionth makes the result independent of summation order, and so of partitioning. Values too large for ``floor``
-    have no decimals worth rounding and pass unchanged.
+    millionth makes the result independent of summation order, and so of partitioning. ``rint`` stands in for ``floor``,
+    which overflows on absurd values, and adding 0 turns -0.0 into 0.0.
     """
-    return F.expr(
-        f"CASE WHEN abs(`{name}`) < 1e14 THEN floor(`{name}` * 1e{places} + 0.500001D) / 1e{places}"
-        f" WHEN abs(`{name}`) < double('inf') THEN `{name}` END"
-    )
+    return F.expr(f"rint(`{name}` * 1e{places} + 1e-6) / 1e{places} + 0D")
 
 
 def round_doubles(rows: DataFrame, keep: Collection[str] = (), whole: Collection[str] = ()) -> DataFrame:

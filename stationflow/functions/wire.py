@@ -1,12 +1,13 @@
 """Strict JSON decoding for what receivers send, and URL encoding for what networks expect."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_QUOTED_DECIMAL = r'\A"[+-]?(\d+(\.\d*)?|\.\d+)"\z'
 # Variant types of JSON integers. Those beyond 64 bits are decimals of 19 digits or more.
 _INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
 
@@ -19,13 +20,13 @@ def sealed_json(text: Column, keys: Iterable[str]) -> Column:
     are read as variants, which keep ``5`` and ``"5"`` apart.
     """
     fields = ", ".join(f"`{key}` variant" for key in keys)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.from_json(wrapped, f"array<struct<{fields}, _seal variant>>", _STANDARD_JSON)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(wrapped, f"array<struct<{fields}, _seal string>>", _STANDARD_JSON)
 
 
 def unseal(sealed: Column, text: Column) -> Column:
     """The object that ``sealed_json`` parsed, or null unless ``text`` is exactly one standard JSON object."""
-    intact = (F.size(sealed) == 2) & (F.get(sealed, 1)["_seal"].try_cast("long") == F.xxhash64(text))
+    intact = (F.size(sealed) == 2) & (F.get(sealed, 1)["_seal"] == _seal(text))
     return F.when(intact, F.get(sealed, 0))
 
 
@@ -39,19 +40,38 @@ def json_integer_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(_INTEGER_TYPE), value.cast("string"))
 
 
-def json_number(value: Column) -> Column:
-    """A number, a quoted plain decimal, or a boolean as 1 or 0; null for anything else."""
-    usable = (F.schema_of_variant(value) != "STRING") | value.cast("string").rlike(_PLAIN_DECIMAL)
-    return F.when(usable, value.try_cast("double"))
+def json_numbers(values: Column) -> Column:
+    """For an array of values, each finite number, quoted plain decimal, or boolean as 1 or 0; null for anything else.
+
+    Going by the values' JSON spelling is several times faster than casting variants.
+    """
+
+    def number(spelling: Column) -> Column:
+        return (
+            F.when(F.ascii(spelling).between(ord("-"), ord("9")), spelling)
+            .when(spelling == "true", "1")
+            .when(spelling == "false", "0")
+            .when(spelling.rlike(_QUOTED_DECIMAL), F.btrim(spelling, F.lit('"')))
+            .cast("double")
+        )
+
+    numbers = F.transform(F.transform(values, lambda value: F.to_json(value)), number)
+    return F.transform(numbers, lambda value: F.when(F.abs(value) < math.inf, value))
 
 
 def decimal_text(number: Column) -> Column:
     """A plain decimal to six places, without trailing zeros but with at least one decimal: 68.0, 0.0004."""
+    # Nearly all reported values have two decimals at most, and a cast spells those the right way at far less cost.
+    is_short = (F.rint(number * 100) / 100 == number) & (F.abs(number) < 1e7)
     beyond_decimals = F.when(number.isNotNull(), F.format_string("%.6f", number))
     six_places = F.coalesce(number.try_cast("decimal(38,6)").cast("string"), beyond_decimals)
-    return F.regexp_replace(six_places, r"0{1,5}\z", "")
+    return F.when(is_short, (number + 0.0).cast("string")).otherwise(F.regexp_replace(six_places, r"0{1,5}\z", ""))
 
 
 def form_encode(text: Column) -> Column:
     """Form encoding that leaves exactly the unreserved characters of RFC 3986 alone, unlike ``url_encode``."""
     return F.replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))

@@ -42,10 +42,9 @@ def upsert_summaries(readings: DataFrame, archive: Archive, interval: timedelta
 
     Returns the merged rows with their ``outcome``, and the id each had before as ``previous_id``.
     """
-    stored = archive.read()
-    merged = materialize(merge_summaries(stored, summarize(readings, interval)), "merged")
+    merged = materialize(merge_summaries(archive.read(), summarize(readings, interval)), "merged")
     is_new = F.col("weatherreport_id").isNull()
-    archive.replace(merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), stored)))
+    archive.replace(merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), archive.last_id())))
     return merged.withColumnRenamed("weatherreport_id", "previous_id")
 
 
@@ -80,6 +79,6 @@ def export_summaries(summaries: DataFrame, target: Archive | DatabaseTable, refu
     refusals.append(checked.where(~fits).join(refusals.read(), SUMMARY_KEY, "left_anti"))
 
     target.create_if_missing()
-    stored = target.read()
     narrowed = {name: F.col(name).cast("float") for name in schemas.doubles_of(schemas.SUMMARIES)}
-    target.append(with_new_ids(checked.where(fits).withColumns(narrowed).join(stored, SUMMARY_KEY, "left_anti"), stored))
+    missing = checked.where(fits).withColumns(narrowed).join(target.read(), SUMMARY_KEY, "left_anti")
+    target.append(with_new_ids(missing, target.last_id()))

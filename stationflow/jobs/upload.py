@@ -15,7 +15,7 @@ from stationflow.sources.workspace import materialize
 
 
 def attempt_all(requests: DataFrame, transport: Transport, connections: int = 1) -> DataFrame:
-    """``send_requests`` spread over all tasks by the full key, so that no task gets all of a busy station or network."""
+    """``send_requests`` spread over all tasks by the full key, so that none gets a whole station or network."""
     return send_requests(requests.repartition(parallelism(requests.sparkSession), *REQUEST_KEY), transport, connections)
 
 
@@ -26,8 +26,7 @@ def deliver(requests: DataFrame, transport: Transport, outcomes: Table, connecti
     """
     if outcomes.exists():
         requests = _unacknowledged(requests, outcomes)
-    # Written in the stage that sends, so that losing an executor later cannot make Spark send again.
-    return outcomes.append(materialize(attempt_all(requests, transport, connections), "attempts"))
+    return outcomes.append(attempt_all(requests, transport, connections))
 
 
 def upload(

@@ -35,7 +35,10 @@ def temperature_bias_calibration(
         observations.where(~F.col("crowded"))
         .select(*_CELL_HOUR, "device_id", "temperature_c")
         .groupBy(*CELL)
-        .applyInArrow(lambda cell: _fit_in_task(cell, iterations), "device_id long, n_hours long, bias_c double, residual_c double")
+        .applyInArrow(
+            lambda cell: _fit_in_task(cell, iterations),
+            "device_id long, n_hours long, bias_c double, residual_c double",
+        )
     )
     if not sizes.where("crowded").isEmpty():
         fits = fits.unionByName(_fit_with_joins(materialize(observations.where("crowded"), "crowded"), iterations))

@@ -34,25 +34,27 @@ _IQR_PER_DEVIATION = 1.349
 def sensor_fault_scores(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Every station-day with its symptoms, a ``fault_score``, its ``main_symptom`` and its ``ranking`` within the day.
 
-    The score is the Mahalanobis distance from the fleet's ordinary days. It allows for measures that move together, so a
-    weak signal with a matching noise ratio is normal and the same signal with a mismatched one is not.
+    The score is the Mahalanobis distance from the fleet's ordinary days. It allows for measures that move together, so
+    a weak signal with a matching noise ratio is normal and the same signal with a mismatched one is not.
     """
     days = materialize(station_days(readings, devices), "station-days")
     centre, precision = _normal_behaviour(days)
     # A symptom that could not be observed counts as normal.
-    offsets = {f"_{name}": F.coalesce(F.col(name) - float(mean), F.lit(0.0)) for name, mean in zip(SYMPTOMS, centre)}
-    shares = {
-        own: F.col(own) * sum(float(weight) * F.col(other) for other, weight in zip(offsets, row))
-        for own, row in zip(offsets, precision)
-    }
-    largest = F.greatest(*(F.struct(F.col(f"_{name}").alias("share"), F.lit(name).alias("name")) for name in SYMPTOMS))
-    scored = (
-        days.withColumns(offsets)
-        .withColumns(shares)
-        .withColumns({"fault_score": F.sqrt(F.abs(sum(map(F.col, shares)))), "main_symptom": largest["name"]})
-        .drop(*shares)
+    offsets = F.array(*(F.zeroifnull(F.col(name) - float(mean)) for name, mean in zip(SYMPTOMS, centre)))
+    # Each symptom's share of the squared distance.
+    shares = F.zip_with(
+        "offsets",
+        F.lit(precision.tolist()),
+        lambda own, row: own * _sum(F.zip_with(row, "offsets", lambda a, b: a * b)),
+    )
+    main = F.element_at(F.lit(list(SYMPTOMS)), F.array_position("shares", F.array_max("shares")).cast("int"))
+    scored = materialize(
+        days.withColumn("offsets", offsets)
+        .withColumn("shares", shares)
+        .select(*days.columns, F.sqrt(F.abs(_sum(F.col("shares")))).alias("fault_score"), main.alias("main_symptom"))
         .transform(round_doubles)
-        .withColumn("worst_first", -F.col("fault_score"))
+        .withColumn("worst_first", -F.col("fault_score")),
+        "scores",
     )
     return ordered.scan(scored, ["obs_date"], ["worst_first", "device_id"], ranking=ordered.row_number()).select(
         "obs_date", "ranking", "device_id", "fault_score", "main_symptom", "n_readings", *SYMPTOMS
@@ -93,6 +95,10 @@ def station_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+
 def _normal_behaviour(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and inverse covariance of the symptoms over ordinary days, so that faults do not pass for normal."""
     floors = np.array(list(SYMPTOMS.values()))
@@ -101,7 +107,10 @@ def _normal_behaviour(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     spread = np.maximum((high - low) / _IQR_PER_DEVIATION, floors)
 
     scaled = days.select(
-        *(F.coalesce((F.col(n) - float(m)) / float(s), F.lit(0.0)).alias(n) for n, m, s in zip(SYMPTOMS, median, spread))
+        *(
+            F.coalesce((F.col(n) - float(m)) / float(s), F.lit(0.0)).alias(n)
+            for n, m, s in zip(SYMPTOMS, median, spread)
+        )
     )
     ordinary = scaled.where(F.greatest(*map(F.abs, SYMPTOMS)) <= NORMAL_WITHIN)
     products = (F.array(*(F.avg(F.col(a) * F.col(b)) for b in SYMPTOMS)) for a in SYMPTOMS)

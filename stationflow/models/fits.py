@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.numeric import round_doubles
+from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
 
 MIN_READINGS = 30
@@ -77,17 +78,14 @@ def _weibull_step(histogram: DataFrame, fitting: DataFrame) -> DataFrame:
     """
     k, x, copies = F.col("shape_k"), F.col("log_speed") - F.col("top"), F.col("copies")
     weight = copies * F.exp(k * x)
-    # As one struct, so that Spark may split a hot device in the join without regard for this grouping.
-    fit = F.struct("device_id", "n_readings", "top", "shape_k", "above", "below")
     sums = (
-        histogram.join(fitting, "device_id")
-        .groupBy(fit.alias("fit"))
+        look_up(histogram, fitting, "device_id")
+        .groupBy("device_id", "n_readings", "top", "shape_k", "above", "below")
         .agg(
             (F.sum(copies * x) / F.sum(copies)).alias("plain"),
             (F.sum(weight) / F.sum(copies)).alias("mass"),
             *((F.sum(weight * x**power) / F.sum(weight)).alias(f"m{power}") for power in (1, 2, 3)),
         )
-        .select("fit.*", "plain", "mass", "m1", "m2", "m3")
     )
     m1, m2, m3, plain = map(F.col, ("m1", "m2", "m3", "plain"))
     excess, variance = m1 - 1 / k - plain, m2 - m1 * m1
@@ -110,6 +108,17 @@ def _weibull_step(histogram: DataFrame, fitting: DataFrame) -> DataFrame:
                 F.least(F.sqrt(above * below), 2 * above)
             ),
         )
-        .withColumn("scale_ms", F.exp(F.col("top") + (F.ln("mass") + step * m1 + step * step * variance / 2) / F.col("next_k")))
-        .select("device_id", "n_readings", "top", F.col("next_k").alias("shape_k"), "scale_ms", "above", "below", "converged")
+        .withColumn(
+            "scale_ms", F.exp(F.col("top") + (F.ln("mass") + step * m1 + step * step * variance / 2) / F.col("next_k"))
+        )
+        .select(
+            "device_id",
+            "n_readings",
+            "top",
+            F.col("next_k").alias("shape_k"),
+            "scale_ms",
+            "above",
+            "below",
+            "converged",
+        )
     )

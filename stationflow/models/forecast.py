@@ -35,7 +35,9 @@ def temperature_forecast(readings: DataFrame, devices: DataFrame, cutoff: dateti
         .withColumns({"actual_c": _at(current, hours_ahead), **features}),
         "forecast-features",
     )
-    known = hours.where(F.col("actual_c").isNotNull() & (shifted("hour_start", (hours_ahead + 1) * HOUR) <= instant(cutoff)))
+    known = hours.where(
+        F.col("actual_c").isNotNull() & (shifted("hour_start", (hours_ahead + 1) * HOUR) <= instant(cutoff))
+    )
     change = _fit_linear(known.withColumn("label", _plausible(F.col("actual_c") - current)), list(features))
     return (
         hours.where(F.col("hour_start") >= instant(cutoff))
@@ -47,26 +49,34 @@ def temperature_forecast(readings: DataFrame, devices: DataFrame, cutoff: dateti
 def rain_nowcast(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """For each device-hour from ``cutoff`` on, the probability of rain in the next hour, beside what happened.
 
-    An hour's situation is whether it is wet, how late in it rain was last seen, and whether the hour before was wet. The
-    probability is how often rain followed that situation before the cutoff, pulled towards the rate for wet or dry hours
-    in general where the situation was rare.
+    An hour's situation is whether it is wet, how late in it rain was last seen, and whether the hour before was wet.
+    The probability is how often rain followed that situation before the cutoff, pulled towards the rate for wet or dry
+    hours in general where the situation was rare.
     """
     wet_now, wet_next = F.col("wet_now"), F.col("wet_next")
     quarter = F.pmod(whole(F.unix_micros("ts"), QUARTER_HOUR), 4) + 1
     hours = materialize(
-        _numbered(hourly(readings, F.max(F.when(F.col("rainfall_mm") > 0, quarter).otherwise(0)).alias("last_wet_quarter")))
+        _numbered(
+            hourly(readings, F.max(F.when(F.col("rainfall_mm") > 0, quarter).otherwise(0)).alias("last_wet_quarter"))
+        )
         .withColumn("wet_now", F.col("last_wet_quarter") > 0)
         .withColumns({"wet_before": is_true(_at(wet_now, -1)), "wet_next": _at(wet_now, 1)}),
         "nowcast-features",
     )
     known = hours.where(wet_next.isNotNull() & (shifted("hour_start", 2 * HOUR) <= instant(cutoff)))
     # With no history at all, the best guess is that the weather mostly stays as it is.
-    nowcast = hours.where(F.col("hour_start") >= instant(cutoff)).withColumn("probability", F.when(wet_now, 0.6).otherwise(0.1))
+    nowcast = hours.where(F.col("hour_start") >= instant(cutoff)).withColumn(
+        "probability", F.when(wet_now, 0.6).otherwise(0.1)
+    )
+    prior = PRIOR_WEIGHT * F.col("probability")
     for situation in (["wet_now"], ["last_wet_quarter", "wet_before"]):
         # At most ten rows.
         seen = known.groupBy(*situation).agg(F.count("*").alias("hours"), F.count_if(wet_next).alias("followed"))
-        updated = (F.zeroifnull("followed") + PRIOR_WEIGHT * F.col("probability")) / (F.zeroifnull("hours") + PRIOR_WEIGHT)
-        nowcast = nowcast.join(F.broadcast(seen), situation, "left").withColumn("probability", updated).drop("hours", "followed")
+        nowcast = (
+            nowcast.join(F.broadcast(seen), situation, "left")
+            .withColumn("probability", (F.zeroifnull("followed") + prior) / (F.zeroifnull("hours") + PRIOR_WEIGHT))
+            .drop("hours", "followed")
+        )
     return nowcast.select("device_id", "hour_start", "wet_now", "wet_next", "probability")
 
 
@@ -115,5 +125,5 @@ def _fit_linear(examples: DataFrame, features: list[str]) -> Column:
     if not examples.agg(F.stddev_pop("label")).first()[0]:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, fitIntercept=False, standardization=False).fit(vectors)
-    return sum(float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
+    ridge = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, fitIntercept=False, standardization=False)
+    return sum(float(weight) * F.col(name) for name, weight in zip(features, ridge.fit(vectors).coefficients))

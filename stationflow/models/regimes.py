@@ -43,7 +43,10 @@ def weather_regimes(readings: DataFrame, k: int = 6, seed: int = 1) -> DataFrame
 def _nearest(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's ``label``."""
     options = (
-        F.struct(sum((axis - at) * (axis - at) for axis, at in zip(point, centre)).alias("distance"), F.lit(label).alias("label"))
+        F.struct(
+            sum((axis - at) * (axis - at) for axis, at in zip(point, centre)).alias("distance"),
+            F.lit(label).alias("label"),
+        )
         for label, centre in enumerate(centres)
     )
     return F.array_min(F.array(*options))

@@ -13,6 +13,7 @@ from stationflow.functions import geo
 from stationflow.functions.numeric import round_doubles
 from stationflow.operators.climate import hourly_temperature
 from stationflow.operators.proximity import nearest_stations, nearest_to, placed_devices
+from stationflow.session import parallelism
 from stationflow.sources.workspace import materialize
 
 NEIGHBOURS = 12
@@ -66,7 +67,12 @@ def grid_nodes(devices: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFr
         .withColumn("lon", around("lon"))
         .withColumn("lat", around("lat"))
         .where(F.abs("lat") <= half_turn // 2)
-        .withColumns({"lon": (F.pmod(F.col("lon") + half_turn, 2 * half_turn) - half_turn) / per_degree, "lat": F.col("lat") / per_degree})
+        .withColumns(
+            {
+                "lon": (F.pmod(F.col("lon") + half_turn, 2 * half_turn) - half_turn) / per_degree,
+                "lat": F.col("lat") / per_degree,
+            }
+        )
         .distinct()
     )
 
@@ -117,6 +123,8 @@ def krige(
     offsets = ((F.col("station")[axis] - F.col("point")[axis]).alias(axis) for axis in geo.AXES)
     return (
         sites.join(nearest_to(sites.select("point").distinct(), placed, neighbours, radius_m), "point")
+        # Sites are few bytes but much work, so they must not be coalesced by size.
+        .repartition(parallelism(sites.sparkSession), "lon", "lat")
         .withColumn("device_id", F.explode("nearest.neighbour_id"))
         .join(placed.select("device_id", F.col("point").alias("station")), "device_id")
         .join(temperatures, "device_id")

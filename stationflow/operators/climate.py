@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.numeric import round_doubles, total
-from stationflow.functions.times import HOUR, QUARTER_HOUR, elapsed, floor_time, micros, shifted, tick_after, utc_date, whole
+from stationflow.functions.times import (
+    HOUR,
+    QUARTER_HOUR,
+    elapsed,
+    floor_time,
+    micros,
+    shifted,
+    tick_after,
+    utc_date,
+    whole,
+)
 from stationflow.operators.devices import UNKNOWN_LOCATION
 from stationflow.operators.summary import latest_revisions
 
@@ -157,7 +167,9 @@ def fill_interval_gaps(readings: DataFrame, longest_gap: timedelta = 2 * HOUR) -
         return F.when(step == 0, start).otherwise(start + (end - start) * step / steps).alias(name)
 
     return round_doubles(
-        ticks.withColumn("next", F.lead(F.struct("tick", *measures)).over(Window.partitionBy("device_id").orderBy("tick")))
+        ticks.withColumn(
+            "next", F.lead(F.struct("tick", *measures)).over(Window.partitionBy("device_id").orderBy("tick"))
+        )
         .withColumn("steps", F.when(gap <= micros(longest_gap), whole(gap, QUARTER_HOUR)).otherwise(1))
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
         .select(

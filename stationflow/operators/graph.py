@@ -32,7 +32,11 @@ def tree_roots(links: DataFrame) -> DataFrame:
     nodes = materialize(links.withColumns(start), "ancestors")
     while not (climbing := nodes.where(~F.col("arrived"))).isEmpty():
         ancestors = nodes.select(F.col("node").alias("root"), F.struct("root", "hops", "arrived").alias("above"))
-        jump = {"root": F.col("above.root"), "hops": F.col("hops") + F.col("above.hops"), "arrived": F.col("above.arrived")}
+        jump = {
+            "root": F.col("above.root"),
+            "hops": F.col("hops") + F.col("above.hops"),
+            "arrived": F.col("above.arrived"),
+        }
         climbed = climbing.join(ancestors, "root").withColumns(jump).drop("above")
         nodes = materialize(nodes.where("arrived").unionByName(climbed), "ancestors")
     return nodes.drop("arrived")
@@ -60,7 +64,9 @@ def _contract(edges: DataFrame, chunk: int, depth: int) -> DataFrame:
     if remaining.isEmpty():
         return leaders.withColumnRenamed("leader", "component")
     above = _contract(remaining, chunk, depth + 1).withColumnRenamed("node", "leader")
-    return look_up(leaders, above, "leader", "left").select("node", F.coalesce("component", "leader").alias("component"))
+    return look_up(leaders, above, "leader", "left").select(
+        "node", F.coalesce("component", "leader").alias("component")
+    )
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -60,7 +60,11 @@ def detect_silence(
     return (
         arrivals.groupBy(by, floor_time("received_at", timeout))
         .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
-        .select(by, "last_heard", F.lead("first_heard").over(Window.partitionBy(by).orderBy("last_heard")).alias("resumed_at"))
+        .select(
+            by,
+            "last_heard",
+            F.lead("first_heard").over(Window.partitionBy(by).orderBy("last_heard")).alias("resumed_at"),
+        )
         .withColumn("ended_at", F.coalesce("resumed_at", now))
         .where(elapsed("last_heard", "ended_at") >= micros(timeout))
     )
@@ -93,7 +97,7 @@ def receiver_silence(packets: DataFrame, notifications: DataFrame, timeout: time
 
 
 def station_availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """How completely each device was heard, including registered devices never heard and heard ones never registered."""
+    """How completely each device was heard, including those never heard and those never registered."""
 
     def quarter_of(ts: Column | str) -> Column:
         return whole(F.unix_micros(ts), QUARTER_HOUR)

@@ -96,8 +96,9 @@ def conditions_at(
 def conditions_by_tick(readings: DataFrame, interval: timedelta = QUARTER_HOUR, spans: Spans = RAIN_SPANS) -> DataFrame:
     """Unrounded conditions of each device at every tick ``ts`` whose interval holds a reading.
 
-    Readings are first reduced to ticks, so the window sees a number of rows per device that the calendar bounds, however
-    often the device sends. A trailing sum is the difference of two running totals: a year costs no more than an hour.
+    Readings are first reduced to ticks, so the window sees a number of rows per device that the calendar bounds,
+    however often the device sends. A trailing sum is the difference of two running totals: a year costs no more than an
+    hour.
     """
     if interval < RECENT_WIND_SPAN or any(span % interval for span in (DAY, *spans.values())):
         raise ValueError("the interval must be two minutes or more, and divide a day and every span")
@@ -133,7 +134,9 @@ def total_changes(enters_at: Column, terms: Mapping[str, tuple[Column, Column]])
     """
 
     def change(at: Column, signs: Mapping[str, int]) -> Column:
-        return F.struct(at.alias("at"), *((amount * signs.get(name)).alias(name) for name, (amount, _) in terms.items()))
+        return F.struct(
+            at.alias("at"), *((amount * signs.get(name)).alias(name) for name, (amount, _) in terms.items())
+        )
 
     return [change(enters_at, dict.fromkeys(terms, 1)), *(change(at, {name: -1}) for name, (_, at) in terms.items())]
 
@@ -149,7 +152,9 @@ def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
     )
     changes = (
         readings.withColumn("rain", exact(F.col("rainfall_mm")))
-        .select("device_id", "seq", F.posexplode(F.when(rain.isNull(), F.array(enters)).otherwise(F.array(enters, *leaves))))
+        .select(
+            "device_id", "seq", F.posexplode(F.when(rain.isNull(), F.array(enters)).otherwise(F.array(enters, *leaves)))
+        )
         .select("device_id", "seq", (F.col("pos") == 0).alias("heard"), "col.*")
     )
     totals = {f"total_{name}": ordered.running_sum(F.col(name)) for name in spans}

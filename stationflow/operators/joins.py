@@ -1,14 +1,18 @@
-"""Joining a skewed table to an aggregate of itself, or of any other table."""
+"""Joining a skewed table to one with few rows per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate over ``keys`` in such a way that a hot key can be split over many tasks.
+    """An equi-join that Spark broadcasts if ``per_key`` measures small, and otherwise splits at hot keys.
 
-    Adaptive execution only splits a skewed join if both sides come straight from a shuffle. An aggregate is already
-    partitioned by its key and gets none, so a plain join would leave all rows of a hot key in one task.
+    Adaptive execution leaves a skewed join alone if that would cost a shuffle: when ``per_key`` is an aggregate that is
+    already partitioned by the keys, or when a later step could reuse the join's partitioning. Also joining on a hash of
+    the keys, which changes no match, rules out both.
     """
-    return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

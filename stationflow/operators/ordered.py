@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from stationflow.session import parallelism
 
 FENCES_PER_TASK = 16
+# A key with fewer fences is well below one task's share of the rows, and is left whole.
+_FENCES_OF_A_HOT_KEY = 3
 # Bounds both broadcasts: the fences themselves, and the carried values, of which there are at most two per fence.
 MAX_FENCES = 2**16 - 1
 # Only about one row in 2**_THINNING_BITS competes to be a fence, which keeps picking them cheap.
@@ -56,7 +58,9 @@ def following(value: Column, inclusive: bool = False) -> Running:
 
 def lead(value: Column) -> Running:
     """The next row's value, which must not be null. Cheaper than ``following``, which sorts a second time."""
-    return replace(following(value), over=lambda v, keys, order: F.lead(v).over(Window.partitionBy(*keys).orderBy(*order)))
+    return replace(
+        following(value), over=lambda v, keys, order: F.lead(v).over(Window.partitionBy(*keys).orderBy(*order))
+    )
 
 
 def greatest_before(value: Column) -> Running:
@@ -99,7 +103,9 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
         {name: out.over(out.value, slice_keys, order) for name, out in outputs.items()}
     )
     return local.join(F.broadcast(entering), slice_keys, "left").select(
-        *rows.columns, *(out.merge(F.col(name), F.col(f"_entering_{name}")).alias(name) for name, out in outputs.items())
+        *rows.columns, *(
+            out.merge(F.col(name), F.col(f"_entering_{name}")).alias(name) for name, out in outputs.items()
+        )
     )
 
 
@@ -135,6 +141,7 @@ def _pick_fences(positions: DataFrame, keys: Sequence[str], limit: int) -> DataF
         .select("winner.*")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_fence")).alias("_fences"))
+        .where(F.size("_fences") >= _FENCES_OF_A_HOT_KEY)
     )
 
 
@@ -143,5 +150,7 @@ def _count_fences_passed(rows: DataFrame, position: Column, limit: int) -> DataF
     rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
     for bit in reversed(range(limit.bit_length())):
         step = 1 << bit
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_fences, _slice + {step - 1}) <= _position, {step}, 0)"))
+        rows = rows.withColumn(
+            "_slice", F.expr(f"_slice + if(get(_fences, _slice + {step - 1}) <= _position, {step}, 0)")
+        )
     return rows.drop("_position")

@@ -76,8 +76,8 @@ def nearest_to(sites: DataFrame, placed: DataFrame, k: int, radius_m: int) -> Da
 def with_touching_group(rows: DataFrame, radius_m: int, direct: int = DIRECT_COMPARISONS) -> DataFrame:
     """Add the ``component`` of rows with a ``point`` and an integer time ``step``. ``rows`` is read several times.
 
-    Rows touch if they are within ``radius_m`` and at most one step apart. Space is cut into cubes so small that all rows
-    of one cube and step touch, and these become the nodes of the graph, however many rows they hold.
+    Rows touch if they are within ``radius_m`` and at most one step apart. Space is cut into cubes so small that all
+    rows of one cube and step touch, and these become the nodes of the graph, however many rows they hold.
     """
     limit = geo.chord_limit(radius_m)
     side = 0.999 * limit / math.sqrt(3)
@@ -142,7 +142,9 @@ def _touching(pairs: DataFrame, members: DataFrame, side: float, limit: float, d
         cube = geo.cube(F.col("point"), side)
         compared = judged.where(F.col("verdict") == "compare")
         for end in "ab":
-            points = members.select(F.col("node").alias(end), cube.alias(f"cube_{end}"), F.col("point").alias(f"at_{end}"))
+            points = members.select(
+                F.col("node").alias(end), cube.alias(f"cube_{end}"), F.col("point").alias(f"at_{end}")
+            )
             compared = compared.join(points, [end, f"cube_{end}"])
         proven = compared.where(geo.chord(F.col("at_a"), F.col("at_b")) < limit).select("a", "b")
         found = proven.union(judged.where(F.col("verdict") == "touch").select("a", "b")).distinct()

@@ -65,9 +65,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The ``median`` of a column per key. Unlike the built-in, it never holds a group's values in one task."""
     histogram = rows.where(F.col(name).isNotNull()).groupBy(*keys, name).agg(F.count("*").alias("copies"))
     copies, up_to, from_here = F.col("copies"), F.col("up_to"), F.col("from_here")
-    counted = ordered.scan(
-        histogram, keys, [name], up_to=ordered.running_sum(copies), from_here=ordered.running_sum(copies, backwards=True)
-    )
+    sums = {"up_to": ordered.running_sum(copies), "from_here": ordered.running_sum(copies, backwards=True)}
+    counted = ordered.scan(histogram, keys, [name], **sums)
     # One or two values have at least half of the group on either side, counting their own copies.
     in_the_middle = F.abs(up_to - from_here) <= copies
     return counted.where(in_the_middle).groupBy(*keys).agg(F.avg(name).alias("median"))

@@ -43,6 +43,11 @@ def network_report(
     return round_doubles(report, keep=_unrounded([network]))
 
 
+def look_back(network: Network, interval: timedelta = QUARTER_HOUR, legacy: bool = False) -> timedelta:
+    """How old a reading can be at most and still count in a report to ``network``."""
+    return max(DAY, interval, *_spans_of([network], legacy).values())
+
+
 def subscribed(reports: DataFrame, accounts: DataFrame, network: Network) -> DataFrame:
     """The reports of the devices that have an enabled account at ``network``."""
     return reports.join(enabled_accounts(accounts).where(F.col("network") == network.name), "device_id", "left_semi")
@@ -51,7 +56,7 @@ def subscribed(reports: DataFrame, accounts: DataFrame, network: Network) -> Dat
 def reports_at(
     readings: DataFrame, accounts: DataFrame, as_of: datetime, interval: timedelta = QUARTER_HOUR, legacy: bool = False
 ) -> DataFrame:
-    """What ``network_report`` gives for ``as_of``, but for every enabled account and from one pass over the readings."""
+    """What ``network_report`` gives for ``as_of``, for every enabled account, from one pass over the readings."""
     conditions = conditions_at(readings, as_of, interval, _spans_of(NETWORKS.values(), legacy))
     subscriptions = enabled_accounts(accounts).select(*ACCOUNT_KEY)
     return mixed_reports(conditions.join(subscriptions, "device_id").where(is_due_by_network(as_of)), legacy)

@@ -53,17 +53,15 @@ def encode_requests(
     Reports without an addressable account are dropped, or with ``how="left"`` kept with those three columns null.
     """
     networks = list(networks)
-    nothing = F.lit(None).cast("string")
-    queries = {network.name: nothing if network.sends_json else _query_string(network) for network in networks}
-    bodies = {network.name: _json_body(network) if network.sends_json else nothing for network in networks}
-    addressed = F.col("station_id").isNotNull()
-    return (
-        reports.where(F.col("network").isin(*queries))
-        .join(addressable_accounts(accounts), ACCOUNT_KEY, how)
-        .withColumns(
-            {"query_string": F.when(addressed, by_network(queries)), "body": F.when(addressed, by_network(bodies))}
-        )
-    )
+    parameters = {network.name: _parameters(network) for network in networks if not network.sends_json}
+    bodies = {network.name: _json_body(network) for network in networks if network.sends_json}
+    nothing, addressed = F.lit(None).cast("string"), F.col("station_id").isNotNull()
+    encoded = {
+        "query_string": F.when(addressed, _query_string(by_network(parameters))) if parameters else nothing,
+        "body": F.when(addressed, by_network(bodies)) if bodies else nothing,
+    }
+    wanted = reports.where(F.col("network").isin(*parameters, *bodies))
+    return wanted.join(addressable_accounts(accounts), ACCOUNT_KEY, how).withColumns(encoded)
 
 
 def encode_query_requests(reports: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -94,12 +92,24 @@ def _wire_values(network: Network) -> dict[str, Column]:
     return {name: special.get(name, F.col(name)) for name in network.parameters.split()}
 
 
-def _query_string(network: Network) -> Column:
-    pairs = (
-        F.concat(F.lit(f"{name}="), decimal_text(value) if name in network.fields else form_encode(value))
-        for name, value in _wire_values(network).items()
-    )
-    return F.concat_ws("&", *pairs)
+def _parameters(network: Network) -> Column:
+    """The network's parameters in order, each with its value as either ``text`` or a ``number``."""
+
+    def parameter(name: str, value: Column) -> Column:
+        text, number = (F.lit(None), value) if name in network.fields else (value, F.lit(None))
+        return F.struct(F.lit(f"{name}=").alias("prefix"), text.alias("text"), number.alias("number"))
+
+    return F.array(*(parameter(name, value) for name, value in _wire_values(network).items()))
+
+
+def _query_string(parameters: Column) -> Column:
+    """Parameters as ``name=value`` pairs. One without a value is left out."""
+
+    def pair(parameter: Column) -> Column:
+        value = F.coalesce(form_encode(parameter["text"]), decimal_text(parameter["number"]))
+        return F.concat(parameter["prefix"], value)
+
+    return F.array_join(F.transform(parameters, pair), "&")
 
 
 def _json_body(network: Network) -> Column:
@@ -107,7 +117,9 @@ def _json_body(network: Network) -> Column:
     return F.to_json(F.array(record), {"ignoreNullFields": "true"})
 
 
-def _send_batches(transport: Transport, connections: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_batches(
+    transport: Transport, connections: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_ATTEMPTS)
     with ThreadPoolExecutor(connections) as pool:
         for batch in filter(len, batches):

@@ -19,13 +19,12 @@ def weather_percentiles(
 ) -> DataFrame:
     """The 5th, 50th, 95th and 99th percentile of each measure, per device and, with a null id, for the fleet."""
     percents = (5, 50, 95, 99)
-    sketches = (
+    sketches = [
         F.struct(F.count(name).alias("n_values"), _percentiles(name, percents).alias("estimates")).alias(name)
         for name in measures
-    )
+    ]
     return (
-        readings.rollup("device_id")
-        .agg(*sketches)
+        _each_and_all(readings, "device_id", sketches)
         .unpivot("device_id", list(measures), "measure", "sketch")
         .select("measure", "device_id", "sketch.n_values", *_spread("sketch.estimates", percents))
         .where(F.col("n_values") > 0)
@@ -36,16 +35,16 @@ def arrival_delay_percentiles(packets: DataFrame) -> DataFrame:
     """How many seconds after their own time packets arrive, per receiver and, with a null id, for the fleet."""
     percents = (50, 95, 99)
     delay = F.col("delay")
+    delays = packets.where(F.col("ts").isNotNull()).withColumn("delay", elapsed("ts", "received_at") / micros(SECOND))
+    statistics = [
+        F.count("*").alias("n_packets"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
+        F.count_if(delay < 0).alias("n_ahead"),
+        _percentiles("delay", percents).alias("estimates"),
+    ]
     return (
-        packets.where(F.col("ts").isNotNull())
-        .select("receiver_id", (elapsed("ts", "received_at") / micros(SECOND)).alias("delay"))
-        .rollup("receiver_id")
-        .agg(
-            F.count("*").alias("n_packets"),
-            F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
-            F.count_if(delay < 0).alias("n_ahead"),
-            _percentiles("delay", percents).alias("estimates"),
-        )
+        _each_and_all(delays, "receiver_id", statistics)
+        .where(F.col("n_packets") > 0)
         .select("receiver_id", "n_packets", "n_late", "n_ahead", *_spread("estimates", percents))
     )
 
@@ -73,6 +72,11 @@ def distinct_transmitters(packets: DataFrame) -> DataFrame:
     )
 
 
+def _each_and_all(rows: DataFrame, key: str, aggregates: Sequence[Column]) -> DataFrame:
+    """Like a rollup, which would however double the rows and then sort them all, even for the overall sketch."""
+    return rows.groupBy(key).agg(*aggregates).unionByName(rows.agg(*aggregates), allowMissingColumns=True)
+
+
 def _percentiles(name: str, percents: Sequence[int]) -> Column:
     return F.percentile_approx(name, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
 

@@ -56,7 +56,9 @@ def peak_rain_intensity(readings: DataFrame, span_minutes: Sequence[int] = (15,
     A trailing sum only rises at a wet reading, so the earliest peak is at one, and dry readings need not be looked at.
     """
     spans = {f"rain_{minutes}": minutes * MINUTE for minutes in span_minutes}
-    sums = (F.struct(F.lit(span // MINUTE).alias("span_minutes"), F.col(name).alias("mm")) for name, span in spans.items())
+    sums = (
+        F.struct(F.lit(span // MINUTE).alias("span_minutes"), F.col(name).alias("mm")) for name, span in spans.items()
+    )
     return (
         trailing_rain(wet(readings), spans)
         .select("device_id", "ts", F.inline(F.array(*sums)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.functions.codegen import unfused
 from stationflow.functions.numeric import is_true, total
 from stationflow.functions.times import QUARTER_HOUR, instant, tick_after
 from stationflow.operators import enrich
@@ -17,6 +18,9 @@ from stationflow.operators.rain import COUNTER
 SUMMARY_KEY = ["device_id", "ts"]
 MEANS = (*INTERVAL_MEANS, "device_noise", "device_rssi", "device_snr", "device_frequency_1", "device_frequency_2")
 MAXIMA = (COUNTER, "wind_speed_max_ms")
+MODULATION = "device_modulation"
+USUAL_MODULATIONS = ("ASK", "FSK")
+MEASURES = tuple(schemas.READINGS.names[schemas.READINGS.names.index("temperature_c") :])
 UNROUNDED = ("humidity", "heat_index")
 REPAIRABLE = (*enrich.MOISTURE, "wind_chill")
 # Half of the last stored digit: a smaller difference is no change.
@@ -30,19 +34,18 @@ def battery_status() -> Column:
 
 def dominant_modulation() -> Column:
     """Aggregate: the most frequent modulation, the lowest on a tie."""
-    return F.mode("device_modulation", deterministic=True)
+    return F.mode(MODULATION, deterministic=True).alias(MODULATION)
 
 
 def base_measures() -> list[Column]:
-    """Aggregates: ``n_readings`` and the 14 base measures, in the column order of a reading."""
-    measures = {name: F.avg(name) for name in MEANS} | {name: F.max(name) for name in MAXIMA}
-    measures |= {
-        "rainfall_mm": total("rainfall_mm"),
-        "device_battery_status": battery_status(),
-        "device_modulation": dominant_modulation(),
-    }
-    in_order = (measures[name].alias(name) for name in schemas.READINGS.names if name in measures)
-    return [F.count("*").alias("n_readings"), *in_order]
+    """Aggregates: ``n_readings`` and the base measures other than the modulation."""
+    return [
+        F.count("*").alias("n_readings"),
+        *(F.avg(name).alias(name) for name in MEANS),
+        *(F.max(name).alias(name) for name in MAXIMA),
+        total("rainfall_mm").alias("rainfall_mm"),
+        battery_status().alias("device_battery_status"),
+    ]
 
 
 def interval_summary(
@@ -52,12 +55,35 @@ def interval_summary(
 
     Without ``as_of`` there is a row for every epoch-aligned ``[ts - interval, ts)`` that holds a reading. With it there
     is the one interval that ends at ``as_of``, both ends included.
+
+    ``dominant_modulation`` would take the whole aggregation out of generated code and triple its cost. So the usual
+    modulations are counted alongside the other measures, and only readings with any other take a separate path.
     """
     if as_of is None:
         end = tick_after("ts", interval)
     else:
         readings, end = trailing_slice(readings, as_of, interval), instant(as_of)
-    return readings.withColumn("ts", end).groupBy(*SUMMARY_KEY).agg(*base_measures())
+    stamped, modulation = readings.withColumn("ts", end), F.col(MODULATION)
+
+    def tally(count: Column, value: Column) -> Column:
+        """The least of these is the most frequent value, and the lowest on a tie."""
+        return F.when(count > 0, F.struct((-count).alias("rarity"), value.alias("value")))
+
+    usual = F.least(*(tally(F.count_if(modulation == name), F.lit(name)) for name in USUAL_MODULATIONS))
+    unusual = (
+        stamped.where(~modulation.isin(*USUAL_MODULATIONS))
+        .groupBy(*SUMMARY_KEY, MODULATION)
+        .count()
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.min(tally(F.col("count"), modulation)).alias("unusual"))
+    )
+    return (
+        stamped.groupBy(*SUMMARY_KEY)
+        .agg(*base_measures(), usual.alias("usual"))
+        .join(unusual, SUMMARY_KEY, "left")
+        .withColumn(MODULATION, F.least("usual", "unusual")["value"])
+        .select(*SUMMARY_KEY, "n_readings", *MEASURES)
+    )
 
 
 def enrich_summary(measures: DataFrame, legacy: bool = False) -> DataFrame:
@@ -73,7 +99,8 @@ def enrich_summary(measures: DataFrame, legacy: bool = False) -> DataFrame:
         .transform(enrich.with_wind_chill, legacy=legacy)
         .transform(enrich.with_heat_index)
     )
-    return enrich.round_derived(derived.select(*schemas.SUMMARIES.names), keep=UNROUNDED)
+    summaries = enrich.round_derived(derived.select(*schemas.SUMMARIES.names), keep=UNROUNDED)
+    return summaries.withColumn("cloud_base_f", unfused("cloud_base_f"))
 
 
 def summarize(

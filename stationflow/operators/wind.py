@@ -16,7 +16,9 @@ def wind_rose(readings: DataFrame) -> DataFrame:
     speed, direction = F.col("wind_speed_avg_ms"), F.col("wind_direction_degrees")
     petals = (
         readings.where(speed.isNotNull() & direction.isNotNull())
-        .groupBy("device_id", meteo.compass_point(direction).alias("compass_point"), meteo.beaufort(speed).alias("beaufort"))
+        .groupBy(
+            "device_id", meteo.compass_point(direction).alias("compass_point"), meteo.beaufort(speed).alias("beaufort")
+        )
         .agg(F.count("*").alias("n_readings"), F.avg(speed).alias("mean_speed"))
     )
     # A device has at most 16 points times 13 forces.

@@ -13,7 +13,9 @@ def daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive by location, year and month, with subtotals and a fleet total."""
-    return climate.climate_rollup(read_table(spark, data_dir, "weather_archive"), read_table(spark, data_dir, "devices"))
+    return climate.climate_rollup(
+        read_table(spark, data_dir, "weather_archive"), read_table(spark, data_dir, "devices")
+    )
 
 
 def daily_extremes_top(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ WITH days AS (
            {r2("sum(rainfall_mm)")} AS wettest, {r2("max(wind_speed_max_ms)")} AS windiest
     FROM readings GROUP BY 1, 2)
 SELECT obs_date, category,
-       row_number() OVER (PARTITION BY obs_date, category ORDER BY if(category = 'coldest', score, -score), device_id)::INT
+       row_number() OVER (PARTITION BY obs_date, category
+                          ORDER BY if(category = 'coldest', score, -score), device_id)::INT
        AS ranking, device_id, score, location
 FROM (FROM days UNPIVOT (score FOR category IN (hottest, coldest, wettest, windiest)))
 LEFT JOIN devices USING (device_id) QUALIFY ranking <= 10"""
@@ -57,12 +58,14 @@ FROST_HEAT_SPELLS = f"""
 SELECT device_id, min(hour_start) AS started_at, max(hour_start) + INTERVAL 1 HOUR AS ended_at, kind,
        count(*) AS n_hours, if(kind = 'frost', min(mean), max(mean)) AS extreme_c
 FROM (SELECT *, epoch(hour_start) / 3600 - row_number() OVER (PARTITION BY device_id, kind ORDER BY hour_start) AS spell
-      FROM (SELECT *, {r2("temperature")} AS mean, CASE WHEN mean < 0 THEN 'frost' WHEN mean >= 26.67 THEN 'heat' END AS kind
+      FROM (SELECT *, {r2("temperature")} AS mean,
+                   CASE WHEN mean < 0 THEN 'frost' WHEN mean >= 26.67 THEN 'heat' END AS kind
             FROM {HOURLY_TEMPERATURES}))
 WHERE kind IS NOT NULL GROUP BY device_id, kind, spell"""
 
 FILL_INTERVAL_GAPS = f"""
-WITH observed AS (SELECT device_id, {tick()} AS tick, avg(temperature_c) AS t, avg(humidity) AS h FROM readings GROUP BY ALL),
+WITH observed AS (
+    SELECT device_id, {tick()} AS tick, avg(temperature_c) AS t, avg(humidity) AS h FROM readings GROUP BY ALL),
 gaps AS (
     SELECT *, lead(t) OVER in_time AS next_t, lead(h) OVER in_time AS next_h,
            (epoch(lead(tick) OVER in_time) - epoch(tick))::BIGINT // 900 AS steps
@@ -91,7 +94,8 @@ RAIN_EVENTS = f"""
 SELECT device_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_wet, {r2("sum(rainfall_mm)")} AS total_mm,
        {r2("max(rainfall_mm)")} AS largest_step_mm
 FROM (SELECT *, count(*) FILTER (ts >= previous + INTERVAL 60 MINUTE) OVER (PARTITION BY device_id ORDER BY ts) AS event
-      FROM (SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS previous FROM readings WHERE rainfall_mm > 0))
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS previous
+            FROM readings WHERE rainfall_mm > 0))
 GROUP BY device_id, event"""
 
 PEAK_RAIN_INTENSITY = " UNION ALL ".join(

@@ -31,7 +31,7 @@ def rain(condition: str = "true") -> str:
 
 
 def dew_point(b: str = "237.7") -> str:
-    gamma = f"(17.27 * temperature_c / nullif({b} + temperature_c, 0) + ln(CASE WHEN humidity > 0 THEN humidity / 100 END))"
+    gamma = f"(17.27 * temperature_c / nullif({b} + temperature_c, 0) + ln(if(humidity > 0, humidity / 100, NULL)))"
     return f"({b} * {gamma} / nullif(17.27 - {gamma}, 0))"
 
 

@@ -11,7 +11,9 @@ from stationflow.sources.inputs import read_table
 
 def data_sufficiency(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each receiver has stored enough today to report."""
-    return health.data_sufficiency(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "receivers"), as_of)
+    return health.data_sufficiency(
+        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "receivers"), as_of
+    )
 
 
 def receiver_silence(spark: SparkSession, data_dir: str) -> DataFrame:

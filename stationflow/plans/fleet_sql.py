@@ -11,7 +11,8 @@ LEFT JOIN (FROM readings WHERE received_at BETWEEN {MIDNIGHT} AND {AS_OF}) USING
 RECEIVER_SILENCE = """
 SELECT receiver_id, last_heard, resumed_at, (epoch_us(ended_at) - epoch_us(last_heard)) // 1000000 AS silent_seconds,
        (SELECT count(*) FROM notifications
-        WHERE notifications.receiver_id = gaps.receiver_id AND category = 'error' AND ts > last_heard AND ts <= ended_at)
+        WHERE notifications.receiver_id = gaps.receiver_id AND category = 'error'
+          AND ts > last_heard AND ts <= ended_at)
        AS errors_logged
 FROM (SELECT receiver_id, received_at AS last_heard,
              lead(received_at) OVER (PARTITION BY receiver_id ORDER BY received_at) AS resumed_at,
@@ -42,13 +43,16 @@ READING_QUALITY_FLAGS = """
 WITH steps AS (
     SELECT seq, device_id, ts, temperature_c - lag(temperature_c) OVER in_order AS over_previous,
            temperature_c - lead(temperature_c) OVER in_order AS over_next,
-           lag(ts) OVER in_order >= ts - INTERVAL 15 MINUTE AND lead(ts) OVER in_order <= ts + INTERVAL 15 MINUTE AS near
+           lag(ts) OVER in_order >= ts - INTERVAL 15 MINUTE
+           AND lead(ts) OVER in_order <= ts + INTERVAL 15 MINUTE AS near
     FROM readings WHERE temperature_c IS NOT NULL WINDOW in_order AS (PARTITION BY device_id ORDER BY ts, seq)),
-runs AS (SELECT *, count(*) FILTER (over_previous <> 0) OVER (PARTITION BY device_id ORDER BY ts, seq) AS run FROM steps),
+runs AS (
+    SELECT *, count(*) FILTER (over_previous <> 0) OVER (PARTITION BY device_id ORDER BY ts, seq) AS run FROM steps),
 flags AS (
-    SELECT seq, near AND (over_previous > 10.005 AND over_next > 10.005 OR over_previous < -10.005 AND over_next < -10.005)
-           AS is_spike,
-           count(*) OVER whole_run >= 10 AND max(ts) OVER whole_run >= min(ts) OVER whole_run + INTERVAL 2 HOUR AS is_stuck
+    SELECT seq, near AND (over_previous > 10.005 AND over_next > 10.005
+                          OR over_previous < -10.005 AND over_next < -10.005) AS is_spike,
+           count(*) OVER whole_run >= 10
+           AND max(ts) OVER whole_run >= min(ts) OVER whole_run + INTERVAL 2 HOUR AS is_stuck
     FROM runs WINDOW whole_run AS (PARTITION BY device_id, run))
 SELECT seq, device_id, ts,
        coalesce(humidity <= 0 OR humidity > 100 OR rainfall_mm < 0 OR wind_speed_avg_ms < 0

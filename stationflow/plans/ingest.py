@@ -9,7 +9,7 @@ from stationflow.functions.times import DAY, HOUR, instant
 from stationflow.jobs import ingest, retention
 from stationflow.operators import alerts, devices, lines, packets, rain
 from stationflow.plans.defaults import AS_OF, new_warehouse
-from stationflow.sources.inputs import read_receiver_lines, read_table
+from stationflow.sources.inputs import read_receiver_lines, read_table, scan_devices
 
 
 def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,16 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packet_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each packet's time text as a UTC instant, and in the forms that outputs use."""
-    return lines.packet_event_times(read_table(spark, data_dir, "receiver_lines"), read_table(spark, data_dir, "receivers"))
+    return lines.packet_event_times(
+        read_table(spark, data_dir, "receiver_lines"), read_table(spark, data_dir, "receivers")
+    )
 
 
 def parse_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packet candidate as typed fields, or with the reason why it is unusable."""
-    parsed = lines.parse_packets(read_table(spark, data_dir, "receiver_lines"), read_table(spark, data_dir, "receivers"))
+    parsed = lines.parse_packets(
+        read_table(spark, data_dir, "receiver_lines"), read_table(spark, data_dir, "receivers")
+    )
     return parsed.drop("received_at", "line")
 
 
@@ -53,7 +57,7 @@ def refresh_device_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the stale local registry with the master changes."""
     copy = new_warehouse(spark).registry_copy
     copy.replace(read_table(spark, data_dir, "cached_devices"))
-    return ingest.refresh_device_snapshot(read_table(spark, data_dir, "devices"), copy)
+    return ingest.refresh_device_snapshot(scan_devices(spark, f"{data_dir}/devices.parquet"), copy)
 
 
 def rain_increments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,9 @@ def store_and_scan_readings(spark: SparkSession, data_dir: str, as_of: datetime
     return store.scan(as_of - DAY, as_of)
 
 
-def expire_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: retention.Keep = "day") -> DataFrame:
+def expire_readings(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: retention.Keep = "day"
+) -> DataFrame:
     """Purge a store of all readings, and account per station for what went and what stayed."""
     store = new_warehouse(spark).readings
     store.add(read_table(spark, data_dir, "readings"))

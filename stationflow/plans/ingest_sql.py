@@ -29,7 +29,8 @@ WITH documents AS (
     LEFT JOIN pg_timezone_names() AS zones ON zones.name = time_zone),
 texts AS (
     SELECT *, {_text("time")} AS time_text, regexp_extract(time_text, '(Z|[+-]\d\d:?\d\d)$') AS suffix,
-           CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?')
+           CASE WHEN regexp_full_match(
+                    time_text, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?')
                 THEN epoch(try_cast(time_text[:19] AS TIMESTAMP)) END AS wall
     FROM documents),
 offsets AS (SELECT *, {_zone_offset("wall - 86400")} AS earlier, {_zone_offset("wall + 86400")} AS later FROM texts)
@@ -76,7 +77,8 @@ def with_rain(readings: str, opening: str = "NULL") -> str:
 
 CLASSIFY_LINES = """
 SELECT DISTINCT seq, receiver_id, starts_with(line, 'Found') AS announces, contains(line, 'time') AS candidate,
-       CASE WHEN starts_with(line, 'Found ') THEN trim(line[7:], ' ') WHEN announces THEN trim(line, ' ') END AS radio_name
+       CASE WHEN starts_with(line, 'Found ') THEN trim(line[7:], ' ')
+            WHEN announces THEN trim(line, ' ') END AS radio_name
 FROM receiver_lines WHERE announces OR candidate"""
 
 PACKET_EVENT_TIMES = f"""

@@ -22,7 +22,9 @@ from stationflow.streaming.service import StationService
 LOADS = 2
 
 
-def station_service(spark: SparkSession, data_dir: str, loads: int = LOADS, transport: Transport = dry_run) -> DataFrame:
+def station_service(
+    spark: SparkSession, data_dir: str, loads: int = LOADS, transport: Transport = dry_run
+) -> DataFrame:
     """Run the whole service on the decoder lines, and return each summary and report that it produced."""
     warehouse = new_warehouse(spark)
     warehouse.registry.replace(read_table(spark, data_dir, "devices"))
@@ -75,7 +77,8 @@ def stream_interval_summary(spark: SparkSession, data_dir: str, loads: int = LOA
 def stream_rolling_rain(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Each station's live rain over 1, 6 and 24 hours, at every tick up to the first after the last arrival."""
     folder, readings = working_folder(spark, "replay"), read_table(spark, data_dir, "readings")
-    feed, target = Feed(folder / "feed", schemas.READINGS), Table(folder / "rain", totals.rolling_rain_schema())
+    feed = Feed(folder / "feed", schemas.READINGS).select(*totals.ROLLING_RAIN_INPUTS)
+    target = Table(folder / "rain", totals.rolling_rain_schema())
     last_tick = readings.agg(F.unix_micros(tick_after(F.max("received_at")))).first()[0] or 0
     for _ in feed.replay(readings, loads, until=EPOCH + last_tick * MICROSECOND + LATENESS):
         totals.stream_rolling_rain(feed, target, folder / "checkpoint").awaitTermination()
@@ -85,9 +88,10 @@ def stream_rolling_rain(spark: SparkSession, data_dir: str, loads: int = LOADS)
 def stream_network_reports(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The main values of every report that reached the outbox, each account ticking at its own interval."""
     warehouse, accounts = new_warehouse(spark), read_table(spark, data_dir, "network_accounts")
-    feed = Feed(warehouse.folder / "feed", schemas.READINGS)
+    feed = Feed(warehouse.folder / "feed", schemas.READINGS).select(*reports.REPORT_INPUTS)
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
-        reports.stream_network_reports(feed, accounts, warehouse.outbox, warehouse.folder / "checkpoint").awaitTermination()
+        query = reports.stream_network_reports(feed, accounts, warehouse.outbox, warehouse.folder / "checkpoint")
+        query.awaitTermination()
     return warehouse.outbox.read().select(
         "network",
         "device_id",
@@ -104,7 +108,8 @@ def stream_network_reports(spark: SparkSession, data_dir: str, loads: int = LOAD
 def stream_device_silence(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The live alerts for stations that fell silent for 15 minutes and that returned, up to the last arrival."""
     folder = working_folder(spark, "replay")
-    feed, alerts = Feed(folder / "feed", schemas.READINGS), Table(folder / "alerts", watchdog.silence_schema())
+    feed = Feed(folder / "feed", schemas.READINGS).select("device_id")
+    alerts = Table(folder / "alerts", watchdog.silence_schema())
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads, until=None):
         watchdog.stream_silence(feed, alerts, folder / "checkpoint").awaitTermination()
     return alerts.read()
@@ -113,7 +118,8 @@ def stream_device_silence(spark: SparkSession, data_dir: str, loads: int = LOADS
 def stream_latest_conditions(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The live table of each station's newest known values."""
     folder = working_folder(spark, "replay")
-    feed, latest = Feed(folder / "feed", schemas.READINGS), Table(folder / "latest", conditions.LATEST_CONDITIONS)
+    feed = Feed(folder / "feed", schemas.READINGS).select("device_id", "ts", *conditions.LATEST_MEASURES)
+    latest = Table(folder / "latest", conditions.LATEST_CONDITIONS)
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
         conditions.stream_latest_conditions(feed, latest, folder / "checkpoint").awaitTermination()
     return latest.read()
@@ -122,7 +128,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str, loads: int = LO
 def stream_delivery_timeouts(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The live verdict on each queued report: acknowledged within 15 minutes, or timed out."""
     folder = working_folder(spark, "replay")
-    queue, log = Feed(folder / "queue", schemas.QUEUED_REPORTS, "ts"), Feed(folder / "log", schemas.DELIVERIES, "sent_at")
+    queue = Feed(folder / "queue", schemas.QUEUED_REPORTS, "ts")
+    log = Feed(folder / "log", schemas.DELIVERIES, "sent_at")
     queued = queue.replay(read_table(spark, data_dir, "queued_reports"), loads)
     logged = log.replay(read_table(spark, data_dir, "deliveries"), loads)
     for _ in zip(queued, logged):

@@ -56,11 +56,12 @@ QUALIFY row_number() OVER (PARTITION BY model, model_id, ts ORDER BY received_at
 STREAM_INTERVAL_SUMMARY = summaries_of(f"(FROM readings WHERE received_at < {tick()} + INTERVAL 10 MINUTE)")
 
 STREAM_ROLLING_RAIN = f"""
-SELECT device_id, tick AS ts, count(*) AS n_readings, {r2(rain("age < 4"))} AS rain_1h, {r2(rain("age < 24"))} AS rain_6h,
-       {r2(rain())} AS rain_24h
+SELECT device_id, tick AS ts, count(*) AS n_readings, {r2(rain("age < 4"))} AS rain_1h,
+       {r2(rain("age < 24"))} AS rain_6h, {r2(rain())} AS rain_24h
 FROM (SELECT device_id, received_at, rainfall_mm, age, to_timestamp(epoch({tick()}) + 900 * age) AS tick
       FROM (SELECT *, unnest(range(96)) AS age FROM readings))
-WHERE epoch(received_at) < epoch(tick) + 600 AND tick <= (SELECT {tick("max(received_at)")} FROM readings) GROUP BY 1, 2"""
+WHERE epoch(received_at) < epoch(tick) + 600 AND tick <= (SELECT {tick("max(received_at)")} FROM readings)
+GROUP BY 1, 2"""
 
 STREAM_NETWORK_REPORTS = f"""
 SELECT network, device_id, tick AS ts, if(metric, {r2("temperature_c")}, {r2(FAHRENHEIT)}) AS temperature,
@@ -70,7 +71,8 @@ SELECT network, device_id, tick AS ts, if(metric, {r2("temperature_c")}, {r2(FAH
             ELSE {inches("rain_1h")} END AS short_rain,
        CASE network WHEN 'windy' THEN NULL WHEN 'openweathermap' THEN {r2("rain_24h")}
             WHEN 'pwsweather' THEN {inches("rain_24h")} ELSE {inches("rain_today")} END AS daily_rain
-FROM (SELECT *, network IN ('openweathermap', 'windy') AS metric, {_rain_seen("ts >= tick - INTERVAL 1 HOUR")} AS rain_1h,
+FROM (SELECT *, network IN ('openweathermap', 'windy') AS metric,
+             {_rain_seen("ts >= tick - INTERVAL 1 HOUR")} AS rain_1h,
              {_rain_seen("ts >= tick - INTERVAL 24 HOUR")} AS rain_24h,
              {_rain_seen(f"{day()} = {day('tick - INTERVAL 1 SECOND')}")} AS rain_today
       FROM {_due_ticks("readings", _SCHEDULES)} AS due)"""

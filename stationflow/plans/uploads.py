@@ -95,7 +95,9 @@ def unacknowledged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short weather digest after every Nth report of a station to each destination."""
-    return alerts.report_digests(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "network_accounts"))
+    return alerts.report_digests(
+        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "network_accounts")
+    )
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

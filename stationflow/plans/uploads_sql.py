@@ -15,7 +15,8 @@ from stationflow.plans.common_sql import (
     tick,
 )
 
-ADDRESSED_REPORTS = "(FROM queued_reports JOIN network_accounts USING (device_id, network) WHERE enabled AND station_id <> '')"
+ADDRESSED_REPORTS = """(
+    FROM queued_reports JOIN network_accounts USING (device_id, network) WHERE enabled AND station_id <> '')"""
 
 
 def inches(millimetres: str) -> str:
@@ -27,7 +28,8 @@ def mph(speed: str) -> str:
 
 
 def _trailing(hours: int) -> str:
-    return f"sum(rain_interval) OVER (PARTITION BY device_id ORDER BY ts RANGE INTERVAL {hours * 60 - 15} MINUTE PRECEDING)"
+    frame = f"RANGE INTERVAL {hours * 60 - 15} MINUTE PRECEDING"
+    return f"sum(rain_interval) OVER (PARTITION BY device_id ORDER BY ts {frame})"
 
 
 _TICKS = f"""(
@@ -43,7 +45,7 @@ FROM (
 
 
 def _subscribed(network: str) -> str:
-    return f"{_TICKS} WHERE device_id IN (SELECT device_id FROM network_accounts WHERE enabled AND network = '{network}')"
+    return f"{_TICKS} JOIN network_accounts USING (device_id) WHERE enabled AND network = '{network}'"
 
 
 _DEW_POINT_F = r2(f"1.8 * {dew_point()} + 32")
@@ -94,7 +96,8 @@ def _scheduled_reports(legacy: bool) -> str:
     return f"""
     WITH conditions AS (
         SELECT device_id, bool_or({within(15)}) AS heard, bool_or({within(2)}) AS just_heard,
-               avg(temperature_c) FILTER ({within(15)}) AS temperature_c, avg(humidity) FILTER ({within(15)}) AS humidity,
+               avg(temperature_c) FILTER ({within(15)}) AS temperature_c,
+               avg(humidity) FILTER ({within(15)}) AS humidity,
                avg(wind_speed_avg_ms) FILTER ({within(15)}) AS speed,
                avg(wind_direction_degrees) FILTER ({within(15)}) AS direction,
                avg(wind_speed_avg_ms) FILTER ({within(recent)}) AS recent_speed,
@@ -108,7 +111,8 @@ def _scheduled_reports(legacy: bool) -> str:
            {only(imperial, dewptf=r2("1.8 * dew + 32"))}, {only("<> 'windy'", humidity=r2("humidity"))},
            {only(imperial, rainin=inches(short_rain), tempf=r2(FAHRENHEIT))},
            {only("<> 'openweathermap'", winddir=r2("direction"))}, {only(imperial, windspeedmph=mph("speed"))},
-           {only("= 'openweathermap'", temperature=r2("temperature_c"), wind_speed=r2("speed"), wind_deg=r2("direction"))},
+           {only("= 'openweathermap'", temperature=r2("temperature_c"), wind_speed=r2("speed"))},
+           {only("= 'openweathermap'", wind_deg=r2("direction"))},
            {only("= 'openweathermap'", rain_1h=r2("hour_rain"), rain_6h=r2("six_hour_rain"), rain_24h=r2("day_rain"))},
            {only("= 'pwsweather'", monthrainin=inches("month_rain"), yearrainin=inches("year_rain"))},
            {only(underground, windspdmph_avg2m=mph("recent_speed"), winddir_avg2m=r2("recent_direction"))},
@@ -199,7 +203,8 @@ WITH destinations AS (
 SELECT *, format('{{}}: device {{}} has made {{}} reports. Latest: temperature {{}} °C, humidity {{}} %, rain {{}} mm.',
                  destination, device_id, n_reports, coalesce(temperature_c::VARCHAR, 'unknown'),
                  coalesce(humidity::VARCHAR, 'unknown'), rainfall_mm::VARCHAR) AS message
-FROM (SELECT destination, device_id, ts, row_number() OVER (PARTITION BY destination, device_id ORDER BY ts) AS n_reports,
+FROM (SELECT destination, device_id, ts,
+             row_number() OVER (PARTITION BY destination, device_id ORDER BY ts) AS n_reports,
              {r2("temperature_c")} AS temperature_c, {r2("humidity")} AS humidity,
              {r2("if(destination IN ('archive', 'metoffice'), rain_interval, rain_1h)")} AS rainfall_mm
       FROM {_TICKS} JOIN destinations USING (device_id) WHERE just_heard OR destination <> 'wunderground'

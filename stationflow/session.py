@@ -1,5 +1,11 @@
 """A Spark session with the settings the library is tuned for. Any other session works too."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,6 +27,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one's small stages do not leave the cluster idle.
+
+    Returns their results in order. All steps have ended by the time any error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle stage of this session can keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stationflow.sources.workspace import materialize
+
 # Standard SQL names of the Spark types that stored tables use, where they differ.
 _SQL_TYPES = {"float": "REAL", "double": "DOUBLE PRECISION", "int": "INTEGER"}
 
@@ -60,14 +62,15 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows in the declared types, read in ranges of the id."""
-        id_column = _quoted([self._id])
-        extent = f"(SELECT MIN({id_column}) AS lowest, MAX({id_column}) AS highest FROM {self.name}) extent"
-        lowest, highest = self.spark.read.jdbc(self.url, extent, properties=self.properties).first()
+        lowest, highest = self._extreme_id("MIN"), self.last_id()
         rows = self.spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, self.name, self._id, lowest or 0, (highest or 0) + 1, self.connections, properties=self.properties
+            self.url, self.name, self._id, lowest, highest + 1, self.connections, properties=self.properties
         )
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
+    def last_id(self) -> int:
+        return self._extreme_id("MAX")
+
     def append(self, rows: DataFrame) -> None:
         """Insert all of ``rows`` or none.
 
@@ -76,16 +79,27 @@ class DatabaseTable:
         """
         namespace, dot, _ = self.name.rpartition(".")
         staging = f"{namespace}{dot}staging_{uuid4().hex}"
-        rows = rows.select(*self.schema.names)
+        # Fixed first, so that a retried task inserts exactly the same rows.
+        rows = materialize(rows.select(*self.schema.names), "export")
         rows.limit(0).write.jdbc(self.url, staging, properties=self.properties)
         try:
             writer = rows.repartition(self.connections, self._id).write.option("batchsize", 10_000)
             writer.jdbc(self.url, staging, "append", self.properties)
             values = ", ".join(f"CAST({_quoted([field.name])} AS {self._sql_type(field)})" for field in self.schema)
-            self._execute(f"INSERT INTO {self.name} ({_quoted(self.schema.names)}) SELECT DISTINCT {values} FROM {staging}")
+            self._execute(
+                f"INSERT INTO {self.name} ({_quoted(self.schema.names)}) SELECT DISTINCT {values} FROM {staging}"
+            )
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _extreme_id(self, aggregate: str) -> int:
+        """0 for an empty table."""
+        with closing(self._connect()) as connection:
+            query = f"SELECT {aggregate}({_quoted([self._id])}) FROM {self.name}"
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getLong(1)
+
     def _sql_type(self, field: StructField) -> str:
         kind = field.dataType.simpleString()
         return f"VARCHAR({self.text_lengths[field.name]})" if kind == "string" else _SQL_TYPES.get(kind, kind.upper())

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path together with the session that can reach it. ``folder / name`` names a child."""

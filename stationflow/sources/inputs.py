@@ -1,15 +1,32 @@
 """Readers for the input tables and for captured decoder output."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.functions.numeric import finite
+from stationflow.sources.database import DatabaseTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return without_non_finite(spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet"))
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", schemas.INPUT_TABLES[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return without_non_finite(spark.read.schema(schema).parquet(path))
+
+
+def scan_devices(
+    spark: SparkSession, source: str, table: str = "device", properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a master registry from a Parquet path, or from ``table`` if ``source`` is a JDBC URL."""
+    if source.startswith("jdbc:"):
+        return without_non_finite(DatabaseTable(spark, source, table, schemas.DEVICES, properties=properties).read())
+    return read_parquet(spark, source, schemas.DEVICES)
 
 
 def without_non_finite(rows: DataFrame) -> DataFrame:

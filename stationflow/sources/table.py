@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from stationflow.functions.times import as_utc, instant, utc_date
-from stationflow.sources.folders import Folder, OwnFolder
+from stationflow.sources.folders import Folder, OwnFolder, no_rows
 from stationflow.sources.workspace import fresh_folder
 
 _VERSION = "version="
@@ -110,17 +110,17 @@ class Table:
 
     def _read(self, root: Folder, parts: list[Folder]) -> DataFrame:
         partitions = [*(StructField(name, DateType()) for name in self._periods), StructField(_LOAD, StringType())]
-        reader = self.folder.spark.read.schema(StructType([*self.schema, *partitions]))
+        spark, schema = self.folder.spark, StructType([*self.schema, *partitions])
         if not parts:
-            return reader.parquet().limit(0).drop(_LOAD)
-        return reader.option("basePath", root.path).parquet(*(part.path for part in parts)).drop(_LOAD)
+            return no_rows(spark, schema).drop(_LOAD)
+        reader = spark.read.schema(schema).option("basePath", root.path)
+        return reader.parquet(*(part.path for part in parts)).drop(_LOAD)
 
     @contextmanager
     def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
         rows = rows.select(*self.schema.names).to(self.schema).withColumn(_LOAD, F.lit(load))
         if self.period:
-            # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-            rows = rows.withColumn(self.period.name, self.period.of_row()).hint("rebalance", self.period.name)
+            rows = rows.withColumn(self.period.name, self.period.of_row())
         staging = fresh_folder(self.folder, "_staging")
         try:
             rows.write.partitionBy(*self._periods, _LOAD).parquet((staging / "rows").path)

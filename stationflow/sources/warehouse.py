@@ -1,8 +1,10 @@
 """The stored tables of one installation, under one folder."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,26 +16,46 @@ from stationflow.sources.folders import Folder
 from stationflow.sources.table import Load, Period, Table
 
 BY_MONTH = Period("month", monthly=True)
+_FEW_PERIODS = 8
+_LAST_ID = "last_id="
+_MAX_WRITING_TASKS = 2**20
 
 
 class ArrivalLog(Table):
     """A table in which each arrival number ``seq`` occurs once, however often its row is offered."""
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not stored yet. Only the periods and the range of numbers that they touch are read."""
-        if not self.exists():
-            return rows
-        first, last, periods = rows.agg(
-            F.min("seq"), F.max("seq"), F.collect_set(self.period.of_row().cast("string"))
-        ).first()
-        if not periods:
-            return rows
-        stored = self.read_periods(set(periods).__contains__).where(F.col("seq").between(first, last))
-        return rows.join(stored, "seq", "left_anti")
+        """The rows that are not stored yet."""
+        return self._unseen(rows, self._census(rows)) if self.exists() else rows
 
     def add(self, rows: DataFrame) -> Load:
-        """Append the rows that are not stored yet. ``rows`` must not repeat a ``seq`` itself."""
-        return self.append(self.unseen(rows))
+        """Append the rows that are not stored yet. ``rows`` must not repeat a ``seq`` itself.
+
+        Busy periods are written by the tasks that already hold their rows. When a load also has many quiet periods,
+        each of those is gathered in one task, or every task would leave a tiny file in every one.
+        """
+        census, tasks = self._census(rows), parallelism(rows.sparkSession)
+        rows = self._unseen(rows, census)
+        fair_share = sum(period.n_rows for period in census) / tasks
+        busy = [period.name for period in census if period.n_rows > fair_share]
+        if len(census) - len(busy) > _FEW_PERIODS:
+            is_busy = self.period.of_row().isin([date.fromisoformat(name) for name in busy])
+            rows = rows.where(is_busy).union(rows.where(~is_busy).repartition(tasks, self.period.of_row()))
+        return self.append(rows)
+
+    def _census(self, rows: DataFrame) -> list[Row]:
+        """One row per period that ``rows`` touch, so the calendar bounds it."""
+        periods = rows.groupBy(self.period.of_row().alias("name"))
+        census = periods.agg(F.count("*").alias("n_rows"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+        return census.withColumn("name", F.col("name").cast("string")).collect()
+
+    def _unseen(self, rows: DataFrame, census: list[Row]) -> DataFrame:
+        """Only the periods and the range of numbers that the rows touch are read."""
+        if not census:
+            return rows
+        in_range = F.col("seq").between(min(period.first for period in census), max(period.last for period in census))
+        names = {period.name for period in census}
+        return rows.join(self.read_periods(lambda name: name in names).where(in_range), "seq", "left_anti")
 
 
 class ReadingStore(ArrivalLog):
@@ -52,7 +74,20 @@ class Archive(Table):
     def add(self, summaries: DataFrame, start: datetime | None = None, end: datetime | None = None) -> Load:
         """Append the summaries whose device and time are missing. ``start`` and ``end`` bound their times, if known."""
         missing = summaries.join(self.scan(start, end), SUMMARY_KEY, "left_anti")
-        return self.append(with_new_ids(missing, self.read()))
+        return self.append(with_new_ids(missing, self.last_id()))
+
+    def last_id(self) -> int:
+        """The greatest id ever written. It is kept as the name of a folder, so that an append need not scan for it."""
+        return max((int(name.removeprefix(_LAST_ID)) for name in self.folder.children(_LAST_ID)), default=0)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
+        """Raises the mark before the rows appear: a crash in between skips some ids and repeats none."""
+        with super()._staged(rows, load) as staged:
+            greatest, known = self._read(staged, [staged]).agg(F.max("weatherreport_id")).first()[0], self.last_id()
+            if greatest is not None and greatest > known:
+                (self.folder / f"{_LAST_ID}{known}").create().publish_as(self.folder / f"{_LAST_ID}{greatest}")
+            yield staged
 
 
 class Warehouse:
@@ -73,7 +108,7 @@ class Warehouse:
         self.alerts = Table(root / "alerts", schemas.ALERTS, BY_MONTH)
 
     def create_missing_tables(self) -> None:
-        """Create the tables that the live service writes, so that a folder it cannot write to is noticed at the start."""
+        """Create the tables that the live service writes, so that a read-only folder is noticed at the start."""
         written = (self.registry, self.readings, self.rejected_lines, self.archive, self.outbox, self.outcomes)
         for table in (*written, self.journal, self.alerts):
             table.create_if_missing()
@@ -95,17 +130,12 @@ class Warehouse:
             self.counters.replace(last_counters(known.unionByName(readings.select(*known.columns))))
 
 
-def with_new_ids(summaries: DataFrame, archive: DataFrame) -> DataFrame:
-    """Give summaries unique ids above all those in ``archive``.
+def with_new_ids(summaries: DataFrame, last_id: int) -> DataFrame:
+    """Give summaries unique ids above ``last_id``, without a shuffle: tasks take turns at the numbers.
 
-    Rows are hashed into lanes that take turns at the numbers, which needs no global order and leaves few gaps.
+    Write the result directly. A task that is retried may then number its rows differently, but only with its own ids.
     """
-    lanes = 8 * parallelism(summaries.sparkSession)
-    last_id = archive.agg(F.coalesce(F.max("weatherreport_id"), F.lit(0))).scalar()
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*SUMMARY_KEY)).cast("long") - 1
-    return (
-        summaries.withColumn("_lane", F.pmod(F.xxhash64(*SUMMARY_KEY), lanes))
-        .withColumn("_turn", turn)
-        .withColumn("weatherreport_id", last_id + 1 + F.col("_turn") * lanes + F.col("_lane"))
-        .drop("_lane", "_turn")
-    )
+    task = F.spark_partition_id()
+    turn = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    lane = F.when(task < _MAX_WRITING_TASKS, task).otherwise(F.raise_error("too many partitions to number"))
+    return summaries.withColumn("weatherreport_id", turn * _MAX_WRITING_TASKS + lane + (last_id + 1))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow.functions.times import EPOCH, MICROSECOND, instant, micros
-from stationflow.sources.folders import Folder, OwnFolder
+from stationflow.sources.folders import Folder, OwnFolder, no_rows
 from stationflow.sources.workspace import fresh_folder, working_scope
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import start
@@ -49,7 +49,7 @@ class MicroBatch:
     def recall(self, name: str, schema: StructType) -> DataFrame:
         """What the previous batch remembered under ``name``; nothing in the first batch."""
         folder = self._before / name
-        return folder.read(schema) if folder.exists() else folder.spark.read.schema(schema).parquet().limit(0)
+        return folder.read(schema) if folder.exists() else no_rows(folder.spark, schema)
 
     def remember(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` for the next batch to recall, and return them as written."""
@@ -89,7 +89,9 @@ def start_batches(
         # The query's id lasts as long as its checkpoint, so two streams into one table never share a load name.
         load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         with working_scope(spark):
-            handle(MicroBatch(rows.where(feed.is_row()), load, clock, earlier_clock, checkpoint / "tables", before, after))
+            handle(
+                MicroBatch(rows.where(feed.is_row()), load, clock, earlier_clock, checkpoint / "tables", before, after)
+            )
         while len(made_in_this_run) > 2:
             made_in_this_run.popleft().remove()
 

@@ -12,7 +12,7 @@ from stationflow import schemas
 from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after
 from stationflow.operators.horizons import INTERVAL_MEANS
 from stationflow.operators.rain import COUNTER, newest_known
-from stationflow.operators.summary import base_measures, enrich_summary
+from stationflow.operators.summary import base_measures, dominant_modulation, enrich_summary
 from stationflow.sources.folders import Folder, OwnFolder
 from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
@@ -36,7 +36,7 @@ def closed_summaries(readings: Feed, interval: timedelta = QUARTER_HOUR, latenes
     return enrich_summary(
         closing_at(counting, shifted("ts", lateness), readings, stream)
         .groupBy("device_id", "ts", "closes_at")
-        .agg(*base_measures())
+        .agg(*base_measures(), dominant_modulation())
     )
 
 

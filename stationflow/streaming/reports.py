@@ -9,19 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.functions.numeric import exact, inexact, total
 from stationflow.functions.times import DAY, MINUTE, instant, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
-from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_MEANS, RECENT_WIND_SPAN
+from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_SPAN, averaged_values
+from stationflow.operators.joins import look_up
 from stationflow.operators.reports import is_due_by_network, mixed_reports
 from stationflow.operators.requests import encode_requests
+from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
-from stationflow.sources.workspace import materialize
 from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS
-from stationflow.streaming.totals import by_visibility, due_changes
+from stationflow.streaming.totals import due_changes, rain_by_tick
 
+REPORT_INPUTS = ("device_id", "ts", "rainfall_mm", *INTERVAL_MEANS)
 _SCHEDULE = ["device_id", "interval_minutes"]
-_MEANS = (*INTERVAL_MEANS, *RECENT_WIND_MEANS)
 
 
 def stream_network_reports(
@@ -37,7 +38,7 @@ def stream_network_reports(
     def handle(batch: MicroBatch) -> None:
         outbox.append(outbox_rows(due_conditions(batch, batch.rows, accounts, lateness), accounts), batch.load)
 
-    return start_batches(readings, handle, checkpoint, every)
+    return start_batches(readings.select(*REPORT_INPUTS), handle, checkpoint, every)
 
 
 def outbox_rows(conditions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -46,62 +47,54 @@ def outbox_rows(conditions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def due_conditions(batch: MicroBatch, readings: DataFrame, accounts: DataFrame, lateness: timedelta) -> DataFrame:
-    """The unrounded conditions for each account and due tick that this batch closes.
-
-    All intervals are whole minutes, so readings are reduced to minutes once, before they meet any account.
-    """
+    """The unrounded conditions for each account and due tick that this batch closes."""
     accounts = enabled_accounts(accounts).select(*_SCHEDULE, "network", "digest_every")
-    minutes = by_visibility(batch, readings, MINUTE, lateness).agg(
-        F.count("*").alias("n_readings"),
-        F.max("ts").alias("last_ts"),
-        F.sum("rainfall_mm").alias("rain"),
-        *(F.sum(name).alias(f"sum_{name}") for name in INTERVAL_MEANS),
-        *(F.count(name).alias(f"count_{name}") for name in INTERVAL_MEANS),
-    )
-    minutes = materialize(minutes, "minutes")
-    ticks = _closed_ticks(batch, minutes, accounts.select(*_SCHEDULE).distinct(), lateness)
-
-    rain = exact(F.col("rain"))
-    terms = {name: (rain, shifted("own_tick", span)) for name, span in RAIN_SPANS.items()}
+    # Every tick is a whole minute, so one set of totals by the minute serves all intervals.
+    wet_minutes = rain_by_tick(batch, readings.where(F.col("rainfall_mm") != 0), MINUTE, lateness)
+    terms = {name: (F.col("rain"), shifted("own_tick", span)) for name, span in RAIN_SPANS.items()}
     # The midnight tick still carries the day that it ends.
-    terms["rain_today"] = (rain, shifted(tick_after("last_ts", DAY), MINUTE))
-    changes = due_changes(batch, minutes.where(F.col("rain") != 0), terms, lateness).withColumnRenamed("at", "ts")
-
+    terms["rain_today"] = (F.col("rain"), shifted(tick_after(shifted("own_tick", -MINUTE), DAY), MINUTE))
+    ticks, changes = concurrently(
+        readings.sparkSession,
+        lambda: _closed_ticks(batch, readings, accounts.select(*_SCHEDULE).distinct(), lateness),
+        lambda: due_changes(batch, wet_minutes, terms, lateness),
+    )
     in_time = Window.partitionBy("device_id").orderBy("ts")
     return (
-        ticks.unionByName(changes, allowMissingColumns=True)
+        ticks.unionByName(changes.withColumnRenamed("at", "ts"), allowMissingColumns=True)
         .withColumns({name: inexact(F.sum(name).over(in_time)) for name in terms})
         .join(accounts, _SCHEDULE)
         .where(is_due_by_network())
     )
 
 
-def _closed_ticks(batch: MicroBatch, minutes: DataFrame, schedules: DataFrame, lateness: timedelta) -> DataFrame:
+def _closed_ticks(batch: MicroBatch, readings: DataFrame, schedules: DataFrame, lateness: timedelta) -> DataFrame:
     """Interval means of the ticks that close now. Open ticks wait as sums and counts."""
-    interval = F.col("interval_minutes").cast("long") * micros(MINUTE)
-    own = tick_after("last_ts", interval)
+    interval, tick = F.col("interval_minutes").cast("long") * micros(MINUTE), F.col("tick")
+    own = tick_after("ts", interval)
     # Only a one-minute interval is so short that a reading is still among the recent wind of the tick after its own.
     ticks = F.when(interval < micros(RECENT_WIND_SPAN), F.array(own, shifted(own, interval))).otherwise(F.array(own))
-    in_interval, is_recent = F.col("ts") == own, F.col("last_ts") >= shifted("ts", -RECENT_WIND_SPAN)
-
-    parts = {name: F.when(in_interval, F.col(name)) for name in ("n_readings", "rain")}
-    for kind in ("sum", "count"):
-        parts |= {f"{kind}_{name}": F.when(in_interval, F.col(f"{kind}_{name}")) for name in INTERVAL_MEANS}
-        parts |= {f"{kind}_{name}": F.when(is_recent, F.col(f"{kind}_{of}")) for name, of in RECENT_WIND_MEANS.items()}
+    means = averaged_values(tick == own, F.col("ts") >= shifted(tick, -RECENT_WIND_SPAN))
     partial = (
-        minutes.join(schedules, "device_id")
-        .withColumn("ts", F.explode(ticks))
-        .where(F.col("first_tick") <= F.col("ts"))
-        .groupBy(*_SCHEDULE, "ts")
-        .agg(F.max("last_ts").alias("last_ts"), *(F.sum(part).alias(name) for name, part in parts.items()))
+        look_up(readings, schedules, "device_id")
+        .withColumn("tick", F.explode(ticks))
+        .where(batch.arrival() < shifted(tick, lateness))
+        .groupBy(*_SCHEDULE, "tick")
+        .agg(
+            F.count_if(tick == own).alias("n_readings"),
+            F.max("ts").alias("last_ts"),
+            F.sum(F.when(tick == own, F.col("rainfall_mm"))).alias("rain"),
+            *(F.sum(value).alias(f"sum_{name}") for name, value in means.items()),
+            *(F.count(value).alias(f"count_{name}") for name, value in means.items()),
+        )
     )
     return (
-        batch.hold("open_ticks", partial, F.col("ts") <= instant(batch.clock - lateness))
-        .groupBy(*_SCHEDULE, "ts")
+        batch.hold("open_ticks", partial, tick <= instant(batch.clock - lateness))
+        .groupBy(*_SCHEDULE, tick.alias("ts"))
         .agg(
             F.sum("n_readings").alias("n_readings"),
             F.max("last_ts").alias("last_ts"),
-            *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in _MEANS),
+            *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in means),
             total("rain").alias("rain_interval"),
         )
         .where(F.col("n_readings") > 0)

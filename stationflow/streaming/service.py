@@ -17,8 +17,10 @@ from stationflow.operators import alerts
 from stationflow.operators.health import SILENCE_TIMEOUT
 from stationflow.operators.lines import PACKET_MARK
 from stationflow.operators.packets import STATION_MODELS
+from stationflow.operators.rain import COUNTER
 from stationflow.operators.requests import Transport
 from stationflow.operators.summary import enrich_summary, interval_summary
+from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse, with_new_ids
 from stationflow.sources.workspace import materialize
@@ -74,24 +76,29 @@ class StationService:
         return start_batches(lines, self._handle, checkpoint, every)
 
     def _handle(self, batch: MicroBatch) -> None:
-        readings = self._store_readings(batch)
-        summaries = self._archive(batch, readings)
-        reports, failures = self._upload(batch, readings)
+        spark = batch.rows.sparkSession
+        readings, silences = concurrently(spark, lambda: self._store_readings(batch), lambda: self._silences(batch))
+        summaries, (reports, failures) = concurrently(
+            spark, lambda: self._archive(batch, readings), lambda: self._upload(batch, readings)
+        )
         produced = summaries.unionByName(reports, allowMissingColumns=True)
         journal = produced.withColumns({"destination": F.col("network"), "rainfall_mm": F.col("rain_interval")})
-        self.warehouse.journal.append(round_doubles(journal.select(*schemas.JOURNAL.names)), batch.load)
-        self.warehouse.alerts.append(
-            failures.unionByName(self._digests(batch, produced)).unionByName(self._silences(batch)), batch.load
+        concurrently(
+            spark,
+            lambda: self.warehouse.journal.append(round_doubles(journal.select(*schemas.JOURNAL.names)), batch.load),
+            lambda: self.warehouse.alerts.append(
+                self._digests(batch, produced).union(failures).union(silences), batch.load
+            ),
         )
 
     def _store_readings(self, batch: MicroBatch) -> DataFrame:
-        """Store each reading once its rain is certain, and a late one at once, without rain. Returns the punctual ones."""
+        """Store each reading once its rain is certain, a late one at once without. Returns the punctual ones."""
         lateness, late = self.settings.lateness, F.col("late")
         arrived = admit_lines(batch.rows, self.receivers, self.warehouse, self.settings.models, STREAM_ORDER)
         unseen = self.warehouse.readings.unseen(arrived).withColumn("late", is_late(batch, lateness))
         unseen = unseen.join(batch.held("readings", unseen.schema), "seq", "left_anti")
         ready = batch.hold("readings", unseen, late | is_settled(batch, lateness))
-        booked = continue_rain(batch, ready.where(~late), ["device_id"], "rainfall_mm_accumulated_since_boot")
+        booked = continue_rain(batch, ready.where(~late), ["device_id"], COUNTER)
         punctual = materialize(booked.select(*schemas.READINGS.names), "readings")
         self.warehouse.readings.append(punctual.unionByName(ready.where(late).drop("late")), batch.load)
         self.warehouse.note_counters(ready)
@@ -101,8 +108,10 @@ class StationService:
         """Archive the intervals that close, and return their unrounded measures."""
         interval, archive = self.settings.archive_interval, self.warehouse.archive
         is_closed = tick_after("ts", interval) <= instant(batch.clock - self.settings.lateness)
-        measures = materialize(interval_summary(batch.hold("open_intervals", readings, is_closed), interval), "measures")
-        archive.append(with_new_ids(enrich_summary(measures), archive.read()), batch.load)
+        measures = materialize(
+            interval_summary(batch.hold("open_intervals", readings, is_closed), interval), "measures"
+        )
+        archive.append(with_new_ids(enrich_summary(measures), archive.last_id()), batch.load)
         return measures.withColumnRenamed("rainfall_mm", "rain_interval").withColumns(
             {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
         )
@@ -122,7 +131,9 @@ class StationService:
         reports = alerts.digest_values(produced)
         counts = reports.select(*_DESTINATION, F.lit(1).cast("long").alias("earlier"))
         earlier = batch.recall("report_counts", counts.schema)
-        batch.remember("report_counts", counts.union(earlier).groupBy(*_DESTINATION).agg(F.sum("earlier").alias("earlier")))
+        batch.remember(
+            "report_counts", counts.union(earlier).groupBy(*_DESTINATION).agg(F.sum("earlier").alias("earlier"))
+        )
         numbered = (
             alerts.number_reports(reports)
             .join(earlier, _DESTINATION, "left")

@@ -26,6 +26,7 @@ from stationflow.functions.times import (
     tick_after,
 )
 from stationflow.operators.horizons import RAIN_SPANS, Spans, total_changes
+from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Period, Table
 from stationflow.streaming.batches import MicroBatch, start_batches
@@ -33,6 +34,7 @@ from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS
 
 ROLLING_SPANS = {name: RAIN_SPANS[name] for name in ("rain_1h", "rain_6h", "rain_24h")}
+ROLLING_RAIN_INPUTS = ("device_id", "ts", "rainfall_mm")
 
 
 def rolling_rain_schema(spans: Spans = ROLLING_SPANS) -> StructType:
@@ -62,9 +64,7 @@ def stream_rolling_rain(
         raise ValueError("the step must divide every span")
 
     def handle(batch: MicroBatch) -> None:
-        ticks = by_visibility(batch, batch.rows, step, lateness).agg(
-            F.count("*").alias("n"), exact(F.sum("rainfall_mm")).alias("rain")
-        )
+        ticks = rain_by_tick(batch, batch.rows, step, lateness)
         terms = {name: (F.col("rain"), shifted("own_tick", span)) for name, span in spans.items()}
         terms["n_readings"] = (F.col("n"), shifted("own_tick", max(spans.values())))
         changes = due_changes(batch, ticks, terms, lateness)
@@ -83,14 +83,16 @@ def stream_rolling_rain(
         rows = round_doubles(stretches).withColumn("tick", F.explode(F.sequence("first", "last", F.lit(micros(step)))))
         target.append(rows.withColumn("ts", F.timestamp_micros("tick")), batch.load)
 
-    return start_batches(readings, handle, checkpoint, every)
+    return start_batches(readings.select(*ROLLING_RAIN_INPUTS), handle, checkpoint, every)
 
 
-def by_visibility(batch: MicroBatch, readings: DataFrame, step: timedelta, lateness: timedelta):
-    """Group readings by device, by their ``own_tick``, and by the ``first_tick`` that is still open to them."""
+def rain_by_tick(batch: MicroBatch, readings: DataFrame, step: timedelta, lateness: timedelta) -> DataFrame:
+    """The number ``n`` and ``rain`` of readings, by device, ``own_tick`` and the ``first_tick`` open to them."""
     own_tick = tick_after("ts", step)
     first_tick = F.greatest(own_tick, tick_after(shifted(batch.arrival(), -lateness), step))
-    return readings.groupBy("device_id", own_tick.alias("own_tick"), first_tick.alias("first_tick"))
+    return readings.groupBy("device_id", own_tick.alias("own_tick"), first_tick.alias("first_tick")).agg(
+        F.count("*").alias("n"), exact(F.sum("rainfall_mm")).alias("rain")
+    )
 
 
 def due_changes(
@@ -114,10 +116,16 @@ def due_changes(
     later = Table(batch.tables / "later_changes", changes.schema, Period("month", "at", monthly=True))
     if tonight > earlier_tonight:
         changes = changes.unionByName(later.scan(earlier_tonight + MICROSECOND, tonight).drop("month"))
-    waiting = batch.recall("changes", changes.schema).where((at > instant(earlier_horizon)) & (at <= instant(earlier_tonight)))
+    waiting = batch.recall("changes", changes.schema).where(
+        (at > instant(earlier_horizon)) & (at <= instant(earlier_tonight))
+    )
     changes = batch.remember("changes", changes.unionByName(waiting))
-    later.append(changes.where(at > instant(tonight)), batch.load)
 
     due = batch.recall("totals", changes.schema).unionByName(changes.where(at <= instant(horizon)))
-    batch.remember("totals", due.groupBy("device_id").agg(instant(horizon).alias("at"), *sums).where(matters))
+    totals = due.groupBy("device_id").agg(instant(horizon).alias("at"), *sums).where(matters)
+    concurrently(
+        ticks.sparkSession,
+        lambda: batch.remember("totals", totals),
+        lambda: later.append(changes.where(at > instant(tonight)), batch.load),
+    )
     return due

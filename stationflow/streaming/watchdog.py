@@ -45,7 +45,7 @@ def stream_silence(
     def handle(batch: MicroBatch) -> None:
         alerts.append(silence_changes(batch, batch.rows, by, timeout), batch.load)
 
-    return start_batches(arrivals, handle, checkpoint, every)
+    return start_batches(arrivals.select(by), handle, checkpoint, every)
 
 
 def silence_changes(batch: MicroBatch, arrivals: DataFrame, by: str, timeout: timedelta) -> DataFrame:
@@ -61,7 +61,11 @@ def silence_changes(batch: MicroBatch, arrivals: DataFrame, by: str, timeout: ti
     not_yet_raised = F.when(overdue_at > instant(batch.earlier_clock), overdue_at)
     return (
         detect_silence(heard, by, timeout, now=instant(batch.clock))
-        .select(by, "last_heard", F.inline(F.array(change("silent", not_yet_raised), change("resumed", F.col("resumed_at")))))
+        .select(
+            by,
+            "last_heard",
+            F.inline(F.array(change("silent", not_yet_raised), change("resumed", F.col("resumed_at")))),
+        )
         .where(F.col("alert_at").isNotNull())
     )
 
