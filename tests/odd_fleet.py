@@ -39,7 +39,10 @@ class OddFleet:
         devices, reports = self.devices(), self.queued_reports()
         return {
             "receivers": [
-                {"receiver_id": number, "time_zone": self.pick([None, "Europe/Berlin", "Asia/Kolkata", "Nowhere", "+02:00"])}
+                {
+                    "receiver_id": number,
+                    "time_zone": self.pick([None, "Europe/Berlin", "Asia/Kolkata", "Nowhere", "+02:00"]),
+                }
                 for number in range(1, 12)
             ],
             "devices": devices,
@@ -84,7 +87,9 @@ class OddFleet:
         for number in range(0, 42):
             lon, lat = self.pick(PLACES)
             nearby = (lon - math.copysign(self.random.uniform(0, 0.2), lon), lat - self.random.uniform(0, 0.1))
-            lon, lat = self.pick([nearby] * 8 + [(lon, lat), (lon, 90.0), (0.0, 0.0), (None, lat), (181.0, lat), (math.nan, 1.0)])
+            lon, lat = self.pick(
+                [nearby] * 8 + [(lon, lat), (lon, 90.0), (0.0, 0.0), (None, lat), (181.0, lat), (math.nan, 1.0)]
+            )
             rows.append(
                 {
                     "device_id": number,
@@ -167,7 +172,13 @@ class OddFleet:
         """Devices that replace one another at one receiver, in a long chain with ties and branches."""
         starts = (AS_OF - timedelta(minutes=20 * self.random.randrange(60)) + self.nudge() / 1000 for _ in range(90))
         return [
-            {"seq": 10**6 + 2 * number + copy, "receiver_id": 50, "received_at": ts, "ts": ts, "device_id": 100 + number}
+            {
+                "seq": 10**6 + 2 * number + copy,
+                "receiver_id": 50,
+                "received_at": ts,
+                "ts": ts,
+                "device_id": 100 + number,
+            }
             for number, ts in enumerate(starts)
             for copy in range(self.pick([1, 2]))
         ]
@@ -176,7 +187,11 @@ class OddFleet:
         month_starts = [datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 10, 1, 0, 15, tzinfo=UTC)]
         return [
             {name: self.measure(-5, 60, 0.0) for name in schemas.doubles_of(schemas.SUMMARIES)}
-            | {"weatherreport_id": number, "device_id": self.device_id(), "ts": self.pick([self.moment()] * 9 + month_starts)}
+            | {
+                "weatherreport_id": number,
+                "device_id": self.device_id(),
+                "ts": self.pick([self.moment()] * 9 + month_starts),
+            }
             for number in self.random.sample(range(5000), 600)
         ]
 

@@ -1,5 +1,8 @@
 """Building small tables and comparing results."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -7,11 +10,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
+from stationflow.sources.folders import Folder
 
 NOON = datetime(2024, 1, 2, 12, tzinfo=UTC)
 STATION = "Bresser-5in1"
@@ -47,6 +52,47 @@ def packets(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return table(spark, schemas.PACKETS, arrivals(rows, model=STATION, model_id="101"))
 
 
+def packet_line(ts: datetime, **fields) -> dict:
+    """A decoder line of station 101 that arrives on time."""
+    return {"received_at": ts, "line": json.dumps({"time": ts.isoformat(), "model": STATION, "id": 101} | fields)}
+
+
+def lines(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return table(spark, schemas.RECEIVER_LINES, arrivals(rows))
+
+
+def accounts(spark: SparkSession, rows: list[dict], network: str) -> DataFrame:
+    usual = {"device_id": 1, "network": network, "station_id": "A", "enabled": True}
+    return table(spark, schemas.NETWORK_ACCOUNTS, [usual | row for row in rows])
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_on_publishing(part_of_path: str) -> Iterator[None]:
+    """Expect the block to die, as in a power cut, just before a folder with this in its path would appear."""
+    publish = Folder.publish_as
+
+    def publish_or_die(folder: Folder, target: Folder) -> None:
+        if part_of_path in target.path:
+            raise OSError("power cut")
+        publish(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Folder, "publish_as", publish_or_die)
+        yield
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """Rows as dicts with UTC times, sorted by ``order``."""
     found = rows.toArrow()
