@@ -87,6 +87,15 @@ def run_upload(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"built {reports.count()} reports; their outcomes are in {warehouse.outcomes.folder.path}")
 
 
+def run_resend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send the reports in the outbox that were never acknowledged."""
+    warehouse = Warehouse(spark, options.warehouse)
+    sent = upload.drain_outbox(
+        warehouse.outbox, options.transport, warehouse.outcomes, options.since, options.connections
+    )
+    sent.read().groupBy("network", "delivered").count().show()
+
+
 def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export all summaries in the relational archive's types, to a JDBC URL or a folder."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -183,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     send = command("upload", run_upload, "--warehouse --accounts --transport --connections --as-of --interval")
     send.add_argument("--network", required=True, choices=NETWORKS)
 
+    resend = command("resend", run_resend, "--warehouse --transport --connections")
+    resend.add_argument("--since", type=moment, help="ISO time of the oldest report worth sending")
+
     export = command("export", run_export, "--warehouse --interval")
     export.add_argument("--target", required=True, help="JDBC URL or folder")
     export.add_argument("--table", default="weather", help="name of the database table")

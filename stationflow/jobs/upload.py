@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import EPOCH, MICROSECOND, QUARTER_HOUR
 from stationflow.networks import Network
 from stationflow.operators.reports import network_report, subscribed
-from stationflow.operators.requests import REQUEST_KEY, Transport, encode_requests, send_requests
+from stationflow.operators.requests import REQUEST_KEY, Transport, encode_requests, send_requests, sendable
 from stationflow.session import parallelism
 from stationflow.sources.table import Load, Table
 from stationflow.sources.workspace import materialize
@@ -29,6 +29,13 @@ def deliver(requests: DataFrame, transport: Transport, outcomes: Table, connecti
     return outcomes.append(attempt_all(requests, transport, connections))
 
 
+def drain_outbox(
+    outbox: Table, transport: Transport, outcomes: Table, since: datetime | None = None, connections: int = 1
+) -> Load:
+    """Send what the live jobs left in the outbox, from ``since`` on, and no network has acknowledged yet."""
+    return deliver(sendable(outbox.scan(since)), transport, outcomes, connections)
+
+
 def upload(
     readings: DataFrame,
     accounts: DataFrame,

@@ -10,7 +10,7 @@ from stationflow.operators import ordered
 from stationflow.operators.climate import hourly
 from stationflow.operators.health import is_out_of_range
 from stationflow.operators.horizons import INTERVAL_MEANS
-from stationflow.operators.regional import neighbour_medians
+from stationflow.operators.regional import neighbour_deviations
 from stationflow.sources.workspace import materialize
 
 # What is observed of a station-day, each with the smallest difference that a technician would care about. Most are
@@ -82,13 +82,13 @@ def station_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
         *(value.alias(name) for name, value in averaged.items()),
     )
     hours = materialize(hours, "station-hours")
-    medians = neighbour_medians(hours.where(temperature.isNotNull()), devices).where(F.col("n_neighbours") >= 3)
+    deviations = neighbour_deviations(hours.where(temperature.isNotNull()), devices)
     return (
-        hours.join(medians, ["device_id", "hour_start"], "left")
+        hours.join(deviations, ["device_id", "hour_start"], "left")
         .groupBy("device_id", utc_date("hour_start").alias("obs_date"))
         .agg(
             F.sum("n").alias("n_readings"),
-            F.avg(temperature - F.col("neighbour_median")).alias("neighbour_offset_c"),
+            F.avg("deviation").alias("neighbour_offset_c"),
             F.max("jump").alias("temperature_jump_c"),
             *(F.avg(name).alias(name) for name in averaged),
         )

@@ -122,7 +122,10 @@ def _temperature_features(current: Column, hours_ahead: int) -> dict[str, Column
 
 def _fit_linear(examples: DataFrame, features: list[str]) -> Column:
     """Fit ``label`` in one pass and return the model as an expression. With nothing to learn from, that is 0."""
-    if not examples.agg(F.stddev_pop("label")).first()[0]:
+    spread = examples.agg(*(F.stddev_pop(name).alias(name) for name in ("label", *features))).first()
+    # A constant feature, such as the sun where no device is placed, would make the equations singular.
+    features = [name for name in features if spread[name]]
+    if not (features and spread["label"]):
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     ridge = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, fitIntercept=False, standardization=False)

@@ -6,13 +6,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import geo
 from stationflow.functions.numeric import round_doubles
 from stationflow.operators.climate import hourly_temperature
 from stationflow.operators.proximity import nearest_stations, nearest_to, placed_devices
+from stationflow.operators.regional import beside_neighbours
 from stationflow.session import parallelism
 from stationflow.sources.workspace import materialize
 
@@ -58,7 +59,7 @@ def grid_nodes(devices: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFr
     """``lon, lat`` of the four by four grid nodes around every placed device."""
     half_turn = 180 * per_degree
 
-    def around(axis: str):
+    def around(axis: str) -> Column:
         return F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 2))
 
     return (
@@ -85,11 +86,8 @@ def fit_variogram(
     Pairs are averaged into a few dozen distance classes with the estimator of Cressie and Hawkins, which a faulty
     thermometer hardly moves, and the curve is fitted to those classes.
     """
-    theirs = temperatures.withColumnsRenamed({"device_id": "neighbour_id", "temperature_c": "their_c"})
     classes = (
-        nearest_stations(devices, neighbours, radius_m)
-        .join(temperatures, "device_id")
-        .join(theirs, ["neighbour_id", "hour_start"])
+        beside_neighbours(temperatures, nearest_stations(devices, neighbours, radius_m))
         .groupBy(F.floor(2 * F.log2(F.col("distance_m") + 100)).alias("class"))
         .agg(F.avg("distance_m"), F.avg(F.sqrt(F.abs(F.col("temperature_c") - F.col("their_c")))), F.count("*"))
         .drop("class")

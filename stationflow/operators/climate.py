@@ -38,6 +38,15 @@ def hourly_temperature(readings: DataFrame) -> DataFrame:
     return hourly(readings.where(F.col("temperature_c").isNotNull()), F.avg("temperature_c").alias("temperature_c"))
 
 
+def extremes(readings: DataFrame) -> DataFrame:
+    """Each device's lowest and highest temperature and strongest gust."""
+    return readings.groupBy("device_id").agg(
+        F.min("temperature_c").alias("temp_min"),
+        F.max("temperature_c").alias("temp_max"),
+        F.max("wind_speed_max_ms").alias("gust_max"),
+    )
+
+
 def daily_climate(readings: DataFrame) -> DataFrame:
     """Each device's record of a UTC day. Means are means of quarter-hours, so a burst of readings weighs no more."""
     temperature = F.col("temperature_c")

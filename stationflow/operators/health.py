@@ -1,6 +1,7 @@
 """The health of stations and receivers: silence, availability, batteries and implausible readings."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stationflow.functions.times import (
     whole,
 )
 from stationflow.operators import ordered
+from stationflow.operators.joins import look_up
 from stationflow.operators.rain import EVENT_ORDER
 from stationflow.operators.summary import battery_status
 from stationflow.sources.workspace import materialize
@@ -85,14 +87,19 @@ def receiver_silence(packets: DataFrame, notifications: DataFrame, timeout: time
         .agg(F.count("*").alias("errors"))
         .withColumn("hour", hour_of("ts"))
     )
-    meanwhile = (F.col("ts") > F.col("last_heard")) & (F.col("ts") <= F.col("ended_at"))
-    silent_seconds = whole(elapsed("last_heard", "ended_at"), SECOND)
-    return (
-        detect_silence(packets, "receiver_id", timeout)
-        .withColumn("hour", F.explode(F.sequence(hour_of("last_heard"), hour_of("ended_at"))))
-        .join(errors, ["receiver_id", "hour"], "left")
-        .groupBy("receiver_id", "last_heard", "resumed_at", silent_seconds.alias("silent_seconds"))
-        .agg(F.sum(F.when(meanwhile, F.col("errors")).otherwise(0)).alias("errors_logged"))
+    outages, key = detect_silence(packets, "receiver_id", timeout), ["receiver_id", "last_heard"]
+    outage_hours = outages.withColumn("hour", F.explode(F.sequence(hour_of("last_heard"), hour_of("ended_at"))))
+    logged = (
+        look_up(errors, outage_hours, ["receiver_id", "hour"])
+        .where((F.col("ts") > F.col("last_heard")) & (F.col("ts") <= F.col("ended_at")))
+        .groupBy(*key)
+        .agg(F.sum("errors").alias("errors"))
+    )
+    return outages.join(logged, key, "left").select(
+        *key,
+        "resumed_at",
+        whole(elapsed("last_heard", "ended_at"), SECOND).alias("silent_seconds"),
+        F.zeroifnull("errors").alias("errors_logged"),
     )
 
 
@@ -170,10 +177,9 @@ def reading_quality_flags(readings: DataFrame) -> DataFrame:
         "spike": notable.where("spike"),
         "stuck": _in_long_runs(notable.where(~F.col("spike"))),
     }
-    first, *others = (rows.select(*identity, F.lit(name).alias("flag")) for name, rows in flagged.items())
-    for rows in others:
-        first = first.unionByName(rows)
-    return first.groupBy(*identity).agg(*(F.bool_or(F.col("flag") == name).alias(name) for name in flagged))
+    marked = (rows.select(*identity, F.lit(name).alias("flag")) for name, rows in flagged.items())
+    flags = (F.bool_or(F.col("flag") == name).alias(name) for name in flagged)
+    return reduce(DataFrame.union, marked).groupBy(*identity).agg(*flags)
 
 
 def _spikes_and_repeats(readings: DataFrame) -> DataFrame:

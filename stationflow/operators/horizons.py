@@ -166,11 +166,15 @@ def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
 
 
 def daily_rain_running(readings: DataFrame) -> DataFrame:
-    """Every reading with its device's rain since UTC midnight. Readings that share a time show the same total."""
-    days = readings.select("seq", "device_id", "ts", "rainfall_mm", utc_date("ts").alias("day"))
-    so_far = ordered.running_sum(F.col("rainfall_mm"))
+    """Every reading with its device's rain since UTC midnight. Readings that share a time show the same total.
+
+    The rain of an instant is a row of its own, sorted ahead of its readings, so that even those can be split.
+    """
+    falls = readings.where(F.col("rainfall_mm") != 0).groupBy("device_id", "ts").agg(F.sum("rainfall_mm").alias("rain"))
+    timeline = readings.select("seq", "device_id", "ts").unionByName(falls, allowMissingColumns=True)
+    so_far = ordered.running_sum(F.col("rain"))
     return round_doubles(
-        ordered.scan(days, ["device_id", "day"], ["ts"], rain_today=so_far).select(
-            "seq", "device_id", "ts", F.coalesce("rain_today", F.lit(0.0)).alias("rain_today")
-        )
+        ordered.scan(timeline.withColumn("day", utc_date("ts")), ["device_id", "day"], ["ts", "seq"], so_far=so_far)
+        .where(F.col("seq").isNotNull())
+        .select("seq", "device_id", "ts", F.zeroifnull("so_far").alias("rain_today"))
     )

@@ -11,7 +11,7 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
 
     Adaptive execution leaves a skewed join alone if that would cost a shuffle: when ``per_key`` is an aggregate that is
     already partitioned by the keys, or when a later step could reuse the join's partitioning. Also joining on a hash of
-    the keys, which changes no match, rules out both.
+    the keys, which changes no match, rules out both. The keys must have the same types on both sides.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))

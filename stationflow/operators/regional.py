@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.numeric import round_doubles
 from stationflow.operators.climate import hourly, hourly_temperature
+from stationflow.operators.joins import look_up
 from stationflow.operators.proximity import nearest_stations, placed_devices
 
 CELLS_PER_DEGREE = 2
@@ -36,29 +37,35 @@ def regional_grid(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_medians(temperatures: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per device and hour, how many of its five nearest neighbours have an hourly temperature, and their median."""
-    theirs = temperatures.select(F.col("device_id").alias("neighbour_id"), "hour_start", "temperature_c")
-    values, count = F.col("values"), F.size("values")
-    middle = (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
-    return (
-        nearest_stations(devices)
-        .join(theirs, "neighbour_id")
-        .groupBy("device_id", "hour_start")
-        .agg(F.sort_array(F.collect_list("temperature_c")).alias("values"))
-        .select("device_id", "hour_start", count.alias("n_neighbours"), middle.alias("neighbour_median"))
+def beside_neighbours(temperatures: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each hourly temperature once for every neighbour that has one in the same hour, with that as ``their_c``.
+
+    Where stations crowd, a few are everybody's neighbours. Meeting them hour by hour spreads that load.
+    """
+    theirs = temperatures.select(
+        F.col("device_id").alias("neighbour_id"), "hour_start", F.col("temperature_c").alias("their_c")
     )
+    return look_up(temperatures.join(neighbours, "device_id"), theirs, ["neighbour_id", "hour_start"])
 
 
-def neighbour_temperature_check(
-    readings: DataFrame, devices: DataFrame, min_neighbours: int = 3, tolerance_c: float = 3.0
-) -> DataFrame:
-    """Each device's hourly temperature against its neighbours' median, to expose badly sited or faulty thermometers."""
-    temperatures = hourly_temperature(readings)
-    medians = neighbour_medians(temperatures, devices).where(F.col("n_neighbours") >= min_neighbours)
+def neighbour_deviations(temperatures: DataFrame, devices: DataFrame, min_neighbours: int = 3) -> DataFrame:
+    """How far each hourly temperature lies from the median of those of the device's five nearest neighbours."""
+    values, count = F.sort_array(F.collect_list("their_c")), F.count("*").cast("int")
+    median = (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
     return (
-        temperatures.join(medians, ["device_id", "hour_start"])
+        beside_neighbours(temperatures, nearest_stations(devices))
+        .groupBy("device_id", "hour_start")
+        .agg(
+            F.min("temperature_c").alias("temperature_c"),
+            count.alias("n_neighbours"),
+            median.alias("neighbour_median"),
+        )
+        .where(F.col("n_neighbours") >= min_neighbours)
         .withColumn("deviation", F.col("temperature_c") - F.col("neighbour_median"))
-        .transform(round_doubles)
-        .withColumn("suspect", F.abs("deviation") > tolerance_c)
     )
+
+
+def neighbour_temperature_check(readings: DataFrame, devices: DataFrame, tolerance_c: float = 3.0) -> DataFrame:
+    """Mark the hours in which a device disagrees with its neighbours, to expose badly sited or faulty thermometers."""
+    deviations = round_doubles(neighbour_deviations(hourly_temperature(readings), devices))
+    return deviations.withColumn("suspect", F.abs("deviation") > tolerance_c)

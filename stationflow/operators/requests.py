@@ -64,6 +64,11 @@ def encode_requests(
     return wanted.join(addressable_accounts(accounts), ACCOUNT_KEY, how).withColumns(encoded)
 
 
+def sendable(requests: DataFrame) -> DataFrame:
+    """The rows of an outbox that do hold a request."""
+    return requests.where(F.col("station_id").isNotNull())
+
+
 def encode_query_requests(reports: DataFrame, accounts: DataFrame) -> DataFrame:
     """The requests of the networks that take a query string."""
     return encode_requests(reports, accounts, (network for network in NETWORKS.values() if not network.sends_json))

@@ -21,6 +21,11 @@ def receiver_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.receiver_silence(read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "notifications"))
 
 
+def detect_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of 15 minutes or more in which nothing arrived from a station."""
+    return health.detect_silence(read_table(spark, data_dir, "readings"), "device_id")
+
+
 def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each station, registered or not, was heard."""
     return health.station_availability(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "devices"))

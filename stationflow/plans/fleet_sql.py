@@ -20,6 +20,12 @@ FROM (SELECT receiver_id, received_at AS last_heard,
       FROM (SELECT DISTINCT receiver_id, received_at FROM packets)) AS gaps
 WHERE ended_at >= last_heard + INTERVAL 15 MINUTE"""
 
+DETECT_SILENCE = """
+SELECT device_id, received_at AS last_heard,
+       lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at) AS resumed_at,
+       coalesce(resumed_at, (SELECT max(received_at) FROM readings)) AS ended_at
+FROM readings QUALIFY ended_at >= last_heard + INTERVAL 15 MINUTE"""
+
 STATION_AVAILABILITY = f"""
 SELECT device_id, device_id IN (SELECT device_id FROM devices) AS registered, count(seq) AS n_readings,
        min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT tick) AS intervals_heard,

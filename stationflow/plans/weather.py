@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.functions.numeric import round_doubles
-from stationflow.operators import enrich, horizons
+from stationflow.functions.times import HOUR, QUARTER_HOUR
+from stationflow.operators import climate, enrich, horizons
 from stationflow.plans.defaults import AS_OF
 from stationflow.sources.inputs import read_table
 
@@ -57,6 +58,17 @@ def current_conditions(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     )
 
 
+def combine_horizons(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each reporting station's extremes of the last quarter-hour, the last hour and the day so far, side by side."""
+    readings = read_table(spark, data_dir, "readings")
+    slices = {
+        "interval": horizons.trailing_slice(readings, as_of, QUARTER_HOUR),
+        "hour": horizons.trailing_slice(readings, as_of, HOUR),
+        "today": horizons.day_slice(readings, as_of),
+    }
+    return horizons.combine_horizons({name: climate.extremes(rows) for name, rows in slices.items()})
+
+
 def trailing_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain over the trailing hour, 6 hours, day, month and year, at every moment a station was heard."""
     return horizons.trailing_rain(read_table(spark, data_dir, "readings"))

@@ -36,6 +36,11 @@ def _recent_rain(name: str) -> str:
     return r2(rain(f"ts >= {AS_OF} - INTERVAL {_SPAN_HOURS[name]} HOUR")) + f" AS {name}"
 
 
+def _extremes(prefix: str, start: str) -> str:
+    values = {"temp_min": "min(temperature_c)", "temp_max": "max(temperature_c)", "gust_max": "max(wind_speed_max_ms)"}
+    return ", ".join(f"{value} FILTER (ts >= {start}) AS {prefix}_{name}" for name, value in values.items())
+
+
 def _trailing_rain(name: str) -> str:
     frame = f"PARTITION BY device_id ORDER BY ts RANGE INTERVAL {_SPAN_HOURS[name]} HOUR PRECEDING"
     return r2(f"sum(mm) OVER ({frame})") + f" AS {name}"
@@ -78,6 +83,11 @@ SELECT device_id, count(*) FILTER (ts >= {AS_OF} - INTERVAL 15 MINUTE) AS n_read
        {r2(rain(f"ts >= {MIDNIGHT}"))} AS rain_today, {_recent_rain("rain_month")}, {_recent_rain("rain_year")}
 FROM readings WHERE ts <= {AS_OF} GROUP BY device_id HAVING n_readings > 0"""
 
+COMBINE_HORIZONS = f"""
+SELECT device_id, {_extremes("interval", f"{AS_OF} - INTERVAL 15 MINUTE")},
+       {_extremes("hour", f"{AS_OF} - INTERVAL 1 HOUR")}, {_extremes("today", MIDNIGHT)}
+FROM readings WHERE ts <= {AS_OF} GROUP BY device_id HAVING max(ts) >= {AS_OF} - INTERVAL 15 MINUTE"""
+
 TRAILING_RAIN = f"""
 SELECT device_id, ts, {", ".join(map(_trailing_rain, _SPAN_HOURS))}
 FROM (SELECT device_id, ts, {rain()} AS mm FROM readings GROUP BY ALL)"""

@@ -18,7 +18,7 @@ from stationflow.operators.health import SILENCE_TIMEOUT
 from stationflow.operators.lines import PACKET_MARK
 from stationflow.operators.packets import STATION_MODELS
 from stationflow.operators.rain import COUNTER
-from stationflow.operators.requests import Transport
+from stationflow.operators.requests import Transport, sendable
 from stationflow.operators.summary import enrich_summary, interval_summary
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
@@ -120,9 +120,8 @@ class StationService:
         """Send the reports that fall due. Returns their conditions, and alerts for those that failed."""
         conditions = materialize(due_conditions(batch, readings, self.accounts, self.settings.lateness), "conditions")
         queued = self.warehouse.outbox.append(outbox_rows(conditions, self.accounts), batch.load).read()
-        requests = queued.where(F.col("station_id").isNotNull())
         # Remembered, so that a batch that is run again does not send again.
-        outcomes = batch.remember("outcomes", attempt_all(requests, self.transport, self.settings.connections))
+        outcomes = batch.remember("outcomes", attempt_all(sendable(queued), self.transport, self.settings.connections))
         self.warehouse.outcomes.append(outcomes, batch.load)
         report = F.format_string("of device %d at %s", "device_id", utc_text("ts"))
         return conditions, alerts.failure_alerts(outcomes.where(~F.col("delivered")), report)
