@@ -35,7 +35,9 @@ def weather_regimes(readings: DataFrame, k: int = 6, seed: int = 1) -> DataFrame
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
     )
     cells = materialize(cells.select("mean", "weight"), "cells").withColumn("features", array_to_vector("mean"))
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.005).fit(cells)
+    # KMeans fails if its initialisation finds fewer centres than asked for. Each of its steps finds at least one.
+    kmeans = KMeans(k=min(k, cells.count()), initSteps=k, seed=seed, weightCol="weight", maxIter=100, tol=0.005)
+    model = kmeans.fit(cells)
     centres = _all_in_use(hours, point, [centre.tolist() for centre in model.clusterCenters()], k)
     return hours.withColumn("regime", _nearest(point, sorted(centres))["label"])
 

@@ -11,6 +11,7 @@ from stationflow import schemas
 from stationflow.functions.times import QUARTER_HOUR, SECOND, instant, shifted
 from stationflow.operators.deliveries import is_acknowledged
 from stationflow.operators.health import SILENCE_TIMEOUT, detect_silence
+from stationflow.operators.requests import REQUEST_KEY
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
 from stationflow.streaming.batches import MicroBatch, start_batches
@@ -70,28 +71,29 @@ def silence_changes(batch: MicroBatch, arrivals: DataFrame, by: str, timeout: ti
     )
 
 
-def delivery_verdicts(reports: Feed, deliveries: Feed, patience: timedelta = QUARTER_HOUR) -> DataFrame:
-    """A stream with one row per report: its earliest acknowledgement within ``patience``, or that it ``timed_out``."""
+def delivery_verdicts(reports: DataFrame, deliveries: DataFrame, patience: timedelta = QUARTER_HOUR) -> DataFrame:
+    """From two streams, one row per report: its earliest acknowledgement in time, or that it ``timed_out``."""
 
-    def watermarked(feed: Feed, wanted: Column) -> DataFrame:
+    def watermarked(stream: DataFrame, clock: str, wanted: Column) -> DataFrame:
         # Rows that are not wanted, heartbeats among them, must still move the watermark. Spark would drop them ahead of
         # it if the filter did not mention the clock, or if they had a null join key.
         return (
-            feed.stream()
-            .withColumns({"wanted": wanted, "report_id": F.coalesce("report_id", F.lit(0))})
-            .withWatermark(feed.clock, duration(SECOND))
-            .where(F.col("wanted") | F.col(feed.clock).isNull())
+            stream.withColumns({"wanted": wanted, "report_id": F.zeroifnull("report_id")})
+            .withWatermark(clock, duration(SECOND))
+            .where(F.col("wanted") | F.col(clock).isNull())
         )
 
-    queued = watermarked(reports, reports.is_row()).select("report_id", "network", "device_id", "ts")
+    queued = watermarked(reports, "ts", F.col("report_id").isNotNull()).select(*REQUEST_KEY)
     # Grouping merges the copies of a log row before the shuffle, which keeps them out of the join's state.
     acknowledgements = (
-        watermarked(deliveries, is_acknowledged()).groupBy(F.col("report_id").alias("answered"), "sent_at").count()
+        watermarked(deliveries, "sent_at", is_acknowledged())
+        .groupBy(F.col("report_id").alias("answered"), "sent_at")
+        .count()
     )
     in_time = F.col("sent_at").between(F.col("ts"), F.col("ts") + F.lit(patience))
     return (
         queued.join(acknowledgements, (F.col("report_id") == F.col("answered")) & in_time, "left")
-        .groupBy("report_id", "network", "device_id", "ts")
+        .groupBy(*REQUEST_KEY)
         .agg(F.min("sent_at").alias("confirmed_at"))
         .withColumn("timed_out", F.col("confirmed_at").isNull())
     )
@@ -106,4 +108,5 @@ def stream_delivery_timeouts(
     patience: timedelta = QUARTER_HOUR,
 ) -> StreamingQuery:
     """Append one verdict per report, once both feeds have moved past its wait. Either may run ahead of the other."""
-    return append_to(delivery_verdicts(reports, deliveries, patience), verdicts, checkpoint, every)
+    queue, log = reports.resumable_stream(checkpoint / "queue"), deliveries.resumable_stream(checkpoint / "log")
+    return append_to(delivery_verdicts(queue, log, patience), verdicts, checkpoint / "verdicts", every)

@@ -103,15 +103,15 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or [name]))]
 
 
-def sql_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the input tables as views, in which NaN and infinite measures are null."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name, schema in schemas.INPUT_TABLES.items():
-        doubles = schemas.doubles_of(schema)
-        columns = (f'if(isfinite("{c}"), "{c}", NULL) AS "{c}"' if c in doubles else c for c in schema.names)
-        connection.execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM '{data_dir}/{name}.parquet'")
-    return connection
+def run_sql(data_dir: Path, statement: str) -> pa.Table:
+    """The result of a statement in DuckDB over the input tables, in which NaN and infinite measures are null."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name, schema in schemas.INPUT_TABLES.items():
+            doubles = schemas.doubles_of(schema)
+            columns = (f'if(isfinite("{c}"), "{c}", NULL) AS "{c}"' if c in doubles else c for c in schema.names)
+            connection.execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

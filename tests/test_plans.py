@@ -8,7 +8,7 @@ import pytest
 
 from stationflow.plans.catalog import PLANS
 from tests.odd_fleet import OddFleet, write_tables
-from tests.support import assert_same_rows, sql_over
+from tests.support import assert_same_rows, run_sql
 
 
 def statement(name: str) -> str | None:
@@ -40,7 +40,7 @@ def test_plan_gives_the_rows_of_its_statement(spark, data_dir, name):
     found = PLANS[name](spark, str(data_dir)).toArrow()
     assert found.num_rows > 0
     if sql := statement(name):
-        assert_same_rows(respelled(found), respelled(sql_over(data_dir).sql(sql).to_arrow_table()))
+        assert_same_rows(respelled(found), respelled(run_sql(data_dir, sql)))
 
 
 @pytest.mark.parametrize("name", PLANS)
