@@ -15,6 +15,7 @@ NOMINAL_MHZ = 868
 NOMINAL_TEMPERATURE_C = 15
 # Halley's method triples the correct digits, so a relative step this small lands within about 1e-12 of the root.
 _LAST_STEP = 1e-4
+_FIT_STATE = ("device_id", "n_readings", "top", "shape_k", "k_min", "k_max")
 
 
 def frequency_drift_fit(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
@@ -58,7 +59,7 @@ def wind_weibull_fit(readings: DataFrame, min_readings: int = MIN_READINGS) -> D
             (math.pi / F.sqrt(6 * F.greatest(variance, F.lit(1e-12)))).alias("shape_k"),
         )
         .where((F.col("n_readings") >= min_readings) & (F.col("n_speeds") >= 2))
-        .withColumns({"above": F.lit(0.0), "below": F.lit(math.inf)})
+        .withColumns({"k_min": F.lit(0.0), "k_max": F.lit(math.inf)})
     )
     finished = []
     while True:
@@ -70,55 +71,40 @@ def wind_weibull_fit(readings: DataFrame, min_readings: int = MIN_READINGS) -> D
 
 
 def _weibull_step(histogram: DataFrame, fitting: DataFrame) -> DataFrame:
-    """One step of Halley's method, kept between ``above`` and ``below``, the known bounds on the root.
+    """One step of Halley's method, or of bisection where that would leave the known bounds ``k_min`` and ``k_max``.
 
     With x the logarithm of speed over top speed, which keeps every power below 1, the equation is that the mean of x
-    weighted by exp(kx), less 1/k, equals its plain mean. The left side rises with k, and its derivatives are the
+    weighted by exp(kx), less 1/k, equals its plain mean. The left side rises with k, and its derivatives come from the
     weighted variance and third moment.
     """
     k, x, copies = F.col("shape_k"), F.col("log_speed") - F.col("top"), F.col("copies")
     weight = copies * F.exp(k * x)
-    sums = (
+    moments = (
         look_up(histogram, fitting, "device_id")
-        .groupBy("device_id", "n_readings", "top", "shape_k", "above", "below")
+        .groupBy(*_FIT_STATE)
         .agg(
-            (F.sum(copies * x) / F.sum(copies)).alias("plain"),
-            (F.sum(weight) / F.sum(copies)).alias("mass"),
+            (F.sum(copies * x) / F.sum(copies)).alias("plain_mean"),
+            (F.sum(weight) / F.sum(copies)).alias("mean_weight"),
             *((F.sum(weight * x**power) / F.sum(weight)).alias(f"m{power}") for power in (1, 2, 3)),
         )
     )
-    m1, m2, m3, plain = map(F.col, ("m1", "m2", "m3", "plain"))
-    excess, variance = m1 - 1 / k - plain, m2 - m1 * m1
+    m1, m2, m3, plain_mean, k_min, k_max = map(F.col, ("m1", "m2", "m3", "plain_mean", "k_min", "k_max"))
+    excess, variance = m1 - 1 / k - plain_mean, m2 - m1 * m1
     slope, bend = variance + 1 / k**2, m3 - 3 * m1 * m2 + 2 * m1**3 - 2 / k**3
-    proposal, above, below = map(F.col, ("proposal", "above", "below"))
-    converged = (F.abs(proposal - k) <= _LAST_STEP * k) | (below - above <= 1e-12 * k)
-    step = F.col("next_k") - k
+    narrowed = {
+        "halley": k - excess / F.greatest(slope - excess * bend / (2 * slope), slope / 2),
+        "k_min": F.greatest(F.when(excess < 0, k), k_min, -1 / plain_mean),
+        "k_max": F.when(excess > 0, k).otherwise(k_max),
+    }
+    halley, next_k = F.col("halley"), F.col("next_k")
+    converged = (F.abs(halley - k) <= _LAST_STEP * k) | (k_max - k_min <= 1e-12 * k)
+    bisected = F.least(F.sqrt(k_min * k_max), 2 * k_min)
+    chosen = F.when(converged | ((halley > k_min) & (halley < k_max)), halley).otherwise(bisected)
+    # The same moments carry the mean weight over the last small step, which saves a pass for the scale.
+    log_mean_weight = F.ln("mean_weight") + (next_k - k) * m1 + (next_k - k) ** 2 * variance / 2
     return (
-        sums.withColumns(
-            {
-                "proposal": k - excess / F.greatest(slope - excess * bend / (2 * slope), slope / 2),
-                "above": F.greatest(F.when(excess < 0, k), above, -1 / plain),
-                "below": F.when(excess > 0, k).otherwise(below),
-            }
-        )
-        .withColumn("converged", converged)
-        .withColumn(
-            "next_k",
-            F.when(converged | ((proposal > above) & (proposal < below)), proposal).otherwise(
-                F.least(F.sqrt(above * below), 2 * above)
-            ),
-        )
-        .withColumn(
-            "scale_ms", F.exp(F.col("top") + (F.ln("mass") + step * m1 + step * step * variance / 2) / F.col("next_k"))
-        )
-        .select(
-            "device_id",
-            "n_readings",
-            "top",
-            F.col("next_k").alias("shape_k"),
-            "scale_ms",
-            "above",
-            "below",
-            "converged",
-        )
+        moments.withColumns(narrowed)
+        .withColumns({"converged": converged, "next_k": chosen})
+        .withColumns({"shape_k": next_k, "scale_ms": F.exp(F.col("top") + log_mean_weight / next_k)})
+        .select(*_FIT_STATE, "scale_ms", "converged")
     )

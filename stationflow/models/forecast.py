@@ -35,9 +35,7 @@ def temperature_forecast(readings: DataFrame, devices: DataFrame, cutoff: dateti
         .withColumns({"actual_c": _at(current, hours_ahead), **features}),
         "forecast-features",
     )
-    known = hours.where(
-        F.col("actual_c").isNotNull() & (shifted("hour_start", (hours_ahead + 1) * HOUR) <= instant(cutoff))
-    )
+    known = _known_at(cutoff, hours, "actual_c", hours_ahead)
     change = _fit_linear(known.withColumn("label", _plausible(F.col("actual_c") - current)), list(features))
     return (
         hours.where(F.col("hour_start") >= instant(cutoff))
@@ -55,19 +53,17 @@ def rain_nowcast(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """
     wet_now, wet_next = F.col("wet_now"), F.col("wet_next")
     quarter = F.pmod(whole(F.unix_micros("ts"), QUARTER_HOUR), 4) + 1
+    last_wet_quarter = F.max(F.when(F.col("rainfall_mm") > 0, quarter).otherwise(0))
     hours = materialize(
-        _numbered(
-            hourly(readings, F.max(F.when(F.col("rainfall_mm") > 0, quarter).otherwise(0)).alias("last_wet_quarter"))
-        )
+        _numbered(hourly(readings, last_wet_quarter.alias("last_wet_quarter")))
         .withColumn("wet_now", F.col("last_wet_quarter") > 0)
         .withColumns({"wet_before": is_true(_at(wet_now, -1)), "wet_next": _at(wet_now, 1)}),
         "nowcast-features",
     )
-    known = hours.where(wet_next.isNotNull() & (shifted("hour_start", 2 * HOUR) <= instant(cutoff)))
+    known = _known_at(cutoff, hours, "wet_next", 1)
     # With no history at all, the best guess is that the weather mostly stays as it is.
-    nowcast = hours.where(F.col("hour_start") >= instant(cutoff)).withColumn(
-        "probability", F.when(wet_now, 0.6).otherwise(0.1)
-    )
+    first_guess = F.when(wet_now, 0.6).otherwise(0.1)
+    nowcast = hours.where(F.col("hour_start") >= instant(cutoff)).withColumn("probability", first_guess)
     prior = PRIOR_WEIGHT * F.col("probability")
     for situation in (["wet_now"], ["last_wet_quarter", "wet_before"]):
         # At most ten rows.
@@ -80,6 +76,12 @@ def rain_nowcast(readings: DataFrame, cutoff: datetime) -> DataFrame:
     return nowcast.select("device_id", "hour_start", "wet_now", "wet_next", "probability")
 
 
+def _known_at(cutoff: datetime, hours: DataFrame, outcome: str, hours_ahead: int) -> DataFrame:
+    """The hours to learn from: those whose ``outcome`` was observed in an hour that had ended by the cutoff."""
+    outcome_ends_at = shifted("hour_start", (hours_ahead + 1) * HOUR)
+    return hours.where(F.col(outcome).isNotNull() & (outcome_ends_at <= instant(cutoff)))
+
+
 def _numbered(hours: DataFrame) -> DataFrame:
     return hours.withColumn("hour", whole(F.unix_micros("hour_start"), HOUR))
 

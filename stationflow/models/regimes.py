@@ -57,11 +57,10 @@ def _nearest(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
 def _all_in_use(hours: DataFrame, point: Sequence[Column], centres: list[Centre], k: int) -> list[Centre]:
     """Replace missing and unused centres, which k-means can leave when points are few, by the worst-served points."""
     while True:
-        nearest = _nearest(point, centres)
-        used, (distance, worst) = hours.select(nearest.alias("nearest"), F.array(*point).alias("point")).agg(
-            F.collect_set("nearest.label"), F.max(F.struct("nearest.distance", "point"))
-        ).first()
+        served = hours.select(_nearest(point, centres).alias("nearest"), F.array(*point).alias("point"))
+        usage = served.agg(F.collect_set("nearest.label"), F.max(F.struct("nearest.distance", "point")))
+        used, (distance, worst) = usage.first()
         centres = [centres[label] for label in used]
-        if len(centres) == k or distance == 0:
+        if len(centres) == k or not distance > 0:
             return centres
         centres.append(worst)

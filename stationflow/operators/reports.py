@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.codegen import unfused
 from stationflow.functions.numeric import round_doubles
 from stationflow.functions.times import DAY, QUARTER_HOUR, instant, midnight_of, shifted, utc_text
 from stationflow.networks import NETWORKS, Field, Network
@@ -70,7 +71,7 @@ def mixed_reports(conditions: DataFrame, legacy: bool = False) -> DataFrame:
             values.setdefault(name, {})[network.name] = _value(spec, legacy)
     fields = (by_network(choices).alias(name) for name, choices in values.items())
     reports = with_dew_point(conditions, legacy).select("network", "device_id", "ts", *fields)
-    return round_doubles(reports, keep=_unrounded(NETWORKS.values()))
+    return round_doubles(reports, keep=_unrounded(NETWORKS.values())).withColumn("dewptf", unfused("dewptf"))
 
 
 def is_due(network: Network, as_of: datetime | None = None) -> Column:

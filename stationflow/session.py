@@ -21,6 +21,10 @@ SETTINGS = {
     # The state of a stream grows with the fleet, so it is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of the live service generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming query gets a class loader of its own, and generates all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

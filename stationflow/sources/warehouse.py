@@ -17,7 +17,7 @@ from stationflow.sources.table import Load, Period, Table
 
 BY_MONTH = Period("month", monthly=True)
 _FEW_PERIODS = 8
-_LAST_ID = "last_id="
+_LAST_ID = "_last_id-"
 _MAX_WRITING_TASKS = 2**20
 
 

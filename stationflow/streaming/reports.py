@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.numeric import exact, inexact, total
+from stationflow.functions.numeric import inexact, total
 from stationflow.functions.times import DAY, MINUTE, instant, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
 from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_SPAN, averaged_values

@@ -82,17 +82,14 @@ class StationService:
             spark, lambda: self._archive(batch, readings), lambda: self._upload(batch, readings)
         )
         produced = summaries.unionByName(reports, allowMissingColumns=True)
-        journal = produced.withColumns({"destination": F.col("network"), "rainfall_mm": F.col("rain_interval")})
         concurrently(
-            spark,
-            lambda: self.warehouse.journal.append(round_doubles(journal.select(*schemas.JOURNAL.names)), batch.load),
-            lambda: self.warehouse.alerts.append(
-                self._digests(batch, produced).union(failures).union(silences), batch.load
-            ),
+            spark, lambda: self._journal(batch, produced), lambda: self._alert(
+                batch, produced, failures.union(silences)
+            )
         )
 
     def _store_readings(self, batch: MicroBatch) -> DataFrame:
-        """Store each reading once its rain is certain, a late one at once without. Returns the punctual ones."""
+        """Store and return the punctual readings whose rain is now certain. Late ones are stored without rain."""
         lateness, late = self.settings.lateness, F.col("late")
         arrived = admit_lines(batch.rows, self.receivers, self.warehouse, self.settings.models, STREAM_ORDER)
         unseen = self.warehouse.readings.unseen(arrived).withColumn("late", is_late(batch, lateness))
@@ -108,9 +105,8 @@ class StationService:
         """Archive the intervals that close, and return their unrounded measures."""
         interval, archive = self.settings.archive_interval, self.warehouse.archive
         is_closed = tick_after("ts", interval) <= instant(batch.clock - self.settings.lateness)
-        measures = materialize(
-            interval_summary(batch.hold("open_intervals", readings, is_closed), interval), "measures"
-        )
+        closed = batch.hold("open_intervals", readings, is_closed)
+        measures = materialize(interval_summary(closed, interval), "measures")
         archive.append(with_new_ids(enrich_summary(measures), archive.last_id()), batch.load)
         return measures.withColumnRenamed("rainfall_mm", "rain_interval").withColumns(
             {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
@@ -126,19 +122,22 @@ class StationService:
         report = F.format_string("of device %d at %s", "device_id", utc_text("ts"))
         return conditions, alerts.failure_alerts(outcomes.where(~F.col("delivered")), report)
 
-    def _digests(self, batch: MicroBatch, produced: DataFrame) -> DataFrame:
+    def _journal(self, batch: MicroBatch, produced: DataFrame) -> None:
+        entries = produced.withColumnsRenamed({"network": "destination", "rain_interval": "rainfall_mm"})
+        self.warehouse.journal.append(round_doubles(entries.select(*schemas.JOURNAL.names)), batch.load)
+
+    def _alert(self, batch: MicroBatch, produced: DataFrame, troubles: DataFrame) -> None:
+        """Append ``troubles`` to the feed, and the digests that fall due as the count of reports goes on."""
         reports = alerts.digest_values(produced)
-        counts = reports.select(*_DESTINATION, F.lit(1).cast("long").alias("earlier"))
-        earlier = batch.recall("report_counts", counts.schema)
-        batch.remember(
-            "report_counts", counts.union(earlier).groupBy(*_DESTINATION).agg(F.sum("earlier").alias("earlier"))
-        )
+        ones = reports.select(*_DESTINATION, F.lit(1).cast("long").alias("count"))
+        earlier = batch.recall("report_counts", ones.schema)
+        batch.remember("report_counts", ones.union(earlier).groupBy(*_DESTINATION).agg(F.sum("count").alias("count")))
         numbered = (
             alerts.number_reports(reports)
             .join(earlier, _DESTINATION, "left")
-            .withColumn("n_reports", F.col("n_reports") + F.zeroifnull("earlier"))
+            .withColumn("n_reports", F.col("n_reports") + F.zeroifnull("count"))
         )
-        return alerts.digest_alerts(alerts.digests(numbered))
+        self.warehouse.alerts.append(troubles.union(alerts.digest_alerts(alerts.digests(numbered))), batch.load)
 
     def _silences(self, batch: MicroBatch) -> DataFrame:
         packets = batch.rows.where(F.col("line").contains(PACKET_MARK))

@@ -116,9 +116,8 @@ def due_changes(
     later = Table(batch.tables / "later_changes", changes.schema, Period("month", "at", monthly=True))
     if tonight > earlier_tonight:
         changes = changes.unionByName(later.scan(earlier_tonight + MICROSECOND, tonight).drop("month"))
-    waiting = batch.recall("changes", changes.schema).where(
-        (at > instant(earlier_horizon)) & (at <= instant(earlier_tonight))
-    )
+    neither_applied_nor_resting = (at > instant(earlier_horizon)) & (at <= instant(earlier_tonight))
+    waiting = batch.recall("changes", changes.schema).where(neither_applied_nor_resting)
     changes = batch.remember("changes", changes.unionByName(waiting))
 
     due = batch.recall("totals", changes.schema).unionByName(changes.where(at <= instant(horizon)))

@@ -7,6 +7,9 @@ from stationflow.session import build_session
 from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse
 
+# On tables this small, the JVM's optimising compiler costs more than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_JIT}",
             # An awkward zone, with half-hour clock changes, shows up any code that depends on the session's.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },

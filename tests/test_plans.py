@@ -1,15 +1,21 @@
-"""Every plan against its statement in SQL: on the sample tables, on an awkward fleet, and on no data at all."""
+"""Every plan against its statement in SQL: on the sample tables, on awkward fleets, and on no data at all."""
 
 import importlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
+from stationflow.plans import live
 from stationflow.plans.catalog import PLANS
 from tests.odd_fleet import OddFleet, write_tables
 from tests.support import assert_same_rows, run_sql
 
+WITH_DATA = [(data, name) for data in ("sample", "odd") for name in PLANS]
+# The live jobs again, on a second awkward fleet that is cut into more loads.
+WITH_DATA += [("recut", name) for name, plan in PLANS.items() if plan.__module__ == live.__name__]
+
 
 def statement(name: str) -> str | None:
     return getattr(importlib.import_module(f"{PLANS[name].__module__}_sql"), name.upper(), None)
@@ -23,26 +29,34 @@ def respelled(rows: pa.Table) -> pa.Table:
     return rows.set_column(rows.schema.get_field_index("body"), "body", pa.array(bodies))
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return data_root / "sf0.01"
-    return write_tables(tmp_path_factory.mktemp("odd"), OddFleet(seed=1).tables())
+@pytest.fixture(scope="module")
+def folders(data_root, tmp_path_factory):
+    built = {"odd": OddFleet(seed=1).tables(), "recut": OddFleet(seed=2).tables(), "empty": {}}
+    written = {data: write_tables(tmp_path_factory.mktemp(data), tables) for data, tables in built.items()}
+    return written | {"sample": data_root / "sf0.01"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def runs(request, spark, folders):
+    """The results of this module's selected tests. One small plan leaves most cores idle, so several run at once."""
+
+    def run(data: str, name: str) -> pa.Table:
+        return PLANS[name](spark, str(folders[data]), **({"loads": 4} if data == "recut" else {})).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_the_rows_of_its_statement(spark, data_dir, name):
-    found = PLANS[name](spark, str(data_dir)).toArrow()
+@pytest.mark.parametrize(("data", "name"), WITH_DATA)
+def test_plan_gives_the_rows_of_its_statement(runs, folders, data, name):
+    found = runs[data, name].result()
     assert found.num_rows > 0
     if sql := statement(name):
-        assert_same_rows(respelled(found), respelled(run_sql(data_dir, sql)))
+        assert_same_rows(respelled(found), respelled(run_sql(folders[data], sql)))
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_nothing_for_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, str(empty_dir)).isEmpty()
+@pytest.mark.parametrize(("data", "name"), [("empty", name) for name in PLANS])
+def test_plan_gives_nothing_without_data(runs, data, name):
+    assert runs[data, name].result().num_rows == 0

@@ -1,4 +1,4 @@
-"""Live jobs emit on time, ignore wrong clocks, and give the same result however they are cut or interrupted."""
+"""Live jobs emit on time, ignore wrong clocks, and lose or double nothing when they are interrupted."""
 
 from datetime import timedelta
 
@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators.requests import dry_run
-from stationflow.plans import live, live_sql
 from stationflow.sources.table import Table
 from stationflow.streaming import conditions, ingest, reports, watchdog
 from stationflow.streaming.feed import END_OF_TIME, Feed
 from stationflow.streaming.running import await_all
 from stationflow.streaming.service import Settings, StationService
-from tests.odd_fleet import OddFleet, write_tables
 from tests.support import (
     accounts,
-    assert_same_rows,
     at,
     column,
     crash_on_publishing,
@@ -25,23 +22,9 @@ from tests.support import (
     packets,
     readings,
     records,
-    run_sql,
     table,
 )
 
-REPLAYS = [name for name in vars(live) if name.startswith("stream_") or name == "station_service"]
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), OddFleet(seed=2).tables())
-
-
-@pytest.mark.parametrize("name", REPLAYS)
-def test_other_batch_boundaries_give_the_same_result(spark, odd_dir, name):
-    expected = run_sql(odd_dir, getattr(live_sql, name.upper()))
-    assert_same_rows(getattr(live, name)(spark, str(odd_dir), loads=4), expected)
-
 
 def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
     feed = Feed(folder / "feed", schemas.READINGS)
