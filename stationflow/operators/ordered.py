@@ -23,6 +23,8 @@ from stationflow.session import parallelism
 FENCES_PER_TASK = 16
 # A key with fewer fences is well below one task's share of the rows, and is left whole.
 _FENCES_OF_A_HOT_KEY = 3
+# Enough for a cluster that has yet to be given its executors.
+MIN_FENCES = 2**7 - 1
 # Bounds both broadcasts: the fences themselves, and the carried values, of which there are at most two per fence.
 MAX_FENCES = 2**16 - 1
 # Only about one row in 2**_THINNING_BITS competes to be a fence, which keeps picking them cheap.
@@ -85,7 +87,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
     columns only, so materialize it first if it is costly to compute.
     """
     position = F.struct(*order)
-    limit = min(FENCES_PER_TASK * parallelism(rows.sparkSession) - 1, MAX_FENCES)
+    limit = min(max(FENCES_PER_TASK * parallelism(rows.sparkSession) - 1, MIN_FENCES), MAX_FENCES)
     fences = F.broadcast(_pick_fences(rows.select(*keys, position.alias("_fence")), keys, limit))
     sliced = _count_fences_passed(rows.join(fences, list(keys), "left"), position, limit)
     slice_keys = [*keys, "_slice"]

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
@@ -47,5 +48,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a shuffle stage of this session can keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over: the cluster's cores, or the shuffle partitions if more were asked for."""
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS, "1")), spark.sparkContext.defaultParallelism)
+
+
+def for_streams(spark: SparkSession) -> SparkSession:
+    """The session itself if its shuffle partitions were chosen, or else a copy with one partition per core.
+
+    Each batch opens and commits a state store for every partition, and nothing coalesces those. Spark's default of 200
+    is thus far too many for a small cluster and too few for a large one.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    return session

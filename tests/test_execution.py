@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.joins import look_up
 from stationflow.plans.catalog import PLANS
+from stationflow.session import for_streams
 from tests.support import configured
 
 WITHOUT_SHUFFLE = ("convert_units", "wind_classes", "dew_point_cloud_base", "apparent_temperature")
@@ -70,3 +71,14 @@ def test_a_hot_key_is_split_between_two_aggregations_when_nothing_can_be_broadca
             result = joined.groupBy("key").agg(F.sum(F.col("value") - F.col("lowest")))
             result.collect()
             assert ("skew=true" in explained(result, "simple")) == is_split
+
+
+def test_streams_get_a_partition_per_core_unless_a_number_was_chosen(spark):
+    assert for_streams(spark) is spark
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    sized = for_streams(untuned)
+    assert int(sized.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert sized.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert untuned.conf.get("spark.sql.shuffle.partitions") == "200"
