@@ -1,13 +1,15 @@
 """Removing lines that are near copies of an earlier line anywhere in the corpus, in Spark SQL alone.
 
-The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012), so a shingle is hashed once and not once per
-sample. A line's hashes lie on a ring that is cut at one point per band, and a band is the ``rows`` least hashes after
-its cut. Lines of similarity J agree on a band with probability about J ** rows. With the defaults, a pair is missed
-about 2 times in 1,000 at a similarity of exactly 0.8, and under 1 time in 10,000 at 0.85.
+A hash deals a line's shingles into ``rows`` parts, as in one-permutation MinHash (Li, Owen and Zhang, 2012). A band is
+the least shingle of every part under one permutation. So a shingle is permuted once per band and not once per sample,
+and lines of similarity J agree on a band with probability about J ** rows. With the defaults, a pair is missed about 2
+times in 1,000 at a similarity of exactly 0.8, and 1 time in 10,000 at 0.85.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,8 @@ from stationflow.llm.runtime import distil, document_key, let, pack, unpack
 from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
 
-_BLANK = r"^\s*+\z"
-# All white space but a single space, so that the pattern seldom matches.
-_UNEVEN_SPACE = r"\s{2,}+|[\t\x0B\f\r]"
+# ASCII white space within a line, besides the space.
+_ODD_SPACES = "\t\x0b\f\r"
 # Shingles are cut from UTF-32, where finding the nth character takes no search.
 _CHAR_BYTES = 4
 
@@ -29,10 +30,11 @@ class FuzzyLines:
     """Links lines whose sets of ``shingle_chars``-character shingles have a Jaccard similarity of ``percent`` or more.
 
     Lines end at line feeds, and are compared in lower case with ASCII white space trimmed and collapsed. They are padded
-    at both ends, so that every character is in equally many shingles and "Chapter 1" is no copy of "Chapter 12".
+    at both ends, so that every character is in equally many shingles and "Chapter 1" is no copy of "Chapter 12". Much
+    shorter shingles are shared by unrelated lines, whose chance meetings grow with the square of the corpus.
     """
 
-    shingle_chars: int = 5
+    shingle_chars: int = 7
     percent: int = 80
     bands: int = 16
     rows: int = 5
@@ -42,54 +44,63 @@ class FuzzyLines:
         """Of all lines that links connect, keep the first by ``doc_id`` (nulls last) and position, and cut the others.
 
         Returns a row for each row, with its other columns, the shortened ``text``, and these added or replaced:
-        ``n_lines`` of the original, and ``removed_lines``, the positions of those cut, from 0. Blank lines always stay.
-        A null text stays null and has no lines. Rows with the same id and text are one document, with one result.
+        ``n_kept_lines``, and ``removed_lines``, the positions of those cut, from 0. Blank lines always stay, uncounted.
+        A null text stays null. Rows with the same id and text are one document, and get the same result.
         """
         survivors = distil(docs.sparkSession, "kept-lines", lambda: self._survivors(docs))
         rows = pack(docs).withColumn("document", document_key("row.doc_id", "row.text"))
         rows = look_up(rows, survivors, "document", "left").withColumn("lines", F.split("row.text", "\n"))
 
-        positions = F.sequence(F.lit(0), F.size("lines") - 1)
-        blanks = F.array_compact(F.transform("lines", lambda line, at: F.when(line.rlike(_BLANK), at)))
-        rows = rows.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array()), blanks)))
+        firsts = F.coalesce("firsts", F.array())
+        blanks = F.transform("lines", lambda line, at: F.when(F.ltrim(line, F.lit(f" {_ODD_SPACES}")) == "", at))
         return unpack(
-            rows,
+            rows.withColumn("kept", F.sort_array(F.concat(firsts, F.array_compact(blanks)))),
             text=F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n"),
-            n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
-            removed_lines=F.coalesce(F.array_except(positions, "kept"), F.array()),
+            n_kept_lines=F.size(firsts),
+            removed_lines=F.coalesce(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "kept"), F.array()),
         )
 
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Add ``buckets``, the distinct hashes of the bands of each normalised ``line``."""
-        cuts = [F.lit(band * 2**64 // self.bands - 2**63).cast("long") for band in range(self.bands)]
-        ringed = (
-            lines.withColumn("ring", F.sort_array(self._shingles("line", F.xxhash64)))
-            .withColumn("marked", F.sort_array(F.concat("ring", F.array(*cuts))))
-            .withColumn("wrapped", F.concat("ring", F.slice("ring", 1, self.rows)))
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        """Replace each normalised ``line`` by the hashes of its bands. The other columns must tell the rows apart."""
+        keys = [name for name in lines.columns if name != "line"]
+        hashes = (
+            lines.select(*keys, self._wide(F.col("line")).alias("wide"))
+            .withColumn("start", F.explode_outer(self._starts(F.col("wide"))))
+            .select(*keys, F.xxhash64(self._shingle(F.col("wide"), F.col("start"))).alias("hash"))
         )
-        starts = (F.array_position("marked", cut) - band for band, cut in enumerate(cuts))
-        bands = (F.xxhash64(F.slice("wrapped", start.cast("int"), self.rows)) for start in starts)
-        return ringed.select(*lines.columns, F.array_distinct(F.array(*bands)).alias("buckets"))
+        # Rotating a hash brings other bits to the front, which is a new permutation for one machine instruction.
+        turns = [band * 64 // self.bands for band in range(self.bands)]
+        rotated = (F.shiftleft("hash", turn).bitwiseOR(F.shiftrightunsigned("hash", 64 - turn)) for turn in turns)
+        samples = hashes.groupBy(*keys, F.pmod("hash", self.rows).alias("part")).agg(
+            *(F.min(value).alias(f"least_{band}") for band, value in enumerate(rotated))
+        )
+        bands = (F.bit_xor(f"least_{band}") for band in range(self.bands))
+        return samples.groupBy(*keys).agg(F.array(*bands).alias("buckets"))
 
     def _survivors(self, docs: DataFrame) -> DataFrame:
-        """``document, kept``: the positions of the lines that are the first of their component."""
-        lines = docs.select(
-            document_key("doc_id", "text").alias("document"),
-            F.split(F.lower("text"), "\n").alias("lines"),
-        ).select("document", F.posexplode("lines").alias("position", "line"))
+        """``document, firsts``: the positions of the lines that are the first of their component."""
+        texts = docs.select(document_key("doc_id", "text").alias("document"), "text")
+        lines = texts.select("document", F.transform(F.split("text", "\n"), _normalised).alias("lines"))
+        lines = lines.select("document", F.posexplode_outer("lines").alias("position", "line")).where("line != ''")
+        # Equal lines meet by a 128-bit digest. Its halves stay among the keys, so signatures need no second shuffle.
         distinct = (
-            lines.where(~F.col("line").rlike(_BLANK))
-            .groupBy(F.trim(F.regexp_replace("line", _UNEVEN_SPACE, " ")).alias("line"))
-            .agg(F.min(F.struct("document", "position")).alias("rank"))
+            lines.groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+            .agg(F.min(F.struct("document.*", "position")).alias("first"), F.first("line").alias("line"))
+            .select("high", "low", "first.*", "line")
+        )
+        rank = F.struct(F.struct(*texts.select("document.*").columns).alias("document"), "position").alias("rank")
+        items = self.buckets(distinct).select(F.monotonically_increasing_id().alias("node"), rank, "buckets")
+        items = materialize(items, "signatures")
+
+        tokens = self._shingle_set("line", F.xxhash64)
+        leaders = group_leaders(
+            items, lambda wanted: _fetch(wanted, texts), tokens, self._verify, self.percent, self.crowd
         )
-        items = materialize(self.with_buckets(distinct).withColumn("node", F.monotonically_increasing_id()), "lines")
-        tokens = self._shingles("line", F.xxhash64)
-        leaders = group_leaders(items, items.select("node", "line"), tokens, self._verify, self.percent, self.crowd)
         return (
             items.join(leaders, "node", "left")
             .where(F.coalesce("leader", "rank") == F.col("rank"))
             .groupBy("rank.document")
-            .agg(F.collect_list("rank.position").alias("kept"))
+            .agg(F.collect_list("rank.position").alias("firsts"))
         )
 
     def _verify(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -98,16 +109,37 @@ class FuzzyLines:
             return (100 + self.percent) * common.cast("long") >= self.percent * sizes.cast("long")
 
         # Spark intersects arrays of strings through a hash set, but arrays of binaries element by element.
-        both = F.array(*(self._shingles(side, lambda shingle: shingle.cast("string")) for side in ("left", "right")))
+        both = F.array(*(self._shingle_set(side, lambda shingle: shingle.cast("string")) for side in ("left", "right")))
         return with_both(pairs, contents, "line").where(let(both, similar)).select("a", "b")
 
-    def _shingles(self, line: str, convert: Callable[[Column], Column]) -> Column:
-        """The distinct values of ``convert`` over a line's shingles."""
-        size = self.shingle_chars * _CHAR_BYTES
+    def _shingle_set(self, line: str, convert: Callable[[Column], Column]) -> Column:
+        def cut(wide: Column) -> Column:
+            return F.transform(self._starts(wide), lambda start: convert(self._shingle(wide, start)))
+
+        return F.array_distinct(let(self._wide(F.col(line)), cut))
+
+    def _wide(self, line: Column) -> Column:
         padding = F.lit("\n" * (self.shingle_chars - 1))
+        return F.encode(F.concat(padding, line, padding), "UTF-32")
 
-        def cut(wide: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.length(wide) - size + 1, F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: convert(F.substring(wide, start, size)))
+    def _starts(self, wide: Column) -> Column:
+        return F.sequence(F.lit(1), F.length(wide) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(_CHAR_BYTES))
+
+    def _shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _CHAR_BYTES)
+
+
+def _normalised(line: Column) -> Column:
+    # Plain searches are much faster than the pattern, which most lines do not need.
+    uneven = reduce(operator.or_, (line.contains(space) for space in ("  ", *_ODD_SPACES)))
+    return F.lower(F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+
+
+def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, line`` for the nodes ``wanted``, read from where they first occur."""
+    places = wanted.groupBy("rank.document").agg(F.collect_list(F.struct("node", "rank.position")).alias("places"))
+
+    def pick(lines: Column) -> Column:
+        return F.transform("places", lambda at: F.struct(at["node"], _normalised(F.get(lines, at["position"]))))
 
-        return F.array_distinct(let(F.encode(F.concat(padding, line, padding), "UTF-32"), cut))
+    return look_up(texts, places, "document").select(F.inline(let(F.split("text", "\n"), pick))).toDF("node", "line")

@@ -25,21 +25,24 @@ CROWD = 32
 # The members of one bucket that meet its outsiders in the same task.
 _SLICE = 256
 
-type Verifier = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def group_leaders(
-    items: DataFrame, contents: DataFrame, tokens: Column, verify: Verifier, percent: int, crowd: int = CROWD
+    items: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    tokens: Column,
+    verify: Callable[[DataFrame, DataFrame], DataFrame],
+    percent: int,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """``node, leader`` for each item with a link: the least ``rank`` among all items that links connect it to.
 
-    ``items`` has a unique long ``node``, its ``rank`` and its distinct ``buckets``, and is read several times.
-    ``contents`` describes each node, perhaps repeatedly, and is read once; ``tokens`` gives its set as distinct longs.
+    ``items`` has a unique long ``node``, its ``rank`` and its ``buckets``, and is read several times. ``fetch`` gives
+    the ``node`` and contents of some items, perhaps repeatedly, and ``tokens`` makes their set of distinct longs.
     ``verify(pairs, contents)`` keeps the pairs ``(a, b)`` whose Jaccard similarity is at least ``percent``.
     """
     members = _shared_buckets(items)
-    contents = contents.join(members.select("node").distinct(), "node", "left_semi")
-    contents = materialize(contents.dropDuplicates(["node"]), "contents")
+    candidates = materialize(items.drop("buckets").join(members.select("node").distinct(), "node"), "candidates")
+    contents = materialize(fetch(candidates).distinct(), "contents")
     crowded = F.col("members") > crowd
     # Sets of size 0 pass the filter on positions, which has nothing to say about a MinHash bucket.
     postings = members.where(~crowded).withColumns({"size": F.lit(0), "reach": F.lit(0), "promising": F.lit(True)})
@@ -54,7 +57,7 @@ def group_leaders(
     roots = with_root(roots.withColumnRenamed("root", "old"), merged, "old").drop("old").unionByName(merged)
 
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    ranked = materialize(linked.join(items.select("node", "rank"), "node"), "groups")
+    ranked = materialize(linked.join(candidates.select("node", "rank"), "node"), "groups")
     return look_up(ranked, ranked.groupBy("root").agg(F.min("rank").alias("leader")), "root").select("node", "leader")
 
 

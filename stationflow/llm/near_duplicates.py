@@ -81,13 +81,12 @@ class NearDuplicates:
             .withColumn("node", F.monotonically_increasing_id()),
             "distinct",
         )
-        contents = (
-            distinct.select("node", "sketch", F.col("rank").alias("document"))
-            .join(texts, "document")
-            .select("node", "sketch", "text")
-        )
+
+        def fetch(wanted: DataFrame) -> DataFrame:
+            return wanted.join(texts, F.col("rank") == F.col("document")).select("node", "sketch", "text")
+
         tokens = per_value(lambda text: _hashes(_words(text), width).view(np.int64), "array<long>", "text")
-        leaders = group_leaders(distinct, contents, tokens, self._verify, self.percent, self.crowd)
+        leaders = group_leaders(distinct, fetch, tokens, self._verify, self.percent, self.crowd)
 
         by_digest = distinct.join(leaders, "node", "left").select("digest", F.coalesce("leader", "rank").alias("leader"))
         return look_up(profiles, by_digest, "digest", "left").select(
