@@ -8,7 +8,7 @@ The groups are at least those that verifying every pair of every bucket would gi
 That is linear for a crowd of close copies, but not for a crowd of variants that are just too far apart to link. So the
 members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008), which is exact: with tokens ordered
 from rare to common, two similar sets must share an early token. A variant's own tokens are its rarest, so one that strays
-too far meets nobody, and the set with the fewest of them makes the best anchor.
+too far meets nobody, and the set with the commonest tokens makes the best anchor.
 """
 
 from collections.abc import Callable
@@ -97,21 +97,22 @@ def _by_prefix(members: DataFrame, contents: DataFrame, tokens: Column, percent:
     prefixes = materialize(
         look_up(occurrences, frequencies, ["crowd", "token"])
         .withColumns({"size": F.count("*").over(whole_set), "reach": F.row_number().over(from_common).cast("long")})
+        .withColumn("typicality", F.avg("frequency").over(whole_set))
         .where((100 * reach >= percent * size) & (F.col("frequency") > 1))
-        .select(F.xxhash64("crowd", "token").alias("bucket"), "node", "size", "reach"),
+        .select(F.xxhash64("crowd", "token").alias("bucket"), "node", "size", "reach", "typicality"),
         "prefixes",
     )
     buckets = prefixes.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
-        F.max(F.struct(reach / size, "node", "size", "reach")).alias("best"),
+        F.max(F.struct("typicality", "node", "size", "reach")).alias("best"),
     )
     promising = _enough(F.least(reach, "best.reach"), size + F.col("best.size"), percent)
     return materialize(
         look_up(prefixes, buckets.where(F.col("members") > 1), "bucket")
         .where(_enough(reach, size + F.col("smallest"), percent))
         .withColumns({"anchor": F.col("best.node"), "promising": promising})
-        .drop("smallest", "best"),
+        .drop("typicality", "smallest", "best"),
         "postings",
     )
 
