@@ -32,7 +32,7 @@ _KIND = {name: number for number, name in enumerate(_KINDS)}
 _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _KINDS.items() for tag in tags.split()}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
-_UNSEEN = _CONTROLS | frozenset("audio canvas iframe label noscript object script style svg template title video".split())
+_UNSEEN = _CONTROLS.union("audio canvas iframe label noscript object script style svg template title video".split())
 # The open elements that a start tag ends, as it would in a browser. Any block ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"tr", "td", "th"}}
@@ -40,8 +40,8 @@ _ENDS |= {"tr": {"tr", "td", "th"}}
 _FURNITURE_WORDS = re.compile(
     r"\b(ads?|alert|banner|bottom|byline|complementary|contentinfo|dialog|foot|gdpr|legal|meta|more|nav|pager|rail"
     r"|repl(y|ies)|search|side|tags|top)\b|advert|breadcrumb|comment(?!ary)|consent|cookie|copyright|discussion|disqus"
-    r"|footer|masthead|menu|modal|navbar|navigation|newsletter|notice|pagination|popup|promo|recommend|related|respon[ds]"
-    r"(?!ive)|share|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|widget"
+    r"|footer|masthead|menu|modal|navbar|navigation|newsletter|notice|pagination|popup|promo|recommend|related"
+    r"|respon[ds](?!ive)|share|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|widget"
 )
 _ARTICLE_WORDS = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
 _WORD_BREAK = re.compile(r"[\d_]|(?<=[a-z])(?=[A-Z])")
@@ -73,7 +73,7 @@ class _Open(NamedTuple):
 
 
 class Pages(HTMLParser):
-    """A batch of parsed pages. Nodes are in page order, and each leaf that is a run of text has an entry in ``texts``."""
+    """A batch of parsed pages. Nodes are in page order, and those that are runs of text have their ``texts``."""
 
     def __init__(self, sources: Iterable[str | None]):
         super().__init__()
@@ -174,9 +174,10 @@ class Pages(HTMLParser):
             parent = self._stack[-1].node
             above = self.nodes[parent]
             is_title = 2 * len(text) > len(self._title) and text in self._title
-            lengths = len(text), min(self._link_chars, len(text))
+            own = {"chars": len(text), "link_chars": min(self._link_chars, len(text)), "is_title": is_title}
+            context = {"doubts": above.doubts, "controls_before": self._controls}
             self.texts[len(self.nodes)] = text
-            self.nodes.append(Node(parent, above.depth + 1, 0, 0, 0, 0, above.doubts, self._controls, *lengths, is_title))
+            self.nodes.append(Node(parent, above.depth + 1, _KIND["text"], **context, **own))
         self._run, self._link_chars = [], 0
 
 

@@ -9,7 +9,7 @@ from stationflow.llm.dom import Pages, subtree_sums
 from stationflow.llm.runtime import or_empty, per_batch
 from stationflow.llm.tree_model import BOILERPLATE, CONTENT, WRAPPER, Forest, TreeModel
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 600
 
 
 def train(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> TreeModel:

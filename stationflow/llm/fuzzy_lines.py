@@ -29,9 +29,9 @@ _CHAR_BYTES = 4
 class FuzzyLines:
     """Links lines whose sets of ``shingle_chars``-character shingles have a Jaccard similarity of ``percent`` or more.
 
-    Lines end at line feeds, and are compared in lower case with ASCII white space trimmed and collapsed. They are padded
-    at both ends, so that every character is in equally many shingles and "Chapter 1" is no copy of "Chapter 12". Much
-    shorter shingles are shared by unrelated lines, whose chance meetings grow with the square of the corpus.
+    Lines end at line feeds, and are compared in lower case with ASCII white space trimmed and collapsed. They are
+    padded at both ends, so that every character is in equally many shingles and "Chapter 1" is no copy of "Chapter 12".
+    Much shorter shingles are shared by unrelated lines, whose chance meetings grow with the square of the corpus.
     """
 
     shingle_chars: int = 7

@@ -6,8 +6,8 @@ it doubles whenever the deepest bucket splits. Splitting cannot separate copies
 overfull is dealt out to several *pages*.
 
 Each text is shuffled once, to the task that owns its page. The owner sorts its key range, compares the bytes of texts
-with equal keys, and chains those that differ. Of a bucket with several pages, only one copy per text and page travels on
-to be compared with the other pages.
+with equal keys, and chains those that differ. Of a bucket with several pages, only one copy per text and page travels
+on to be compared with the other pages.
 """
 
 import math

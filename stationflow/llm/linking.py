@@ -6,9 +6,9 @@ The groups are at least those that verifying every pair of every bucket would gi
 2. Only members that this left outside their anchor's group are compared with the bucket's other groups.
 
 That is linear for a crowd of close copies, but not for a crowd of variants that are just too far apart to link. So the
-members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008), which is exact: with tokens ordered
-from rare to common, two similar sets must share an early token. A variant's own tokens are its rarest, so one that strays
-too far meets nobody, and the set with the commonest tokens makes the best anchor.
+members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008), which is exact: with tokens
+ordered from rare to common, two similar sets must share an early token. A variant's own tokens are its rarest, so one
+that strays too far meets nobody, and the set with the commonest tokens makes the best anchor.
 """
 
 from collections.abc import Callable

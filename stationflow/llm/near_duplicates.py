@@ -77,7 +77,7 @@ class NearDuplicates:
         distinct = materialize(
             profiles.where(F.col("n_shingles") > 0)
             .groupBy("digest")
-            .agg(F.min("document").alias("rank"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
+            .agg(F.min("document").alias("rank"), *(F.first(name).alias(name) for name in ("buckets", "sketch")))
             .withColumn("node", F.monotonically_increasing_id()),
             "distinct",
         )
@@ -88,7 +88,8 @@ class NearDuplicates:
         tokens = per_value(lambda text: _hashes(_words(text), width).view(np.int64), "array<long>", "text")
         leaders = group_leaders(distinct, fetch, tokens, self._verify, self.percent, self.crowd)
 
-        by_digest = distinct.join(leaders, "node", "left").select("digest", F.coalesce("leader", "rank").alias("leader"))
+        leader = F.coalesce("leader", "rank").alias("leader")
+        by_digest = distinct.join(leaders, "node", "left").select("digest", leader)
         return look_up(profiles, by_digest, "digest", "left").select(
             "document", "n_shingles", F.coalesce("leader", "document").alias("leader")
         )

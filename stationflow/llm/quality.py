@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee on how many clean documents they reject.
 
 Each rule limits one ratio, such as symbols per word. A *leniency* multiplies all nominal limits at once, which makes a
-ladder of ever stricter rule sets. Nothing about the ladder is fitted, so every labelled document is held out for testing
-it (Learn then Test: Angelopoulos et al., 2021). In each stratum the rungs are tested from the most lenient down, by the
-exact binomial bound, until one fails. Testing in a fixed sequence spends no extra confidence, and Bonferroni's
-correction shares the confidence among the strata.
+ladder of ever stricter rule sets. Nothing about the ladder is fitted, so every labelled document is held out for
+testing it (Learn then Test: Angelopoulos et al., 2021). In each stratum the rungs are tested from the most lenient
+down, by the exact binomial bound, until one fails. Testing in a fixed sequence spends no extra confidence, and
+Bonferroni's correction shares the confidence among the strata.
 """
 
 import operator

@@ -60,7 +60,9 @@ def _parse(messages: DataFrame) -> DataFrame:
     def text_at(level: Column) -> Column:
         return F.array_join(F.transform("lines", lambda line: F.when(line["level"] == level, line["text"])), "\n")
 
-    levels = F.transform(F.array_distinct("lines.level"), lambda n: F.struct(n.alias("level"), text_at(n).alias("said")))
+    def with_text(level: Column) -> Column:
+        return F.struct(level.alias("level"), text_at(level).alias("said"))
+
     return (
         messages.select("conv_id", "turn", "role", or_empty("text").alias("text"))
         .distinct()
@@ -74,7 +76,7 @@ def _parse(messages: DataFrame) -> DataFrame:
             "turn",
             "role",
             F.btrim(text_at(F.lit(0)), F.lit("\n")).alias("text"),
-            levels.alias("levels"),
+            F.transform(F.array_distinct("lines.level"), with_text).alias("levels"),
         )
     )
 

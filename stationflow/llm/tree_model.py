@@ -1,8 +1,8 @@
 """A conditional random field over trees, with exact marginals by sum-product message passing.
 
-A node is a *wrapper* around the article, part of its *content*, or *boilerplate*. The potential between a parent's state
-and its child's is log-linear in the child's features. Content holds no wrapper, and boilerplate only boilerplate. So
-evidence about a comment section reaches every paragraph in it, and paragraphs vouch for the elements around them.
+A node is a *wrapper* around the article, part of its *content*, or *boilerplate*. The potential between a parent's
+state and its child's is log-linear in the child's features. Content holds no wrapper, and boilerplate only boilerplate.
+So evidence about a comment section reaches every paragraph in it, and paragraphs vouch for the elements around them.
 """
 
 from collections.abc import Callable

@@ -15,7 +15,11 @@ LABELLED = "html string, text string"
 def made_up_page(seed: int) -> tuple[str, str]:
     """A page and its article. Its comments are paragraphs like the article's, and often longer."""
     rng = random.Random(seed)
-    article, comments = ([prose(rng.getrandbits(32), rng.randint(2, 60)) for _ in range(rng.randint(1, 5))] for _ in "ab")
+
+    def paragraphs() -> list[str]:
+        return [prose(rng.getrandbits(32), rng.randint(2, 60)) for _ in range(rng.randint(1, 5))]
+
+    article, comments = paragraphs(), paragraphs()
     blocks = [f"<p>{text}</p>" for text in article]
     blocks.insert(rng.randrange(len(blocks) + 1), f"<div class='ad'><p>{prose(-seed, 12)}</p></div>")
     menu = "".join(f"<li><a href='/'>{word}</a>" for word in article[0].split()[:2])

@@ -34,7 +34,8 @@ def test_bands_find_pairs_just_over_the_threshold(spark):
 
 def test_odd_rows(spark):
     long = prose(0, 40_000)
-    rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a"), (4, "a"), (4, "b"), (5, long), (6, f"{long}!\n"), (None, "a\n\nc")]
+    rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a"), (4, "a"), (4, "b"), (5, long)]
+    rows += [(6, f"{long}!\n"), (None, "a\n\nc")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 as lines", "2 as row", "3 as removed_lines")
     result = FuzzyLines().deduplicate(docs)
     assert result.columns == [*docs.columns, "n_kept_lines"]

@@ -56,7 +56,8 @@ def test_a_class_that_is_too_small_is_taken_whole(docs):
 
 
 def test_tempered_targets_pool_the_small_values(spark):
-    rows = spark.createDataFrame([("a", 900), (None, 400), ("c", 60), ("d", 40), ("e", None)], "s string, n_tokens long")
+    sizes = [("a", 900), (None, 400), ("c", 60), ("d", 40), ("e", None)]
+    rows = spark.createDataFrame(sizes, "s string, n_tokens long")
     assert tempered_targets(rows, {"s": 0.5}, named=2)["s"] == pytest.approx({"a": 3 / 6, None: 2 / 6})
 
 

@@ -30,8 +30,8 @@ def test_odd_sketches_estimate_similarity_and_know_their_tail(spark):
     left, other = rng.integers(2**64, size=(2, 3000, 252), dtype=np.uint64)
     right = np.where(rng.random(left.shape) < 0.8, left, other)
     pairs = [(sketch.fold(a).tolist(), sketch.fold(b).tolist()) for a, b in zip(left, right, strict=True)]
-    rows = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(sketch.similarity(F.col("a"), F.col("b")))
-    estimates = np.array(rows.collect())
+    rows = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    estimates = np.array(rows.select(sketch.similarity(F.col("a"), F.col("b"))).collect())
     assert estimates.mean() == pytest.approx(0.8, abs=0.003)
     assert 0.01 < (estimates < sketch.lowest_estimate(0.8, 0.02)).mean() < 0.028
 

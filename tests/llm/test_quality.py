@@ -24,7 +24,8 @@ def test_counts(spark):
         "z " * 9 + "y": (10, 10, 0, 0, 9),
         "z " * 300_000: (300_000, 300_000, 0, 0, 300_000),
     }
-    docs = spark.createDataFrame(enumerate(cases), DOCUMENTS).selectExpr("*", "'x' as n_words", "1 as counts", "2 as row")
+    docs = spark.createDataFrame(enumerate(cases), DOCUMENTS)
+    docs = docs.selectExpr("*", "'x' as n_words", "1 as counts", "2 as row")
     rows = sorted(measure(docs).select("doc_id", *quality.COUNTS[:5], "counts", "row").collect())
     assert [row[1:] for row in rows] == [(*counts, 1, 2) for counts in cases.values()]
 
@@ -55,7 +56,8 @@ def test_strata_are_certified_apart_and_share_the_confidence(spark):
     rows = [(lang, prose(n, 40), 1) for lang, count in clean.items() for n in range(count)]
     rows += [(lang, prose(0, 40).replace(" ", "### "), 0) for lang in clean]
     rows += [("unlabelled", prose(0, 40).replace(" ", "### "), None), ("en", None, 1), ("en", "too short", 1)]
-    docs = spark.createDataFrame([(n, text, lang) for n, (lang, text, _) in enumerate(rows)], f"{DOCUMENTS}, lang string")
+    numbered = [(n, text, lang) for n, (lang, text, _) in enumerate(rows)]
+    docs = spark.createDataFrame(numbered, f"{DOCUMENTS}, lang string")
     labels = spark.createDataFrame([(n, row[2]) for n, row in enumerate(rows)] * 2 + [(None, 1), (0, 0)], LABELS)
 
     rules, measured = QualityRules(), measure(docs.union(docs).selectExpr("*", "0 as leniency", "0 as kept"))
@@ -74,6 +76,7 @@ def test_accuracy_on_labels_that_calibration_never_saw(spark, data_root):
     docs, labels = (plans.read(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     rules, measured = QualityRules(), measure(docs.join(labels, "doc_id").drop("toxic"))
     verdicts = rules.judge(measured.where("doc_id % 2 = 1"), rules.calibrate(measured, labels.where("doc_id % 2 = 0")))
-    kept = dict(verdicts.where("not base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    judged = verdicts.where("not base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(judged.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.05
