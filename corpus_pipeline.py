@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate lines and documents, mix, and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given, extra ones included. An empty table
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the stage before it kept. All but the last return the columns that they were given, extra ones included. An empty table
 stays empty.
 """
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens, evening out sources, languages and topics. Null is a source or language like any other."""
+    """Sample half the tokens, evening out sources, languages and topics. Null is a class like any other."""
     described = mixing.describe(_exposing(docs, "doc_id", "text", "source", "lang"))
     classes = materialize(described.select("n_tokens", *plans.MIX_EXPONENTS), "classes")
     mixture = mixing.rake(classes, mixing.tempered_targets(classes, plans.MIX_EXPONENTS), plans.MIX_SHARE)
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written to the shared folder and read back."""
+    """Apply all stages to the ``documents`` in ``sf_dir``. Each result goes through the shared folder."""
     docs = plans.read(spark, sf_dir)
     for name, stage in STAGES:
         docs = distil(spark, name, partial(stage, spark, docs, sf_dir))
