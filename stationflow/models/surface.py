@@ -1,12 +1,13 @@
 """Hourly temperature between the stations, with its uncertainty, by ordinary kriging in local neighbourhoods."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import geo
@@ -47,32 +48,35 @@ def temperature_surface(
     neighbours: int = NEIGHBOURS,
     radius_m: int = RADIUS_M,
 ) -> DataFrame:
-    """The estimated ``temperature_c`` and its standard error for each hour at the grid nodes around stations."""
+    """The estimated ``temperature_c`` and its standard error at each grid node and hour with a station in range."""
     temperatures = materialize(hourly_temperature(readings), "station-hours")
     reporting = materialize(devices.join(temperatures.select("device_id").distinct(), "device_id"), "stations")
     variogram = fit_variogram(temperatures, reporting, neighbours, radius_m)
-    nodes = grid_nodes(reporting, nodes_per_degree)
+    nodes = grid_nodes(temperatures, reporting, nodes_per_degree, radius_m)
     return round_doubles(krige(nodes, temperatures, reporting, variogram, neighbours, radius_m), keep=["lon", "lat"])
 
 
-def grid_nodes(devices: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
-    """``lon, lat`` of the four by four grid nodes around every placed device."""
-    half_turn = 180 * per_degree
-
-    def around(axis: str) -> Column:
-        return F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 2))
-
+def grid_nodes(
+    temperatures: DataFrame, devices: DataFrame, per_degree: int = NODES_PER_DEGREE, radius_m: int = RADIUS_M
+) -> DataFrame:
+    """``lon, lat, hour_start`` of every grid node with a temperature within ``radius_m``, and a few beyond."""
+    half_turn, angle = 180 * per_degree, (radius_m + 1) / geo.EARTH_RADIUS_M
+    rows = math.ceil(math.degrees(angle) * per_degree)
+    # How far east and west a circle around a node reaches. One that takes in a pole reaches all the way.
+    spread = math.sin(angle) / F.greatest(F.cos(F.radians(F.col("lat") / per_degree)), F.lit(1e-12))
+    columns = F.when(spread < 1, F.ceil(F.degrees(F.asin(spread)) * per_degree)).otherwise(half_turn)
     return (
-        placed_devices(devices)
-        .select(*(F.floor(F.col(axis) * per_degree).alias(axis) for axis in ("lon", "lat")))
-        .withColumn("lon", around("lon"))
-        .withColumn("lat", around("lat"))
+        temperatures.join(placed_devices(devices), "device_id")
+        .select("hour_start", *(F.floor(F.col(axis) * per_degree).alias(axis) for axis in ("lon", "lat")))
+        .distinct()
+        .withColumn("lat", F.explode(F.sequence(F.col("lat") - rows, F.col("lat") + rows)))
         .where(F.abs("lat") <= half_turn // 2)
-        .withColumns(
-            {
-                "lon": (F.pmod(F.col("lon") + half_turn, 2 * half_turn) - half_turn) / per_degree,
-                "lat": F.col("lat") / per_degree,
-            }
+        .distinct()
+        .withColumn("lon", F.explode(F.sequence(F.col("lon") - columns, F.col("lon") + columns)))
+        .select(
+            ((F.pmod(F.col("lon") + half_turn, 2 * half_turn) - half_turn) / per_degree).alias("lon"),
+            (F.col("lat") / per_degree).alias("lat"),
+            "hour_start",
         )
         .distinct()
     )
@@ -115,17 +119,18 @@ def krige(
     neighbours: int = NEIGHBOURS,
     radius_m: int = RADIUS_M,
 ) -> DataFrame:
-    """Estimate each ``lon, lat`` of ``sites`` for every hour in which one of its nearest devices has a temperature."""
-    placed = placed_devices(devices)
-    sites = sites.select("lon", "lat", geo.point(F.col("lon"), F.col("lat")).alias("point"))
+    """Estimate each ``lon, lat, hour_start`` of ``sites`` from the nearest devices that have a temperature then."""
+    place = ["hour_start", "point"]
+    reports = materialize(temperatures.join(placed_devices(devices).drop("lon", "lat"), "device_id"), "reports")
+    # Sites are few bytes but much work, so they must not be coalesced by size.
+    sites = sites.repartition(parallelism(sites.sparkSession), "lon", "lat", "hour_start")
+    sites = sites.select("lon", "lat", "hour_start", geo.point(F.col("lon"), F.col("lat")).alias("point"))
+    sites = materialize(sites, "sites")
     offsets = ((F.col("station")[axis] - F.col("point")[axis]).alias(axis) for axis in geo.AXES)
     return (
-        sites.join(nearest_to(sites.select("point").distinct(), placed, neighbours, radius_m), "point")
-        # Sites are few bytes but much work, so they must not be coalesced by size.
-        .repartition(parallelism(sites.sparkSession), "lon", "lat")
+        sites.join(nearest_to(sites.select(place), reports, neighbours, radius_m, ["hour_start"]), place)
         .withColumn("device_id", F.explode("nearest.neighbour_id"))
-        .join(placed.select("device_id", F.col("point").alias("station")), "device_id")
-        .join(temperatures, "device_id")
+        .join(reports.withColumnRenamed("point", "station"), ["device_id", "hour_start"])
         .groupBy("lon", "lat", "hour_start")
         .agg(F.collect_list(F.struct(*offsets, "temperature_c")).alias("stations"))
         .mapInArrow(partial(_solve, variogram), _SURFACE)

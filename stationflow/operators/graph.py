@@ -37,7 +37,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
             "hops": F.col("hops") + F.col("above.hops"),
             "arrived": F.col("above.arrived"),
         }
-        climbed = climbing.join(ancestors, "root").withColumns(jump).drop("above")
+        climbed = look_up(climbing, ancestors, "root").withColumns(jump).drop("above")
         nodes = materialize(nodes.where("arrived").unionByName(climbed), "ancestors")
     return nodes.drop("arrived")
 

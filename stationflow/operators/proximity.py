@@ -1,6 +1,7 @@
 """Exact nearest neighbours and distance-linked groups, without comparing all pairs even where stations crowd."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ from stationflow.sources.workspace import materialize
 NEIGHBOUR_RADIUS_M = 10_000
 # Two boxes are compared point by point if that takes no more comparisons than this; larger ones are subdivided.
 DIRECT_COMPARISONS = 1024
+# A site is compared with this many devices of a cube before the rest of it is cut into 4 x 4 x 4 parts.
+DEVICES_PER_PART = 32
 
 
 def placed_devices(devices: DataFrame) -> DataFrame:
@@ -35,42 +38,80 @@ def nearest_stations(devices: DataFrame, k: int = 5, radius_m: int = NEIGHBOUR_R
     )
 
 
-def nearest_to(sites: DataFrame, placed: DataFrame, k: int, radius_m: int) -> DataFrame:
+def nearest_to(sites: DataFrame, placed: DataFrame, k: int, radius_m: int, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``point`` in ``sites``, the sorted array ``nearest`` of its ``k`` nearest placed devices.
 
     Devices are counted in nested grids, from the radius down to a metre. The smallest cube around a site that holds
     ``k`` devices proves how far its neighbours can be at most, and only that far is searched. A site in a crowd thus
-    looks at a few metres and one in the open at the whole radius, and both meet a modest number of candidates.
+    looks at a few metres and one in the open at the whole radius. A site meets only devices with its values of ``by``.
     """
     limit = geo.chord_limit(radius_m)
-    point, side = F.col("point"), F.col("side")
+    point, side, site, place = F.col("point"), F.col("side"), [*by, "point"], [*by, "side", "cube"]
     sides = F.explode(F.lit([limit / 2**level for level in range(max(1, math.ceil(math.log2(limit))))]))
 
     def in_every_grid(rows: DataFrame) -> DataFrame:
         return rows.withColumn("side", sides).withColumn("cube", geo.cube(point, side))
 
     # Of the devices at one position, only the k lowest ids can be among anybody's k nearest.
-    candidates = in_every_grid(_first(placed.select("device_id", "point"), k, "device_id"))
-    full_cubes = candidates.groupBy("side", "cube").agg(geo.bounding_box(point).alias("box")).where(F.col("box.n") >= k)
+    candidates = in_every_grid(_first(placed.select("device_id", *site), site, k, "device_id"))
+    full_cubes = candidates.groupBy(place).agg(geo.bounding_box(point).alias("box")).where(F.col("box.n") >= k)
     # The extra metre takes in every device whose rounded distance could tie with the kth.
     proven_reach = geo.farthest_chord(geo.as_box(point), F.col("box")) + 1.001
     searches = (
-        look_up(in_every_grid(sites), full_cubes, ["side", "cube"], "left")
-        .groupBy("point")
+        look_up(in_every_grid(sites), full_cubes, place, "left")
+        .groupBy(site)
         .agg(
             F.least(F.min(F.when(F.col("box").isNotNull(), side)), F.lit(limit)).alias("side"),
             F.least(F.min(proven_reach), F.lit(limit)).alias("reach"),
         )
     )
-    apart = geo.chord(point, F.col("other"))
-    found = (
-        _cubes_near(searches, geo.as_box(point), F.col("reach"), side)
-        .join(candidates.withColumnsRenamed({"point": "other", "device_id": "neighbour_id"}), ["side", "cube"])
-        .where(apart < F.col("reach"))
-        .select("point", geo.whole_metres(apart).alias("distance_m"), "neighbour_id")
-    )
-    nearest = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id")))
-    return _first(found, k, "distance_m", "neighbour_id").groupBy("point").agg(nearest.alias("nearest"))
+    visits = _cubes_near(materialize(searches, "searches"), geo.as_box(point), F.col("reach"), side)
+    return _search(visits, candidates.withColumn("part", F.col("cube")), k, by)
+
+
+def _search(visits: DataFrame, devices: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """The ``k`` nearest of the devices in the cubes that each site visits.
+
+    A site is compared with the lowest ids of each ``part`` of a cube. It goes on into the rest of a part only if a
+    device there could still beat its kth, by distance or by id. So the pairs of a crowd are never listed, however tight
+    it is.
+    """
+    point, site, place = F.col("point"), [*by, "point"], [*by, "side", "cube"]
+    size, nearest = max(k, DEVICES_PER_PART), None
+    lowest = F.sort_array(F.collect_list(F.struct(F.col("device_id").alias("neighbour_id"), point.alias("other"))))
+    best = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest")
+    apart, gap = geo.chord(point, F.col("other")), geo.nearest_chord(geo.as_box(point), F.col("box"))
+    last_compared = F.element_at("lowest", -1)["neighbour_id"]
+    while True:
+        parts = _first(devices, [*place, "part"], size, "device_id").groupBy(*place, "part").agg(lowest.alias("lowest"))
+        boxes = devices.groupBy(*place, "part").agg(geo.bounding_box(point).alias("box"))
+        parts = materialize(parts.join(boxes, [*place, "part"]), "parts")
+        found = (
+            look_up(visits, parts, place)
+            .where(gap < F.col("reach"))
+            .select(*site, "reach", F.inline("lowest"))
+            .where(apart < F.col("reach"))
+            .select(*site, geo.whole_metres(apart).alias("distance_m"), "neighbour_id")
+        )
+        found = found if nearest is None else found.union(nearest.select(*site, F.inline("nearest")))
+        nearest = materialize(_first(found, site, k, "distance_m", "neighbour_id").groupBy(site).agg(best), "nearest")
+
+        crowded = parts.where(F.col("box.n") > size).select(*place, "part", "box", last_compared.alias("neighbour_id"))
+        at_best = F.struct(geo.whole_metres(gap).alias("distance_m"), "neighbour_id")
+        descend = {"side": F.col("side") / 4, "cube": F.col("part")}
+        visits = (
+            look_up(visits, crowded, place)
+            .where(gap < F.col("reach"))
+            .join(nearest, site, "left")
+            .where(F.coalesce(at_best < F.get("nearest", k - 1), F.lit(True)))
+        )
+        visits = materialize(visits.withColumns(descend).select(*place, "point", "reach"), "visits")
+        if visits.isEmpty():
+            return nearest
+        rest = look_up(devices, crowded, [*place, "part"]).where(F.col("device_id") > F.col("neighbour_id"))
+        rest = look_up(rest.withColumns(descend), visits.select(place).distinct(), place)
+        devices = rest.select(*place, "device_id", "point", geo.cube(point, F.col("side")).alias("part"))
+        devices = materialize(devices, "crowds")
 
 
 def with_touching_group(rows: DataFrame, radius_m: int, direct: int = DIRECT_COMPARISONS) -> DataFrame:
@@ -92,9 +133,9 @@ def with_touching_group(rows: DataFrame, radius_m: int, direct: int = DIRECT_COM
     return located.join(labelled, ["step", "cube"]).drop("cube")
 
 
-def _first(rows: DataFrame, k: int, *order: str) -> DataFrame:
-    """The first ``k`` rows of each point. Spark applies the limit before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy("point").orderBy(*order))
+def _first(rows: DataFrame, keys: Sequence[str], k: int, *order: str) -> DataFrame:
+    """The first ``k`` rows of each key. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 

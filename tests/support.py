@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -66,6 +67,10 @@ def accounts(spark: SparkSession, rows: list[dict], network: str) -> DataFrame:
     return table(spark, schemas.NETWORK_ACCOUNTS, [usual | row for row in rows])
 
 
+def in_process_database() -> str:
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
@@ -103,6 +108,13 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or [name]))]
 
 
+def distances(positions) -> np.ndarray:
+    """Whole metres between all pairs of ``(lon, lat)``."""
+    lon, lat = np.radians(positions).T[:, :, None]
+    haversine = np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
+    return np.floor(2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(haversine, 1))) + 0.5).astype(int)
+
+
 def run_sql(data_dir: Path, statement: str) -> pa.Table:
     """The result of a statement in DuckDB over the input tables, in which NaN and infinite measures are null."""
     with duckdb.connect() as connection:

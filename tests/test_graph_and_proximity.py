@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import graph, proximity
-from tests.support import records, table
+from tests.support import distances, records, table
 
 
 def groups_of(nodes, edges) -> set[frozenset]:
@@ -28,12 +28,6 @@ def found_groups(rows, name: str) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-def distances(positions) -> np.ndarray:
-    lon, lat = np.radians(positions).T[:, :, None]
-    haversine = np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
-    return np.floor(2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(haversine, 1))) + 0.5).astype(int)
-
-
 def registry(spark, positions):
     rows = [{"device_id": number, "lon": lon, "lat": lat} for number, (lon, lat) in enumerate(positions)]
     return table(spark, schemas.DEVICES, rows)
@@ -88,6 +82,22 @@ def test_nearest_stations_in_crowds_across_the_date_line_and_at_the_pole(spark):
     assert [tuple(row.values()) for row in found] == expected
 
 
+def test_a_crowd_within_a_metre_is_not_compared_pair_by_pair(spark, monkeypatch):
+    positions, compared, first = cloud(random.Random(0), 5.0, 52.0, 5e-6, 2000), [], proximity._first
+
+    def counting(rows, keys, k, *order):
+        if "distance_m" in order:
+            compared.append(rows.count())
+        return first(rows, keys, k, *order)
+
+    monkeypatch.setattr(proximity, "_first", counting)
+    found = proximity.nearest_stations(registry(spark, positions))
+    metres = distances(positions) + 10**6 * np.eye(len(positions), dtype=int)
+    expected = np.argsort(metres, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert [row["neighbour_id"] for row in records(found, "device_id", "ranking")] == expected
+    assert sum(compared) < 300 * len(positions)
+
+
 @pytest.mark.parametrize("direct", [2, proximity.DIRECT_COMPARISONS])
 def test_touching_groups_where_crowds_barely_reach_each_other(spark, direct):
     chance = random.Random(1)

@@ -11,7 +11,7 @@ from stationflow.operators.climate import hourly_temperature
 from stationflow.plans import learning_sql
 from stationflow.plans.defaults import TRAINING_CUTOFF
 from stationflow.sources.inputs import read_table
-from tests.support import NOON, assert_same_rows, at, column, readings, records, run_sql, table
+from tests.support import NOON, assert_same_rows, at, column, distances, readings, records, run_sql, table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
@@ -151,10 +151,30 @@ def test_the_surface_predicts_held_out_stations_and_knows_its_error(spark):
     ]
     known, held_out = devices.where("device_id >= 40"), devices.where("device_id < 40")
     temperatures = hourly_temperature(readings(spark, rows).where("device_id >= 40"))
-    estimates = surface.krige(held_out, temperatures, known, surface.fit_variogram(temperatures, known))
+    sites = held_out.join(hourly_temperature(readings(spark, rows)), "device_id")
+    estimates = surface.krige(sites, temperatures, known, surface.fit_variogram(temperatures, known))
 
     found = frame(estimates.join(held_out, ["lon", "lat"])).sort_values(["hour_start", "device_id"])
     errors = found.temperature_c.to_numpy() - truth[:, :40].ravel()
     nearest_errors = measured[:, 40 + metres[:40, 40:].argmin(axis=1)] - truth[:, :40]
     assert errors.std() < 0.9 * nearest_errors.std()
     assert 0.8 < (errors / found.uncertainty_c).std() < 1.25
+
+
+def test_the_surface_covers_its_radius_from_the_stations_that_reported_in_each_hour(spark):
+    chance = np.random.default_rng(0)
+    lon, lat = (chance.uniform(179.6, 180.4, 40) + 180) % 360 - 180, chance.uniform(69.8, 70.2, 40)
+    reporters = {at(): range(40), at(hours=1): range(0, 40, 3), at(hours=2): [7]}
+    rows = [{"device_id": n, "ts": hour, "temperature_c": n} for hour, heard in reporters.items() for n in heard]
+    devices = table(spark, schemas.DEVICES, [{"device_id": n, "lon": lon[n], "lat": lat[n]} for n in range(40)])
+
+    nodes = [(((x + 1800) % 3600 - 1800) / 10, y / 10) for x in range(1770, 1830) for y in range(690, 710)]
+    in_range = distances([*zip(lon, lat), *nodes])[40:, :40] <= surface.RADIUS_M
+    expected = {
+        (*node, hour): min(count, surface.NEIGHBOURS)
+        for hour, heard in reporters.items()
+        for node, count in zip(nodes, in_range[:, heard].sum(axis=1))
+        if count
+    }
+    found = records(surface.temperature_surface(readings(spark, rows), devices))
+    assert {(row["lon"], row["lat"], row["hour_start"]): row["n_stations"] for row in found} == expected
