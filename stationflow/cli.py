@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from stationflow import schemas
-from stationflow.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, SECOND, as_utc
+from stationflow.functions.times import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, SECOND, as_utc
 from stationflow.jobs import archive, ingest, retention, upload
 from stationflow.networks import NETWORKS
 from stationflow.operators.packets import STATION_MODELS
@@ -20,10 +20,11 @@ from stationflow.operators.reports import look_back
 from stationflow.operators.summary import summarize
 from stationflow.plans.catalog import PLANS
 from stationflow.session import build_session
+from stationflow.sources.archives import database_target, folder_target
 from stationflow.sources.folders import Folder
 from stationflow.sources.inputs import read_parquet, read_receiver_lines
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming.feed import Feed
+from stationflow.streaming.feed import CaptureFeed, Feed
 from stationflow.streaming.running import LATENESS
 from stationflow.streaming.service import Settings, StationService
 
@@ -37,7 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made plan on a folder of input tables."""
-    result = PLANS[options.name](spark, options.data_dir)
+    plan = PLANS[options.name]
+    instants = {name: options.as_of for name in ("as_of", "cutoff") if name in inspect.signature(plan).parameters}
+    if options.as_of and not instants:
+        raise SystemExit(f"{options.name} covers all times, and takes no --as-of")
+    result = plan(spark, options.data_dir, **(instants if options.as_of else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -53,20 +58,21 @@ def run_register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load captured decoder lines into the reading store."""
-    lines = read_receiver_lines(spark, options.lines, options.format)
+    warehouse = _with_central(spark, options)
+    lines = read_receiver_lines(spark, options.lines, options.format, warehouse.capture_files)
     receivers = read_parquet(spark, options.receivers, schemas.RECEIVERS)
-    stored = ingest.ingest_lines(lines, receivers, Warehouse(spark, options.warehouse), models=options.models)
+    stored = ingest.ingest_lines(lines, receivers, warehouse, models=options.models)
     print(f"stored {stored.read().count()} readings")
 
 
 def run_summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive the interval up to --as-of, or without that every interval that the archive lacks."""
-    warehouse, as_of, interval = Warehouse(spark, options.warehouse), options.as_of, options.interval
+    warehouse, as_of, interval = _with_central(spark, options), options.as_of, options.interval
     if as_of:
-        recent = warehouse.readings.scan(as_of - interval, as_of)
+        recent = warehouse.scan_readings(as_of - interval, as_of)
         summaries = archive.run_summary(recent, warehouse.archive, as_of, interval)
     else:
-        summaries = archive.backfill(warehouse.readings.read(), warehouse.archive, interval).read()
+        summaries = archive.backfill(warehouse.scan_readings(), warehouse.archive, interval).read()
     print(f"archived {summaries.count()} summaries")
 
 
@@ -75,7 +81,7 @@ def run_upload(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, network, as_of = Warehouse(spark, options.warehouse), NETWORKS[options.network], options.as_of
     start = as_of - look_back(network, options.interval) if as_of else None
     reports = upload.upload(
-        warehouse.readings.scan(start, as_of),
+        warehouse.scan_readings(start, as_of),
         read_parquet(spark, options.accounts, schemas.NETWORK_ACCOUNTS),
         network,
         options.transport,
@@ -97,22 +103,30 @@ def run_resend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export all summaries in the relational archive's types, to a JDBC URL or a folder."""
-    warehouse = Warehouse(spark, options.warehouse)
+    """Export the summaries from --since on in the relational archive's types, to a JDBC URL or a folder."""
+    warehouse, since, interval = Warehouse(spark, options.warehouse), options.since, options.interval
     if options.target.startswith("jdbc:"):
-        properties = json.loads(options.properties.read_text()) if options.properties else None
-        target = archive.database_target(spark, options.target, options.table, properties)
+        target = database_target(spark, options.target, options.table, options.properties)
     else:
-        target = archive.folder_target(spark, options.target)
-    summaries = summarize(warehouse.readings.read(), options.interval)
-    archive.export_summaries(summaries, target, warehouse.refused_summaries)
+        target = folder_target(spark, options.target)
+    whole_intervals = warehouse.scan_readings(since and since - (since - EPOCH) % interval)
+    archive.export_summaries(summarize(whole_intervals, interval), target, warehouse.refused_summaries)
 
 
 def run_expire(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take old readings out of the reading store, and list the folders that may then be reclaimed."""
-    store = Warehouse(spark, options.warehouse).readings
-    retention.expire_readings(store, options.as_of, options.keep).groupBy().sum("expired", "kept").show()
-    print(*store.superseded(), sep="\n")
+    warehouse = Warehouse(spark, options.warehouse)
+    retention.expire_readings(warehouse.readings, options.as_of, options.keep).groupBy().sum("expired", "kept").show()
+    retention.expire(warehouse.booked_rain, retention.retention_cutoff(options.as_of, options.keep))
+    print(*warehouse.readings.superseded(), *warehouse.booked_rain.superseded(), sep="\n")
+
+
+def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of days and months that ended before --as-of, and list what may then be reclaimed."""
+    tables = Warehouse(spark, options.warehouse).dated_tables()
+    for table in tables:
+        retention.compact(table, options.as_of)
+    print(*(path for table in tables for path in table.superseded()), sep="\n")
 
 
 def run_service(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,14 +137,19 @@ def run_service(spark: SparkSession, options: argparse.Namespace) -> None:
         models=options.models,
         connections=options.connections,
     )
+    warehouse = _with_central(spark, options)
     service = StationService(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         read_parquet(spark, options.receivers, schemas.RECEIVERS),
         read_parquet(spark, options.accounts, schemas.NETWORK_ACCOUNTS),
         options.transport,
         settings,
     )
-    lines = Feed(Folder(spark, options.feed), schemas.RECEIVER_LINES, file_format=options.format)
+    inbox, consumed = Folder(spark, options.feed), options.consumed and Folder(spark, options.consumed)
+    if options.format == "text":
+        lines = CaptureFeed(inbox, consumed=consumed, ledger=warehouse.capture_files)
+    else:
+        lines = Feed(inbox, schemas.RECEIVER_LINES, file_format=options.format, consumed=consumed)
     service.start(lines, Folder(spark, options.checkpoint), options.every).awaitTermination()
 
 
@@ -149,8 +168,19 @@ def retention_period(text: str) -> retention.Keep:
     return "day" if text == "day" else span(text)
 
 
+def json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text())
+
+
+def _with_central(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.central, options.properties)
+
+
 _SHARED_OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
+    "--central": {"help": "JDBC URL or folder of the master registry and the archive (default: in the warehouse)"},
+    "--properties": {"type": json_file, "help": "JSON file of connection properties, such as the password"},
+    "--format": {"choices": ("parquet", "orc", "json", "text"), "default": "parquet", "help": "format of the lines"},
     "--receivers": {"required": True, "help": "Parquet table of receivers and their time zones"},
     "--accounts": {"required": True, "help": "Parquet table of network accounts"},
     "--transport": {"required": True, "type": pkgutil.resolve_name, "help": "module:function that sends a request"},
@@ -174,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(option, **_SHARED_OPTIONS[option])
         return own
 
-    plan = command("plan", run_plan)
+    plan = command("plan", run_plan, "--as-of")
     plan.add_argument("name", choices=PLANS, metavar="name", help="one of the plans below")
     plan.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     plan.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
@@ -183,11 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     register = command("register", run_register, "--warehouse")
     register.add_argument("--devices", required=True, help="Parquet table of devices")
 
-    load = command("ingest", run_ingest, "--warehouse --receivers --models")
+    load = command("ingest", run_ingest, "--warehouse --central --properties --receivers --models --format")
     load.add_argument("--lines", required=True, help="captured decoder output")
-    load.add_argument("--format", choices=("parquet", "orc", "json", "text"), default="parquet")
 
-    command("summarize", run_summarize, "--warehouse --as-of --interval")
+    command("summarize", run_summarize, "--warehouse --central --properties --as-of --interval")
 
     send = command("upload", run_upload, "--warehouse --accounts --transport --connections --as-of --interval")
     send.add_argument("--network", required=True, choices=NETWORKS)
@@ -195,19 +224,22 @@ def _parser() -> argparse.ArgumentParser:
     resend = command("resend", run_resend, "--warehouse --transport --connections")
     resend.add_argument("--since", type=moment, help="ISO time of the oldest report worth sending")
 
-    export = command("export", run_export, "--warehouse --interval")
+    export = command("export", run_export, "--warehouse --interval --properties")
     export.add_argument("--target", required=True, help="JDBC URL or folder")
     export.add_argument("--table", default="weather", help="name of the database table")
-    export.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
+    export.add_argument("--since", type=moment, help="ISO time in the first interval to export (default: all)")
 
     expire = command("expire", run_expire, "--warehouse")
     expire.add_argument("--as-of", required=True, **_SHARED_OPTIONS["--as-of"])
     expire.add_argument("--keep", type=retention_period, default="day", help="'day' or a duration such as 36h")
 
-    live = command("service", run_service, "--warehouse --receivers --accounts --transport --connections --interval")
-    live.add_argument("--models", **_SHARED_OPTIONS["--models"])
-    live.add_argument("--feed", required=True, help="folder into which the collector publishes lines")
-    live.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
+    compact = command("compact", run_compact, "--warehouse")
+    compact.add_argument("--as-of", required=True, **_SHARED_OPTIONS["--as-of"])
+
+    shared = "--warehouse --central --properties --receivers --accounts --transport --connections --interval --models"
+    live = command("service", run_service, f"{shared} --format")
+    live.add_argument("--feed", required=True, help="folder in which the lines arrive")
+    live.add_argument("--consumed", help="folder to which processed loads are moved, to keep the feed short")
     live.add_argument("--checkpoint", required=True, help="shared folder from which the service resumes")
     live.add_argument("--lateness", type=span, default=LATENESS, help="how long a tick stays open (default: 10m)")
     live.add_argument("--every", type=span, help="time between batches; without it, catch up and stop")

@@ -81,8 +81,8 @@ def beaufort(speed: Column) -> Column:
 
 
 def compass_point(degrees: Column) -> Column:
-    sector = ((degrees + 11.25) / 22.5).try_cast("long")
-    return F.get(F.lit(list(COMPASS_POINTS)), F.pmod(sector, 16).cast("int"))
+    sector = ((degrees + 11.25) / 22.5 % 16).try_cast("int")
+    return F.get(F.lit(list(COMPASS_POINTS)), F.pmod(sector, 16))
 
 
 def _quadratic(x: Column, constant: Column | float, linear: Column | float, square: Column | float) -> Column:

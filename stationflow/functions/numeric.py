@@ -1,12 +1,16 @@
 """Rounding, null handling and exact sums of measures."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.schemas import doubles_of
 
+# Endings of the names of the parts of an ``exact`` amount.
+EXACT_PARTS = ("", "_vast", "_n_vast")
+_VAST = 1e18
+
 
 def finite(name: str) -> Column:
     """The named measure, with NaN and the infinities read as null."""
@@ -34,17 +38,21 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
-def exact(amount: Column) -> Column:
-    """An amount as a decimal, for running totals that are later subtracted from each other.
+def exact(amount: Column) -> dict[str, Column]:
+    """An amount in ``EXACT_PARTS`` that are summed separately, for running totals that it is later taken out of again.
 
-    Zero becomes null: most readings are dry, and sums skip nulls without any decimal arithmetic.
+    It is a decimal if it fits. A vast one is a double, and is counted, so that no trace of it is left once the count is
+    back at zero. Zero becomes null: most readings are dry, and sums skip nulls without any decimal arithmetic.
     """
-    return F.when(amount != 0, amount.try_cast("decimal(28,10)"))
+    vast = F.abs(amount) >= _VAST
+    decimal = F.when((amount != 0) & ~vast, amount).cast("decimal(28,10)")
+    return dict(zip(EXACT_PARTS, (decimal, F.when(vast, amount), F.when(vast, 1).cast("long")), strict=True))
 
 
-def inexact(amount: Column) -> Column:
-    """A total of ``exact`` amounts as a double again, 0 without a value."""
-    return F.coalesce(amount.cast("double"), F.lit(0.0))
+def inexact(total_of: Callable[[str], Column]) -> Column:
+    """A total of ``exact`` amounts as a double again, 0 without a value, given the total of each part."""
+    decimal, vast, n_vast = map(total_of, EXACT_PARTS)
+    return F.coalesce(decimal.cast("double"), F.lit(0.0)) + F.when(n_vast > 0, vast).otherwise(0.0)
 
 
 def is_true(condition: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -38,6 +38,12 @@ def micros(span: Span) -> int | Column:
     return span // MICROSECOND if isinstance(span, timedelta) else span
 
 
+def extent(rows: DataFrame, ts: str = "ts") -> tuple[datetime, datetime]:
+    """The first and the last time in ``rows``; without any, the epoch for both."""
+    first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    return EPOCH + (first or 0) * MICROSECOND, EPOCH + (last or 0) * MICROSECOND
+
+
 def elapsed(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

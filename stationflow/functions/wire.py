@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_DECIMAL = r'\A"[+-]?(\d+(\.\d*)?|\.\d+)"\z'
-# Variant types of JSON integers. Those beyond 64 bits are decimals of 19 digits or more.
-_INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
+# Unless the session has this setting, a value with a repeated key inside it is skipped as if it were not there.
+NESTED_KEYS_MAY_REPEAT = "spark.sql.variant.allowDuplicateKeys"
 
 
 def sealed_json(text: Column, keys: Iterable[str]) -> Column:
@@ -35,9 +35,15 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_integer_text(value: Column) -> Column:
-    """The digits of a JSON integer; null for any other kind of value."""
-    return F.when(F.schema_of_variant(value).rlike(_INTEGER_TYPE), value.cast("string"))
+def json_identifier(value: Column, text: Column, key: str) -> Column:
+    """The text of a JSON string or the digits of an integer, which is the ``value`` of ``key`` in ``text``; else null.
+
+    Beyond 64 bits, a variant forgets whether a number was written as an integer. Such rare texts are parsed again.
+    """
+    spelling = F.from_json(text, f"`{key}` string")[key]
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string")).otherwise(
+        F.nullif(F.regexp_extract(spelling, r"\A-?\d+\z", 0), F.lit(""))
+    )
 
 
 def json_numbers(values: Column) -> Column:

@@ -1,30 +1,20 @@
 """Writing summaries to the archive, correcting it, and exporting to a relational database."""
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StructField, StructType
 
-from stationflow import schemas
 from stationflow.functions.times import QUARTER_HOUR
 from stationflow.operators.summary import SUMMARY_KEY, merge_summaries, repair_derived, summarize
-from stationflow.sources.database import DatabaseTable
-from stationflow.sources.folders import Folder
+from stationflow.sources.archives import Archive, NarrowArchive, with_new_ids
+from stationflow.sources.database import DatabaseTable, Inserted
 from stationflow.sources.table import Load, Table
-from stationflow.sources.warehouse import Archive, with_new_ids
 from stationflow.sources.workspace import materialize
 
-# The relational archive holds measures as 4-byte floats, and text in columns of these widths.
-EXPORT_SCHEMA = StructType(
-    [StructField(f.name, FloatType() if f.dataType == schemas.DOUBLE else f.dataType) for f in schemas.WEATHER_ARCHIVE]
-)
-EXPORT_TEXT_LENGTHS = {"wind_direction_cardinal": 3, "device_modulation": 6}
-
 
 def run_summary(
-    readings: DataFrame, archive: Archive, as_of: datetime, interval: timedelta = QUARTER_HOUR
+    readings: DataFrame, archive: Archive | NarrowArchive, as_of: datetime, interval: timedelta = QUARTER_HOUR
 ) -> DataFrame:
     """The scheduled run: archive each device's ``interval`` up to ``as_of``. Returns all of the run's summaries."""
     summaries = materialize(summarize(readings, interval, as_of), "summaries")
@@ -32,20 +22,34 @@ def run_summary(
     return summaries
 
 
-def backfill(readings: DataFrame, archive: Archive, interval: timedelta = QUARTER_HOUR) -> Load:
+def backfill(
+    readings: DataFrame, archive: Archive | NarrowArchive, interval: timedelta = QUARTER_HOUR
+) -> Load | Inserted:
     """Archive every device and tick in ``readings`` that the archive lacks."""
     return archive.add(summarize(readings, interval))
 
 
-def upsert_summaries(readings: DataFrame, archive: Archive, interval: timedelta = QUARTER_HOUR) -> DataFrame:
+def upsert_summaries(
+    readings: DataFrame, archive: Archive, interval: timedelta = QUARTER_HOUR, settle_repeats: bool = False
+) -> DataFrame:
     """Lay recomputed summaries over the archive, so that late readings correct stale rows.
 
-    Returns the merged rows with their ``outcome``, and the id each had before as ``previous_id``.
+    Only the months that they fall in are read and rewritten. ``settle_repeats`` also scans the keys of all others, to
+    rewrite those that repeat one. Returns the whole archive with each row's ``outcome`` and ``previous_id``.
     """
-    merged = materialize(merge_summaries(archive.read(), summarize(readings, interval)), "merged")
+    summaries = materialize(summarize(readings, interval), "summaries")
+    touched = summaries.select("ts")
+    if settle_repeats:
+        touched = touched.union(archive.read().groupBy(SUMMARY_KEY).count().where("count > 1").select("ts"))
+    months = {row[0] for row in touched.select(archive.period.of_row().cast("string")).distinct().collect()}
+
+    merged = materialize(merge_summaries(archive.read_periods(lambda month: month in months), summaries), "merged")
     is_new = F.col("weatherreport_id").isNull()
-    archive.replace(merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), archive.last_id())))
-    return merged.withColumnRenamed("weatherreport_id", "previous_id")
+    numbered = merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), archive.last_id()))
+    archive.rewrite(lambda month: month in months, lambda _: numbered)
+
+    others = archive.read_periods(lambda month: month not in months).withColumn("outcome", F.lit("kept"))
+    return merged.union(others.select(*merged.columns)).withColumnRenamed("weatherreport_id", "previous_id")
 
 
 def repair_archive(source: DataFrame, target: Archive) -> DataFrame:
@@ -58,27 +62,6 @@ def repair_archive(source: DataFrame, target: Archive) -> DataFrame:
     return repaired
 
 
-def folder_target(spark: SparkSession, path: str) -> Archive:
-    return Archive(Folder(spark, path), EXPORT_SCHEMA)
-
-
-def database_target(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None
-) -> DatabaseTable:
-    return DatabaseTable(spark, url, table, EXPORT_SCHEMA, EXPORT_TEXT_LENGTHS, SUMMARY_KEY, properties)
-
-
 def export_summaries(summaries: DataFrame, target: Archive | DatabaseTable, refusals: Table) -> None:
     """Add the summaries that ``target`` lacks. One whose text does not fit is refused whole, with an error."""
-    too_long = (
-        F.when(F.length(name) > length, f"{name} is longer than {length} characters")
-        for name, length in EXPORT_TEXT_LENGTHS.items()
-    )
-    checked = materialize(summaries.withColumn("error", F.coalesce(*too_long)), "summaries")
-    fits = F.col("error").isNull()
-    refusals.append(checked.where(~fits).join(refusals.read(), SUMMARY_KEY, "left_anti"))
-
-    target.create_if_missing()
-    narrowed = {name: F.col(name).cast("float") for name in schemas.doubles_of(schemas.SUMMARIES)}
-    missing = checked.where(fits).withColumns(narrowed).join(target.read(), SUMMARY_KEY, "left_anti")
-    target.append(with_new_ids(missing, target.last_id()))
+    NarrowArchive(target, refusals).add(summaries)

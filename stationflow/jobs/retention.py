@@ -1,4 +1,4 @@
-"""The nightly purge of the reading store."""
+"""The nightly purge of the reading store, and the compaction of closed periods."""
 
 from datetime import datetime, timedelta
 from typing import Literal
@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.times import MICROSECOND, as_utc, midnight_of
+from stationflow.functions.times import MICROSECOND, as_utc, instant, midnight_of
+from stationflow.sources.table import Table
 from stationflow.sources.warehouse import ReadingStore
 
 Keep = timedelta | Literal["day"]
@@ -21,16 +22,32 @@ def retention_cutoff(as_of: datetime, keep: Keep) -> datetime:
     return as_utc(as_of) - keep
 
 
-def expire_readings(store: ReadingStore, as_of: datetime, keep: Keep = "day") -> DataFrame:
-    """Take the readings before the cutoff out of the store, and account per device for what went and what stayed.
+def expire(table: Table, cutoff: datetime) -> DataFrame:
+    """Take the rows before ``cutoff`` out of a table that is partitioned by day, and return them.
 
-    The kept readings become the store's next version, which also compacts the day's small files. The previous version
-    stays on disk for running readers; ``store.superseded()`` lists what the storage's own clean-up may reclaim.
+    Earlier days are retired unread, later ones are not touched, and only the day of the cutoff may be rewritten. So
+    this can run beside the table's writer. ``table.superseded()`` then lists what the storage's own clean-up may
+    reclaim.
     """
-    cutoff = retention_cutoff(as_of, keep)
-    expired = store.scan(end=cutoff - MICROSECOND)
-    if not expired.isEmpty():
-        store.replace(store.scan(start=cutoff))
+    last_day, is_expired = str(table.period.of(cutoff)), F.col(table.period.time_column) < instant(cutoff)
+    expired = table.retire(lambda day: day < last_day)
+    if cutoff == midnight_of(cutoff) or table.scan(midnight_of(cutoff), cutoff - MICROSECOND).isEmpty():
+        return expired
+    split_day = table.rewrite(lambda day: day == last_day, lambda rows: rows.where(~is_expired))
+    return expired.union(split_day.where(is_expired))
+
+
+def compact(table: Table, before: datetime) -> None:
+    """Merge the loads of each period that ended ``before`` an instant, so that old periods have few, large files."""
+    still_open = str(table.period.of(before))
+    scattered = {period for period, loads in table.load_counts(lambda period: period < still_open).items() if loads > 1}
+    if scattered:
+        table.rewrite(lambda period: period in scattered, lambda rows: rows.hint("rebalance", table.period.name))
+
+
+def expire_readings(store: ReadingStore, as_of: datetime, keep: Keep = "day") -> DataFrame:
+    """Take the readings before the cutoff out of the store, and account per device for what went and what stayed."""
+    expired = expire(store, retention_cutoff(as_of, keep))
     kept_at = F.col("ts")
     return (
         store.read()

@@ -5,28 +5,49 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.times import EPOCH, MICROSECOND, QUARTER_HOUR
+from stationflow.functions.times import QUARTER_HOUR, extent
 from stationflow.networks import Network
 from stationflow.operators.reports import network_report, subscribed
-from stationflow.operators.requests import REQUEST_KEY, Transport, encode_requests, send_requests, sendable
+from stationflow.operators.requests import (
+    REQUEST_KEY,
+    REQUEST_PARTS,
+    Transport,
+    encode_requests,
+    send_requests,
+    sendable,
+)
 from stationflow.session import parallelism
 from stationflow.sources.table import Load, Table
-from stationflow.sources.workspace import materialize
+from stationflow.sources.workspace import materialize, working_folder
 
+REQUESTS_PER_TASK = 10_000
 
-def attempt_all(requests: DataFrame, transport: Transport, connections: int = 1) -> DataFrame:
-    """``send_requests`` spread over all tasks by the full key, so that none gets a whole station or network."""
-    return send_requests(requests.repartition(parallelism(requests.sparkSession), *REQUEST_KEY), transport, connections)
 
-
-def deliver(requests: DataFrame, transport: Transport, outcomes: Table, connections: int = 1) -> Load:
+def deliver(
+    requests: DataFrame,
+    transport: Transport,
+    outcomes: Table,
+    connections: int = 1,
+    per_task: int = REQUESTS_PER_TASK,
+    retry_failures: bool = True,
+) -> Load:
     """Send the requests that ``outcomes`` does not show as acknowledged, and append one outcome for each.
 
-    Delivery is at least once: a task that is lost while it sends starts over.
+    Requests go out in waves of ``per_task`` for each task, and a wave's outcomes are stored before the next one starts.
+    Delivery is at least once: a lost task starts its share of a wave over, and a failed job repeats at most one wave.
+    Without ``retry_failures``, any recorded attempt is enough to skip a request.
     """
+    spark = requests.sparkSession
     if outcomes.exists():
-        requests = _unacknowledged(requests, outcomes)
-    return outcomes.append(attempt_all(requests, transport, connections))
+        recorded = outcomes.scan(*extent(requests))
+        requests = _without(requests, recorded.where("delivered") if retry_failures else recorded)
+    # Spread by the full key, so that no task gets a whole station or network.
+    spread = requests.select(*REQUEST_KEY, *REQUEST_PARTS).repartition(parallelism(spark), *REQUEST_KEY)
+    turn = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    waves = working_folder(spark, "requests") / "rows"
+    spread.withColumn("wave", F.floor(turn / per_task)).write.partitionBy("wave").parquet(waves.path)
+    pending = ((waves / name).read(spread.schema) for name in waves.children("wave="))
+    return outcomes.append_each(send_requests(wave, transport, connections) for wave in pending)
 
 
 def drain_outbox(
@@ -51,18 +72,14 @@ def upload(
 
     Returns the reports, including those that could not be sent for want of a station id.
     """
-    reports = subscribed(network_report(readings, network, interval, as_of, legacy), accounts, network)
+    reports = network_report(subscribed(readings, accounts, network), network, interval, as_of, legacy)
     reports = materialize(reports, "reports")
     unqueued = reports.withColumns({"report_id": F.lit(None).cast("long"), "network": F.lit(network.name)})
     deliver(encode_requests(unqueued, accounts, [network]), transport, outcomes, connections)
     return reports
 
 
-def _unacknowledged(requests: DataFrame, outcomes: Table) -> DataFrame:
-    extent = requests.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    if extent[0] is None:
-        return requests
+def _without(requests: DataFrame, done: DataFrame) -> DataFrame:
     # As a struct, so that null report ids match each other.
     key = F.struct(*REQUEST_KEY).alias("_key")
-    done = outcomes.scan(*(EPOCH + bound * MICROSECOND for bound in extent)).where("delivered").select(key)
-    return requests.select("*", key).join(done, "_key", "left_anti").drop("_key")
+    return requests.select("*", key).join(done.select(key), "_key", "left_anti").drop("_key")

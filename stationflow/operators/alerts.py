@@ -21,13 +21,16 @@ EARLY_MILESTONES = (1, 10)
 MILESTONE_STEP = 1000
 
 
+def is_milestone(n_saved: Column) -> Column:
+    return n_saved.isin(*EARLY_MILESTONES) | (n_saved % MILESTONE_STEP == 0)
+
+
 def ingest_milestones(readings: DataFrame, by: str = "receiver_id") -> DataFrame:
     """The 1st, the 10th and every 1,000th stored reading of each receiver or device, in arrival order."""
     columns = [name for name in ("seq", "device_id", "received_at") if name != by]
-    number = F.col("n_saved")
     return (
         ordered.scan(readings.select(by, *columns), [by], ["seq"], n_saved=ordered.row_number())
-        .where(number.isin(*EARLY_MILESTONES) | (number % MILESTONE_STEP == 0))
+        .where(is_milestone(F.col("n_saved")))
         .select(by, "n_saved", *columns)
     )
 

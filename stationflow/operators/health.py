@@ -24,6 +24,7 @@ from stationflow.operators.joins import look_up
 from stationflow.operators.rain import EVENT_ORDER
 from stationflow.operators.summary import battery_status
 from stationflow.sources.workspace import materialize
+from stationflow.sources.workspace import materialize
 
 SILENCE_TIMEOUT = QUARTER_HOUR
 
@@ -87,7 +88,8 @@ def receiver_silence(packets: DataFrame, notifications: DataFrame, timeout: time
         .agg(F.count("*").alias("errors"))
         .withColumn("hour", hour_of("ts"))
     )
-    outages, key = detect_silence(packets, "receiver_id", timeout), ["receiver_id", "last_heard"]
+    key = ["receiver_id", "last_heard"]
+    outages = materialize(detect_silence(packets, "receiver_id", timeout), "outages")
     outage_hours = outages.withColumn("hour", F.explode(F.sequence(hour_of("last_heard"), hour_of("ended_at"))))
     logged = (
         look_up(errors, outage_hours, ["receiver_id", "hour"])

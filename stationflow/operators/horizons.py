@@ -5,14 +5,14 @@ There are two ways to ask. ``conditions_at`` answers for one instant, over spans
 two intervals. Both give the same columns, from one pass over the readings.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.numeric import exact, inexact, round_doubles, total
+from stationflow.functions.numeric import EXACT_PARTS, exact, inexact, round_doubles, total
 from stationflow.functions.times import (
     DAY,
     HOUR,
@@ -28,8 +28,11 @@ from stationflow.functions.times import (
     utc_date,
 )
 from stationflow.operators import ordered
+from stationflow.sources.workspace import materialize
 
 Spans = Mapping[str, timedelta]
+# Amounts by the name of the total that they enter, with the time at which they leave it again.
+Terms = Sequence[tuple[Mapping[str, Column], Column]]
 
 # Trailing spans by the name of their rain total. A month is a twelfth of a year; none follows the calendar.
 RAIN_SPANS = {"rain_1h": HOUR, "rain_6h": 6 * HOUR, "rain_24h": DAY, "rain_month": 730 * HOUR, "rain_year": 365 * DAY}
@@ -112,33 +115,56 @@ def conditions_by_tick(readings: DataFrame, interval: timedelta = QUARTER_HOUR,
     )
     history = Window.partitionBy("device_id").orderBy("_at")
     today = Window.partitionBy("device_id", utc_date("last_ts")).orderBy("_at")
+    rain = {f"_rain{part}": value for part, value in exact(F.col("rain_interval")).items()}
 
-    def fallen_until(ago: timedelta) -> Column:
-        return F.coalesce(F.sum("_rain").over(history.rangeBetween(Window.unboundedPreceding, -micros(ago))), F.lit(0))
+    def fallen_until(ago: timedelta, part: str) -> Column:
+        return F.zeroifnull(F.sum(f"_rain{part}").over(history.rangeBetween(Window.unboundedPreceding, -micros(ago))))
 
-    totals = {"rain_today": F.sum("_rain").over(today)}
-    totals |= {name: fallen_until(timedelta(0)) - fallen_until(span) for name, span in spans.items()}
+    def fallen_within(span: timedelta) -> Column:
+        return inexact(lambda part: fallen_until(timedelta(0), part) - fallen_until(span, part))
+
+    totals = {"rain_today": inexact(lambda part: F.sum(f"_rain{part}").over(today))}
     return (
-        ticks.withColumns({"_at": F.unix_micros("tick"), "_rain": exact(F.col("rain_interval"))})
-        .withColumns({name: inexact(amount) for name, amount in totals.items()})
-        .drop("_at", "_rain")
+        ticks.withColumns({"_at": F.unix_micros("tick"), **rain})
+        .withColumns(totals | {name: fallen_within(span) for name, span in spans.items()})
+        .drop("_at", *rain)
         .withColumnRenamed("tick", "ts")
     )
 
 
-def total_changes(enters_at: Column, terms: Mapping[str, tuple[Column, Column]]) -> list[Column]:
+def with_exact_rain(rows: DataFrame, amount: str) -> DataFrame:
+    """Add the parts of an ``exact`` amount, as the columns that ``rain_terms`` refers to."""
+    return rows.withColumns({f"rain{part}": value for part, value in exact(F.col(amount)).items()})
+
+
+def rain_terms(leaves_at: Mapping[str, Column]) -> Terms:
+    """The terms of rain totals, given when rain leaves each of them."""
+    return [({f"{name}{part}": F.col(f"rain{part}") for part in EXACT_PARTS}, at) for name, at in leaves_at.items()]
+
+
+def rain_total(name: str, summed: Callable[[str], Column]) -> Column:
+    """One of the totals of ``rain_terms``, given a way to sum a column of differences."""
+    return inexact(lambda part: summed(f"{name}{part}")).alias(name)
+
+
+def term_names(terms: Terms) -> list[str]:
+    return [name for amounts, _ in terms for name in amounts]
+
+
+def total_changes(enters_at: Column, terms: Terms) -> list[Column]:
     """How one row changes several trailing totals, as structs of a time ``at`` and one difference per total.
 
-    ``terms`` gives each total's amount and the time at which that leaves it again. The first struct adds all amounts,
-    and each further one takes one out. A total at any time is the running sum of its differences.
+    The first struct adds all amounts, and each further one takes those of one term out. A total at any time is the
+    running sum of its differences.
     """
+    entering = {name: amount for amounts, _ in terms for name, amount in amounts.items()}
+    unchanged = {name: F.lit(None).alias(name) for name in entering}
 
-    def change(at: Column, signs: Mapping[str, int]) -> Column:
-        return F.struct(
-            at.alias("at"), *((amount * signs.get(name)).alias(name) for name, (amount, _) in terms.items())
-        )
+    def change(at: Column, amounts: Mapping[str, Column]) -> Column:
+        return F.struct(at.alias("at"), *(unchanged | {name: amounts[name].alias(name) for name in amounts}).values())
 
-    return [change(enters_at, dict.fromkeys(terms, 1)), *(change(at, {name: -1}) for name, (_, at) in terms.items())]
+    leaving = (change(at, {name: -amount for name, amount in amounts.items()}) for amounts, at in terms)
+    return [change(enters_at, entering), *leaving]
 
 
 def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
@@ -146,22 +172,20 @@ def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
 
     Dry readings, the great majority, leave nothing to take out again, so the work is little more than one sort.
     """
-    rain = F.col("rain")
-    enters, *leaves = total_changes(
-        F.col("ts"), {name: (rain, shifted("ts", span + MICROSECOND)) for name, span in spans.items()}
-    )
+    terms = rain_terms({name: shifted("ts", span + MICROSECOND) for name, span in spans.items()})
+    enters, *leaves = total_changes(F.col("ts"), terms)
+    of_reading = F.when(F.col("rainfall_mm") != 0, F.array(enters, *leaves)).otherwise(F.array(enters))
     changes = (
-        readings.withColumn("rain", exact(F.col("rainfall_mm")))
-        .select(
-            "device_id", "seq", F.posexplode(F.when(rain.isNull(), F.array(enters)).otherwise(F.array(enters, *leaves)))
-        )
+        with_exact_rain(readings, "rainfall_mm")
+        .select("device_id", "seq", F.posexplode(of_reading))
         .select("device_id", "seq", (F.col("pos") == 0).alias("heard"), "col.*")
     )
-    totals = {f"total_{name}": ordered.running_sum(F.col(name)) for name in spans}
+    totals = {f"total_{name}": ordered.running_sum(F.col(name)) for name in term_names(terms)}
     return round_doubles(
         ordered.scan(changes, ["device_id"], ["at", "heard", "seq"], next_at=ordered.lead(F.col("at")), **totals)
         .where(F.col("heard") & ~F.col("next_at").eqNullSafe(F.col("at")))
-        .select("device_id", F.col("at").alias("ts"), *(inexact(F.col(f"total_{name}")).alias(name) for name in spans))
+        .withColumnRenamed("at", "ts")
+        .select("device_id", "ts", *(rain_total(name, lambda part: F.col(f"total_{part}")) for name in spans))
     )
 
 
@@ -171,6 +195,7 @@ def daily_rain_running(readings: DataFrame) -> DataFrame:
     The rain of an instant is a row of its own, sorted ahead of its readings, so that even those can be split.
     """
     falls = readings.where(F.col("rainfall_mm") != 0).groupBy("device_id", "ts").agg(F.sum("rainfall_mm").alias("rain"))
+    falls = materialize(falls, "falls")
     timeline = readings.select("seq", "device_id", "ts").unionByName(falls, allowMissingColumns=True)
     so_far = ordered.running_sum(F.col("rain"))
     return round_doubles(

@@ -49,9 +49,9 @@ def look_back(network: Network, interval: timedelta = QUARTER_HOUR, legacy: bool
     return max(DAY, interval, *_spans_of([network], legacy).values())
 
 
-def subscribed(reports: DataFrame, accounts: DataFrame, network: Network) -> DataFrame:
-    """The reports of the devices that have an enabled account at ``network``."""
-    return reports.join(enabled_accounts(accounts).where(F.col("network") == network.name), "device_id", "left_semi")
+def subscribed(rows: DataFrame, accounts: DataFrame, network: Network) -> DataFrame:
+    """The rows of the devices that have an enabled account at ``network``."""
+    return rows.join(enabled_accounts(accounts).where(F.col("network") == network.name), "device_id", "left_semi")
 
 
 def reports_at(

@@ -22,6 +22,7 @@ from stationflow.operators.deliveries import is_acknowledged
 from stationflow.operators.reports import by_network, report_time
 
 REQUEST_KEY = ["report_id", "network", "device_id", "ts"]
+REQUEST_PARTS = ["station_id", "query_string", "body"]
 _ATTEMPTS = StructType([field for field in schemas.OUTCOMES if field.name != "delivered"])
 
 
@@ -84,9 +85,7 @@ def send_requests(requests: DataFrame, transport: Transport, connections: int =
 
     Every evaluation of the result sends, so write it exactly once; ``jobs.upload.deliver`` does.
     """
-    outgoing = requests.select(
-        *REQUEST_KEY, "station_id", "query_string", "body", F.unix_micros("ts").alias("epoch_micros")
-    )
+    outgoing = requests.select(*REQUEST_KEY, *REQUEST_PARTS, F.unix_micros("ts").alias("epoch_micros"))
     attempts = outgoing.mapInArrow(partial(_send_batches, transport, connections), _ATTEMPTS)
     return attempts.withColumn("delivered", is_acknowledged())
 
@@ -138,7 +137,17 @@ def _attempt(transport: Transport, request: Request) -> tuple[int, int, int | No
     """``sent_at`` in epoch microseconds, ``elapsed_ms``, ``status``, ``response`` and ``error``."""
     sent_at, started = time.time_ns() // 1000, time.monotonic()
     try:
-        (status, response), error = transport(request), None
+        status, response = transport(request)
+        if status is not None and not (isinstance(status, int) and 0 <= status <= 999):
+            raise ValueError(f"{status!r} is no HTTP status")
+        response, error = _storable(response), None
     except Exception as failure:
-        status, response, error = None, None, str(failure) or type(failure).__name__
+        status, response, error = None, None, _storable(str(failure)) or type(failure).__name__
     return sent_at, int((time.monotonic() - started) * 1000), status, response, error
+
+
+def _storable(text: str | bytes | None) -> str | None:
+    """Text that Arrow will take. Anything else has to fail here, where it costs one request and not the whole job."""
+    if isinstance(text, str):
+        return text.encode(errors="replace").decode()
+    return None if text is None else str(text, "utf-8")

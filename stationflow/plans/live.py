@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.times import EPOCH, MICROSECOND, tick_after
+from stationflow.operators.joins import look_up
 from stationflow.operators.requests import Transport, dry_run
 from stationflow.plans.defaults import new_warehouse
+from stationflow.sources.archives import Archive
 from stationflow.sources.inputs import read_table
 from stationflow.sources.table import Table
+from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import working_folder
-from stationflow.streaming import conditions, ingest, reports, totals, watchdog
+from stationflow.streaming import archiving, conditions, ingest, operator_log, reports, totals, watchdog
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS, await_all
 from stationflow.streaming.service import StationService
@@ -25,7 +28,7 @@ LOADS = 2
 def station_service(
     spark: SparkSession, data_dir: str, loads: int = LOADS, transport: Transport = dry_run
 ) -> DataFrame:
-    """Run the whole service on the decoder lines, and return each summary and report that it produced."""
+    """Run the whole service on the decoder lines, and return each summary and report with its outcome."""
     warehouse = new_warehouse(spark)
     warehouse.registry.replace(read_table(spark, data_dir, "devices"))
     receivers, accounts = read_table(spark, data_dir, "receivers"), read_table(spark, data_dir, "network_accounts")
@@ -33,7 +36,7 @@ def station_service(
     feed = Feed(warehouse.folder / "feed", schemas.RECEIVER_LINES)
     for _ in feed.replay(read_table(spark, data_dir, "receiver_lines"), loads):
         service.start(feed, warehouse.folder / "checkpoint").awaitTermination()
-    return warehouse.journal.read().select(*schemas.JOURNAL.names)
+    return warehouse.scan_journal()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
@@ -46,6 +49,31 @@ def stream_ingest(spark: SparkSession, data_dir: str, loads: int = LOADS) -> Dat
     return warehouse.readings.read().drop("rainfall_mm", "reading_date")
 
 
+def stream_operator_log(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
+    """The live log of radios found, stations newly registered, and each receiver's progress."""
+    warehouse, receivers = new_warehouse(spark), read_table(spark, data_dir, "receivers")
+    warehouse.registry.replace(read_table(spark, data_dir, "devices"))
+    feed = Feed(warehouse.folder / "feed", schemas.RECEIVER_LINES)
+    for _ in feed.replay(read_table(spark, data_dir, "receiver_lines"), loads):
+        operator_log.stream_operator_log(feed, receivers, warehouse, warehouse.folder / "checkpoint").awaitTermination()
+    return warehouse.operator_log.read().select(*schemas.OPERATOR_LOG.names)
+
+
+def stream_database_archive(
+    spark: SparkSession, data_dir: str, loads: int = LOADS, central: str | None = None
+) -> DataFrame:
+    """The summaries that live packets leave in a new central database or folder, with each station's registry row."""
+    folder = working_folder(spark, "replay")
+    warehouse = Warehouse(spark, (folder / "warehouse").path, central or (folder / "central").path)
+    warehouse.registry.create_if_missing()
+    warehouse.registry.append(read_table(spark, data_dir, "devices"))
+    feed = Feed(folder / "feed", schemas.PACKETS)
+    for _ in feed.replay(read_table(spark, data_dir, "packets"), loads):
+        archiving.stream_archive(feed, warehouse, folder / "checkpoint").awaitTermination()
+    stored = look_up(warehouse.archive.read(), warehouse.registry.read(), "device_id")
+    return stored.select(F.col("weatherreport_id").cast("int"), "model_id", "location", *schemas.SUMMARIES.names)
+
+
 def stream_rain_increments(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Rain per punctual packet, worked out live in event order."""
     folder = working_folder(spark, "replay")
@@ -68,10 +96,10 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, loads: int = LOADS)
 def stream_interval_summary(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Each station's full summary, as archived live when its quarter-hour closed."""
     folder = working_folder(spark, "replay")
-    feed, archive = Feed(folder / "feed", schemas.READINGS), folder / "archive"
+    feed, archive = Feed(folder / "feed", schemas.READINGS), Archive(folder / "archive")
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
         await_all(conditions.stream_interval_summary(feed, archive, folder / "late", folder / "checkpoint"))
-    return archive.read(schemas.SUMMARIES)
+    return archive.read().select(*schemas.SUMMARIES.names)
 
 
 def stream_rolling_rain(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
@@ -119,7 +147,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str, loads: int = LO
     """The live table of each station's newest known values."""
     folder = working_folder(spark, "replay")
     feed = Feed(folder / "feed", schemas.READINGS).select("device_id", "ts", *conditions.LATEST_MEASURES)
-    latest = Table(folder / "latest", conditions.LATEST_CONDITIONS)
+    latest = conditions.latest_conditions_table(folder / "latest")
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
         conditions.stream_latest_conditions(feed, latest, folder / "checkpoint").awaitTermination()
     return latest.read()

@@ -2,7 +2,14 @@
 
 from stationflow.plans.archive_sql import summaries_of
 from stationflow.plans.common_sql import ATTEMPTS, COUNTER, FAHRENHEIT, IS_NETWORK, bucket, day, r2, rain, tick
-from stationflow.plans.ingest_sql import PARSED_LINES, increments_of, readings_of, registry_after, with_rain
+from stationflow.plans.ingest_sql import (
+    CLASSIFY_LINES,
+    PARSED_LINES,
+    increments_of,
+    readings_of,
+    registry_after,
+    with_rain,
+)
 from stationflow.plans.uploads_sql import inches, mph
 
 _INGESTED = f"""(
@@ -40,8 +47,34 @@ STATION_SERVICE = f"""
 WITH punctual AS {with_rain(f"(FROM {_INGESTED} WHERE received_at <= ts + INTERVAL 10 MINUTE)")},
 destinations AS (FROM {_SCHEDULES} UNION SELECT 'archive', device_id, 900 FROM punctual)
 SELECT network AS destination, device_id, tick AS ts, n_readings, {r2("temperature_c")} AS temperature_c,
-       {r2("humidity")} AS humidity, {r2("rain_interval")} AS rainfall_mm
-FROM {_due_ticks("punctual", "destinations")}"""
+       {r2("humidity")} AS humidity, {r2("rain_interval")} AS rainfall_mm,
+       CASE WHEN network = 'archive' THEN 'stored' WHEN station_id <> '' THEN 'delivered' ELSE 'no_station'
+       END AS outcome
+FROM {_due_ticks("punctual", "destinations")} LEFT JOIN network_accounts USING (network, device_id)"""
+
+STREAM_OPERATOR_LOG = f"""
+WITH saved AS (
+    SELECT *, row_number() OVER (PARTITION BY receiver_id ORDER BY received_at, seq) AS of_receiver,
+           row_number() OVER (PARTITION BY device_id ORDER BY received_at, seq) AS of_device
+    FROM {_INGESTED})
+SELECT DISTINCT seq, 'radio_found' AS event, receiver_id, received_at, NULL::BIGINT AS device_id, radio_name,
+       NULL::BIGINT AS n_saved
+FROM ({CLASSIFY_LINES}) JOIN receiver_lines USING (seq, receiver_id) WHERE announces
+UNION ALL
+SELECT seq, 'registered', receiver_id, received_at, device_id, NULL, NULL
+FROM saved ANTI JOIN devices USING (device_id) WHERE of_device = 1
+UNION ALL
+SELECT seq, 'progress', receiver_id, received_at, device_id, NULL, of_receiver
+FROM saved WHERE of_receiver IN (1, 10) OR of_receiver % 1000 = 0"""
+
+_PUNCTUAL_PACKETS = "(FROM packets WHERE received_at <= ts + INTERVAL 10 MINUTE)"
+
+# The result of ``stream_database_archive`` without its ids, whose order is open, and before doubles are narrowed.
+LIVE_CENTRAL_SUMMARIES = f"""
+WITH registry AS {registry_after("packets", "(received_at, seq)")},
+summaries AS ({summaries_of(with_rain(readings_of(_PUNCTUAL_PACKETS, "registry")))})
+SELECT model_id, location, summaries.* FROM summaries JOIN registry USING (device_id)
+WHERE coalesce(length(device_modulation), 0) <= 6"""
 
 STREAM_RAIN_INCREMENTS = f"""
 SELECT seq, model_id, ts, counter_mm, rainfall_mm

@@ -40,6 +40,19 @@ RECEIVER_LINES = columns(("seq receiver_id", LONG), ("received_at", TIMESTAMP),
 
 REJECTED_LINES = columns(("seq receiver_id", LONG), ("received_at", TIMESTAMP), ("line reject_reason", STRING))
 
+# The text captures that have been read, and where among its receiver's lines each one starts.
+CAPTURE_FILES = columns(("receiver_id", LONG), ("file", STRING), ("bytes lines_before n_lines", LONG))
+
+OPERATOR_LOG = columns(
+    ("seq", LONG),
+    ("event", STRING),
+    ("receiver_id", LONG),
+    ("received_at", TIMESTAMP),
+    ("device_id", LONG),
+    ("radio_name", STRING),
+    ("n_saved", LONG),
+)
+
 PACKETS = columns(
     ("seq receiver_id", LONG),
     ("received_at ts", TIMESTAMP),
@@ -63,6 +76,9 @@ READINGS = columns(
     ("device_frequency_1 device_frequency_2", DOUBLE),
 )
 
+# The rain of readings that the live service stored before it was certain.
+BOOKED_RAIN = columns(("seq receiver_id", LONG), ("ts", TIMESTAMP), ("rainfall_mm", DOUBLE))
+
 RAIN_COUNTERS = columns(
     ("device_id", LONG), ("ts", TIMESTAMP), ("seq", LONG), ("rainfall_mm_accumulated_since_boot", DOUBLE)
 )
@@ -126,13 +142,15 @@ NOTIFICATIONS = columns(("receiver_id", LONG), ("ts", TIMESTAMP), ("category cal
 
 ALERTS = columns(("ts", TIMESTAMP), ("category", STRING), ("receiver_id delivery_id", LONG), ("alert_text", STRING))
 
-# What the live service produced for each destination, with the weather of the report's own interval.
+# What the live service produced for each destination, with the weather of the report's own interval. The outcome is
+# stored or refused for the archive, and delivered, failed or no_station for a network.
 JOURNAL = columns(
     ("destination", STRING),
     ("device_id", LONG),
     ("ts", TIMESTAMP),
     ("n_readings", LONG),
     ("temperature_c humidity rainfall_mm", DOUBLE),
+    ("outcome", STRING),
 )
 
 INPUT_TABLES = {

@@ -2,16 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import closing
+from dataclasses import dataclass
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stationflow.functions.times import instant
 from stationflow.sources.workspace import materialize
 
 # Standard SQL names of the Spark types that stored tables use, where they differ.
 _SQL_TYPES = {"float": "REAL", "double": "DOUBLE PRECISION", "int": "INTEGER"}
+IDS_PER_COMMIT = 500_000
+
+
+@dataclass(frozen=True)
+class Inserted:
+    """What one append put into a database table."""
+
+    rows: DataFrame
+
+    def is_empty(self) -> bool:
+        return self.rows.isEmpty()
+
+    def read(self) -> DataFrame:
+        return self.rows
 
 
 class DatabaseTable:
@@ -68,29 +85,41 @@ class DatabaseTable:
         )
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
+    def scan(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows whose ``ts`` lies from ``start`` to ``end``, both included. The database does the filtering."""
+        return self.read().where(F.col("ts").between(instant(start), instant(end)))
+
     def last_id(self) -> int:
         return self._extreme_id("MAX")
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert all of ``rows`` or none.
+    def append(self, rows: DataFrame, ids_per_commit: int = IDS_PER_COMMIT) -> Inserted:
+        """Insert ``rows`` in ascending ranges of their ids, each range in one transaction.
 
         A task that is retried after its commit inserts its rows again. So tasks fill a staging table of this call's
-        own, and one statement moves its distinct rows across.
+        own, from which the distinct rows are moved across.
         """
         namespace, dot, _ = self.name.rpartition(".")
-        staging = f"{namespace}{dot}staging_{uuid4().hex}"
+        label = f"staging_{uuid4().hex}"
+        staging, key = f"{namespace}{dot}{label}", _quoted([self._id])
         # Fixed first, so that a retried task inserts exactly the same rows.
         rows = materialize(rows.select(*self.schema.names), "export")
+        ranges = rows.groupBy(F.floor(F.col(self._id) / ids_per_commit)).agg(F.min(self._id), F.max(self._id)).collect()
+        if not ranges:
+            return Inserted(rows)
         rows.limit(0).write.jdbc(self.url, staging, properties=self.properties)
         try:
             writer = rows.repartition(self.connections, self._id).write.option("batchsize", 10_000)
             writer.jdbc(self.url, staging, "append", self.properties)
+            self._execute(f"CREATE INDEX {label}_id ON {staging} ({key})")
             values = ", ".join(f"CAST({_quoted([field.name])} AS {self._sql_type(field)})" for field in self.schema)
-            self._execute(
-                f"INSERT INTO {self.name} ({_quoted(self.schema.names)}) SELECT DISTINCT {values} FROM {staging}"
-            )
+            for _, first, last in sorted(ranges):
+                self._execute(
+                    f"INSERT INTO {self.name} ({_quoted(self.schema.names)})"
+                    f" SELECT DISTINCT {values} FROM {staging} WHERE {key} BETWEEN {first} AND {last}"
+                )
         finally:
             self._execute(f"DROP TABLE {staging}")
+        return Inserted(rows)
 
     def _extreme_id(self, aggregate: str) -> int:
         """0 for an empty table."""

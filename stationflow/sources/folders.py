@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,15 @@ class Folder:
         if not file_system.rename(path, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def move_once(self, target: "Folder") -> None:
+        """Like ``publish_as``, but it is no error if an earlier attempt or another process has got there first."""
+        try:
+            if self.exists():
+                self.publish_as(target)
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
+
     def read(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 

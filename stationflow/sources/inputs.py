@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.functions.numeric import finite
+from stationflow.sources.captures import captured_text, number_lines
 from stationflow.sources.database import DatabaseTable
+from stationflow.sources.table import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,26 +35,14 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in schemas.doubles_of(rows.schema)})
 
 
-def read_receiver_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_receiver_lines(
+    spark: SparkSession, path: str, file_format: str = "parquet", ledger: Table | None = None
+) -> DataFrame:
     """Read captured decoder output as ``seq, receiver_id, received_at, line``.
 
     Files in ``parquet``, ``orc`` or ``json`` come from a collector and hold those four columns. ``text`` is the
-    decoder's own output, kept in one folder ``receiver_id=<n>`` per receiver.
+    decoder's own output; to ingest that, pass the warehouse's ``capture_files`` as the ``ledger`` of its line numbers.
     """
     if file_format == "text":
-        return number_captured_lines(spark.read.schema("value string, receiver_id long").text(path))
+        return number_lines(captured_text(spark.read, path), ledger)
     return spark.read.schema(schemas.RECEIVER_LINES).option("mode", "FAILFAST").format(file_format).load(path)
-
-
-def number_captured_lines(text: DataFrame) -> DataFrame:
-    """Give bare text lines what a collector would have added.
-
-    Such lines carry no arrival number, so ``seq`` is a hash of receiver and line: the same on every reading of the
-    file, at the price that identical lines of one receiver count once. They arrived when their file was last written.
-    """
-    return text.select(
-        F.xxhash64("receiver_id", "value").alias("seq"),
-        "receiver_id",
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line"),
-    )

@@ -1,10 +1,12 @@
 """A Parquet table that a crash cannot leave half-written.
 
 Layout: ``<folder>/version=N/[<period>=DATE/]load=NAME/part-*.parquet``. Spark writes every change to a staging folder,
-which is then renamed into place, just as it does for its own streaming checkpoints. A table has one writer at a time.
+which is then renamed into place, just as it does for its own streaming checkpoints. A table has one writer at a time,
+except that old periods may be retired or rewritten beside it. Folders that drop out of a table are never deleted here.
 """
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -20,6 +22,8 @@ from stationflow.sources.workspace import fresh_folder
 
 _VERSION = "version="
 _LOAD = "load"
+_SWAP = "_swap"
+_RETIRED = "_retired-"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,9 @@ class Period:
         return day.replace(day=1) if self.monthly else day
 
 
+BY_MONTH = Period("month", monthly=True)
+
+
 class Table:
     """A stored table with a declared schema. It reads as empty until the first write creates it."""
 
@@ -64,8 +71,8 @@ class Table:
 
     def read_periods(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the periods whose ISO date is ``wanted``. The files of other periods are not even listed."""
-        root, prefix = self._current(), f"{self.period.name}="
-        return self._read(root, [root / name for name in root.children(prefix) if wanted(name.removeprefix(prefix))])
+        root = self._current()
+        return self._read(root, [root / name for name in self._period_folders(root, wanted)])
 
     def scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows whose time lies from ``start`` to ``end``, both included. A missing bound is open."""
@@ -94,6 +101,10 @@ class Table:
                         (staged / part).publish_as(root / part)
         return Load(self, root, parts)
 
+    def append_each(self, pieces: Iterable[DataFrame]) -> "Load":
+        """Append one piece after the other, so that a failure leaves the earlier ones stored."""
+        return Load(self, self._current(), [part for rows in pieces for part in self.append(rows).parts])
+
     def replace(self, rows: DataFrame) -> OwnFolder:
         """Swap the whole table for ``rows``, which may be derived from it. Readers see the old or the new rows."""
         version = self.folder / f"{_VERSION}{max(self.versions(), default=0) + 1}"
@@ -101,12 +112,60 @@ class Table:
             staged.publish_as(version)
         return OwnFolder(version.spark, version.path)
 
+    def load_counts(self, wanted: Callable[[str], bool]) -> dict[str, int]:
+        """How many loads each of some periods has, by its ISO date."""
+        root = self._current()
+        names = self._period_folders(root, wanted)
+        return {name.partition("=")[2]: len((root / name).children(_LOAD)) for name in names}
+
+    def retire(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """Take whole periods out of the table without reading them, and return their rows."""
+        root, retired = self._current(), self.folder / f"{_RETIRED}{uuid4().hex}"
+        names = self._period_folders(root, wanted)
+        for name in names:
+            (root / name).publish_as(retired / name)
+        return self._read(retired, [retired] if names else [])
+
+    def rewrite(self, wanted: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Swap the rows of some periods for ``change(rows)``, and return the old ones. Loads added meanwhile stay.
+
+        One rename commits the new rows together with the list of the loads that they replace. Whoever opens the table
+        next carries out the swap, if this call does not get to it.
+        """
+        root, load = self._current(), uuid4().hex
+        old = _loads(root, self._period_folders(root, wanted))
+        with self._staged(change(self._read(root, [root / part for part in old])), load) as staged:
+            for part in old:
+                (staged / "_replaces" / part).create()
+            (staged / f"{_RETIRED}{load}").create()
+            staged.publish_as(self.folder / _SWAP)
+        self._finish_swap(root)
+        retired = self.folder / f"{_RETIRED}{load}" / "old"
+        return self._read(retired, [retired] if old else [])
+
     def superseded(self) -> list[str]:
-        """Folders of earlier versions. They may be reclaimed once no running job reads them."""
-        return [(self.folder / f"{_VERSION}{version}").path for version in self.versions()[:-1]]
+        """Folders of earlier versions and retired rows. They may be reclaimed once no running job reads them."""
+        names = [*(f"{_VERSION}{version}" for version in self.versions()[:-1]), *self.folder.children(_RETIRED)]
+        return [(self.folder / name).path for name in names]
 
     def _current(self) -> Folder:
-        return self.folder / f"{_VERSION}{max(self.versions(), default=1)}"
+        root = self.folder / f"{_VERSION}{max(self.versions(), default=1)}"
+        if self.period:
+            self._finish_swap(root)
+        return root
+
+    def _finish_swap(self, root: Folder) -> None:
+        swap = self.folder / _SWAP
+        for retired in swap.children(_RETIRED):
+            for part in _loads(swap / "_replaces", (swap / "_replaces").children()):
+                (root / part).move_once(swap / "old" / part)
+            for part in _loads(swap, swap.children(f"{self.period.name}=")):
+                (swap / part).move_once(root / part)
+            swap.move_once(self.folder / retired)
+
+    def _period_folders(self, root: Folder, wanted: Callable[[str], bool]) -> list[str]:
+        prefix = f"{self.period.name}="
+        return [name for name in root.children(prefix) if wanted(name.removeprefix(prefix))]
 
     def _read(self, root: Folder, parts: list[Folder]) -> DataFrame:
         partitions = [*(StructField(name, DateType()) for name in self._periods), StructField(_LOAD, StringType())]
@@ -129,6 +188,29 @@ class Table:
             staging.remove()
 
 
+class KeyedTable(Table):
+    """One row per key, where a change costs only its own rows. ``newest`` picks the row that counts per key."""
+
+    # Changes are folded into a new version when there are this many, and a version outlives one successor for readers.
+    MAX_LOADS = 16
+
+    def __init__(self, folder: Folder, schema: StructType, newest: Callable[[DataFrame], DataFrame]):
+        super().__init__(folder, schema)
+        self._newest = newest
+        self._made_in_this_run: deque[OwnFolder] = deque()
+
+    def read(self) -> DataFrame:
+        return self._newest(super().read())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Lay ``rows`` over those of their keys. Repeating this does no harm."""
+        self.append(rows)
+        if len(self._current().children(_LOAD)) > self.MAX_LOADS:
+            self._made_in_this_run.append(self.replace(self.read()))
+            if len(self._made_in_this_run) > 2:
+                self._made_in_this_run.popleft().remove()
+
+
 @dataclass(frozen=True)
 class Load:
     """What one append left in a table."""
@@ -143,3 +225,7 @@ class Load:
     def read(self) -> DataFrame:
         """The appended rows, as stored."""
         return self.table._read(self.root, [self.root / part for part in self.parts]).select(*self.table.schema.names)
+
+
+def _loads(root: Folder, periods: list[str]) -> list[str]:
+    return [f"{period}/{load}" for period in periods for load in (root / period).children(_LOAD)]

@@ -1,7 +1,6 @@
-"""The stored tables of one installation, under one folder."""
+"""The stored tables of one installation."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,26 +9,32 @@ from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.operators.rain import last_counters
-from stationflow.operators.summary import SUMMARY_KEY
 from stationflow.session import parallelism
+from stationflow.sources.archives import Archive, NarrowArchive, database_target, folder_target
+from stationflow.sources.database import DatabaseTable
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import Load, Period, Table
+from stationflow.sources.table import BY_MONTH, KeyedTable, Load, Period, Table
 
-BY_MONTH = Period("month", monthly=True)
+# A collector numbers the lines of all receivers together, but bare text captures are numbered per receiver.
+ARRIVAL_KEY = ("receiver_id", "seq")
 _FEW_PERIODS = 8
-_LAST_ID = "_last_id-"
-_MAX_WRITING_TASKS = 2**20
+# Wide enough for a garbled radio id, which gets registered like any other.
+_DEVICE_TEXT_LENGTHS = {"model": 1000, "model_id": 20_000, "location": 1000}
 
 
 class ArrivalLog(Table):
-    """A table in which each arrival number ``seq`` occurs once, however often its row is offered."""
+    """A table in which each ``key`` occurs once, however often its row is offered."""
+
+    def __init__(self, folder: Folder, schema: StructType, period: Period, key: Sequence[str] = ARRIVAL_KEY):
+        super().__init__(folder, schema, period)
+        self.key = list(key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows that are not stored yet."""
         return self._unseen(rows, self._census(rows)) if self.exists() else rows
 
     def add(self, rows: DataFrame) -> Load:
-        """Append the rows that are not stored yet. ``rows`` must not repeat a ``seq`` itself.
+        """Append the rows that are not stored yet. ``rows`` must not repeat a key itself.
 
         Busy periods are written by the tasks that already hold their rows. When a load also has many quiet periods,
         each of those is gathered in one task, or every task would leave a tiny file in every one.
@@ -55,7 +60,7 @@ class ArrivalLog(Table):
             return rows
         in_range = F.col("seq").between(min(period.first for period in census), max(period.last for period in census))
         names = {period.name for period in census}
-        return rows.join(self.read_periods(lambda name: name in names).where(in_range), "seq", "left_anti")
+        return rows.join(self.read_periods(lambda name: name in names).where(in_range), self.key, "left_anti")
 
 
 class ReadingStore(ArrivalLog):
@@ -65,53 +70,71 @@ class ReadingStore(ArrivalLog):
         super().__init__(folder, schemas.READINGS, Period("reading_date"))
 
 
-class Archive(Table):
-    """Interval summaries, each with a unique ``weatherreport_id``."""
-
-    def __init__(self, folder: Folder, schema: StructType = schemas.WEATHER_ARCHIVE):
-        super().__init__(folder, schema, BY_MONTH)
-
-    def add(self, summaries: DataFrame, start: datetime | None = None, end: datetime | None = None) -> Load:
-        """Append the summaries whose device and time are missing. ``start`` and ``end`` bound their times, if known."""
-        missing = summaries.join(self.scan(start, end), SUMMARY_KEY, "left_anti")
-        return self.append(with_new_ids(missing, self.last_id()))
-
-    def last_id(self) -> int:
-        """The greatest id ever written. It is kept as the name of a folder, so that an append need not scan for it."""
-        return max((int(name.removeprefix(_LAST_ID)) for name in self.folder.children(_LAST_ID)), default=0)
+class Warehouse:
+    """The tables under the folder ``path``.
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
-        """Raises the mark before the rows appear: a crash in between skips some ids and repeats none."""
-        with super()._staged(rows, load) as staged:
-            greatest, known = self._read(staged, [staged]).agg(F.max("weatherreport_id")).first()[0], self.last_id()
-            if greatest is not None and greatest > known:
-                (self.folder / f"{_LAST_ID}{known}").create().publish_as(self.folder / f"{_LAST_ID}{greatest}")
-            yield staged
+    ``central`` puts the master registry and the archive elsewhere, as the tables ``device`` and ``weather`` in the
+    narrow types of a relational database. It is a JDBC URL, with its connection ``properties``, or another folder.
+    """
 
+    registry: Table | DatabaseTable
+    archive: Archive | NarrowArchive
 
-class Warehouse:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, central: str | None = None, properties: Mapping[str, str] | None = None
+    ):
+        self.central = central
         root = self.folder = Folder(spark, path)
         by_arrival = Period("received_date", "received_at")
-        self.registry = Table(root / "devices", schemas.DEVICES)
         self.registry_copy = Table(root / "cached_devices", schemas.DEVICES)
         self.readings = ReadingStore(root / "readings")
-        self.counters = Table(root / "rain_counters", schemas.RAIN_COUNTERS)
+        self.booked_rain = Table(root / "booked_rain", schemas.BOOKED_RAIN, self.readings.period)
+        self.counters = KeyedTable(root / "rain_counters", schemas.RAIN_COUNTERS, last_counters)
         self.rejected_lines = ArrivalLog(root / "rejected_lines", schemas.REJECTED_LINES, by_arrival)
         self.anonymous_packets = ArrivalLog(root / "anonymous_packets", schemas.PACKETS, by_arrival)
-        self.archive = Archive(root / "weather_archive")
+        self.late_packets = Table(root / "late_packets", schemas.PACKETS, by_arrival)
+        self.capture_files = Table(root / "capture_files", schemas.CAPTURE_FILES)
+        self.operator_log = ArrivalLog(root / "operator_log", schemas.OPERATOR_LOG, by_arrival, (*ARRIVAL_KEY, "event"))
         self.refused_summaries = Table(root / "refused_summaries", schemas.REFUSED_SUMMARIES)
         self.outbox = Table(root / "outbox", schemas.OUTBOX, BY_MONTH)
         self.outcomes = Table(root / "outcomes", schemas.OUTCOMES, BY_MONTH)
         self.journal = Table(root / "journal", schemas.JOURNAL, BY_MONTH)
         self.alerts = Table(root / "alerts", schemas.ALERTS, BY_MONTH)
+        if not central:
+            self.registry, self.archive = Table(root / "devices", schemas.DEVICES), Archive(root / "weather_archive")
+        elif central.startswith("jdbc:"):
+            self.registry = DatabaseTable(
+                spark, central, "device", schemas.DEVICES, _DEVICE_TEXT_LENGTHS, properties=properties
+            )
+            self.archive = NarrowArchive(database_target(spark, central, "weather", properties), self.refused_summaries)
+        else:
+            self.registry = Table(Folder(spark, central) / "device", schemas.DEVICES)
+            self.archive = NarrowArchive(folder_target(spark, f"{central}/weather"), self.refused_summaries)
 
     def create_missing_tables(self) -> None:
-        """Create the tables that the live service writes, so that a read-only folder is noticed at the start."""
+        """Create the tables that live jobs write, so that trouble shows at the start, and copy a central registry."""
         written = (self.registry, self.readings, self.rejected_lines, self.archive, self.outbox, self.outcomes)
-        for table in (*written, self.journal, self.alerts):
+        for table in (*written, self.journal, self.alerts, self.operator_log):
             table.create_if_missing()
+        if self.central:
+            self.registry_copy.replace(self.registry.read())
+
+    def dated_tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table) and table.period]
+
+    def scan_readings(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The stored readings from ``start`` to ``end``, with the rain that the live service has booked since."""
+        booked = self.booked_rain.scan(start, end).select(*ARRIVAL_KEY, "ts", F.col("rainfall_mm").alias("booked"))
+        readings = self.readings.scan(start, end).join(booked, [*ARRIVAL_KEY, "ts"], "left")
+        return readings.withColumn("rainfall_mm", F.coalesce("rainfall_mm", "booked")).select(*schemas.READINGS.names)
+
+    def scan_journal(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The service's journal from ``start`` to ``end``, in which a failed report that was resent is delivered."""
+        key = ["destination", "device_id", "ts"]
+        attempts = self.outcomes.scan(start, end).withColumnRenamed("network", "destination")
+        entries = self.journal.scan(start, end).join(attempts.where("delivered").groupBy(key).count(), key, "left")
+        outcome = F.when(F.col("count").isNotNull(), "delivered").otherwise(F.col("outcome"))
+        return entries.withColumn("outcome", outcome).select(*schemas.JOURNAL.names)
 
     def last_counters(self) -> DataFrame:
         """Each device's newest stored rain counter.
@@ -126,16 +149,4 @@ class Warehouse:
     def note_counters(self, readings: DataFrame) -> None:
         """Take stored readings into account in ``last_counters``. Repeating this does no harm."""
         if self.counters.exists():
-            known = self.counters.read()
-            self.counters.replace(last_counters(known.unionByName(readings.select(*known.columns))))
-
-
-def with_new_ids(summaries: DataFrame, last_id: int) -> DataFrame:
-    """Give summaries unique ids above ``last_id``, without a shuffle: tasks take turns at the numbers.
-
-    Write the result directly. A task that is retried may then number its rows differently, but only with its own ids.
-    """
-    task = F.spark_partition_id()
-    turn = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
-    lane = F.when(task < _MAX_WRITING_TASKS, task).otherwise(F.raise_error("too many partitions to number"))
-    return summaries.withColumn("weatherreport_id", turn * _MAX_WRITING_TASKS + lane + (last_id + 1))
+            self.counters.upsert(last_counters(readings))

@@ -3,7 +3,7 @@
 Spark's keyed state hands all rows of a key to one task. Work that needs a station's rows in order therefore runs here,
 in ``foreachBatch``, where a hot station is split like in any batch job. What a batch carries over is written beside the
 query's checkpoint under the batch's number, so a batch that is run again starts from the same state and finds whatever
-it had already finished.
+it had already finished. A batch writes only its own changes to the state, and every so often one folds them together.
 """
 
 from collections import deque
@@ -20,10 +20,13 @@ from stationflow.functions.times import EPOCH, MICROSECOND, instant, micros
 from stationflow.sources.folders import Folder, OwnFolder, no_rows
 from stationflow.sources.workspace import fresh_folder, working_scope
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import start
+from stationflow.streaming.running import load_name, start
 
 _BEFORE_ANY_ARRIVAL = datetime(1900, 1, 1, tzinfo=UTC)
 _CLOCK = "clock="
+_TOOK = "took="
+_BASE = "base"
+BATCHES_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,8 @@ class MicroBatch:
     """One batch of a feed.
 
     ``clock`` is the newest arrival so far and ``earlier_clock`` what it was before this batch. ``load`` names this
-    batch's appends, which makes them safe to repeat. ``tables`` is for tables that outlive single batches.
+    batch's appends, which makes them safe to repeat. ``tables`` is for tables that outlive single batches, and
+    ``own`` for those that only another attempt at this batch needs.
     """
 
     rows: DataFrame
@@ -39,65 +43,97 @@ class MicroBatch:
     clock: datetime
     earlier_clock: datetime
     tables: Folder
-    _before: Folder
-    _after: Folder
+    own: Folder
+    _number: int
+    _state_before: Folder
+    _state: Folder
 
     def arrival(self) -> Column:
         """When a row became known: ``received_at``, unless it was published after the clock had moved past that."""
         return F.greatest("received_at", instant(self.earlier_clock))
 
+    def once(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as the first attempt at this batch found them, whatever it went on to change."""
+        return _write_once(self.own, name, rows)
+
     def recall(self, name: str, schema: StructType) -> DataFrame:
-        """What the previous batch remembered under ``name``; nothing in the first batch."""
-        folder = self._before / name
-        return folder.read(schema) if folder.exists() else no_rows(folder.spark, schema)
+        """All that earlier batches remembered under ``name``, only partly folded; nothing in the first batch."""
+        folder = self._state_before / name
+        parts = [part for part in folder.children() if part == _BASE or (part.isdigit() and int(part) < self._number)]
+        paths = [(folder / part).path for part in parts]
+        return folder.spark.read.schema(schema).parquet(*paths) if paths else no_rows(folder.spark, schema)
 
-    def remember(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` for the next batch to recall, and return them as written."""
-        folder = self._after / name
-        if not folder.exists():
-            staged = fresh_folder(self._after, "_staging") / "rows"
-            rows.write.parquet(staged.path)
-            staged.publish_as(folder)
-        return folder.read(rows.schema)
+    def remember(self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``rows`` to what later batches recall, and return them as written.
+
+        ``fold`` reduces what earlier batches remembered to fewer rows that mean the same to later ones.
+        """
+        if self._state != self._state_before:
+            _write_once(self._state / name, _BASE, fold(self.recall(name, rows.schema)).to(rows.schema.toNullable()))
+        return _write_once(self._state / name, str(self._number), rows)
 
-    def held(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that earlier calls of ``hold`` have not let go yet."""
-        return self.recall(name, StructType([*schema]).add("_ready", "boolean")).where(~F.col("_ready")).drop("_ready")
+    def hold(self, name: str, rows: DataFrame, until: Column) -> DataFrame:
+        """Hold ``rows`` back ``until`` the clock reaches some time. Returns those, old or new, for which it now has."""
 
-    def hold(self, name: str, rows: DataFrame, ready: Column) -> DataFrame:
-        """Hold ``rows`` back until they are ``ready``. Returns those that are now, from this batch or earlier ones."""
-        waiting = self.held(name, rows.schema).unionByName(rows).withColumn("_ready", ready)
-        return self.remember(name, waiting).where("_ready").drop("_ready")
+        def waiting(held: DataFrame) -> DataFrame:
+            return held.where(F.col("_until") > instant(self.earlier_clock))
+
+        arrived = self.remember(name, rows.withColumn("_until", until), waiting)
+        held = arrived.unionByName(waiting(self.recall(name, arrived.schema)))
+        return held.where(F.col("_until") <= instant(self.clock)).drop("_until")
 
 
 def start_batches(
     feed: Feed, handle: Callable[[MicroBatch], None], checkpoint: Folder, every: timedelta | None = None
 ) -> StreamingQuery:
     """Call ``handle`` for each batch of a feed."""
-    spark, carried = checkpoint.spark, checkpoint / "carried"
-    made_in_this_run: deque[OwnFolder] = deque()
+    spark, carried, tables = checkpoint.spark, checkpoint / "carried", checkpoint / "tables"
+    batches, folds = _LastTwo(carried), _LastTwo(checkpoint / "remembered")
 
     def run(rows: DataFrame, number: int) -> None:
-        before, after = carried / str(number - 1), carried / str(number)
-        if not after.exists():
-            made_in_this_run.append(OwnFolder(spark, after.create().path))
+        before, own = carried / str(number - 1), batches.open(number)
+        state_before, state = (folds.open(max(n, 0) // BATCHES_PER_FOLD) for n in (number - 1, number))
         earlier_clock = _read_clock(before) if number else _BEFORE_ANY_ARRIVAL
         newest = rows.agg(F.unix_micros(F.max(feed.clock))).first()[0]
         clock = earlier_clock if newest is None else max(earlier_clock, EPOCH + newest * MICROSECOND)
-        (after / f"{_CLOCK}{micros(clock - EPOCH)}").create()
+        (own / f"{_CLOCK}{micros(clock - EPOCH)}").create()
+        # The previous batch is committed, so its loads will not be read again.
+        feed.retire(mark.removeprefix(_TOOK) for mark in before.children(_TOOK))
+        for taken in feed.loads_to_retire(rows):
+            (own / f"{_TOOK}{taken}").create()
 
-        # The query's id lasts as long as its checkpoint, so two streams into one table never share a load name.
-        load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         with working_scope(spark):
-            handle(
-                MicroBatch(rows.where(feed.is_row()), load, clock, earlier_clock, checkpoint / "tables", before, after)
-            )
-        while len(made_in_this_run) > 2:
-            made_in_this_run.popleft().remove()
+            rows, load = feed.arrivals(rows), load_name(spark, number)
+            handle(MicroBatch(rows, load, clock, earlier_clock, tables, own, number, state_before, state))
 
     return start(feed.stream().writeStream.foreachBatch(run), checkpoint, every)
 
 
+class _LastTwo:
+    """Numbered folders, of which only the newest two are needed. Older ones go if this run made them."""
+
+    def __init__(self, parent: Folder):
+        self._parent = parent
+        self._made_in_this_run: deque[OwnFolder] = deque()
+
+    def open(self, number: int) -> Folder:
+        folder = self._parent / str(number)
+        if not folder.exists():
+            self._made_in_this_run.append(OwnFolder(folder.spark, folder.create().path))
+            if len(self._made_in_this_run) > 2:
+                self._made_in_this_run.popleft().remove()
+        return folder
+
+
+def _write_once(parent: Folder, name: str, rows: DataFrame) -> DataFrame:
+    if not (parent / name).exists():
+        staging = fresh_folder(parent, "_staging")
+        rows.write.parquet((staging / "rows").path)
+        (staging / "rows").publish_as(parent / name)
+        staging.remove()
+    return (parent / name).read(rows.schema)
+
+
 def _read_clock(folder: Folder) -> datetime:
     marks = folder.children(_CLOCK)
     if not marks:

@@ -1,6 +1,5 @@
 """Live aggregates over readings: interval summaries and each station's latest values."""
 
-from collections import deque
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +12,12 @@ from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after
 from stationflow.operators.horizons import INTERVAL_MEANS
 from stationflow.operators.rain import COUNTER, newest_known
 from stationflow.operators.summary import base_measures, dominant_modulation, enrich_summary
-from stationflow.sources.folders import Folder, OwnFolder
-from stationflow.sources.table import Table
+from stationflow.sources.archives import Archive, NarrowArchive
+from stationflow.sources.folders import Folder
+from stationflow.sources.table import KeyedTable
+from stationflow.sources.workspace import working_scope
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS, append_to, closing_at, start
+from stationflow.streaming.running import LATENESS, append_to, closing_at, load_name, start
 
 LATEST_MEASURES = (*INTERVAL_MEANS, COUNTER, "device_battery_status")
 LATEST_CONDITIONS = StructType(
@@ -25,8 +26,6 @@ LATEST_CONDITIONS = StructType(
         *(schemas.READINGS[name] for name in LATEST_MEASURES),
     ]
 )
-# How many versions of the live table stay readable, for queries that started on an earlier one.
-LATEST_VERSIONS_KEPT = 10
 
 
 def closed_summaries(readings: Feed, interval: timedelta = QUARTER_HOUR, lateness: timedelta = LATENESS) -> DataFrame:
@@ -42,7 +41,7 @@ def closed_summaries(readings: Feed, interval: timedelta = QUARTER_HOUR, latenes
 
 def stream_interval_summary(
     readings: Feed,
-    archive: Folder,
+    archive: Archive | NarrowArchive,
     late_readings: Folder,
     checkpoint: Folder,
     every: timedelta | None = None,
@@ -50,15 +49,27 @@ def stream_interval_summary(
     lateness: timedelta = LATENESS,
 ) -> list[StreamingQuery]:
     """Append each summary as its tick closes, never to revise it. Readings that come later go to a side table."""
+
+    def append(summaries: DataFrame, number: int) -> None:
+        with working_scope(checkpoint.spark):
+            archive.add(summaries, load=load_name(checkpoint.spark, number))
+
+    closed = closed_summaries(readings, interval, lateness)
     late = readings.stream().where(_missed_its_tick(interval, lateness))
     return [
-        append_to(closed_summaries(readings, interval, lateness), archive, checkpoint / "summaries", every),
+        start(closed.writeStream.foreachBatch(append), checkpoint / "summaries", every),
         append_to(late, late_readings, checkpoint / "late_readings", every),
     ]
 
 
+def latest_conditions_table(folder: Folder) -> KeyedTable:
+    # A device's count only grows, so the row with the greatest is the newest, also when a batch is run again.
+    newest = F.max_by(F.struct(*LATEST_CONDITIONS.names), "n_readings").alias("newest")
+    return KeyedTable(folder, LATEST_CONDITIONS, lambda rows: rows.groupBy("device_id").agg(newest).select("newest.*"))
+
+
 def stream_latest_conditions(
-    readings: Feed, table: Table, checkpoint: Folder, every: timedelta | None = None
+    readings: Feed, table: KeyedTable, checkpoint: Folder, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep one row per device with its newest known value of each measure. No reading is too late to count."""
     latest = (
@@ -71,17 +82,8 @@ def stream_latest_conditions(
             *(newest_known(name).alias(name) for name in LATEST_MEASURES),
         )
     )
-    made_in_this_run: deque[OwnFolder] = deque()
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        # A device's count only grows, so the row with the greatest is the newest, also when a batch is run again.
-        newest = F.max_by(F.struct(*table.schema.names), "n_readings").alias("newest")
-        merged = changed.unionByName(table.read()).groupBy("device_id").agg(newest).select("newest.*")
-        made_in_this_run.append(table.replace(merged))
-        if len(made_in_this_run) > LATEST_VERSIONS_KEPT:
-            made_in_this_run.popleft().remove()
-
-    return start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    writer = latest.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    return start(writer, checkpoint, every)
 
 
 def _missed_its_tick(interval: timedelta, lateness: timedelta) -> Column:

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.numeric import inexact, total
-from stationflow.functions.times import DAY, MINUTE, instant, micros, shifted, tick_after
+from stationflow.functions.numeric import total
+from stationflow.functions.times import DAY, MINUTE, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
-from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_SPAN, averaged_values
+from stationflow.operators.horizons import (
+    INTERVAL_MEANS,
+    RAIN_SPANS,
+    RECENT_WIND_SPAN,
+    averaged_values,
+    rain_terms,
+    rain_total,
+)
 from stationflow.operators.joins import look_up
 from stationflow.operators.reports import is_due_by_network, mixed_reports
 from stationflow.operators.requests import encode_requests
@@ -51,18 +58,18 @@ def due_conditions(batch: MicroBatch, readings: DataFrame, accounts: DataFrame,
     accounts = enabled_accounts(accounts).select(*_SCHEDULE, "network", "digest_every")
     # Every tick is a whole minute, so one set of totals by the minute serves all intervals.
     wet_minutes = rain_by_tick(batch, readings.where(F.col("rainfall_mm") != 0), MINUTE, lateness)
-    terms = {name: (F.col("rain"), shifted("own_tick", span)) for name, span in RAIN_SPANS.items()}
+    leaves_at = {name: shifted("own_tick", span) for name, span in RAIN_SPANS.items()}
     # The midnight tick still carries the day that it ends.
-    terms["rain_today"] = (F.col("rain"), shifted(tick_after(shifted("own_tick", -MINUTE), DAY), MINUTE))
+    leaves_at["rain_today"] = shifted(tick_after(shifted("own_tick", -MINUTE), DAY), MINUTE)
     ticks, changes = concurrently(
         readings.sparkSession,
         lambda: _closed_ticks(batch, readings, accounts.select(*_SCHEDULE).distinct(), lateness),
-        lambda: due_changes(batch, wet_minutes, terms, lateness),
+        lambda: due_changes(batch, wet_minutes, rain_terms(leaves_at), lateness),
     )
     in_time = Window.partitionBy("device_id").orderBy("ts")
     return (
         ticks.unionByName(changes.withColumnRenamed("at", "ts"), allowMissingColumns=True)
-        .withColumns({name: inexact(F.sum(name).over(in_time)) for name in terms})
+        .withColumns({name: rain_total(name, lambda part: F.sum(part).over(in_time)) for name in leaves_at})
         .join(accounts, _SCHEDULE)
         .where(is_due_by_network())
     )
@@ -89,7 +96,7 @@ def _closed_ticks(batch: MicroBatch, readings: DataFrame, schedules: DataFrame,
         )
     )
     return (
-        batch.hold("open_ticks", partial, tick <= instant(batch.clock - lateness))
+        batch.hold("open_ticks", partial, shifted(tick, lateness))
         .groupBy(*_SCHEDULE, tick.alias("ts"))
         .agg(
             F.sum("n_readings").alias("n_readings"),

@@ -10,23 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
 from stationflow.functions.numeric import round_doubles
-from stationflow.functions.times import QUARTER_HOUR, instant, tick_after, utc_text
-from stationflow.jobs.ingest import admit_lines
-from stationflow.jobs.upload import attempt_all
+from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after, utc_text
+from stationflow.jobs.upload import deliver
 from stationflow.operators import alerts
 from stationflow.operators.health import SILENCE_TIMEOUT
 from stationflow.operators.lines import PACKET_MARK
 from stationflow.operators.packets import STATION_MODELS
 from stationflow.operators.rain import COUNTER
 from stationflow.operators.requests import Transport, sendable
-from stationflow.operators.summary import enrich_summary, interval_summary
+from stationflow.operators.summary import SUMMARY_KEY, enrich_summary, interval_summary
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
-from stationflow.sources.warehouse import Warehouse, with_new_ids
+from stationflow.sources.table import BY_MONTH, Table
+from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import materialize
 from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.ingest import STREAM_ORDER, continue_rain, is_late, is_settled
+from stationflow.streaming.ingest import continue_rain, is_late, settles_at
+from stationflow.streaming.operator_log import admit, storing_steps
 from stationflow.streaming.reports import due_conditions, outbox_rows
 from stationflow.streaming.running import LATENESS
 from stationflow.streaming.watchdog import silence_changes
@@ -60,7 +61,11 @@ class Settings:
 
 @dataclass(frozen=True)
 class StationService:
-    """All stages run in one query, so they share one clock and one checkpoint."""
+    """All stages run in one query, so they share one clock and one checkpoint.
+
+    Every reading is stored as it arrives. Its rain follows when it is certain, and ``Warehouse.scan_readings`` puts the
+    two together. A reading that is more than ``lateness`` late gets no rain, and counts in no summary or report.
+    """
 
     warehouse: Warehouse
     receivers: DataFrame
@@ -77,50 +82,57 @@ class StationService:
 
     def _handle(self, batch: MicroBatch) -> None:
         spark = batch.rows.sparkSession
-        readings, silences = concurrently(spark, lambda: self._store_readings(batch), lambda: self._silences(batch))
-        summaries, (reports, failures) = concurrently(
-            spark, lambda: self._archive(batch, readings), lambda: self._upload(batch, readings)
+        admitted, silences = concurrently(
+            spark,
+            lambda: admit(batch, self.receivers, self.warehouse, self.settings.models),
+            lambda: self._silences(batch),
+        )
+        readings, *_ = concurrently(
+            spark, lambda: self._book_rain(batch, admitted), *storing_steps(batch, admitted, self.warehouse)
         )
-        produced = summaries.unionByName(reports, allowMissingColumns=True)
-        concurrently(
-            spark, lambda: self._journal(batch, produced), lambda: self._alert(
-                batch, produced, failures.union(silences)
-            )
+        summaries, (reports, failures), _ = concurrently(
+            spark,
+            lambda: self._archive(batch, readings),
+            lambda: self._upload(batch, readings),
+            lambda: self.warehouse.booked_rain.append(readings, batch.load),
         )
+        produced, troubles = summaries.unionByName(reports, allowMissingColumns=True), failures.union(silences)
+        concurrently(spark, lambda: self._journal(batch, produced), lambda: self._alert(batch, produced, troubles))
 
-    def _store_readings(self, batch: MicroBatch) -> DataFrame:
-        """Store and return the punctual readings whose rain is now certain. Late ones are stored without rain."""
-        lateness, late = self.settings.lateness, F.col("late")
-        arrived = admit_lines(batch.rows, self.receivers, self.warehouse, self.settings.models, STREAM_ORDER)
-        unseen = self.warehouse.readings.unseen(arrived).withColumn("late", is_late(batch, lateness))
-        unseen = unseen.join(batch.held("readings", unseen.schema), "seq", "left_anti")
-        ready = batch.hold("readings", unseen, late | is_settled(batch, lateness))
-        booked = continue_rain(batch, ready.where(~late), ["device_id"], COUNTER)
-        punctual = materialize(booked.select(*schemas.READINGS.names), "readings")
-        self.warehouse.readings.append(punctual.unionByName(ready.where(late).drop("late")), batch.load)
-        self.warehouse.note_counters(ready)
-        return punctual
+    def _book_rain(self, batch: MicroBatch, admitted: DataFrame) -> DataFrame:
+        """The punctual readings whose rain is now certain, with that rain."""
+        lateness = self.settings.lateness
+        settled = batch.hold("readings", admitted.where(~is_late(batch, lateness)), settles_at(lateness))
+        booked = continue_rain(batch, settled, ["device_id"], COUNTER)
+        return materialize(booked.select(*schemas.READINGS.names), "readings")
 
     def _archive(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
-        """Archive the intervals that close, and return their unrounded measures."""
-        interval, archive = self.settings.archive_interval, self.warehouse.archive
-        is_closed = tick_after("ts", interval) <= instant(batch.clock - self.settings.lateness)
-        closed = batch.hold("open_intervals", readings, is_closed)
+        """Archive the intervals that close, and return their unrounded measures with the ``outcome``."""
+        interval = self.settings.archive_interval
+        closed = batch.hold("open_intervals", readings, shifted(tick_after("ts", interval), self.settings.lateness))
         measures = materialize(interval_summary(closed, interval), "measures")
-        archive.append(with_new_ids(enrich_summary(measures), archive.last_id()), batch.load)
-        return measures.withColumnRenamed("rainfall_mm", "rain_interval").withColumns(
-            {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
+        self.warehouse.archive.add(enrich_summary(measures), load=batch.load)
+        destination = {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
+        return (
+            measures.join(self.warehouse.refused_summaries.read(), SUMMARY_KEY, "left")
+            .withColumns(destination | {"outcome": F.when(F.col("error").isNull(), "stored").otherwise("refused")})
+            .withColumnRenamed("rainfall_mm", "rain_interval")
         )
 
     def _upload(self, batch: MicroBatch, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Send the reports that fall due. Returns their conditions, and alerts for those that failed."""
+        """Send the reports that fall due. Returns their conditions with the ``outcome``, and alerts for failures."""
         conditions = materialize(due_conditions(batch, readings, self.accounts, self.settings.lateness), "conditions")
         queued = self.warehouse.outbox.append(outbox_rows(conditions, self.accounts), batch.load).read()
-        # Remembered, so that a batch that is run again does not send again.
-        outcomes = batch.remember("outcomes", attempt_all(sendable(queued), self.transport, self.settings.connections))
-        self.warehouse.outcomes.append(outcomes, batch.load)
-        report = F.format_string("of device %d at %s", "device_id", utc_text("ts"))
-        return conditions, alerts.failure_alerts(outcomes.where(~F.col("delivered")), report)
+        # The batch keeps its own record, so that running it again neither sends again nor reads all outcomes.
+        attempts = Table(batch.own / "attempts", schemas.OUTCOMES, BY_MONTH)
+        deliver(sendable(queued), self.transport, attempts, self.settings.connections, retry_failures=False)
+        outcomes = self.warehouse.outcomes.append(attempts.read(), batch.load).read()
+
+        delivered, key = F.col("delivered"), ["network", *SUMMARY_KEY]
+        outcome = F.when(delivered, "delivered").when(~delivered, "failed").otherwise("no_station")
+        reports = conditions.join(outcomes.select(*key, delivered), key, "left").withColumn("outcome", outcome)
+        name = F.format_string("of device %d at %s", "device_id", utc_text("ts"))
+        return reports, alerts.failure_alerts(outcomes.where(~delivered), name)
 
     def _journal(self, batch: MicroBatch, produced: DataFrame) -> None:
         entries = produced.withColumnsRenamed({"network": "destination", "rain_interval": "rainfall_mm"})
@@ -128,10 +140,13 @@ class StationService:
 
     def _alert(self, batch: MicroBatch, produced: DataFrame, troubles: DataFrame) -> None:
         """Append ``troubles`` to the feed, and the digests that fall due as the count of reports goes on."""
+
+        def added_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*_DESTINATION).agg(F.sum("count").alias("count"))
+
         reports = alerts.digest_values(produced)
-        ones = reports.select(*_DESTINATION, F.lit(1).cast("long").alias("count"))
-        earlier = batch.recall("report_counts", ones.schema)
-        batch.remember("report_counts", ones.union(earlier).groupBy(*_DESTINATION).agg(F.sum("count").alias("count")))
+        counts = batch.remember("report_counts", reports.groupBy(*_DESTINATION).count(), added_up)
+        earlier = added_up(batch.recall("report_counts", counts.schema).join(counts, _DESTINATION, "left_semi"))
         numbered = (
             alerts.number_reports(reports)
             .join(earlier, _DESTINATION, "left")

@@ -5,16 +5,15 @@ reading makes one change when it enters a total and one when it leaves, and a ba
 fallen due.
 """
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
-from stationflow.functions.numeric import exact, inexact, round_doubles
+from stationflow.functions.numeric import round_doubles
 from stationflow.functions.times import (
     DAY,
     MICROSECOND,
@@ -25,10 +24,20 @@ from stationflow.functions.times import (
     shifted,
     tick_after,
 )
-from stationflow.operators.horizons import RAIN_SPANS, Spans, total_changes
+from stationflow.operators.horizons import (
+    RAIN_SPANS,
+    Spans,
+    Terms,
+    rain_terms,
+    rain_total,
+    term_names,
+    total_changes,
+    with_exact_rain,
+)
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Period, Table
+from stationflow.sources.workspace import materialize
 from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS
@@ -65,8 +74,10 @@ def stream_rolling_rain(
 
     def handle(batch: MicroBatch) -> None:
         ticks = rain_by_tick(batch, batch.rows, step, lateness)
-        terms = {name: (F.col("rain"), shifted("own_tick", span)) for name, span in spans.items()}
-        terms["n_readings"] = (F.col("n"), shifted("own_tick", max(spans.values())))
+        terms = [
+            *rain_terms({name: shifted("own_tick", span) for name, span in spans.items()}),
+            ({"n_readings": F.col("n")}, shifted("own_tick", max(spans.values()))),
+        ]
         changes = due_changes(batch, ticks, terms, lateness)
 
         # Each row's totals hold until the device's next change, so they are repeated for the ticks up to there.
@@ -78,7 +89,7 @@ def stream_rolling_rain(
             F.unix_micros(first).alias("first"),
             F.unix_micros(last).alias("last"),
             F.sum("n_readings").over(in_time).alias("n_readings"),
-            *(inexact(F.sum(name).over(in_time)).alias(name) for name in spans),
+            *(rain_total(name, lambda part: F.sum(part).over(in_time)) for name in spans),
         ).where((F.col("n_readings") > 0) & (F.col("first") <= F.col("last")))
         rows = round_doubles(stretches).withColumn("tick", F.explode(F.sequence("first", "last", F.lit(micros(step)))))
         target.append(rows.withColumn("ts", F.timestamp_micros("tick")), batch.load)
@@ -90,41 +101,45 @@ def rain_by_tick(batch: MicroBatch, readings: DataFrame, step: timedelta, latene
     """The number ``n`` and ``rain`` of readings, by device, ``own_tick`` and the ``first_tick`` open to them."""
     own_tick = tick_after("ts", step)
     first_tick = F.greatest(own_tick, tick_after(shifted(batch.arrival(), -lateness), step))
-    return readings.groupBy("device_id", own_tick.alias("own_tick"), first_tick.alias("first_tick")).agg(
-        F.count("*").alias("n"), exact(F.sum("rainfall_mm")).alias("rain")
+    ticks = readings.groupBy("device_id", own_tick.alias("own_tick"), first_tick.alias("first_tick")).agg(
+        F.count("*").alias("n"), F.sum("rainfall_mm").alias("rainfall_mm")
     )
+    return with_exact_rain(ticks, "rainfall_mm")
 
 
-def due_changes(
-    batch: MicroBatch, ticks: DataFrame, terms: Mapping[str, tuple[Column, Column]], lateness: timedelta
-) -> DataFrame:
+def due_changes(batch: MicroBatch, ticks: DataFrame, terms: Terms, lateness: timedelta) -> DataFrame:
     """Rows of ``device_id, at`` and differences, whose running sums are the totals at the ticks this batch closes.
 
-    ``terms`` gives each total's amount, which enters at ``first_tick``, and the tick at which it leaves. Each device's
-    first row holds its totals so far. Changes for later days rest in a table that is read once a day.
+    The amounts of ``terms`` enter at ``first_tick``. Each device's first row holds its totals so far. Changes for later
+    days rest in a table that is read once a day.
     """
     horizon, earlier_horizon = batch.clock - lateness, batch.earlier_clock - lateness
     tonight, earlier_tonight = midnight_of(horizon) + DAY, midnight_of(earlier_horizon) + DAY
     at, enters_at = F.col("at"), F.col("first_tick")
-    sums = [F.sum(name).alias(name) for name in terms]
-    matters = F.coalesce(*(F.nullifzero(name) for name in terms)).isNotNull()
+    sums = [F.sum(name).alias(name) for name in term_names(terms)]
+    matters = F.coalesce(*map(F.nullifzero, term_names(terms))).isNotNull()
 
-    counted = {name: (F.when(enters_at < leaves_at, amount), leaves_at) for name, (amount, leaves_at) in terms.items()}
+    # An amount that comes too late for a total leaves it at once, which adds up to no change.
+    counted = [(amounts, F.greatest(enters_at, leaves_at)) for amounts, leaves_at in terms]
     changes = ticks.select("device_id", F.inline(F.array(*total_changes(enters_at, counted))))
-    changes = changes.where(matters).groupBy("device_id", "at").agg(*sums)
+    changes = changes.where(matters).groupBy("device_id", "at").agg(*sums).where(matters)
 
     later = Table(batch.tables / "later_changes", changes.schema, Period("month", "at", monthly=True))
     if tonight > earlier_tonight:
         changes = changes.unionByName(later.scan(earlier_tonight + MICROSECOND, tonight).drop("month"))
-    neither_applied_nor_resting = (at > instant(earlier_horizon)) & (at <= instant(earlier_tonight))
-    waiting = batch.recall("changes", changes.schema).where(neither_applied_nor_resting)
-    changes = batch.remember("changes", changes.unionByName(waiting))
+    changes = materialize(changes, "changes")
+
+    def unapplied(rows: DataFrame) -> DataFrame:
+        return rows.where(at > instant(earlier_horizon))
+
+    def per_device(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("device_id").agg(F.max(at).alias("at"), *sums).where(matters)
 
-    due = batch.recall("totals", changes.schema).unionByName(changes.where(at <= instant(horizon)))
-    totals = due.groupBy("device_id").agg(instant(horizon).alias("at"), *sums).where(matters)
+    due = changes.unionByName(unapplied(batch.recall("changes", changes.schema))).where(at <= instant(horizon))
     concurrently(
         ticks.sparkSession,
-        lambda: batch.remember("totals", totals),
+        lambda: batch.remember("totals", per_device(due), per_device),
+        lambda: batch.remember("changes", changes.where((at > instant(horizon)) & (at <= instant(tonight))), unapplied),
         lambda: later.append(changes.where(at > instant(tonight)), batch.load),
     )
-    return due
+    return per_device(batch.recall("totals", changes.schema)).unionByName(due)

@@ -51,9 +51,13 @@ def stream_silence(
 
 def silence_changes(batch: MicroBatch, arrivals: DataFrame, by: str, timeout: timedelta) -> DataFrame:
     """The silences that begin or end in this batch. All that is carried over is each source's last arrival."""
+
+    def last_heard(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(by).agg(F.max("received_at").alias("received_at"))
+
     heard = arrivals.select(by, batch.arrival().alias("received_at"))
-    heard = heard.unionByName(batch.recall("last_heard", heard.schema))
-    batch.remember("last_heard", heard.groupBy(by).agg(F.max("received_at").alias("received_at")))
+    batch.remember("last_heard", last_heard(heard), last_heard)
+    heard = heard.unionByName(last_heard(batch.recall("last_heard", heard.schema)))
 
     def change(kind: str, at: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), at.alias("alert_at"))

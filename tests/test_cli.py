@@ -31,6 +31,7 @@ def test_from_text_captures_to_uploads_and_the_purge(spark, warehouse, run, tmp_
     run(f"upload --network windy --accounts @accounts --as-of 2024-01-02T12:00 {DRY_RUN}")
     run("export --target @export")
     run("expire --as-of 2024-01-02T12:00 --keep 6h")
+    run("compact --as-of 2024-03-01")
 
     assert column(warehouse.registry.read(), "location") == ["Roof"]
     assert column(warehouse.archive.read(), "rainfall_mm") == [2]
@@ -42,10 +43,11 @@ def test_from_text_captures_to_uploads_and_the_purge(spark, warehouse, run, tmp_
 def test_the_service_catches_up_with_a_json_feed_and_failures_are_resent(spark, warehouse, run, tmp_path):
     lines(spark, [packet_line(at(1)), packet_line(at(40))]).write.json(f"{tmp_path}/feed/first")
     run(f"service --feed @feed --format json --checkpoint @state --receivers @receivers --accounts @accounts {BROKEN}")
-    assert column(warehouse.journal.read(), "destination") == ["archive", "windy"]
+    assert column(warehouse.scan_journal(), "outcome", "destination") == ["stored", "failed"]
     for _ in range(2):
         run(f"resend --since 2024-01-02 {DRY_RUN}")
         assert column(warehouse.outcomes.read(), "delivered", "sent_at") == [False, True]
+    assert column(warehouse.scan_journal(), "outcome", "destination") == ["stored", "delivered"]
 
 
 def test_a_plan_writes_its_result(spark, data_root, tmp_path):

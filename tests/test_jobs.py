@@ -1,15 +1,17 @@
 """Batch jobs do all their steps, and doing them again changes nothing."""
 
 from datetime import timedelta
-from uuid import uuid4
+from pathlib import Path
 
 import pytest
 
 from stationflow import schemas
 from stationflow.jobs import archive, ingest, retention
 from stationflow.operators.summary import summarize
+from stationflow.sources.archives import database_target, folder_target
 from stationflow.sources.database import DatabaseTable
 from stationflow.sources.inputs import scan_devices
+from stationflow.sources.warehouse import Warehouse
 from tests.support import (
     NOON,
     STATION,
@@ -17,6 +19,7 @@ from tests.support import (
     at,
     column,
     crash_on_publishing,
+    in_process_database,
     lines,
     packet_line,
     packets,
@@ -44,10 +47,6 @@ def two_months(spark):
     )
 
 
-def in_process_database() -> str:
-    return f"jdbc:derby:memory:{uuid4().hex};create=true"
-
-
 def old_rows(spark, *rows):
     return table(spark, schemas.WEATHER_ARCHIVE, [{"device_id": 1, "ts": NOON} | row for row in rows])
 
@@ -82,16 +81,59 @@ def test_replay_writes_every_table_once(spark, warehouse):
         assert column(warehouse.archive.read(), "rainfall_mm") == [0, 2]
 
 
-@pytest.mark.parametrize(("keep", "kept"), [("day", [3, 4]), (timedelta(hours=24), [2, 3, 4])])
-def test_purge_keeps_the_cutoff_itself_and_survives_a_stop(spark, warehouse, keep, kept):
-    store = warehouse.readings
-    store.add(readings(spark, [{"ts": ts} for ts in (at(days=-1, microseconds=-1), at(days=-1), at(-720), at(days=9))]))
-    with crash_on_publishing("version=2"):
+@pytest.mark.parametrize("step", ["reading_date=2024-01-03", "reading_date=2024-01-04", "rain_counters/version=1/load"])
+def test_an_ingest_that_stopped_books_no_rain_twice(spark, warehouse, no_receivers, step):
+    captured = lines(spark, [packet_line(at(days=day), rain_mm=mm) for day, mm in enumerate([10, 15, 16, 18])])
+    ingest.ingest_lines(captured.where("seq = 1"), no_receivers, warehouse)
+    with crash_on_publishing(step):
+        ingest.ingest_lines(captured.where("seq IN (2, 3)"), no_receivers, warehouse)
+    for load in ("seq IN (2, 3)", "seq = 4"):
+        ingest.ingest_lines(captured.where(load), no_receivers, warehouse)
+    assert column(warehouse.readings.read(), "rainfall_mm", "seq") == [0, 5, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("keep", "kept", "step"),
+    [
+        ("day", [4, 5], "reading_date=2024-01-01"),
+        *((timedelta(hours=24), [3, 4, 5], step) for step in ("/_swap", "/_swap/old/", "version=1/reading_date")),
+    ],
+)
+def test_purge_keeps_the_cutoff_itself_and_survives_a_stop(spark, warehouse, keep, kept, step):
+    store, times = warehouse.readings, (at(days=-5), at(days=-1, microseconds=-1), at(days=-1), at(-720), at(days=9))
+    store.add(readings(spark, [{"ts": ts} for ts in times]))
+    with crash_on_publishing(step):
         retention.expire_readings(store, NOON, keep)
-    assert store.read().count() == 4
-    for expired in (4 - len(kept), 0):
+    left = column(store.read(), "seq")
+    assert left in (kept, [2, 3, 4, 5])
+    for expired in (len(left) - len(kept), 0):
         assert column(retention.expire_readings(store, NOON, keep), "expired") == [expired]
-        assert (column(store.read(), "seq"), store.versions()) == (kept, [1, 2])
+        assert column(store.read(), "seq") == kept
+
+
+def test_purge_leaves_later_days_alone_and_loses_nothing_appended_meanwhile(spark, warehouse, monkeypatch):
+    store = warehouse.readings
+    heard = readings(spark, [{"ts": at(hours=hours)} for hours in (-99, -25, -23, 0, -22, 1)])
+    store.add(heard.where("seq <= 4"))
+    untouched, rewrite = store.scan(NOON).inputFiles(), store.rewrite
+
+    def rewrite_beside_a_writer(wanted, change):
+        return rewrite(wanted, lambda rows: store.add(heard.where("seq > 4")) and change(rows))
+
+    monkeypatch.setattr(store, "rewrite", rewrite_beside_a_writer)
+    retention.expire_readings(store, NOON, timedelta(hours=24))
+    assert column(store.read(), "seq") == [3, 4, 5, 6]
+    assert set(untouched) < set(store.read().inputFiles())
+    assert sum(len(list(Path(path).rglob("*.parquet"))) for path in store.superseded()) <= 3
+
+
+def test_compaction_merges_only_closed_periods(spark, warehouse):
+    store, heard = warehouse.readings, readings(spark, [{"ts": at(days=-(n % 2))} for n in range(4)])
+    for load in ("seq <= 2", "seq > 2"):
+        store.add(heard.where(load))
+    retention.compact(store, NOON)
+    assert store.load_counts(lambda _: True) == {"2024-01-01": 1, "2024-01-02": 2}
+    assert_same_rows(store.read().drop("reading_date"), heard)
 
 
 def test_purge_refuses_a_meaningless_period():
@@ -123,15 +165,35 @@ def test_upsert_keeps_ids_and_a_second_one_changes_nothing(spark, warehouse, two
     stale = [{"weatherreport_id": 1}, {"weatherreport_id": 2, "humidity": 9}, {"weatherreport_id": 3, "ts": at(7)}]
     warehouse.archive.replace(old_rows(spark, *stale))
     archive.upsert_summaries(two_months, warehouse.archive)
-    merged = warehouse.archive.read()
-    replaced, kept, *inserted = records(merged, "weatherreport_id")
+    merged = warehouse.archive.read().toArrow()
+    replaced, kept, *inserted = records(warehouse.archive.read(), "weatherreport_id")
     assert (replaced["weatherreport_id"], replaced["temperature_c"], replaced["humidity"]) == (2, 1, None)
     assert (kept["weatherreport_id"], kept["ts"]) == (3, at(7))
-    assert len({row["weatherreport_id"] for row in inserted}) == 3
+    assert [row["weatherreport_id"] for row in inserted] == [4, 5, 6]
     archive.upsert_summaries(two_months, warehouse.archive)
     assert_same_rows(warehouse.archive.read(), merged)
 
 
+def test_upsert_rewrites_only_the_months_of_its_readings(warehouse, two_months):
+    archive.backfill(two_months.where("seq < 4"), warehouse.archive)
+    december = warehouse.archive.scan(end=at(days=-5)).inputFiles()
+    archive.upsert_summaries(two_months.where("seq = 4"), warehouse.archive)
+    assert warehouse.archive.scan(end=at(days=-5)).inputFiles() == december
+    assert column(warehouse.archive.read(), "weatherreport_id") == [1, 2, 3, 4]
+
+
+def test_ingest_and_the_scheduled_run_take_a_central_database(spark, no_receivers, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), in_process_database())
+    captured = lines(spark, [packet_line(at(-2), temperature_C=0.1), packet_line(at(-1), id=5, mod="FSK_WIDE")])
+    for _ in range(2):
+        ingest.ingest_lines(captured, no_receivers, warehouse)
+        archive.run_summary(warehouse.scan_readings(), warehouse.archive, NOON)
+    assert column(warehouse.registry.read(), "model_id", "device_id") == ["101", "5"]
+    assert_same_rows(warehouse.registry_copy.read(), warehouse.registry.read())
+    assert column(warehouse.archive.read(), "temperature_c") == [pytest.approx(0.1)]
+    assert column(warehouse.refused_summaries.read(), "device_id") == [2]
+
+
 def test_repair_touches_only_the_faulty_columns(spark, warehouse):
     faulty = {"weatherreport_id": 5, "temperature_c": 20, "humidity": 50, "dew_point_c": 16.77, "heat_index": 19.36111}
     warehouse.archive.replace(old_rows(spark, faulty))
@@ -142,11 +204,11 @@ def test_repair_touches_only_the_faulty_columns(spark, warehouse):
 
 
 def test_export_gives_the_same_in_a_database_and_a_folder(spark, warehouse, two_months, tmp_path):
-    database = archive.database_target(spark, in_process_database(), "weather")
-    folder = archive.folder_target(spark, str(tmp_path / "export"))
+    database = database_target(spark, in_process_database(), "weather")
+    folder = folder_target(spark, str(tmp_path / "export"))
     for target in (database, database, folder, folder):
         archive.export_summaries(summarize(two_months), target, warehouse.refused_summaries)
-        assert len(set(column(target.read(), "weatherreport_id"))) == target.read().count() == 3
+        assert column(target.read(), "weatherreport_id") == [1, 2, 3]
     assert_same_rows(*(target.read().select(*schemas.SUMMARIES.names) for target in (database, folder)))
     assert column(database.read(), "device_modulation", "ts") == ["", None, "ÄSK-12"]
     assert column(warehouse.refused_summaries.read(), "error") == ["device_modulation is longer than 6 characters"]
@@ -159,6 +221,6 @@ def test_the_registry_copy_can_be_refreshed_from_a_database(spark, warehouse):
     )
     master = DatabaseTable(spark, url, "device", schemas.DEVICES, widths)
     master.create_if_missing()
-    master.append(devices)
+    master.append(devices, ids_per_commit=10)
     ingest.refresh_device_snapshot(scan_devices(spark, url), warehouse.registry_copy)
     assert_same_rows(warehouse.registry_copy.read(), devices)

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
 from stationflow import schemas
 from stationflow.operators import lines
 from stationflow.sources.inputs import read_receiver_lines
-from tests.support import arrivals, column, records, table
+from tests.support import arrivals, column, configured, records, table
 
 GOOD = '{"time":"2024-01-02T11:50:00","model":"M","id":101}'
 
@@ -114,4 +116,39 @@ def test_bare_text_captures_get_receiver_and_stable_numbers(spark, tmp_path):
     first, again = (records(read_receiver_lines(spark, str(tmp_path), "text"), "receiver_id", "line") for _ in range(2))
     assert first == again
     assert [(row["receiver_id"], row["line"]) for row in first[1::2]] == [(4, GOOD), (5, GOOD)]
-    assert len({row["seq"] for row in first}) == 4
+    assert [row["seq"] for row in first] == [1, 2, 1, 2]
+
+
+def test_equal_lines_all_stay_in_order_however_a_capture_is_split(spark, tmp_path):
+    texts = [str(number // 3) * (number % 5) for number in range(3000)]
+    (tmp_path / "receiver_id=4").mkdir()
+    for name, part in (("b.log", texts[2000:]), ("a.log", texts[:2000])):
+        (tmp_path / "receiver_id=4" / name).write_text("".join(f"{text}\n" for text in part))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        found = records(read_receiver_lines(spark, str(tmp_path), "text"), "seq")
+    assert [(row["seq"], row["line"]) for row in found] == list(enumerate(texts, 1))
+
+
+def test_numbers_go_on_after_old_captures_are_gone_and_a_changed_one_is_refused(spark, warehouse, tmp_path):
+    def numbers(folder: str, name: str, text: str) -> list[int]:
+        (tmp_path / folder / "receiver_id=4").mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "receiver_id=4" / name).write_text(text)
+        return column(read_receiver_lines(spark, str(tmp_path / folder), "text", warehouse.capture_files), "seq")
+
+    assert numbers("monday", "1.log", "x\nx\n") == [1, 2]
+    assert numbers("tuesday", "2.log", "x\n") == numbers("tuesday", "2.log", "x\n") == [3]
+    with pytest.raises(ValueError, match="2.log of receiver 4 has changed"):
+        numbers("tuesday", "2.log", "x\ny\n")
+
+
+def test_zone_names_that_the_jvm_leaves_out(spark):
+    for zone, hour in {"EST": 16, "MST": 18, "HST": 21, "ROC": 3, "SystemV/EST5": 11}.items():
+        found = lines.packet_event_times(captured(spark, [GOOD]), receivers(spark, zone))
+        assert column(found, "dateutc") == [f"2024-01-02 {hour:02}:50:00"]
+
+
+def test_integer_ids_of_any_length_and_keys_repeated_inside_a_value(spark):
+    ids = {"9" * 40: "9" * 40, "-" + "8" * 25: "-" + "8" * 25, "1234567890123456789.0": None, "1e30": None, "[1]": None}
+    assert parsed(spark, [with_fields(f'"id":{text}') for text in ids], "model_id") == list(ids.values())
+    repeated = [with_fields('"humidity":40,"humidity":{"a":1,"a":2},"snr":3')]
+    assert (parsed(spark, repeated, "humidity"), parsed(spark, repeated, "snr")) == ([None], [3])

@@ -6,33 +6,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.jobs.ingest import ingest_lines
+from stationflow.operators.horizons import conditions_at, conditions_by_tick, trailing_rain
 from stationflow.operators.requests import dry_run
+from stationflow.plans import live, live_sql
+from stationflow.sources.archives import Archive
+from stationflow.sources.inputs import read_receiver_lines
 from stationflow.sources.table import Table
-from stationflow.streaming import conditions, ingest, reports, watchdog
-from stationflow.streaming.feed import END_OF_TIME, Feed
+from stationflow.streaming import batches, conditions, ingest, reports, totals, watchdog
+from stationflow.streaming.feed import END_OF_TIME, CaptureFeed, Feed
 from stationflow.streaming.running import await_all
 from stationflow.streaming.service import Settings, StationService
+from tests.odd_fleet import OddFleet, write_tables
 from tests.support import (
     accounts,
+    assert_same_rows,
     at,
     column,
     crash_on_publishing,
+    in_process_database,
     lines,
     packet_line,
     packets,
     readings,
     records,
+    run_sql,
     table,
 )
 
 
 def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
-    feed = Feed(folder / "feed", schemas.READINGS)
+    feed, archive = Feed(folder / "feed", schemas.READINGS), Archive(folder / "archive")
 
     def archived_after(rows, heartbeat=None):
         feed.publish(readings(spark, rows), heartbeat)
-        await_all(conditions.stream_interval_summary(feed, folder / "archive", folder / "late", folder / "checkpoint"))
-        return column((folder / "archive").read(schemas.SUMMARIES), "temperature_c", "ts")
+        await_all(conditions.stream_interval_summary(feed, archive, folder / "late", folder / "checkpoint"))
+        return column(archive.read(), "temperature_c", "ts")
 
     years_ahead = {"ts": at(days=900), "received_at": at(2), "temperature_c": 77}
     assert archived_after([{"ts": at(1), "temperature_c": 10}, years_ahead]) == []
@@ -127,6 +136,60 @@ def test_live_ingest_stores_a_line_once_when_its_copies_arrive_apart(spark, fold
     assert column(warehouse.rejected_lines.read(), "seq") == [2]
 
 
+def test_a_text_feed_keeps_equal_lines_and_agrees_with_the_batch_reader(spark, folder, warehouse, tmp_path):
+    feed = CaptureFeed(folder / "captures", ledger=warehouse.capture_files)
+    receivers, inbox = table(spark, schemas.RECEIVERS, []), tmp_path / "captures" / "receiver_id=3"
+    inbox.mkdir(parents=True)
+    for name, temperatures in (("1.log", (10, 10)), ("2.log", (20, 10))):
+        (inbox / name).write_text("".join(packet_line(at(), temperature_C=t)["line"] + "\n\n" for t in temperatures))
+        ingest.stream_ingest(feed, receivers, warehouse, folder / "checkpoint").awaitTermination()
+    stored = records(warehouse.readings.read(), "seq")
+    assert [(row["seq"], row["temperature_c"]) for row in stored] == [(1, 10), (3, 10), (5, 20), (7, 10)]
+    assert ingest_lines(read_receiver_lines(spark, feed.folder.path, "text"), receivers, warehouse).is_empty()
+
+
+def test_a_batch_writes_only_the_state_it_touches_and_folders_do_not_pile_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 3)
+    feed = Feed(folder / "feed", schemas.READINGS, consumed=folder / "consumed")
+    target = Table(folder / "rain", totals.rolling_rain_schema())
+    query = totals.stream_rolling_rain(feed, target, folder / "checkpoint", timedelta(milliseconds=100))
+    try:
+        for quarter in range(8):
+            wet = [{"ts": at(15 * quarter + 11), "device_id": n, "rainfall_mm": 1} for n in range(1 if quarter else 50)]
+            feed.publish(readings(spark, wet))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(target.read().where("device_id = 0"), "rain_1h", "ts") == [1, 2, 3, 4, 4, 4, 4]
+    assert column(target.read().where("device_id = 9"), "rain_1h", "ts") == [1, 1, 1, 1, 0, 0, 0]
+    state = folder / "checkpoint" / "remembered"
+    assert state.children() == ["1", "2"]
+    assert column(spark.read.parquet(f"{state.path}/2/*/7").select("device_id").distinct(), "device_id") == [0]
+    assert (len(feed.folder.children()), len(feed.consumed.children())) == (1, 7)
+
+
+def test_vast_rain_counts_and_leaves_no_trace_in_later_totals(spark, folder):
+    amounts = {0: 0.25, 20: 1e18, 40: 3.3e40, 200: 0.5}
+    heard = readings(spark, [{"ts": at(minute), "rainfall_mm": mm} for minute, mm in amounts.items()])
+    assert column(conditions_at(heard, at(20)), "rain_1h") == [1e18]
+    for totalled in (trailing_rain(heard), conditions_by_tick(heard)):
+        assert column(totalled, "rain_1h", "ts") == pytest.approx(list(amounts.values()), rel=1e-12)
+    feed, target = Feed(folder / "feed", schemas.READINGS), Table(folder / "rain", totals.rolling_rain_schema())
+    feed.publish(heard, at(220))
+    totals.stream_rolling_rain(feed, target, folder / "checkpoint").awaitTermination()
+    hourly = column(target.read(), "rain_1h", "ts")
+    assert [*hourly[:3], hourly[-1]] == pytest.approx(list(amounts.values()), rel=1e-12)
+
+
+@pytest.mark.parametrize("central", [None, in_process_database()], ids=["folder", "database"])
+def test_live_packets_fill_a_central_registry_and_archive(spark, tmp_path, central):
+    data = write_tables(tmp_path, OddFleet(seed=1).tables())
+    found = live.stream_database_archive(spark, str(data), central=central).toArrow()
+    assert sorted(found["weatherreport_id"].to_pylist()) == list(range(1, found.num_rows + 1))
+    found = found.drop_columns("weatherreport_id")
+    assert_same_rows(found, run_sql(data, live_sql.LIVE_CENTRAL_SUMMARIES).cast(found.schema))
+
+
 def test_the_service_loses_and_doubles_nothing_when_it_crashes_inside_a_batch(spark, folder, warehouse, tmp_path):
     log = tmp_path / "sent.log"
 
@@ -142,17 +205,26 @@ def test_the_service_loses_and_doubles_nothing_when_it_crashes_inside_a_batch(sp
     captured += [
         packet_line(at(2), rain_mm=0) | {"received_at": at(59)},
         {"line": "read timeout", "received_at": at(59)},
+        {"line": "Found dongle 0", "received_at": at(59)},
+        packet_line(at(days=900), id=5) | {"received_at": at(59)},
     ]
 
     feed.publish(lines(spark, captured).where("seq <= 3"))
     service.start(feed, folder / "checkpoint").awaitTermination()
     feed.publish(lines(spark, captured), at(70))
-    for step in ("/weather_archive/version", "/alerts/version"):
+    for step in ("/operator_log/version", "/weather_archive/version", "/alerts/version"):
         with crash_on_publishing(step):
             service.start(feed, folder / "checkpoint").awaitTermination()
     service.start(feed, folder / "checkpoint").awaitTermination()
 
-    assert column(warehouse.readings.read(), "rainfall_mm", "seq") == [0, 13, 14, 16, 14, None]
+    assert column(warehouse.scan_readings(), "rainfall_mm", "seq") == [0, 13, 14, 16, 14, None, None]
+    assert column(warehouse.scan_journal().where("destination = 'windy'"), "outcome", "ts") == ["failed", "delivered"]
+    assert [(row["seq"], row["event"]) for row in records(warehouse.operator_log.read(), "seq", "event")] == [
+        (1, "progress"),
+        (1, "registered"),
+        (8, "radio_found"),
+        (9, "registered"),
+    ]
     assert column(warehouse.rejected_lines.read(), "seq") == [7]
     assert column(warehouse.archive.read(), "rainfall_mm", "ts") == [13, 14, 16, 14]
     assert len(set(column(warehouse.archive.read(), "weatherreport_id"))) == 4

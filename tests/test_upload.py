@@ -8,7 +8,7 @@ import pytest
 from stationflow import networks, schemas
 from stationflow.jobs import upload
 from stationflow.operators.requests import dry_run, encode_requests
-from tests.support import accounts, at, column, readings, records, table
+from tests.support import accounts, at, column, crash_on_publishing, readings, records, table
 
 
 @pytest.mark.parametrize("connections", [1, 4])
@@ -36,6 +36,27 @@ def test_a_failure_stops_nothing_and_only_failures_are_sent_again(spark, warehou
         assert column(warehouse.outcomes.read(), "device_id") == [1, 1, 2, 2, 3]
 
 
+def test_a_malformed_answer_is_one_error(spark, warehouse):
+    answers = [(200, b"\xff"), ("200", "SUCCESS"), (2**40, ""), None, (200, 5), (200, "\ud800"), (200, b"SUCCESS")]
+    reports = [{"report_id": n, "network": "windy", "device_id": 1, "ts": at(n)} for n in range(len(answers))]
+    requests = encode_requests(table(spark, schemas.QUEUED_REPORTS, reports), accounts(spark, [{}], "windy"))
+    outcomes = upload.deliver(requests, lambda request: answers[request.ts.minute], warehouse.outcomes).read()
+    found = [(row["error"] is not None, row["delivered"]) for row in records(outcomes, "report_id")]
+    assert found == [*[(True, False)] * 5, (False, False), (False, True)]
+
+
+def test_a_job_that_dies_keeps_the_outcomes_of_its_finished_waves(spark, warehouse):
+    reports = [{"report_id": number, "network": "windy", "device_id": 1, "ts": at()} for number in range(200)]
+    requests = encode_requests(table(spark, schemas.QUEUED_REPORTS, reports), accounts(spark, [{}], "windy"))
+    # The first wave creates the table, and the second is the first to publish a load into it.
+    with crash_on_publishing("/load="):
+        upload.deliver(requests, dry_run, warehouse.outcomes, per_task=1)
+    recorded = warehouse.outcomes.read().count()
+    assert 0 < recorded < 200
+    assert upload.deliver(requests, dry_run, warehouse.outcomes, per_task=20).read().count() == 200 - recorded
+    assert column(warehouse.outcomes.read(), "report_id") == list(range(200))
+
+
 def test_each_request_is_sent_once_however_often_outcomes_are_read(spark, warehouse, tmp_path):
     log = tmp_path / "sent.log"
 
