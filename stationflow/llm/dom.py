@@ -45,6 +45,7 @@ _FURNITURE_WORDS = re.compile(
 )
 _ARTICLE_WORDS = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
 _WORD_BREAK = re.compile(r"[\d_]|(?<=[a-z])(?=[A-Z])")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What text still counts for inside an element that looks like furniture.
 _FURNITURE_DISCOUNT = 0.002
@@ -102,8 +103,8 @@ class Pages(HTMLParser):
         self._run: list[str] = []
         self._link_chars, self._title = 0, ""
         self.reset()
-        # Browsers read a marked section as a comment, whereas the standard parser raises an error.
-        self.feed(source.replace("<![", "<! ["))
+        # The standard parser raises errors on these two, which browsers read as a bad character and a comment.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", source).replace("<![", "<! ["))
         self.close()
         self._end_run()
 
