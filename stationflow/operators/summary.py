@@ -33,21 +33,36 @@ def battery_status() -> Column:
 
 
 def dominant_modulation() -> Column:
-    """Aggregate: the most frequent modulation, the lowest on a tie."""
-    return F.mode(MODULATION, deterministic=True).alias(MODULATION)
+    """Aggregate over one row per modulation with its ``n_readings``: the most frequent one, the lowest on a tie."""
+    rank = F.when(F.col(MODULATION).isNotNull(), F.struct(-F.col("n_readings"), MODULATION))
+    return F.min(rank)[MODULATION].alias(MODULATION)
 
 
-def base_measures() -> list[Column]:
-    """Aggregates: ``n_readings`` and the base measures other than the modulation."""
+def partial_measures() -> list[Column]:
+    """Aggregates of fixed width, to be taken per device, interval and modulation. ``merge_measures`` finishes them."""
     return [
         F.count("*").alias("n_readings"),
-        *(F.avg(name).alias(name) for name in MEANS),
-        *(F.max(name).alias(name) for name in MAXIMA),
-        total("rainfall_mm").alias("rainfall_mm"),
-        battery_status().alias("device_battery_status"),
+        *(F.sum(name).alias(name) for name in MEANS),
+        *(F.count(name).alias(f"n_{name}") for name in MEANS),
+        *_mergeable_measures(),
     ]
 
 
+def merge_measures(partial: DataFrame) -> DataFrame:
+    """From ``partial_measures`` to the unrounded base measures per device and interval."""
+    return partial.groupBy(*SUMMARY_KEY).agg(
+        F.sum("n_readings").alias("n_readings"),
+        *(F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in MEANS),
+        *_mergeable_measures(),
+        dominant_modulation(),
+    )
+
+
+def base_measures() -> list[Column]:
+    """Aggregates: ``n_readings`` and the base measures other than the modulation."""
+    return [F.count("*").alias("n_readings"), *(F.avg(name).alias(name) for name in MEANS), *_mergeable_measures()]
+
+
 def interval_summary(
     readings: DataFrame, interval: timedelta = QUARTER_HOUR, as_of: datetime | None = None
 ) -> DataFrame:
@@ -56,7 +71,7 @@ def interval_summary(
     Without ``as_of`` there is a row for every epoch-aligned ``[ts - interval, ts)`` that holds a reading. With it there
     is the one interval that ends at ``as_of``, both ends included.
 
-    ``dominant_modulation`` would take the whole aggregation out of generated code and triple its cost. So the usual
+    Spark's own ``mode`` would take the whole aggregation out of generated code and triple its cost. So the usual
     modulations are counted alongside the other measures, and only readings with any other take a separate path.
     """
     if as_of is None:
@@ -149,3 +164,12 @@ def repair_derived(archive: DataFrame) -> DataFrame:
         return F.coalesce(F.abs(new - old) > REPAIR_TOLERANCE, old.isNull() != new.isNull())
 
     return repaired.select(*archive.columns, reduce(or_, map(differs, REPAIRABLE)).alias("changed"))
+
+
+def _mergeable_measures() -> list[Column]:
+    """The aggregates that give the same over readings as over their own partial results."""
+    return [
+        *(F.max(name).alias(name) for name in MAXIMA),
+        total("rainfall_mm").alias("rainfall_mm"),
+        battery_status().alias("device_battery_status"),
+    ]

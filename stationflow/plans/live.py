@@ -96,9 +96,10 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, loads: int = LOADS)
 def stream_interval_summary(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Each station's full summary, as archived live when its quarter-hour closed."""
     folder = working_folder(spark, "replay")
-    feed, archive = Feed(folder / "feed", schemas.READINGS), Archive(folder / "archive")
+    feed = Feed(folder / "feed", schemas.READINGS)
+    archive, late = Archive(folder / "archive"), Table(folder / "late", schemas.READINGS)
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
-        await_all(conditions.stream_interval_summary(feed, archive, folder / "late", folder / "checkpoint"))
+        conditions.stream_interval_summary(feed, archive, late, folder / "checkpoint").awaitTermination()
     return archive.read().select(*schemas.SUMMARIES.names)
 
 

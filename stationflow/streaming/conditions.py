@@ -11,13 +11,14 @@ from stationflow import schemas
 from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after
 from stationflow.operators.horizons import INTERVAL_MEANS
 from stationflow.operators.rain import COUNTER, newest_known
-from stationflow.operators.summary import base_measures, dominant_modulation, enrich_summary
+from stationflow.operators.summary import MODULATION, enrich_summary, merge_measures, partial_measures
+from stationflow.session import concurrently
 from stationflow.sources.archives import Archive, NarrowArchive
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import KeyedTable
-from stationflow.sources.workspace import working_scope
+from stationflow.sources.table import KeyedTable, Table
+from stationflow.sources.workspace import materialize, working_scope
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS, append_to, closing_at, load_name, start
+from stationflow.streaming.running import LATENESS, closing_at, load_name, start
 
 LATEST_MEASURES = (*INTERVAL_MEANS, COUNTER, "device_battery_status")
 LATEST_CONDITIONS = StructType(
@@ -28,38 +29,41 @@ LATEST_CONDITIONS = StructType(
 )
 
 
-def closed_summaries(readings: Feed, interval: timedelta = QUARTER_HOUR, lateness: timedelta = LATENESS) -> DataFrame:
-    """A stream of 36-column summaries, each emitted once, ``lateness`` after its tick."""
-    stream = readings.stream()
-    counting = stream.where(~_missed_its_tick(interval, lateness)).withColumn("ts", tick_after("ts", interval))
-    return enrich_summary(
-        closing_at(counting, shifted("ts", lateness), readings, stream)
-        .groupBy("device_id", "ts", "closes_at")
-        .agg(*base_measures(), dominant_modulation())
-    )
-
-
 def stream_interval_summary(
     readings: Feed,
     archive: Archive | NarrowArchive,
-    late_readings: Folder,
+    late_readings: Table,
     checkpoint: Folder,
     every: timedelta | None = None,
     interval: timedelta = QUARTER_HOUR,
     lateness: timedelta = LATENESS,
-) -> list[StreamingQuery]:
-    """Append each summary as its tick closes, never to revise it. Readings that come later go to a side table."""
-
-    def append(summaries: DataFrame, number: int) -> None:
-        with working_scope(checkpoint.spark):
-            archive.add(summaries, load=load_name(checkpoint.spark, number))
+) -> StreamingQuery:
+    """Append each summary as its tick closes, never to revise it. Readings that come later go to a side table.
 
-    closed = closed_summaries(readings, interval, lateness)
-    late = readings.stream().where(_missed_its_tick(interval, lateness))
-    return [
-        start(closed.writeStream.foreachBatch(append), checkpoint / "summaries", every),
-        append_to(late, late_readings, checkpoint / "late_readings", every),
-    ]
+    Open intervals wait in Spark's state as sums and counts. Late readings bypass that state in the same query.
+    """
+    stream, missed = readings.stream(), _missed_its_tick(interval, lateness)
+    counting = stream.where(~missed).withColumn("ts", tick_after("ts", interval))
+    closed = (
+        closing_at(counting, shifted("ts", lateness), readings, stream)
+        .groupBy("device_id", "ts", MODULATION, "closes_at")
+        .agg(*partial_measures())
+        .drop("closes_at")
+    )
+    late = stream.where(missed).select(F.struct(*readings.schema.names).alias("late"))
+
+    def append(rows: DataFrame, number: int) -> None:
+        spark, is_late = rows.sparkSession, F.col("late").isNotNull()
+        load = load_name(spark, number)
+        with working_scope(spark):
+            rows = materialize(rows, "closed")
+            concurrently(
+                spark,
+                lambda: archive.add(enrich_summary(merge_measures(rows.where(~is_late))), load=load),
+                lambda: late_readings.append(rows.where(is_late).select("late.*"), load),
+            )
+
+    return start(closed.unionByName(late, allowMissingColumns=True).writeStream.foreachBatch(append), checkpoint, every)
 
 
 def latest_conditions_table(folder: Folder) -> KeyedTable:

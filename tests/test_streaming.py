@@ -36,11 +36,12 @@ from tests.support import (
 
 
 def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
-    feed, archive = Feed(folder / "feed", schemas.READINGS), Archive(folder / "archive")
+    feed = Feed(folder / "feed", schemas.READINGS)
+    archive, late = Archive(folder / "archive"), Table(folder / "late", schemas.READINGS)
 
     def archived_after(rows, heartbeat=None):
         feed.publish(readings(spark, rows), heartbeat)
-        await_all(conditions.stream_interval_summary(feed, archive, folder / "late", folder / "checkpoint"))
+        conditions.stream_interval_summary(feed, archive, late, folder / "checkpoint").awaitTermination()
         return column(archive.read(), "temperature_c", "ts")
 
     years_ahead = {"ts": at(days=900), "received_at": at(2), "temperature_c": 77}
@@ -48,7 +49,7 @@ def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
     assert archived_after([{"ts": at(3), "received_at": at(25, microseconds=-1), "temperature_c": 20}]) == []
     assert archived_after([], heartbeat=at(25)) == [15]
     assert archived_after([{"ts": at(4), "received_at": at(25), "temperature_c": 90}], END_OF_TIME) == [15, 77]
-    assert column((folder / "late").read(schemas.READINGS), "temperature_c") == [90]
+    assert column(late.read(), "temperature_c") == [90]
 
 
 def test_rain_is_put_in_order_and_a_counter_outlasts_any_silence(spark, folder):
