@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.linking import CROWD, group_leaders, with_both
+from stationflow.llm.linking import CROWD, enough_in_common, group_leaders, with_both
 from stationflow.llm.runtime import distil, document_key, let, pack, unpack
 from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
@@ -106,7 +106,7 @@ class FuzzyLines:
     def _verify(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         def similar(sets: Column) -> Column:
             common, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
-            return (100 + self.percent) * common.cast("long") >= self.percent * sizes.cast("long")
+            return enough_in_common(common, sizes, self.percent)
 
         # Spark intersects arrays of strings through a hash set, but arrays of binaries element by element.
         both = F.array(*(self._shingle_set(side, lambda shingle: shingle.cast("string")) for side in ("left", "right")))
@@ -142,4 +142,5 @@ def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("places", lambda at: F.struct(at["node"], _normalised(F.get(lines, at["position"]))))
 
-    return look_up(texts, places, "document").select(F.inline(let(F.split("text", "\n"), pick))).toDF("node", "line")
+    found = look_up(texts, places, "document").select(F.inline(let(F.split("text", "\n"), pick)))
+    return found.toDF("node", "line").distinct()

@@ -6,9 +6,9 @@ The groups are at least those that verifying every pair of every bucket would gi
 2. Only members that this left outside their anchor's group are compared with the bucket's other groups.
 
 That is linear for a crowd of close copies, but not for a crowd of variants that are just too far apart to link. So the
-members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008), which is exact: with tokens
-ordered from rare to common, two similar sets must share an early token. A variant's own tokens are its rarest, so one
-that strays too far meets nobody, and the set with the commonest tokens makes the best anchor.
+members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008). In any fixed order of the
+tokens, two similar sets must share an early one, so this loses no pair. With rare tokens first, a variant that strays
+too far meets nobody.
 """
 
 from collections.abc import Callable
@@ -22,8 +22,10 @@ from stationflow.sources.workspace import materialize
 
 # A bucket with more members than this is regrouped by prefix filtering.
 CROWD = 32
+# A token is in the core of a crowd if it has this many votes from about so many members. That only orders the tokens.
+_CORE_VOTES, _CORE_VOTERS = 4, 64
 # The members of one bucket that meet its outsiders in the same task.
-_SLICE = 256
+_SLICE = 1024
 
 
 def group_leaders(
@@ -37,28 +39,38 @@ def group_leaders(
     """``node, leader`` for each item with a link: the least ``rank`` among all items that links connect it to.
 
     ``items`` has a unique long ``node``, its ``rank`` and its ``buckets``, and is read several times. ``fetch`` gives
-    the ``node`` and contents of some items, perhaps repeatedly, and ``tokens`` makes their set of distinct longs.
+    one row with the ``node`` and contents of each of some items, and ``tokens`` makes that row's set of distinct longs.
     ``verify(pairs, contents)`` keeps the pairs ``(a, b)`` whose Jaccard similarity is at least ``percent``.
     """
-    members = _shared_buckets(items)
-    candidates = materialize(items.drop("buckets").join(members.select("node").distinct(), "node"), "candidates")
-    contents = materialize(fetch(candidates).distinct(), "contents")
+    entries = items.select("node", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("anchor"))
+    buckets = materialize(buckets.where(F.col("members") > 1), "buckets")
+    members = materialize(entries.join(buckets, "bucket"), "members")
+
     crowded = F.col("members") > crowd
+    sparse = members.groupBy("node").agg(F.collect_list(F.when(~crowded, F.col("bucket"))).alias("buckets"))
+    candidates = materialize(items.drop("buckets").join(sparse, "node"), "candidates")
+    contents = materialize(fetch(candidates), "contents")
+
     # Sets of size 0 pass the filter on positions, which has nothing to say about a MinHash bucket.
-    postings = members.where(~crowded).withColumns({"size": F.lit(0), "reach": F.lit(0), "promising": F.lit(True)})
-    if not members.where(crowded).isEmpty():
-        postings = postings.unionByName(_by_prefix(members.where(crowded), contents, tokens, percent))
+    sets = candidates.select("node", "buckets", F.lit(0).alias("size"), F.lit(1).alias("slices"))
+    anchors = buckets.select("bucket", "anchor", F.lit(0).alias("smallest"))
+    spokes = members.where(~crowded).select("node", "anchor")
+    if not buckets.where(crowded).isEmpty():
+        prefixes = _prefixes(_crowds(members.where(crowded)).join(contents, "node"), tokens, percent)
+        prefix_anchors = _most_typical(prefixes)
+        sets, anchors = sets.unionByName(prefixes.drop("typicality")), anchors.unionByName(prefix_anchors)
+        spokes = spokes.union(_probes(prefixes).join(prefix_anchors, "bucket").select("node", "anchor"))
 
-    spokes = postings.where(F.col("promising") & (F.col("node") != F.col("anchor")))
     roots = find_roots(verify(_distinct_pairs(spokes, "node", "anchor"), contents))
-    bridges = verify(_pairs_across_groups(postings, roots, percent), contents)
+    bridges = verify(_pairs_across_groups(sets, anchors, roots, percent), contents)
     bridges = with_root(with_root(bridges, roots, "a", "root_a"), roots, "b", "root_b")
     merged = find_roots(bridges.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-    roots = with_root(roots.withColumnRenamed("root", "old"), merged, "old").drop("old").unionByName(merged)
 
-    linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    ranked = materialize(linked.join(candidates.select("node", "rank"), "node"), "groups")
-    return look_up(ranked, ranked.groupBy("root").agg(F.min("rank").alias("leader")), "root").select("node", "leader")
+    groups = with_root(with_root(candidates.select("node", "rank"), roots, root="first_root"), merged, "first_root")
+    groups = materialize(groups, "groups")
+    leaders = groups.groupBy("root").agg(F.min("rank").alias("leader"), F.count("*").alias("n")).where(F.col("n") > 1)
+    return look_up(groups, leaders, "root").select("node", "leader")
 
 
 def with_both(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
@@ -69,85 +81,106 @@ def with_both(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _shared_buckets(items: DataFrame) -> DataFrame:
-    """``bucket, node, members, anchor`` for the buckets with more than one member."""
-    entries = items.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("anchor"))
-    shared = materialize(shared.where(F.col("members") > 1), "buckets")
-    return materialize(entries.join(shared, "bucket"), "members")
+def enough_in_common(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they have ``common`` tokens in common."""
+    return (100 + percent) * common.cast("long") >= percent * sizes.cast("long")
 
 
-def _by_prefix(members: DataFrame, contents: DataFrame, tokens: Column, percent: int) -> DataFrame:
-    """New buckets for the members of crowded ones, such that any two similar members of an old bucket share a new one.
+def _crowds(members: DataFrame) -> DataFrame:
+    """Pools buckets by their best-connected member, since one crowd fills a bucket in every band."""
+    connections = members.groupBy("node").agg(F.sum("members").alias("neighbours"))
+    members = members.join(connections, "node")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("neighbours", "node"))["node"].alias("crowd"))
+    crowds = materialize(look_up(members, hubs, "bucket").select("crowd", "node", "neighbours").distinct(), "crowds")
+    return look_up(crowds, crowds.groupBy("crowd").agg(F.count("*").alias("members")), "crowd")
+
 
-    A posting's ``reach`` is how many of its set's ``size`` tokens come from this one on: the most that it can have in
-    common with a set with which it shares no rarer token.
+def _prefixes(crowds: DataFrame, tokens: Column, percent: int) -> DataFrame:
+    """Each member's early tokens as its new ``buckets``, with null for those that nobody else has.
+
+    Tokens that much of a crowd has would be hot keys. They are the crowd's core, which is put in order once and handed
+    to each member as an array. Only the other tokens are shuffled and counted, and they come first.
     """
-    occurrences = materialize(
-        _crowds(members)
-        .join(contents, "node")
-        .repartition("crowd", "node")
-        .select("crowd", "node", F.explode_outer(tokens).alias("token")),
-        "tokens",
+    sets = crowds.repartition("crowd", "node").select("crowd", "node", "members", "neighbours", tokens.alias("tokens"))
+    sets = materialize(sets, "sets")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    cores = (
+        sets.where(F.pmod(F.xxhash64("node"), "members") < _CORE_VOTERS)
+        .select("crowd", F.explode("tokens").alias("token"))
+        .groupBy("crowd", "token")
+        .count()
+        .where(F.col("count") >= _CORE_VOTES)
+        .groupBy("crowd")
+        .agg(rarest_first.alias("core"))
     )
-    frequencies = occurrences.groupBy("crowd", "token").agg(F.count("*").alias("frequency"))
-    from_common = Window.partitionBy("crowd", "node").orderBy(F.desc("frequency"), "token")
-    whole_set = from_common.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, reach = F.col("size"), F.col("reach")
-    prefixes = materialize(
-        look_up(occurrences, frequencies, ["crowd", "token"])
-        .withColumns({"size": F.count("*").over(whole_set), "reach": F.row_number().over(from_common).cast("long")})
-        .withColumn("typicality", F.avg("frequency").over(whole_set))
-        .where((100 * reach >= percent * size) & (F.col("frequency") > 1))
-        .select(F.xxhash64("crowd", "token").alias("bucket"), "node", "size", "reach", "typicality"),
-        "prefixes",
+    core = F.coalesce("core", F.array())
+    parts = {"common": F.array_intersect(core, "tokens"), "own": F.array_except("tokens", core)}
+    sets = look_up(sets, cores, "crowd", "left").withColumns(parts).drop("tokens", "core")
+    sets = materialize(sets.repartition("crowd", "node"), "parted")
+
+    rarities = (
+        sets.select("crowd", "node", F.explode("own").alias("token"))
+        .withColumn("count", F.count("*").over(Window.partitionBy("crowd", "token")))
+        .withColumn("token", F.when(F.col("count") > 1, F.col("token")))
+        .groupBy("crowd", "node")
+        .agg(rarest_first.alias("rare"))
     )
-    buckets = prefixes.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.min("size").alias("smallest"),
-        F.max(F.struct("typicality", "node", "size", "reach")).alias("best"),
+    size = (F.size("own") + F.size("common")).cast("long")
+    length = (size - F.ceil(size * percent / 100) + 1).cast("int")
+    prefix = F.slice(F.concat(F.coalesce("rare", F.array()), "common"), 1, length)
+    prefixes = sets.join(rarities, ["crowd", "node"], "left").select(
+        "node",
+        F.transform(prefix, lambda token: token.bitwiseXOR(F.xxhash64("crowd"))).alias("buckets"),
+        size.alias("size"),
+        F.ceil(F.col("members") / _SLICE).alias("slices"),
+        F.struct(F.size("common") / size, "neighbours", size, "node").alias("typicality"),
     )
-    promising = _enough(F.least(reach, "best.reach"), size + F.col("best.size"), percent)
-    return materialize(
-        look_up(prefixes, buckets.where(F.col("members") > 1), "bucket")
-        .where(_enough(reach, size + F.col("smallest"), percent))
-        .withColumns({"anchor": F.col("best.node"), "promising": promising})
-        .drop("typicality", "smallest", "best"),
-        "postings",
+    return materialize(prefixes, "prefixes")
+
+
+def _most_typical(prefixes: DataFrame) -> DataFrame:
+    """``bucket, anchor, smallest``: of the sets that share an early token, the most typical one and the least size."""
+    anchors = (
+        prefixes.select(F.explode(F.array_compact("buckets")).alias("bucket"), "typicality", "size")
+        .groupBy("bucket")
+        .agg(F.max("typicality")["node"].alias("anchor"), F.min("size").alias("smallest"), F.count("*").alias("n"))
     )
+    return materialize(anchors.where(F.col("n") > 1).drop("n"), "anchors")
 
 
-def _crowds(members: DataFrame) -> DataFrame:
-    """``crowd, node``: buckets are pooled by their best-connected member, since a crowd fills one in every band."""
-    reach = members.groupBy("node").agg(F.sum("members").alias("neighbours"))
-    hubs = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("neighbours", "node")).alias("hub"))
-    return look_up(members, hubs, "bucket").select(F.col("hub.node").alias("crowd"), "node").distinct()
-
-
-def _pairs_across_groups(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share a bucket, are not connected yet, and could be similar."""
-    slices = F.ceil(F.col("members") / _SLICE)
-    member = F.struct("node", "root", "size", "reach", (F.col("root") != F.col("home")).alias("outside"))
-    labelled = with_root(with_root(postings, roots), roots, "anchor", "home")
-    labelled = materialize(labelled.select("bucket", slices.alias("slices"), member.alias("member")), "labelled")
-    outsiders = labelled.where("member.outside").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("member").alias("x")
+def _probes(prefixes: DataFrame) -> DataFrame:
+    """Two buckets per set whose anchors it tries first. By the middle of its prefix, a close variant is in the core."""
+    middle, last = F.get("buckets", (F.size("buckets") / 2).cast("int")), F.element_at("buckets", -1)
+    return prefixes.select("node", F.explode(F.array(middle, last)).alias("bucket"))
+
+
+def _pairs_across_groups(sets: DataFrame, anchors: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share a bucket, are not connected yet, and could be similar.
+
+    A set's ``reach`` in a bucket is how many of its tokens come from that one on: the most that it can have in common
+    with a set with which it shares no earlier token.
+    """
+    postings = (
+        materialize(with_root(sets, roots), "labelled")
+        .select("*", F.posexplode("buckets").alias("position", "bucket"))
+        .withColumn("reach", F.greatest(F.col("size") - F.col("position"), F.lit(0)))
     )
-    everyone = labelled.select(
-        "bucket", F.pmod(F.xxhash64("member.node"), "slices").alias("slice"), F.col("member").alias("y")
+    member, x, y = F.struct("node", "root", "size", "reach"), F.col("x"), F.col("y")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    outsiders = (
+        look_up(postings, with_root(anchors, roots, "anchor", "home"), "bucket")
+        .where(F.col("root") != F.col("home"))
+        .where(enough_in_common(F.col("reach"), F.col("size") + F.col("smallest"), percent))
+        .select("bucket", every_slice.alias("slice"), "home", member.alias("x"))
     )
-    x, y = F.col("x"), F.col("y")
+    everyone = postings.select("bucket", F.pmod(F.xxhash64("node"), "slices").alias("slice"), member.alias("y"))
     met = outsiders.join(everyone, ["bucket", "slice"]).where(
-        (~y["outside"] | (x["root"] < y["root"]))
-        & _enough(F.least(x["reach"], y["reach"]), x["size"] + y["size"], percent)
+        ((y["root"] == F.col("home")) | (x["root"] < y["root"]))
+        & enough_in_common(F.least(x["reach"], y["reach"]), x["size"] + y["size"], percent)
     )
     return _distinct_pairs(met, "x.node", "y.node")
 
 
-def _enough(common: Column, sizes: Column, percent: int) -> Column:
-    """Whether two sets whose sizes add up to ``sizes`` are similar if they have ``common`` tokens in common."""
-    return (100 + percent) * common >= percent * sizes
-
-
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    pairs = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return pairs.where(F.col("a") != F.col("b")).distinct()

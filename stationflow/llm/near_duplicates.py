@@ -83,7 +83,7 @@ class NearDuplicates:
         )
 
         def fetch(wanted: DataFrame) -> DataFrame:
-            return wanted.join(texts, F.col("rank") == F.col("document")).select("node", "sketch", "text")
+            return wanted.join(texts, F.col("rank") == F.col("document")).select("node", "sketch", "text").distinct()
 
         tokens = per_value(lambda text: _hashes(_words(text), width).view(np.int64), "array<long>", "text")
         leaders = group_leaders(distinct, fetch, tokens, self._verify, self.percent, self.crowd)
