@@ -9,7 +9,7 @@ times in 1,000 at a similarity of exactly 0.8, and 1 time in 10,000 at 0.85.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from stationflow.sources.workspace import materialize
 _ODD_SPACES = "\t\x0b\f\r"
 # Shingles are cut from UTF-32, where finding the nth character takes no search.
 _CHAR_BYTES = 4
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,10 @@ class FuzzyLines:
     def buckets(self, lines: DataFrame) -> DataFrame:
         """Replace each normalised ``line`` by the hashes of its bands. The other columns must tell the rows apart."""
         keys = [name for name in lines.columns if name != "line"]
-        hashes = (
-            lines.select(*keys, self._wide(F.col("line")).alias("wide"))
-            .withColumn("start", F.explode_outer(self._starts(F.col("wide"))))
-            .select(*keys, F.xxhash64(self._shingle(F.col("wide"), F.col("start"))).alias("hash"))
-        )
         # Rotating a hash brings other bits to the front, which is a new permutation for one machine instruction.
         turns = [band * 64 // self.bands for band in range(self.bands)]
         rotated = (F.shiftleft("hash", turn).bitwiseOR(F.shiftrightunsigned("hash", 64 - turn)) for turn in turns)
-        samples = hashes.groupBy(*keys, F.pmod("hash", self.rows).alias("part")).agg(
+        samples = self._hashes(lines).groupBy(*keys, F.pmod("hash", self.rows).alias("part")).agg(
             *(F.min(value).alias(f"least_{band}") for band, value in enumerate(rotated))
         )
         bands = (F.bit_xor(f"least_{band}") for band in range(self.bands))
@@ -93,9 +89,7 @@ class FuzzyLines:
         items = materialize(items, "signatures")
 
         tokens = self._shingle_set("line", F.xxhash64)
-        leaders = group_leaders(
-            items, lambda wanted: _fetch(wanted, texts), tokens, self._verify, self.percent, self.crowd
-        )
+        leaders = group_leaders(items, partial(self._contents, texts), tokens, self._verify, self.percent, self.crowd)
         return (
             items.join(leaders, "node", "left")
             .where(F.coalesce("leader", "rank") == F.col("rank"))
@@ -103,15 +97,39 @@ class FuzzyLines:
             .agg(F.collect_list("rank.position").alias("firsts"))
         )
 
+    def _contents(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """``node, line, outline``: the ``outline`` has a bit set for each shingle, and their number with repeats."""
+        lines = materialize(_fetch(wanted, texts), "lines")
+        word, bit = F.pmod(F.shiftright("hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(hash & 63))")
+        marks = self._hashes(lines).select("node", word.alias("word"), bit.alias("bit"))
+        bitmap = (F.bit_or(F.when(F.col("word") == at, F.col("bit")).otherwise(0)) for at in range(_BITMAP_WORDS))
+        outline = F.struct(F.array(*bitmap).alias("bitmap"), F.count("*").alias("n")).alias("outline")
+        return lines.join(marks.groupBy("node").agg(outline), "node")
+
     def _verify(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        """A bit that only one line has proves a shingle that only it has. That settles most false pairs cheaply."""
+
         def similar(sets: Column) -> Column:
             common, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
             return enough_in_common(common, sizes, self.percent)
 
         # Spark intersects arrays of strings through a hash set, but arrays of binaries element by element.
         both = F.array(*(self._shingle_set(side, lambda shingle: shingle.cast("string")) for side in ("left", "right")))
+        left, right = F.col("left.bitmap"), F.col("right.bitmap")
+        unshared = sum(F.bit_count(left[at].bitwiseXOR(right[at])) for at in range(_BITMAP_WORDS))
+        possible = (100 + self.percent) * unshared <= (100 - self.percent) * (F.col("left.n") + F.col("right.n"))
+        pairs = with_both(pairs, contents, "outline").where(possible)
         return with_both(pairs, contents, "line").where(let(both, similar)).select("a", "b")
 
+    def _hashes(self, lines: DataFrame) -> DataFrame:
+        """Replace each ``line`` by a row for the ``hash`` of each shingle, which runs as generated code."""
+        return (
+            lines.withColumn("wide", self._wide(F.col("line")))
+            .withColumn("start", F.explode_outer(self._starts(F.col("wide"))))
+            .withColumn("hash", F.xxhash64(self._shingle(F.col("wide"), F.col("start"))))
+            .drop("line", "wide", "start")
+        )
+
     def _shingle_set(self, line: str, convert: Callable[[Column], Column]) -> Column:
         def cut(wide: Column) -> Column:
             return F.transform(self._starts(wide), lambda start: convert(self._shingle(wide, start)))
