@@ -24,7 +24,6 @@ from stationflow.operators.joins import look_up
 from stationflow.operators.rain import EVENT_ORDER
 from stationflow.operators.summary import battery_status
 from stationflow.sources.workspace import materialize
-from stationflow.sources.workspace import materialize
 
 SILENCE_TIMEOUT = QUARTER_HOUR
 
@@ -106,26 +105,34 @@ def receiver_silence(packets: DataFrame, notifications: DataFrame, timeout: time
 
 
 def station_availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """How completely each device was heard, including those never heard and those never registered."""
-
-    def quarter_of(ts: Column | str) -> Column:
-        return whole(F.unix_micros(ts), QUARTER_HOUR)
+    """How completely each device was heard, including those never heard and those never registered.
 
-    times = readings.select("device_id", *EVENT_ORDER)
+    Quarter-hour aggregates give the counts and the gaps between quarters. Only for a device whose longest such gap
+    would fit inside one of its quarters are the readings looked at again.
+    """
+    quarter = F.col("quarter")
     heard = (
-        ordered.scan(times, ["device_id"], EVENT_ORDER, previous_ts=ordered.previous(F.col("ts")))
+        readings.groupBy("device_id", whole(F.unix_micros("ts"), QUARTER_HOUR).alias("quarter"))
+        .agg(F.count("*").alias("n_readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .withColumn("previous_ts", F.lag("last_ts").over(Window.partitionBy("device_id").orderBy(quarter)))
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("n_readings"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_if(~quarter_of("ts").eqNullSafe(quarter_of("previous_ts"))).alias("intervals_heard"),
-            (quarter_of(F.max("ts")) - quarter_of(F.min("ts")) + 1).alias("intervals_expected"),
-            whole(F.nullifzero(F.max(elapsed("previous_ts", "ts"))), SECOND).alias("longest_gap_seconds"),
+            F.sum("n_readings").alias("n_readings"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count(quarter).alias("intervals_heard"),
+            (F.max(quarter) - F.min(quarter) + 1).alias("intervals_expected"),
+            F.max(elapsed("previous_ts", "first_ts")).alias("gap_between"),
+            F.max(elapsed("first_ts", "last_ts")).alias("widest_quarter"),
         )
     )
+    heard = materialize(heard, "heard")
+    unsettled = heard.where(F.col("widest_quarter") > F.zeroifnull("gap_between")).select("device_id")
+    inner_gaps = _gaps_within_quarters(look_up(readings.select("device_id", "ts"), unsettled, "device_id"))
     return (
-        heard.join(devices.select("device_id", F.lit(True).alias("registered")), "device_id", "full")
+        heard.join(inner_gaps, "device_id", "left")
+        .withColumn("longest_gap_seconds", whole(F.greatest("gap_between", "gap_within"), SECOND))
+        .join(devices.select("device_id", F.lit(True).alias("registered")), "device_id", "full")
         .fillna({"registered": False, "n_readings": 0, "intervals_heard": 0, "intervals_expected": 0})
         .select(
             "device_id",
@@ -141,6 +148,22 @@ def station_availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _gaps_within_quarters(times: DataFrame) -> DataFrame:
+    """Each device's longest ``gap_within`` a quarter-hour, in microseconds that round down to the right second.
+
+    Readings are first reduced to the two ends of each second, so no window holds more than 900 rows.
+    """
+    in_quarter = Window.partitionBy("device_id", floor_time("first_ts", QUARTER_HOUR)).orderBy("first_ts")
+    gap = F.greatest(elapsed("previous_ts", "first_ts"), elapsed("first_ts", "last_ts"))
+    return (
+        times.groupBy("device_id", floor_time("ts", SECOND))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .withColumn("previous_ts", F.lag("last_ts").over(in_quarter))
+        .groupBy("device_id")
+        .agg(F.max(gap).alias("gap_within"))
+    )
+
+
 def low_battery_episodes(readings: DataFrame) -> DataFrame:
     """Each run of quarter-hours in which a device only reported a low battery, and the good one that ended it."""
     good = F.col("good")

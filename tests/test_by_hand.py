@@ -141,3 +141,24 @@ def test_neither_a_null_nor_an_older_reading_overwrites_the_latest_value(result)
     heard = series("received_at temperature_c humidity", (5, at(5), 20, 50), (9, at(9), None, 60), (0, at(99), 7, 7))
     found = result("stream_latest_conditions", "last_ts n_readings temperature_c humidity", readings=heard)
     assert found == [(at(9), 3, 20, 60)]
+
+
+@pytest.mark.parametrize(
+    ("minutes", "expected"),
+    [
+        ((0, 0), (2, 1, 1, None)),
+        ((0, 0.005, 0.01), (3, 1, 1, 0)),
+        ((0, 0.01, 14, 15), (4, 2, 2, 839)),
+        ((0, 1, 14, 45), (4, 2, 4, 1860)),
+    ],
+)
+def test_the_longest_gap_may_lie_inside_a_quarter_hour_or_a_second(result, minutes, expected):
+    heard = series("temperature_c", *((minute, 10) for minute in minutes))
+    columns = "n_readings intervals_heard intervals_expected longest_gap_seconds"
+    assert result("station_availability", columns, readings=heard) == [expected]
+
+
+def test_a_late_arrival_is_not_the_latest_reading_and_a_null_counter_is_not_the_last_known(result):
+    heard = series("temperature_c rainfall_mm_accumulated_since_boot", (5, 1, 7), (9, 2, None), (9, 3, None), (0, 4, 6))
+    found = result("latest_reading", "ts temperature_c last_known_counter counter_ts", readings=heard)
+    assert found == [(at(9), 3, 7, at(5))]
