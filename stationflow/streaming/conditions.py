@@ -57,10 +57,12 @@ def stream_interval_summary(
         load = load_name(spark, number)
         with working_scope(spark):
             rows = materialize(rows, "closed")
+            partials, missed_rows = rows.where(~is_late), rows.where(is_late).select("late.*")
+            # Most triggers close no tick, and an append has a fixed cost even without rows.
             concurrently(
                 spark,
-                lambda: archive.add(enrich_summary(merge_measures(rows.where(~is_late))), load=load),
-                lambda: late_readings.append(rows.where(is_late).select("late.*"), load),
+                lambda: partials.isEmpty() or archive.add(enrich_summary(merge_measures(partials)), load=load),
+                lambda: missed_rows.isEmpty() or late_readings.append(missed_rows, load),
             )
 
     return start(closed.unionByName(late, allowMissingColumns=True).writeStream.foreachBatch(append), checkpoint, every)
