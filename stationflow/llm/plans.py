@@ -16,8 +16,6 @@ from stationflow.sources.workspace import materialize
 # Sources and topics are evened out more than languages, in a sample of half the tokens.
 MIX_EXPONENTS = {"topic": 0.5, "lang": 0.7, "source": 0.5}
 MIX_SHARE = 0.5
-# Well above the headings and stock phrases that unrelated documents have in common.
-MIN_PASSAGE_WORDS = 25
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -60,9 +58,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that an earlier one has, and where those were."""
-    docs = read(spark, data_dir).select("doc_id", "text")
-    return passages.remove_repeated_passages(docs, min_words=MIN_PASSAGE_WORDS)
+    """Each document without the lines that occur earlier in the corpus, however short, and where those were."""
+    return passages.remove_repeated_passages(read(spark, data_dir).select("doc_id", "text"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

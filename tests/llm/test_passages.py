@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from stationflow.llm import plans
 from stationflow.llm.passages import PARAGRAPHS, remove_repeated_passages
 from tests.llm.corpus import DOCUMENTS, in_any_order, prose
 
@@ -35,6 +36,14 @@ def test_short_lines_go_only_as_part_of_a_long_passage(spark):
     assert remove_repeated_passages(docs, min_words=4).where("doc_id = 2").first().text == "e\nx\ny"
 
 
+def test_the_ready_made_run_cuts_repeats_of_any_length(spark, tmp_path):
+    head, middle, tail = prose(1, 24), prose(2, 10), prose(3, 24)
+    texts = [f"one {head}\n{middle}\n{tail} two", f"three {head}\n{middle}\n{tail} four", "brief", "brief"]
+    spark.createDataFrame(enumerate(texts), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    result = sorted(plans.passage_dedup(spark, str(tmp_path)).collect())
+    assert [row.text for row in result] == [texts[0], f"three {head}\n{tail} four", "brief", ""]
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     docs = spark.createDataFrame([(1, "a b\nc\n\nd"), (2, "a\nb c\n \nd\ne")], DOCUMENTS)
     assert remove_repeated_passages(docs, PARAGRAPHS).where("doc_id = 2").first().text == "d\ne"
