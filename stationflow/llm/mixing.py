@@ -2,7 +2,8 @@
 
 Iterative proportional fitting (raking) gives every class of every column a factor. A document's probability is the
 product of its classes' factors, at most 1. Each column's factors in turn are scaled to meet its targets, until all are
-met together. Only the token total of each combination of classes is collected, and the targets bound their number.
+met together. This needs only the token total of each *cell*, a combination of classes that occurs. Targets, cells and
+factors are tables, so a column may have any number of classes.
 """
 
 import math
@@ -12,27 +13,40 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.runtime import pack, per_value, unpack, utf8
-
-# For each column, the share of the tokens that each value should get, by its text or None for null. All values that are
-# not named form one more class, which gets the share that is left.
-type Targets = Mapping[str, Mapping[str | None, float]]
-
-MAX_CELLS = 2_000_000
+from stationflow.operators.joins import look_up
+from stationflow.sources.workspace import materialize, working_folder
+
+# For each column, the share of the tokens that each value should get, by its text or None for null: a mapping, or a
+# table ``value, share`` with a row per value. All values that are not named form one more class, which gets the share
+# that is left.
+type Shares = Mapping[str | None, float] | DataFrame
+type Targets = Mapping[str, Shares]
+# A table of classes for each class column of the cells, by the name that this column has in both.
+type _Margins = dict[str, DataFrame]
+
+LOCAL_CELLS = 500_000
 _TOLERANCE = 1e-7
 _MAX_SWEEPS = 500
 _MIN_KEYWORD_BYTES = 6
+_OTHERS = "others"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Raked factors. ``miss`` is the most by which a class's expected share of the sample is off its target."""
+    """Raked factors. ``miss`` is the most by which a class's expected share of the sample is off its target.
+
+    Each column has a working table of ``log_factors``, and one of ``other_log_factors`` for the values not in there.
+    """
 
     targets: Targets
-    log_factors: Mapping[str, list[float]]
+    log_factors: Mapping[str, DataFrame]
+    other_log_factors: Mapping[str, float]
     miss: float
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -41,10 +55,14 @@ class Mixture:
         The draw is a hash of the seed and ``doc_id``, so a rerun or a retried task makes the same choice. Rows that
         share an id, or have none, share a draw.
         """
-        log_weights = (F.get(F.lit(self.log_factors[name]), _class_of(name, self.targets)) for name in self.targets)
-        probability = F.exp(F.least(sum(log_weights), F.lit(0.0)))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
-        return docs.withColumns({"probability": probability, "sampled": draw < probability})
+        rows = pack(docs).withColumn("log_weight", F.lit(0.0))
+        for column, factors in self.log_factors.items():
+            rows = look_up(rows.withColumn("class", _class_of(f"row.{column}")), factors, "class", "left")
+            log_factor = F.coalesce("log_factor", F.lit(self.other_log_factors[column]))
+            rows = rows.select("row", (F.col("log_weight") + log_factor).alias("log_weight"))
+        probability = _probability(F.col("log_weight"))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2**53
+        return unpack(rows, probability=probability, sampled=draw < probability)
 
 
 def describe(docs: DataFrame, n_topics: int = 8) -> DataFrame:
@@ -63,84 +81,175 @@ def describe(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     return unpack(rows, n_tokens=F.col("summary.n_tokens"), topic=F.col("summary.topic"))
 
 
-def tempered_targets(docs: DataFrame, exponents: Mapping[str, float], named: int = 100) -> Targets:
+def tempered_targets(docs: DataFrame, exponents: Mapping[str, float], named: int | None = None) -> Targets:
     """Targets in proportion to each value's tokens raised to its column's exponent: 1 as found, 0 all equal.
 
-    The ``named`` largest values of a column get a target each, and all others one together.
+    Every value that has tokens gets a target of its own, in a table. To pool the small values instead, give ``named``:
+    that many of a column's largest get a target each, in a mapping, and all others one together.
     """
-    total = docs.agg(F.sum(_tokens())).first()[0] or 0
     targets = {}
     for column, exponent in exponents.items():
         sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(_tokens()).alias("tokens"))
-        largest = dict(sizes.where("tokens > 0").orderBy(F.desc("tokens"), "value").take(named))
-        weight = sum(tokens**exponent for tokens in [*largest.values(), total - sum(largest.values())] if tokens)
-        targets[column] = {value: tokens**exponent / weight for value, tokens in largest.items()}
+        sizes, weight = materialize(sizes.where("tokens > 0"), "sizes"), F.pow("tokens", float(exponent))
+        total, total_weight = sizes.agg(_sum(F.col("tokens")), _sum(weight)).first()
+        if named is None:
+            targets[column] = sizes.select("value", (weight / total_weight).alias("share"))
+        else:
+            largest = dict(sizes.orderBy(F.desc("tokens"), "value").take(named))
+            pooled = sum(tokens**exponent for tokens in [*largest.values(), total - sum(largest.values())] if tokens)
+            targets[column] = {value: tokens**exponent / pooled for value, tokens in largest.items()}
     return targets
 
 
-def rake(docs: DataFrame, targets: Targets, share: float) -> Mixture:
+def rake(docs: DataFrame, targets: Targets, share: float, local_cells: int = LOCAL_CELLS) -> Mixture:
     """Calibrate a sample that is expected to hold ``share`` of the ``n_tokens`` of ``docs``, split by ``targets``.
 
     A class that is too small for its target is taken whole, and the others of its column make up for it in proportion.
     Where columns contradict each other, the last one has its way. ``Mixture.miss`` shows both. Repeated rows all count,
     and null or negative token counts are 0. A class without any tokens has probability 0.
+
+    Up to ``local_cells`` cells are raked in memory, which spares the Spark jobs of each step. The factors are the same.
     """
-    _check(targets, share)
-    classes = [_class_of(column, targets).alias(f"class_{at}") for at, column in enumerate(targets)]
-    cells = docs.groupBy(*classes).agg(F.sum(_tokens()).alias("tokens")).toArrow()
-    *members, tokens = (part.to_numpy() for part in cells.sort_by([(n, "ascending") for n in cells.column_names]))
+    if not targets or not 0 < share <= 1:
+        raise ValueError("give targets for at least one column, and a share above 0 and at most 1")
+    columns = {f"class_{at}": column for at, column in enumerate(targets)}
+    margins = {key: _classes(docs.sparkSession, key, column, targets[column]) for key, column in columns.items()}
+    cells = materialize(_cells(docs, columns, margins), "cells")
+    n_cells, total = cells.agg(F.count("*"), _sum(F.col("tokens"))).first()
+
+    margins = {key: _affordable(classes, key, cells, share * total) for key, classes in margins.items()}
+    margins = (_fit_in_memory if n_cells <= local_cells else _fit_in_tables)(cells, margins)
+
+    expected = materialize(_expected(cells, margins), "expected")
+    size = expected.agg(F.sum("tokens")).first()[0] or 1
+    miss = F.max(F.abs(F.col("tokens") / size - F.col("share")))
+    of_others = F.max(F.when(F.col("class") == _OTHERS, F.col("log_factor")))
+    factors, others, misses = {}, {}, {}
+    for key, column in columns.items():
+        factors[column] = margins[key].select(F.col(key).alias("class"), "log_factor")
+        reached = _with_tokens(margins[key], key, expected).withColumnRenamed(key, "class")
+        others[column], misses[column] = reached.agg(of_others, miss).first()
+    return Mixture(targets, factors, others, max(misses.values()))
+
+
+def _classes(spark: SparkSession, key: str, column: str, shares: Shares) -> DataFrame:
+    """The ``share`` of each value that has a target, and that of all others together."""
+    if isinstance(shares, Mapping):
+        rows = [(value, float(share)) for value, share in shares.items()]
+        shares = materialize(spark.createDataFrame(rows, "value string, share double"), "shares")
+    least, total = shares.agg(F.min("share"), _sum(F.col("share"))).first()
+    if (least or 0) < 0 or round(total, 9) > 1:
+        raise ValueError(f"the targets of {column} must not be negative or add up to more than 1")
+    others = spark.range(1, numPartitions=1).select(F.lit(_OTHERS), F.lit(float(round(1 - total, 9))))
+    return shares.select(_class_of("value").alias(key), "share").union(others)
+
+
+def _cells(docs: DataFrame, columns: Mapping[str, str], margins: _Margins) -> DataFrame:
+    """The ``tokens`` of each combination of classes that occurs."""
+    values = (_class_of(column).alias(key) for key, column in columns.items())
+    cells = docs.groupBy(*values).agg(F.sum(_tokens()).alias("tokens"))
+    for key, classes in margins.items():
+        pooled = F.when(F.isnull("share"), _OTHERS).otherwise(F.col(key))
+        cells = look_up(cells, classes, key, "left").withColumn(key, pooled).drop("share")
+    return cells.groupBy(*columns).agg(F.sum("tokens").alias("tokens"))
+
+
+def _affordable(classes: DataFrame, key: str, cells: DataFrame, budget: float) -> DataFrame:
+    """Split ``budget`` by ``share`` into a ``goal`` for each class, at most its tokens. Adds a first ``log_factor``."""
+    classes = materialize(_with_tokens(classes, key, cells), "supply")
+    share, supply = F.col("share"), F.col("tokens")
+    level, growing_before = 0.0, math.inf
+    while True:
+        growing = (share > 0) & (share * level < supply)
+        n_growing, shares, spent = classes.agg(
+            F.count_if(growing), _sum(F.when(growing, share)), _sum(F.when((share > 0) & ~growing, supply))
+        ).first()
+        if not 0 < n_growing < growing_before:
+            break
+        level, growing_before = (budget - spent) / shares, n_growing
+    goal = F.least(share * level, supply)
+    log_factor = F.when(goal > 0, 0.0).otherwise(-math.inf)
+    return classes.select(key, "share", goal.alias("goal"), log_factor.alias("log_factor"))
 
-    wanted = [np.array([round(1 - sum(shares.values()), 9), *shares.values()]) for shares in targets.values()]
-    supply = [np.bincount(member, tokens, len(want)) for member, want in zip(members, wanted, strict=True)]
-    goals = [_affordable(want, held, share * tokens.sum()) for want, held in zip(wanted, supply, strict=True)]
-    factors = [np.where(goal > 0, 0.0, -np.inf) for goal in goals]
 
-    def expected(at: int) -> np.ndarray:
-        log_weight = sum(factor[member] for factor, member in zip(factors, members, strict=True))
-        return np.bincount(members[at], tokens * np.exp(np.minimum(log_weight, 0)), len(goals[at]))
+def _fit_in_tables(cells: DataFrame, margins: _Margins) -> _Margins:
+    """Scale each column's factors to its goals in turn. Every step writes a table, which replaces the one before."""
+    margins, folders = dict(margins), {}
+    step = F.when(F.col("tokens") > 0, F.log(F.col("goal") / F.col("tokens"))).otherwise(0.0)
+    for _ in range(_MAX_SWEEPS):
+        largest_step = 0.0
+        for key in margins:
+            scaled = _with_tokens(margins[key], key, _expected(cells, margins))
+            scaled = scaled.withColumns({"log_factor": F.col("log_factor") + step, "step": step}).drop("tokens")
+            folder = working_folder(cells.sparkSession, "factors")
+            scaled.write.parquet((folder / "rows").path)
+            scaled = (folder / "rows").read(scaled.schema)
+            if key in folders:
+                folders[key].remove()
+            margins[key], folders[key] = scaled.drop("step"), folder
+            largest_step = max(largest_step, scaled.agg(F.max(F.abs("step"))).first()[0])
+        if largest_step < _TOLERANCE:
+            break
+    return margins
+
+
+def _fit_in_memory(cells: DataFrame, margins: _Margins) -> _Margins:
+    """The same steps on arrays. Only the cells are collected, each with the goals of its classes."""
+    for key, classes in margins.items():
+        cells = look_up(cells, classes.select(key, F.col("goal").alias(f"{key}_goal")), key)
+    table = cells.toArrow().sort_by([(key, "ascending") for key in margins])
+    tokens, names, members, goals = table["tokens"].to_numpy(), {}, {}, {}
+    for key in margins:
+        names[key] = table[key].unique()
+        members[key] = pc.index_in(table[key], names[key]).to_numpy()
+        goals[key] = np.zeros(len(names[key]))
+        goals[key][members[key]] = table[f"{key}_goal"].to_numpy()
+    factors = {key: np.where(goal > 0, 0.0, -np.inf) for key, goal in goals.items()}
 
     for _ in range(_MAX_SWEEPS):
         largest_step = 0.0
-        for at, goal in enumerate(goals):
-            now = expected(at)
+        for key, goal in goals.items():
+            log_weight = sum(factors[other][members[other]] for other in margins)
+            now = np.bincount(members[key], tokens * np.exp(np.minimum(log_weight, 0)), len(goal))
             step = np.log(np.divide(goal, now, out=np.ones(len(goal)), where=now > 0))
-            factors[at] += step
-            largest_step = max(largest_step, np.abs(step).max())
+            factors[key] += step
+            largest_step = max(largest_step, np.abs(step).max(initial=0))
         if largest_step < _TOLERANCE:
             break
-    size = expected(0).sum() or 1
-    miss = max(np.abs(expected(at) / size - want).max() for at, want in enumerate(wanted))
-    return Mixture(targets, {name: factor.tolist() for name, factor in zip(targets, factors, strict=True)}, float(miss))
 
+    fitted = {}
+    for key, classes in margins.items():
+        found = cells.sparkSession.createDataFrame(pa.table({key: names[key], "found": factors[key]}))
+        classes = look_up(classes, found, key, "left").withColumn("log_factor", F.coalesce("found", "log_factor"))
+        fitted[key] = materialize(classes.drop("found"), "factors")
+    return fitted
 
-def _check(targets: Targets, share: float) -> None:
-    if not targets or not 0 < share <= 1:
-        raise ValueError("give targets for at least one column, and a share above 0 and at most 1")
-    if math.prod(len(shares) + 1 for shares in targets.values()) > MAX_CELLS:
-        raise ValueError(f"the targets name more than {MAX_CELLS} combinations of classes")
-    for column, shares in targets.items():
-        if min(shares.values(), default=0) < 0 or round(sum(shares.values()), 9) > 1:
-            raise ValueError(f"the targets of {column} must not be negative or add up to more than 1")
-
-
-def _affordable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Split ``budget`` by ``shares``, giving no class more than its supply."""
-    goal, growing = np.zeros(len(shares)), (shares > 0) & (supply > 0)
-    while growing.any():
-        goal[growing] = shares[growing] / shares[growing].sum() * (budget - goal[~growing].sum())
-        exhausted = goal > supply
-        if not exhausted.any():
-            break
-        goal, growing = np.minimum(goal, supply), growing & ~exhausted
-    return goal
+
+def _expected(cells: DataFrame, margins: _Margins) -> DataFrame:
+    """The cells with the ``tokens`` that a sample by the present factors is expected to hold."""
+    for key, classes in margins.items():
+        cells = look_up(cells, classes.select(key, F.col("log_factor").alias(f"{key}_log_factor")), key)
+    probability = _probability(sum(F.col(f"{key}_log_factor") for key in margins))
+    return cells.select(*margins, (F.col("tokens") * probability).alias("tokens"))
+
+
+def _with_tokens(classes: DataFrame, key: str, cells: DataFrame) -> DataFrame:
+    totals = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
+    return classes.join(totals, key, "left").fillna(0, "tokens")
+
+
+def _probability(log_weight: Column) -> Column:
+    return F.exp(F.least(log_weight, F.lit(0.0)))
+
+
+def _sum(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0))
 
 
 def _tokens() -> Column:
     return F.greatest("n_tokens", F.lit(0))
 
 
-def _class_of(column: str, targets: Targets) -> Column:
-    """The position of a row's value among its column's targets, from 1, or 0 if they do not name it."""
-    named = list(targets[column])
-    position = F.array_position(F.lit(named).cast("array<string>"), F.col(column).cast("string"))
-    return F.coalesce(position, F.lit(named.index(None) + 1 if None in named else 0)).cast("int")
+def _class_of(column: str) -> Column:
+    """A join key for a column's value. It is never null, and no text gives the key of null or of the other values."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))

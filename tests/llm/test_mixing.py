@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from stationflow.llm import plans
 from stationflow.llm.mixing import describe, rake, tempered_targets
 from tests.llm.corpus import DOCUMENTS
 
@@ -61,6 +63,39 @@ def test_tempered_targets_pool_the_small_values(spark):
     assert tempered_targets(rows, {"s": 0.5}, named=2)["s"] == pytest.approx({"a": 3 / 6, None: 2 / 6})
 
 
+def test_a_thousand_equal_sources_are_sampled_alike(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id as doc_id", "'a b' as text", "'en' as lang", "string(id) as source")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    result = plans.source_mix(spark, str(tmp_path)).collect()
+    assert [row.probability for row in result] == pytest.approx([0.5] * 1000)
+    mixed = corpus_pipeline.mix_sources(spark, rows, str(tmp_path)).collect()
+    assert {row.doc_id for row in mixed} == {row.doc_id for row in result if row.sampled}
+
+
+def test_raking_in_tables_meets_every_marginal_as_in_memory(spark):
+    rows = spark.range(3000).selectExpr(
+        "id as doc_id", "nullif(id % 300, 0) as source", "id % 7 < 3 as lang", "100 + id % 300 as n_tokens"
+    )
+    targets = tempered_targets(rows, {"lang": 0.5, "source": 0.5})
+    in_memory, in_tables = rake(rows, targets, 0.3).sample(rows), rake(rows, targets, 0.3, local_cells=0).sample(rows)
+    for column in targets:
+        sizes = tokens_by(rows, column, 1)
+        scale = 0.3 * sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+        goals = {value: scale * size**0.5 for value, size in sizes.items()}
+        assert tokens_by(in_tables, column, F.col("probability")) == pytest.approx(goals)
+    first, second = (dict(sample.select("doc_id", "probability").collect()) for sample in (in_memory, in_tables))
+    assert first == pytest.approx(second, rel=1e-9)
+
+
+@pytest.mark.parametrize("local_cells", [0, 10])
+def test_small_absent_and_unnamed_classes(spark, local_cells):
+    sizes = [(1, "null", 10), (2, None, 100), (3, "others", 45), (4, "x", 45), (5, "empty", 0)]
+    rows = spark.createDataFrame(sizes, "doc_id long, s string, n_tokens long")
+    mixture = rake(rows, {"s": {"null": 0.5, None: 0.2, "empty": 0.1, "absent": 0.1}}, 0.5, local_cells)
+    chances = dict(mixture.sample(rows).select("s", "probability").collect())
+    assert chances == pytest.approx({"null": 1, None: 0.6, "others": 1 / 3, "x": 1 / 3, "empty": 0})
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "Weather report weather"), (4, "weather " * 200_000)]
     docs = describe(spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'x' as topic", "1 as summary"))
