@@ -3,7 +3,8 @@
 A hash deals a line's shingles into ``rows`` parts, as in one-permutation MinHash (Li, Owen and Zhang, 2012). A band is
 the least shingle of every part under one permutation. So a shingle is permuted once per band and not once per sample,
 and lines of similarity J agree on a band with probability about J ** rows. With the defaults, a pair is missed about 2
-times in 1,000 at a similarity of exactly 0.8, and 1 time in 10,000 at 0.85.
+times in 1,000 at a similarity of exactly 0.8, and 1 time in 10,000 at 0.85. Lines that start or end alike are compared
+whatever their bands, so a near copy is left to that chance only if it differs at both ends.
 """
 
 import operator
@@ -24,6 +25,8 @@ _ODD_SPACES = "\t\x0b\f\r"
 # Shingles are cut from UTF-32, where finding the nth character takes no search.
 _CHAR_BYTES = 4
 _BITMAP_WORDS = 32
+# About five words, which unrelated lines seldom start or end with alike.
+_END_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,11 @@ class FuzzyLines:
 
     Lines end at line feeds, and are compared in lower case with ASCII white space trimmed and collapsed. They are
     padded at both ends, so that every character is in equally many shingles and "Chapter 1" is no copy of "Chapter 12".
-    Much shorter shingles are shared by unrelated lines, whose chance meetings grow with the square of the corpus.
+    Longer shingles lose near copies, since an edit changes more of them. Shorter ones cost time: unrelated lines share
+    them, and their chance meetings grow with the square of the corpus.
     """
 
-    shingle_chars: int = 7
+    shingle_chars: int = 5
     percent: int = 80
     bands: int = 16
     rows: int = 5
@@ -85,8 +89,10 @@ class FuzzyLines:
             .select("high", "low", "first.*", "line")
         )
         rank = F.struct(F.struct(*texts.select("document.*").columns).alias("document"), "position").alias("rank")
-        items = self.buckets(distinct).select(F.monotonically_increasing_id().alias("node"), rank, "buckets")
-        items = materialize(items, "signatures")
+        head, tail = (F.xxhash64(end("line", F.lit(_END_CHARS))) for end in (F.left, F.right))
+        signed = self.buckets(distinct.withColumns({"head": head, "tail": F.bitwise_not(tail)}))
+        buckets = F.concat("buckets", F.array("head", "tail")).alias("buckets")
+        items = materialize(signed.select(F.monotonically_increasing_id().alias("node"), rank, buckets), "signatures")
 
         tokens = self._shingle_set("line", F.xxhash64)
         leaders = group_leaders(items, partial(self._contents, texts), tokens, self._verify, self.percent, self.crowd)

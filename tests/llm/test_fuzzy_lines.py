@@ -1,32 +1,51 @@
 import random
 
+import pytest
+
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_similar, prose
 
 
-def shingles(line: str) -> set:
-    padded = "\n" * 6 + " ".join(line.lower().split()) + "\n" * 6
-    return {padded[at : at + 7] for at in range(len(padded) - 6)}
+def shingles(line: str, width: int) -> set:
+    padding = "\n" * (width - 1)
+    padded = padding + " ".join(line.lower().split()) + padding
+    return {padded[at : at + width] for at in range(len(padded) - width + 1)}
+
+
+def similarity(a: str, b: str, width: int) -> float:
+    return len(shingles(a, width) & shingles(b, width)) / len(shingles(a, width) | shingles(b, width))
+
+
+def test_a_line_with_one_word_changed_is_a_near_copy(spark):
+    # A sentence made up for the test.
+    line = "heavy showers will cross the northern hills before dawn and clear by late morning"
+    variant = line.replace("hills", "coast")
+    assert similarity(line, variant, 7) < 0.8 <= similarity(line, variant, 5)
+    docs = spark.createDataFrame([(1, line), (2, variant)], DOCUMENTS)
+    assert sorted(FuzzyLines().deduplicate(docs).collect()) == [(1, line, 1, []), (2, "", 0, [0])]
 
 
-def test_matches_comparing_all_lines(spark):
+@pytest.mark.parametrize("width", [5, 7])
+def test_matches_comparing_all_lines(spark, width):
     lines = [edited(prose(-1, 40), n, n % 6) for n in range(120)]
     lines += [edited(prose(n // 3 + 10, 30), n, n % 3) for n in range(90)]
     lines += ["Chapter 1", "Chapter 12", " CHAPTER\t 1\r", "😀" * 30, "😀" * 31, *["a stock phrase"] * 85]
     random.Random(0).shuffle(lines)
-    first = least_similar(dict(enumerate(map(shingles, lines))))
+    first = least_similar({at: shingles(line, width) for at, line in enumerate(lines)})
 
     docs = [(n, "\n".join(lines[n : n + 5])) for n in range(0, len(lines), 5)]
     kept = {n: [lines[at] for at in range(n, n + 5) if first[at] == at] for n, _ in docs}
     expected = [(n, "\n".join(kept[n]), len(kept[n]), [at for at in range(5) if first[n + at] < n + at]) for n in kept]
-    assert sorted(FuzzyLines().deduplicate(spark.createDataFrame(docs, DOCUMENTS)).collect()) == expected
+    assert sorted(FuzzyLines(width).deduplicate(spark.createDataFrame(docs, DOCUMENTS)).collect()) == expected
 
 
-def test_bands_find_pairs_just_over_the_threshold(spark):
-    pairs = [(prose(n, 20 + n % 60), edited(prose(n, 20 + n % 60), n, (20 + n % 60) // 18)) for n in range(3000)]
-    pairs = [(a, b) for a, b in pairs if 0.8 <= len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) < 0.83]
+@pytest.mark.parametrize("width, words_per_edit", [(5, 14), (7, 18)])
+def test_bands_find_pairs_just_over_the_threshold(spark, width, words_per_edit):
+    texts = [prose(n, 20 + n % 60) for n in range(3000)]
+    pairs = [(text, edited(text, n, (20 + n % 60) // words_per_edit)) for n, text in enumerate(texts)]
+    pairs = [(a, b) for a, b in pairs if 0.8 <= similarity(a, b, width) < 0.83]
     lines = spark.createDataFrame([(n, side, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)])
-    rows = sorted(FuzzyLines().buckets(lines.toDF("pair", "side", "line")).collect())
+    rows = sorted(FuzzyLines(width).buckets(lines.toDF("pair", "side", "line")).collect())
     missed = sum(set(a.buckets).isdisjoint(b.buckets) for a, b in zip(rows[::2], rows[1::2], strict=True))
     assert len(pairs) > 500
     assert missed <= 0.005 * len(pairs)
