@@ -32,8 +32,10 @@ OVERLAP_CHARS = 256
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 # A cut can falsify boundaries only this close to it: the length of the longest contraction in the pattern.
 _REACH_OF_A_CUT = 3
-# The pattern engine of tiktoken runs out of stack on some hundred thousand white space characters in a row.
-_LONGEST_SAFE_PIECE = 100_000
+# The pattern engine of tiktoken runs out of stack on some hundred thousand white space characters in a row. This is the
+# pre-token that the split pattern makes of a run of that kind.
+_LONG_BLANK = 10_000
+_BLANK_PRE_TOKEN = regex.compile(rf"(?<!\p{{WSpace}})(\p{{WSpace}}{{{_LONG_BLANK},}})(?!\P{{WSpace}})")
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, piece: str) -> np.ndarray:
-        if len(piece) <= _LONGEST_SAFE_PIECE:
-            return self._splitting.encode_to_numpy(piece, disallowed_special=()).view(np.int32)
-        ids = (token for part in _PRE_TOKEN.findall(piece) for token in self._merging.encode_ordinary(part))
-        return np.fromiter(ids, np.int32)
+        """The ids of a text. Only very long blanks are split off here; all other splitting is tiktoken's own."""
+        if len(piece) < _LONG_BLANK:
+            return _ids_of(piece, self._splitting)
+        parts = enumerate(_BLANK_PRE_TOKEN.split(piece))
+        return np.concatenate([_ids_of(part, self._merging if at % 2 else self._splitting) for at, part in parts])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
@@ -156,6 +159,10 @@ class Tokenizer:
         return per_value(lambda text: vocabulary.value.encode(text), "array<int>", piece)
 
 
+def _ids_of(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    return encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+
+
 def _boundary_finder(size: int, overlap: int):
     def boundaries(chunk: str) -> tuple[list[int], list[int]]:
         """Where pre-tokens end in the chunk's overlap with the one before and the one after, from each one's start."""

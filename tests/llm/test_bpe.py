@@ -37,6 +37,15 @@ def test_prose_is_cut_once_per_chunk_and_a_giant_word_never(spark, vocabulary):
     assert dict(pieces.groupBy("document.doc_id").count().collect()) == {1: 10, 2: 1}
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["ab" * 60_000 + "\u0558's", *(f"a{gap * 20_000}{end}" for gap in (" ", "\n\xa0") for end in ("", "b", " \x1c"))],
+    ids=range(7),
+)
+def test_a_long_piece_is_split_exactly_like_a_short_one(vocabulary, whole, text):
+    assert vocabulary.encode(text).tolist() == whole.encode_ordinary(text)
+
+
 def test_odd_rows(spark, vocabulary, whole):
     long = prose(2, 20_000)
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (3, long + "!"), (4, " " * 1_100_000 + "x")]
