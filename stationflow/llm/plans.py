@@ -3,7 +3,7 @@
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import hash_index, mixing, passages, quality, token_counts
@@ -11,6 +11,9 @@ from stationflow.llm.bpe import Tokenizer, Vocabulary
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from stationflow.llm.near_duplicates import NearDuplicates
 from stationflow.llm.runtime import per_batch
+from stationflow.llm.secret_scan import RANDOM, SHAPES, SecretScanner
+from stationflow.llm.spelling import SpellingVariants, letter_runs
+from stationflow.llm.vector_codes import ProductQuantizer, with_group_error
 from stationflow.sources.workspace import materialize
 
 # Sources and topics are evened out more than languages, in a sample of half the tokens.
@@ -84,6 +87,45 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.length_histogram(read(spark, data_dir), Tokenizer(spark, Vocabulary.load()))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word with the far more frequent word that it is one edit away from, and where that chain ends."""
+    variants = SpellingVariants()
+    return variants.group(letter_runs(read(spark, data_dir), variants.min_length))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, with what that loses for the vector and for all vectors of its label."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = ProductQuantizer().fit(vectors)
+    codes = materialize(codebooks.encode(vectors).drop("embedding"), "codes")
+    return with_group_error(codes, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts by kind and a digest of the findings of well-known shape."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    scanned = SecretScanner().scan(read(spark, data_dir).select("doc_id", "text"), Vocabulary.load())
+    return scanned.select(
+        "doc_id",
+        *map(counted, SHAPES),
+        F.sha2(listed(F.filter("secrets", lambda found: found["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(RANDOM),
+    )
+
+
 def _ids_sha256(token_ids: pa.ListArray) -> pa.Array:
     """The SHA-256 of each row's ids, written as little-endian unsigned 32-bit integers."""
     ids, edges = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_pylist()

@@ -1,6 +1,7 @@
 """What the corpus operators share: Python batches, working tables, and carrying a caller's columns along."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import pyarrow as pa
@@ -43,6 +44,12 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower A to Z and no other letter. Spark's own ``lower`` is much faster, and does the same to ASCII text."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes, none for null. In Python, ``bytes.split()`` cuts them at ASCII white space and nowhere else."""
     return or_empty(text).cast("binary")

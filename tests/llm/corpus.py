@@ -39,3 +39,23 @@ def least_similar(sets: Mapping[Hashable, set], percent: int = 80) -> dict:
 
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) - len(short) == 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def variants_by_all_pairs(counts: Mapping[str, int], min_length=7, min_count=2, ratio=10) -> list[tuple]:
+    """``word, form, root, n, n_near, form_n`` for words with these counts."""
+    words = [word for word, n in counts.items() if len(word) >= min_length and n >= min_count]
+    near = {word: [other for other in words if one_edit_apart(word, other)] for word in words}
+    best = {word: min(near[word], key=lambda other: (-counts[other], other)) for word in words if near[word]}
+    forms = {word: other for word, other in best.items() if counts[other] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), counts[w], len(near[w]), counts.get(forms.get(w))) for w in words]
