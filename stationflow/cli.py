@@ -123,10 +123,9 @@ def run_expire(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files of days and months that ended before --as-of, and list what may then be reclaimed."""
-    tables = Warehouse(spark, options.warehouse).dated_tables()
-    for table in tables:
-        retention.compact(table, options.as_of)
-    print(*(path for table in tables for path in table.superseded()), sep="\n")
+    warehouse = Warehouse(spark, options.warehouse)
+    retention.compact_warehouse(warehouse, options.as_of)
+    print(*(path for table in warehouse.dated_tables() for path in table.superseded()), sep="\n")
 
 
 def run_service(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,11 +144,12 @@ def run_service(spark: SparkSession, options: argparse.Namespace) -> None:
         options.transport,
         settings,
     )
-    inbox, consumed = Folder(spark, options.feed), options.consumed and Folder(spark, options.consumed)
+    inbox = Folder(spark, options.feed)
+    intake = {"consumed": options.consumed and Folder(spark, options.consumed), "batch_bytes": options.batch_bytes}
     if options.format == "text":
-        lines = CaptureFeed(inbox, consumed=consumed, ledger=warehouse.capture_files)
+        lines = CaptureFeed(inbox, ledger=warehouse.capture_files, **intake)
     else:
-        lines = Feed(inbox, schemas.RECEIVER_LINES, file_format=options.format, consumed=consumed)
+        lines = Feed(inbox, schemas.RECEIVER_LINES, file_format=options.format, **intake)
     service.start(lines, Folder(spark, options.checkpoint), options.every).awaitTermination()
 
 
@@ -239,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = "--warehouse --central --properties --receivers --accounts --transport --connections --interval --models"
     live = command("service", run_service, f"{shared} --format")
     live.add_argument("--feed", required=True, help="folder in which the lines arrive")
-    live.add_argument("--consumed", help="folder to which processed loads are moved, to keep the feed short")
+    live.add_argument("--consumed", help="folder to which processed files are moved, to keep the feed short")
+    live.add_argument("--batch-bytes", type=int, help="most input that one batch takes (default: 64 MB per core)")
     live.add_argument("--checkpoint", required=True, help="shared folder from which the service resumes")
     live.add_argument("--lateness", type=span, default=LATENESS, help="how long a tick stays open (default: 10m)")
     live.add_argument("--every", type=span, help="time between batches; without it, catch up and stop")

@@ -34,8 +34,8 @@ def upsert_summaries(
 ) -> DataFrame:
     """Lay recomputed summaries over the archive, so that late readings correct stale rows.
 
-    Only the months that they fall in are read and rewritten. ``settle_repeats`` also scans the keys of all others, to
-    rewrite those that repeat one. Returns the whole archive with each row's ``outcome`` and ``previous_id``.
+    Only the months that they fall in are read and overwritten. ``settle_repeats`` also scans the keys of all others, to
+    include those that repeat one. Returns the whole archive with each row's ``outcome`` and ``previous_id``.
     """
     summaries = materialize(summarize(readings, interval), "summaries")
     touched = summaries.select("ts")
@@ -43,11 +43,13 @@ def upsert_summaries(
         touched = touched.union(archive.read().groupBy(SUMMARY_KEY).count().where("count > 1").select("ts"))
     months = {row[0] for row in touched.select(archive.period.of_row().cast("string")).distinct().collect()}
 
-    merged = materialize(merge_summaries(archive.read_periods(lambda month: month in months), summaries), "merged")
-    is_new = F.col("weatherreport_id").isNull()
-    numbered = merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), archive.last_id()))
-    archive.rewrite(lambda month: month in months, lambda _: numbered)
+    def corrected(stored: DataFrame) -> DataFrame:
+        return merge_summaries(stored, summaries).where(F.col("weatherreport_id").isNotNull())
 
+    before = archive.overwrite(lambda month: month in months, corrected)
+    archive.append(with_new_ids(summaries.join(before, SUMMARY_KEY, "left_anti"), archive.last_id()))
+
+    merged = merge_summaries(before, summaries)
     others = archive.read_periods(lambda month: month not in months).withColumn("outcome", F.lit("kept"))
     return merged.union(others.select(*merged.columns)).withColumnRenamed("weatherreport_id", "previous_id")
 

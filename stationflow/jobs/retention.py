@@ -1,5 +1,6 @@
 """The nightly purge of the reading store, and the compaction of closed periods."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import Literal
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import MICROSECOND, as_utc, instant, midnight_of
+from stationflow.operators.rain import last_counters
 from stationflow.sources.table import Table
-from stationflow.sources.warehouse import ReadingStore
+from stationflow.sources.warehouse import ReadingStore, Warehouse
 
 Keep = timedelta | Literal["day"]
 
@@ -25,24 +27,39 @@ def retention_cutoff(as_of: datetime, keep: Keep) -> datetime:
 def expire(table: Table, cutoff: datetime) -> DataFrame:
     """Take the rows before ``cutoff`` out of a table that is partitioned by day, and return them.
 
-    Earlier days are retired unread, later ones are not touched, and only the day of the cutoff may be rewritten. So
-    this can run beside the table's writer. ``table.superseded()`` then lists what the storage's own clean-up may
+    Earlier days are retired unread, later ones are not touched, and only the day of the cutoff may be overwritten.
+    So this can run beside the table's writer. ``table.superseded()`` then lists what the storage's own clean-up may
     reclaim.
     """
     last_day, is_expired = str(table.period.of(cutoff)), F.col(table.period.time_column) < instant(cutoff)
     expired = table.retire(lambda day: day < last_day)
     if cutoff == midnight_of(cutoff) or table.scan(midnight_of(cutoff), cutoff - MICROSECOND).isEmpty():
         return expired
-    split_day = table.rewrite(lambda day: day == last_day, lambda rows: rows.where(~is_expired))
+    split_day = table.overwrite(lambda day: day == last_day, lambda rows: rows.where(~is_expired))
     return expired.union(split_day.where(is_expired))
 
 
-def compact(table: Table, before: datetime) -> None:
-    """Merge the loads of each period that ended ``before`` an instant, so that old periods have few, large files."""
+def compact(table: Table, before: datetime, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Merge the loads of each period that ended ``before`` an instant, so that old periods have few, large files.
+
+    ``condense`` may leave out rows that no reader needs any more.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return condense(rows).withColumn(table.period.name, table.period.of_row()).hint("rebalance", table.period.name)
+
+    table.apply_staged()
     still_open = str(table.period.of(before))
     scattered = {period for period, loads in table.load_counts(lambda period: period < still_open).items() if loads > 1}
     if scattered:
-        table.rewrite(lambda period: period in scattered, lambda rows: rows.hint("rebalance", table.period.name))
+        table.overwrite(lambda period: period in scattered, merged)
+
+
+def compact_warehouse(warehouse: Warehouse, before: datetime) -> None:
+    """Compact every dated table. Of the rain counters, only each device's newest is needed."""
+    compact(warehouse.counters, before, last_counters)
+    for table in warehouse.dated_tables():
+        compact(table, before)
 
 
 def expire_readings(store: ReadingStore, as_of: datetime, keep: Keep = "day") -> DataFrame:

@@ -1,6 +1,7 @@
 """Delivering reports to the weather networks."""
 
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,25 +30,30 @@ def deliver(
     outcomes: Table,
     connections: int = 1,
     per_task: int = REQUESTS_PER_TASK,
-    retry_failures: bool = True,
+    load: str | None = None,
 ) -> Load:
     """Send the requests that ``outcomes`` does not show as acknowledged, and append one outcome for each.
 
     Requests go out in waves of ``per_task`` for each task, and a wave's outcomes are stored before the next one starts.
     Delivery is at least once: a lost task starts its share of a wave over, and a failed job repeats at most one wave.
-    Without ``retry_failures``, any recorded attempt is enough to skip a request.
+
+    A stream, which makes each request once, names its ``load``. Only the outcomes of that load are then read. Any
+    attempt among them is enough to skip a request, and all of them are returned.
     """
     spark = requests.sparkSession
-    if outcomes.exists():
-        recorded = outcomes.scan(*extent(requests))
-        requests = _without(requests, recorded.where("delivered") if retry_failures else recorded)
+    earlier = outcomes.loads_named(f"{load}-") if load else outcomes.no_load()
+    if not earlier.is_empty():
+        requests = _without(requests, earlier.read())
+    elif not load and outcomes.exists():
+        requests = _without(requests, outcomes.scan(*extent(requests)).where("delivered"))
     # Spread by the full key, so that no task gets a whole station or network.
     spread = requests.select(*REQUEST_KEY, *REQUEST_PARTS).repartition(parallelism(spark), *REQUEST_KEY)
     turn = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     waves = working_folder(spark, "requests") / "rows"
     spread.withColumn("wave", F.floor(turn / per_task)).write.partitionBy("wave").parquet(waves.path)
     pending = ((waves / name).read(spread.schema) for name in waves.children("wave="))
-    return outcomes.append_each(send_requests(wave, transport, connections) for wave in pending)
+    sent = (send_requests(wave, transport, connections) for wave in pending)
+    return sum((outcomes.append(wave, load and f"{load}-{uuid4().hex}") for wave in sent), earlier)
 
 
 def drain_outbox(

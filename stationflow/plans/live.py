@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.functions.times import EPOCH, MICROSECOND, tick_after
+from stationflow.functions.times import EPOCH, MICROSECOND, extent, instant, tick_after
 from stationflow.operators.joins import look_up
 from stationflow.operators.requests import Transport, dry_run
 from stationflow.plans.defaults import new_warehouse
@@ -17,9 +17,9 @@ from stationflow.sources.inputs import read_table
 from stationflow.sources.table import Table
 from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import working_folder
-from stationflow.streaming import archiving, conditions, ingest, operator_log, reports, totals, watchdog
+from stationflow.streaming import archiving, conditions, ingest, operator_log, rain, reports, totals, watchdog
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS, await_all
+from stationflow.streaming.running import LATENESS, MILLISECOND
 from stationflow.streaming.service import StationService
 
 LOADS = 2
@@ -78,19 +78,20 @@ def stream_rain_increments(spark: SparkSession, data_dir: str, loads: int = LOAD
     """Rain per punctual packet, worked out live in event order."""
     folder = working_folder(spark, "replay")
     feed = Feed(folder / "feed", schemas.PACKETS)
-    increments, late = Table(folder / "increments", ingest.INCREMENTS), Table(folder / "late", schemas.PACKETS)
+    increments, late = Table(folder / "increments", rain.INCREMENTS), Table(folder / "late", schemas.PACKETS)
     for _ in feed.replay(read_table(spark, data_dir, "packets"), loads):
-        ingest.stream_rain_increments(feed, increments, late, folder / "checkpoint").awaitTermination()
+        rain.stream_rain_increments(feed, increments, late, folder / "checkpoint").awaitTermination()
     return increments.read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The first copy to arrive of each live transmission."""
     folder = working_folder(spark, "replay")
-    feed, target = Feed(folder / "feed", schemas.PACKETS), folder / "first_copies"
+    feed = Feed(folder / "feed", schemas.PACKETS)
+    target, aside = Table(folder / "first_copies", ingest.FIRST_COPIES), Table(folder / "set_aside", schemas.PACKETS)
     for _ in feed.replay(read_table(spark, data_dir, "packets"), loads):
-        await_all(ingest.stream_drop_repeats(feed, target, folder / "set_aside", folder / "checkpoint"))
-    return target.read(ingest.FIRST_COPIES)
+        ingest.stream_drop_repeats(feed, target, aside, folder / "checkpoint").awaitTermination()
+    return target.read()
 
 
 def stream_interval_summary(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
@@ -119,8 +120,7 @@ def stream_network_reports(spark: SparkSession, data_dir: str, loads: int = LOAD
     warehouse, accounts = new_warehouse(spark), read_table(spark, data_dir, "network_accounts")
     feed = Feed(warehouse.folder / "feed", schemas.READINGS).select(*reports.REPORT_INPUTS)
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
-        query = reports.stream_network_reports(feed, accounts, warehouse.outbox, warehouse.folder / "checkpoint")
-        query.awaitTermination()
+        reports.stream_network_reports(feed, accounts, warehouse, warehouse.folder / "checkpoint").awaitTermination()
     return warehouse.outbox.read().select(
         "network",
         "device_id",
@@ -136,19 +136,21 @@ def stream_network_reports(spark: SparkSession, data_dir: str, loads: int = LOAD
 
 def stream_device_silence(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The live alerts for stations that fell silent for 15 minutes and that returned, up to the last arrival."""
-    folder = working_folder(spark, "replay")
+    folder, readings = working_folder(spark, "replay"), read_table(spark, data_dir, "readings")
     feed = Feed(folder / "feed", schemas.READINGS).select("device_id")
     alerts = Table(folder / "alerts", watchdog.silence_schema())
-    for _ in feed.replay(read_table(spark, data_dir, "readings"), loads, until=None):
+    _, end = extent(readings, feed.clock)
+    # Timers fire by the millisecond, so the clock has to finish the one in which the last reading arrived.
+    for _ in feed.replay(readings, loads, until=end + MILLISECOND):
         watchdog.stream_silence(feed, alerts, folder / "checkpoint").awaitTermination()
-    return alerts.read()
+    return alerts.read().where(F.col("alert_at") <= instant(end))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """The live table of each station's newest known values."""
     folder = working_folder(spark, "replay")
     feed = Feed(folder / "feed", schemas.READINGS).select("device_id", "ts", *conditions.LATEST_MEASURES)
-    latest = conditions.latest_conditions_table(folder / "latest")
+    latest = Table(folder / "latest", conditions.LATEST_CONDITIONS)
     for _ in feed.replay(read_table(spark, data_dir, "readings"), loads):
         conditions.stream_latest_conditions(feed, latest, folder / "checkpoint").awaitTermination()
     return latest.read()
@@ -161,6 +163,7 @@ def stream_delivery_timeouts(spark: SparkSession, data_dir: str, loads: int = LO
     log = Feed(folder / "log", schemas.DELIVERIES, "sent_at")
     queued = queue.replay(read_table(spark, data_dir, "queued_reports"), loads)
     logged = log.replay(read_table(spark, data_dir, "deliveries"), loads)
+    verdicts = Table(folder / "verdicts", watchdog.VERDICTS)
     for _ in zip(queued, logged):
-        watchdog.stream_delivery_timeouts(queue, log, folder / "verdicts", folder / "checkpoint").awaitTermination()
-    return (folder / "verdicts").read(watchdog.VERDICTS)
+        watchdog.stream_delivery_timeouts(queue, log, verdicts, folder / "checkpoint").awaitTermination()
+    return verdicts.read()

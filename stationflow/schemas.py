@@ -79,6 +79,9 @@ READINGS = columns(
 # The rain of readings that the live service stored before it was certain.
 BOOKED_RAIN = columns(("seq receiver_id", LONG), ("ts", TIMESTAMP), ("rainfall_mm", DOUBLE))
 
+# The rain that fell in the short interval up to own_tick. It became known in time for the ticks from first_tick on.
+WET_TICKS = columns(("device_id", LONG), ("own_tick first_tick", TIMESTAMP), ("rainfall_mm", DOUBLE))
+
 RAIN_COUNTERS = columns(
     ("device_id", LONG), ("ts", TIMESTAMP), ("seq", LONG), ("rainfall_mm_accumulated_since_boot", DOUBLE)
 )

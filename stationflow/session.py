@@ -9,8 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The state of a stream grows with the fleet, so it is kept off the heap and checkpointed by its changes. Timers need
+# this store too.
+_STATE_SETTINGS = {
+    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,9 +27,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The state of a stream grows with the fleet, so it is kept off the heap and checkpointed by its changes.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **_STATE_SETTINGS,
     # One batch of the live service generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every streaming query gets a class loader of its own, and generates all its code again.
@@ -53,16 +59,17 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def for_streams(spark: SparkSession) -> SparkSession:
-    """The session itself if its shuffle partitions were chosen, or else a copy with one partition per core.
+    """The session itself if it is set up for streams, or else a copy that is.
 
-    Each batch opens and commits a state store for every partition, and nothing coalesces those. Spark's default of 200
-    is thus far too many for a small cluster and too few for a large one.
+    The copy keeps state in RocksDB, and unless the shuffle partitions were chosen, has one per core. Each batch opens
+    and commits a state store for every partition, and nothing coalesces those. Spark's default of 200 is thus far too
+    many for a small cluster and too few for a large one.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if partitions and spark.conf.get(_STATE_STORE) == _ROCKSDB:
         return spark
+    own = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    for name, value in (own | _STATE_SETTINGS | {_SHUFFLE_PARTITIONS: partitions or parallelism(spark)}).items():
+        session.conf.set(name, value)
     return session

@@ -1,8 +1,8 @@
 """Folders on whatever Hadoop file system the cluster uses."""
 
+import time
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,13 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths of the descendants that match a glob."""
+        file_system, path = (self / pattern)._resolve()
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+        return sorted("/".join(found.split("/")[-depth:]) for found in paths)
+
     def create(self) -> "Folder":
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -51,14 +58,17 @@ class Folder:
         if not file_system.rename(path, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def move_once(self, target: "Folder") -> None:
-        """Like ``publish_as``, but it is no error if an earlier attempt or another process has got there first."""
-        try:
-            if self.exists():
-                self.publish_as(target)
-        except (OSError, Py4JJavaError):
-            if self.exists():
-                raise
+    def touch(self) -> "Folder":
+        """Date this file later than any that was touched before. File times count in milliseconds."""
+        time.sleep(0.001)
+        file_system, path = self._resolve()
+        file_system.setTimes(path, time.time_ns() // 10**6, -1)
+        return self
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getPath()
 
     def read(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)

@@ -2,17 +2,17 @@
 
 Layout: ``<folder>/version=N/[<period>=DATE/]load=NAME/part-*.parquet``. Spark writes every change to a staging folder,
 which is then renamed into place, just as it does for its own streaming checkpoints. A table has one writer at a time,
-except that old periods may be retired or rewritten beside it. Folders that drop out of a table are never deleted here.
+except that old periods may be retired or overwritten beside it. Folders that drop out of it are never deleted here.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -22,7 +22,7 @@ from stationflow.sources.workspace import fresh_folder
 
 _VERSION = "version="
 _LOAD = "load"
-_SWAP = "_swap"
+_STAGED = "_staged-"
 _RETIRED = "_retired-"
 
 
@@ -67,12 +67,13 @@ class Table:
     def read(self) -> DataFrame:
         """All rows, with the period column last if the table has one."""
         root = self._current()
-        return self._read(root, [root] if root.exists() else [])
+        return reduce(DataFrame.union, self._staged_rows().values(), self._read(root, [root] if root.exists() else []))
 
     def read_periods(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the periods whose ISO date is ``wanted``. The files of other periods are not even listed."""
         root = self._current()
-        return self._read(root, [root / name for name in self._period_folders(root, wanted)])
+        in_place = self._read(root, [root / name for name in self._period_folders(root, wanted)])
+        return reduce(DataFrame.union, self._staged_rows(wanted).values(), in_place)
 
     def scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows whose time lies from ``start`` to ``end``, both included. A missing bound is open."""
@@ -83,11 +84,12 @@ class Table:
         return rows.where(time <= instant(end)) if end else rows
 
     def append(self, rows: DataFrame, load: str | None = None) -> "Load":
-        """Add rows as one load. Giving a load a name makes it safe to repeat: what is already there is left alone."""
+        """Add rows as one load. Giving a load a name makes it safe to repeat: what is already there is left alone.
+
+        The rows are computed in any case, since a stream's state is committed only when its batch has been read.
+        """
         name, root = load or uuid4().hex, self._current()
         leaf = f"{_LOAD}={name}"
-        if not self.period and (root / leaf).exists():
-            return Load(self, root, [leaf])
         with self._staged(rows, name) as staged:
             if self.period:
                 parts = [f"{period}/{leaf}" for period in staged.children(f"{self.period.name}=")]
@@ -101,9 +103,14 @@ class Table:
                         (staged / part).publish_as(root / part)
         return Load(self, root, parts)
 
-    def append_each(self, pieces: Iterable[DataFrame]) -> "Load":
-        """Append one piece after the other, so that a failure leaves the earlier ones stored."""
-        return Load(self, self._current(), [part for rows in pieces for part in self.append(rows).parts])
+    def loads_named(self, prefix: str) -> "Load":
+        """All loads whose names start with ``prefix``, as one."""
+        root = self._current()
+        pattern = "/".join([*(f"{name}=*" for name in self._periods), f"{_LOAD}={prefix}*"])
+        return Load(self, root, root.matches(pattern))
+
+    def no_load(self) -> "Load":
+        return Load(self, self._current(), [])
 
     def replace(self, rows: DataFrame) -> OwnFolder:
         """Swap the whole table for ``rows``, which may be derived from it. Readers see the old or the new rows."""
@@ -120,28 +127,24 @@ class Table:
 
     def retire(self, wanted: Callable[[str], bool]) -> DataFrame:
         """Take whole periods out of the table without reading them, and return their rows."""
-        root, retired = self._current(), self.folder / f"{_RETIRED}{uuid4().hex}"
-        names = self._period_folders(root, wanted)
-        for name in names:
-            (root / name).publish_as(retired / name)
-        return self._read(retired, [retired] if names else [])
+        self.apply_staged()
+        return self._set_aside(wanted, self.folder / f"{_RETIRED}{uuid4().hex}")
 
-    def rewrite(self, wanted: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Swap the rows of some periods for ``change(rows)``, and return the old ones. Loads added meanwhile stay.
+    def overwrite(self, wanted: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of some periods by ``change(rows)``, and return the old ones. Loads added meanwhile stay.
 
-        One rename commits the new rows together with the list of the loads that they replace. Whoever opens the table
-        next carries out the swap, if this call does not get to it.
+        The periods are set aside as a staged copy, from which Spark's dynamic partition overwrite writes them back. A
+        period is read from that copy until it is back, so a stop at any point leaves it with its old or its new rows.
         """
-        root, load = self._current(), uuid4().hex
-        old = _loads(root, self._period_folders(root, wanted))
-        with self._staged(change(self._read(root, [root / part for part in old])), load) as staged:
-            for part in old:
-                (staged / "_replaces" / part).create()
-            (staged / f"{_RETIRED}{load}").create()
-            staged.publish_as(self.folder / _SWAP)
-        self._finish_swap(root)
-        retired = self.folder / f"{_RETIRED}{load}" / "old"
-        return self._read(retired, [retired] if old else [])
+        self.apply_staged()
+        load = uuid4().hex
+        retired = self._write_back(change(self._set_aside(wanted, (self.folder / f"{_STAGED}{load}").create())), load)
+        return self._read(retired, [retired])
+
+    def apply_staged(self) -> None:
+        """Write back, unchanged, the periods that an ``overwrite`` had staged and not yet written when it stopped."""
+        for load, rows in self._staged_rows().items():
+            self._write_back(rows, load)
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and retired rows. They may be reclaimed once no running job reads them."""
@@ -149,19 +152,32 @@ class Table:
         return [(self.folder / name).path for name in names]
 
     def _current(self) -> Folder:
-        root = self.folder / f"{_VERSION}{max(self.versions(), default=1)}"
-        if self.period:
-            self._finish_swap(root)
-        return root
-
-    def _finish_swap(self, root: Folder) -> None:
-        swap = self.folder / _SWAP
-        for retired in swap.children(_RETIRED):
-            for part in _loads(swap / "_replaces", (swap / "_replaces").children()):
-                (root / part).move_once(swap / "old" / part)
-            for part in _loads(swap, swap.children(f"{self.period.name}=")):
-                (swap / part).move_once(root / part)
-            swap.move_once(self.folder / retired)
+        return self.folder / f"{_VERSION}{max(self.versions(), default=1)}"
+
+    def _set_aside(self, wanted: Callable[[str], bool], aside: Folder) -> DataFrame:
+        root = self._current()
+        names = self._period_folders(root, wanted)
+        for name in names:
+            (root / name).publish_as(aside / name)
+        return self._read(aside, [aside] if names else [])
+
+    def _write_back(self, rows: DataFrame, load: str) -> Folder:
+        """The partitions of this load do not exist yet, so Spark finds nothing to delete. The old files are retired."""
+        writer = self._writer(rows, load).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._current().path)
+        retired = self.folder / f"{_RETIRED}{load}"
+        (self.folder / f"{_STAGED}{load}").publish_as(retired)
+        return retired
+
+    def _staged_rows(self, wanted: Callable[[str], bool] = lambda _: True) -> dict[str, DataFrame]:
+        """The staged periods that are not back in the table, by the load that they are to be written as."""
+
+        def missing(staged: Folder, load: str) -> DataFrame:
+            root, names = self._current(), self._period_folders(staged, wanted)
+            return self._read(staged, [staged / n for n in names if not (root / n / f"{_LOAD}={load}").exists()])
+
+        loads = (name.removeprefix(_STAGED) for name in (self.folder.children(_STAGED) if self.period else ()))
+        return {load: missing(self.folder / f"{_STAGED}{load}", load) for load in loads}
 
     def _period_folders(self, root: Folder, wanted: Callable[[str], bool]) -> list[str]:
         prefix = f"{self.period.name}="
@@ -175,42 +191,22 @@ class Table:
         reader = spark.read.schema(schema).option("basePath", root.path)
         return reader.parquet(*(part.path for part in parts)).drop(_LOAD)
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
+    def _writer(self, rows: DataFrame, load: str) -> DataFrameWriter:
         rows = rows.select(*self.schema.names).to(self.schema).withColumn(_LOAD, F.lit(load))
         if self.period:
             rows = rows.withColumn(self.period.name, self.period.of_row())
+        return rows.write.partitionBy(*self._periods, _LOAD)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
         staging = fresh_folder(self.folder, "_staging")
         try:
-            rows.write.partitionBy(*self._periods, _LOAD).parquet((staging / "rows").path)
+            self._writer(rows, load).parquet((staging / "rows").path)
             yield staging / "rows"
         finally:
             staging.remove()
 
 
-class KeyedTable(Table):
-    """One row per key, where a change costs only its own rows. ``newest`` picks the row that counts per key."""
-
-    # Changes are folded into a new version when there are this many, and a version outlives one successor for readers.
-    MAX_LOADS = 16
-
-    def __init__(self, folder: Folder, schema: StructType, newest: Callable[[DataFrame], DataFrame]):
-        super().__init__(folder, schema)
-        self._newest = newest
-        self._made_in_this_run: deque[OwnFolder] = deque()
-
-    def read(self) -> DataFrame:
-        return self._newest(super().read())
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Lay ``rows`` over those of their keys. Repeating this does no harm."""
-        self.append(rows)
-        if len(self._current().children(_LOAD)) > self.MAX_LOADS:
-            self._made_in_this_run.append(self.replace(self.read()))
-            if len(self._made_in_this_run) > 2:
-                self._made_in_this_run.popleft().remove()
-
-
 @dataclass(frozen=True)
 class Load:
     """What one append left in a table."""
@@ -219,13 +215,12 @@ class Load:
     root: Folder
     parts: list[str]
 
+    def __add__(self, other: "Load") -> "Load":
+        return Load(self.table, self.root, self.parts + other.parts)
+
     def is_empty(self) -> bool:
         return not self.parts
 
     def read(self) -> DataFrame:
         """The appended rows, as stored."""
         return self.table._read(self.root, [self.root / part for part in self.parts]).select(*self.table.schema.names)
-
-
-def _loads(root: Folder, periods: list[str]) -> list[str]:
-    return [f"{period}/{load}" for period in periods for load in (root / period).children(_LOAD)]

@@ -13,7 +13,7 @@ from stationflow.session import parallelism
 from stationflow.sources.archives import Archive, NarrowArchive, database_target, folder_target
 from stationflow.sources.database import DatabaseTable
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import BY_MONTH, KeyedTable, Load, Period, Table
+from stationflow.sources.table import BY_MONTH, Load, Period, Table
 
 # A collector numbers the lines of all receivers together, but bare text captures are numbered per receiver.
 ARRIVAL_KEY = ("receiver_id", "seq")
@@ -89,7 +89,8 @@ class Warehouse:
         self.registry_copy = Table(root / "cached_devices", schemas.DEVICES)
         self.readings = ReadingStore(root / "readings")
         self.booked_rain = Table(root / "booked_rain", schemas.BOOKED_RAIN, self.readings.period)
-        self.counters = KeyedTable(root / "rain_counters", schemas.RAIN_COUNTERS, last_counters)
+        self.wet_ticks = Table(root / "wet_ticks", schemas.WET_TICKS, Period("tick_date", "own_tick"))
+        self.counters = Table(root / "rain_counters", schemas.RAIN_COUNTERS, BY_MONTH)
         self.rejected_lines = ArrivalLog(root / "rejected_lines", schemas.REJECTED_LINES, by_arrival)
         self.anonymous_packets = ArrivalLog(root / "anonymous_packets", schemas.PACKETS, by_arrival)
         self.late_packets = Table(root / "late_packets", schemas.PACKETS, by_arrival)
@@ -139,14 +140,18 @@ class Warehouse:
     def last_counters(self) -> DataFrame:
         """Each device's newest stored rain counter.
 
-        The first call finds them in the readings. From then on ``note_counters`` keeps a small table of them current,
-        so that an ingest does not read all of history.
+        The first call finds them in the readings. From then on ``note_counters`` appends those of each load to a small
+        table, so that an ingest does not read all of history.
         """
         if self.readings.exists() and not self.counters.exists():
             self.counters.replace(last_counters(self.readings.read()))
-        return self.counters.read()
+        return last_counters(self.counters.read())
 
     def note_counters(self, readings: DataFrame) -> None:
         """Take stored readings into account in ``last_counters``. Repeating this does no harm."""
         if self.counters.exists():
-            self.counters.upsert(last_counters(readings))
+            self.counters.append(last_counters(readings))
+
+    def note_rain(self, wet_ticks: DataFrame, load: str) -> None:
+        """Add one batch's rain to ``wet_ticks``. Later batches read it again and again, so it gets few files."""
+        self.wet_ticks.append(wet_ticks.hint("rebalance", "own_tick"), load)

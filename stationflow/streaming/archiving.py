@@ -1,22 +1,71 @@
 """Keeping a registry and an archive, such as those of the central database, current from live packets."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after
+from stationflow import schemas
+from stationflow.functions.times import MICROSECOND, MINUTE, QUARTER_HOUR, extent, micros, shifted, tick_after
 from stationflow.jobs.ingest import identify
 from stationflow.operators.packets import STATION_MODELS, normalize_readings, station_packets
 from stationflow.operators.rain import COUNTER
-from stationflow.operators.summary import summarize
+from stationflow.operators.summary import MODULATION, enrich_summary, merge_measures, partial_measures
+from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
-from stationflow.sources.warehouse import Warehouse
+from stationflow.sources.warehouse import ARRIVAL_KEY, Warehouse
 from stationflow.sources.workspace import materialize
-from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.ingest import STREAM_ORDER, continue_rain, is_late
-from stationflow.streaming.running import LATENESS
+from stationflow.streaming.ingest import STREAM_ORDER
+from stationflow.streaming.rain import LiveCounters, is_late
+from stationflow.streaming.running import LATENESS, Chain, Outputs, start, start_together
+from stationflow.streaming.state import closing_at
+from stationflow.streaming.totals import with_interval_rain
+
+
+@dataclass(frozen=True)
+class LiveArchive:
+    """Summaries from a stream of punctual readings that have a rain counter, but no rain yet.
+
+    Open intervals wait in Spark's state as sums and counts, and only the counters wait row by row. All rain of an
+    interval is settled by the time that it closes, and is then read from the warehouse's ``wet_ticks``.
+    """
+
+    warehouse: Warehouse
+    interval: timedelta = QUARTER_HOUR
+    lateness: timedelta = LATENESS
+
+    def streams(self, readings: DataFrame) -> dict[str, DataFrame]:
+        """The outputs that the other methods need. Rows without a ``ts`` only move the clock."""
+        tick = tick_after("ts", self.interval)
+        intervals = closing_at(readings, shifted(tick, self.lateness))
+        partials = intervals.groupBy("device_id", tick.alias("ts"), MODULATION, "closes_at").agg(*partial_measures())
+        return self._counters().streams(readings) | {"intervals": partials}
+
+    def book_rain(self, outputs: Outputs) -> DataFrame:
+        """Note the rain of the readings that a batch has settled, and return it reading by reading."""
+        counters = self._counters()
+        booked = materialize(counters.increments(outputs), "booked")
+        tick = tick_after("ts", counters.slice_length)
+        wet = booked.where("rainfall_mm != 0").groupBy("device_id", tick.alias("own_tick"), tick.alias("first_tick"))
+        self.warehouse.note_rain(wet.agg(F.sum("rainfall_mm").alias("rainfall_mm")), outputs.load)
+        return booked
+
+    def archive(self, outputs: Outputs) -> DataFrame:
+        """After ``book_rain``, archive the intervals that a batch has closed, and return their unrounded measures."""
+        dry = merge_measures(outputs["intervals"])
+        measures = with_interval_rain(dry, self.warehouse.wet_ticks, self.interval, "rainfall_mm")
+        measures = materialize(measures, "measures")
+        self.warehouse.archive.add(enrich_summary(measures), load=outputs.load)
+        return measures
+
+    def _counters(self) -> LiveCounters:
+        """Slices divide both the archive's interval and those of the accounts, which are whole minutes."""
+        slice_length = gcd(micros(self.interval), micros(MINUTE)) * MICROSECOND
+        return LiveCounters("device_id", COUNTER, ARRIVAL_KEY, self.lateness, slice_length)
 
 
 def stream_archive(
@@ -27,19 +76,32 @@ def stream_archive(
     interval: timedelta = QUARTER_HOUR,
     lateness: timedelta = LATENESS,
     models: Sequence[str] = STATION_MODELS,
-) -> StreamingQuery:
+) -> Chain:
     """Register each new station at once, and archive each interval ``lateness`` after it ends, never to revise it.
 
     Packets that are later than that still register their station, and then go to ``warehouse.late_packets``.
     """
+    readings, live = Feed.relay(checkpoint / "readings", schemas.READINGS), LiveArchive(warehouse, interval, lateness)
+
+    def register(batch: DataFrame, load: str) -> None:
+        heard, late = station_packets(batch, models), is_late(lateness)
+        identified, (_, clock), _ = concurrently(
+            checkpoint.spark,
+            lambda: identify(heard, warehouse, STREAM_ORDER),
+            lambda: extent(batch, packets.clock),
+            lambda: warehouse.late_packets.append(heard.where(late), load),
+        )
+        readings.publish(normalize_readings(identified.where(~late)), clock, load)
 
-    def handle(batch: MicroBatch) -> None:
-        heard, late = station_packets(batch.rows, models), is_late(batch, lateness)
-        warehouse.late_packets.append(heard.where(late), batch.load)
-        readings = normalize_readings(identify(heard, warehouse, STREAM_ORDER).where(~late))
-        closed = batch.hold("open_intervals", readings, shifted(tick_after("ts", interval), lateness))
-        with_rain = materialize(continue_rain(batch, closed, ["device_id"], COUNTER), "readings")
-        warehouse.archive.add(summarize(with_rain, interval), load=batch.load)
+    def archive(outputs: Outputs) -> None:
+        if "settled" in outputs:
+            live.book_rain(outputs)
+        if "intervals" in outputs:
+            live.archive(outputs)
 
     warehouse.create_missing_tables()
-    return start_batches(packets, handle, checkpoint, every)
+    return Chain(
+        lambda: start(packets.stream(), register, checkpoint / "registering", every),
+        lambda: start_together(live.streams(readings.stream()), archive, checkpoint / "archiving", every),
+        every=every,
+    )

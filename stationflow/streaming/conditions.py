@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,11 +14,11 @@ from stationflow.operators.rain import COUNTER, newest_known
 from stationflow.operators.summary import MODULATION, enrich_summary, merge_measures, partial_measures
 from stationflow.session import concurrently
 from stationflow.sources.archives import Archive, NarrowArchive
-from stationflow.sources.folders import Folder
-from stationflow.sources.table import KeyedTable, Table
-from stationflow.sources.workspace import materialize, working_scope
+from stationflow.sources.folders import Folder, OwnFolder
+from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS, closing_at, load_name, start
+from stationflow.streaming.running import LATENESS, Outputs, start, start_split
+from stationflow.streaming.state import aggregate_or_set_aside
 
 LATEST_MEASURES = (*INTERVAL_MEANS, COUNTER, "device_battery_status")
 LATEST_CONDITIONS = StructType(
@@ -40,44 +40,34 @@ def stream_interval_summary(
 ) -> StreamingQuery:
     """Append each summary as its tick closes, never to revise it. Readings that come later go to a side table.
 
-    Open intervals wait in Spark's state as sums and counts. Late readings bypass that state in the same query.
+    Open intervals wait in Spark's state as sums and counts. One scan of a batch's files serves both tables.
     """
-    stream, missed = readings.stream(), _missed_its_tick(interval, lateness)
-    counting = stream.where(~missed).withColumn("ts", tick_after("ts", interval))
-    closed = (
-        closing_at(counting, shifted("ts", lateness), readings, stream)
-        .groupBy("device_id", "ts", MODULATION, "closes_at")
-        .agg(*partial_measures())
-        .drop("closes_at")
-    )
-    late = stream.where(missed).select(F.struct(*readings.schema.names).alias("late"))
-
-    def append(rows: DataFrame, number: int) -> None:
-        spark, is_late = rows.sparkSession, F.col("late").isNotNull()
-        load = load_name(spark, number)
-        with working_scope(spark):
-            rows = materialize(rows, "closed")
-            partials, missed_rows = rows.where(~is_late), rows.where(is_late).select("late.*")
-            # Most triggers close no tick, and an append has a fixed cost even without rows.
-            concurrently(
-                spark,
-                lambda: partials.isEmpty() or archive.add(enrich_summary(merge_measures(partials)), load=load),
-                lambda: missed_rows.isEmpty() or late_readings.append(missed_rows, load),
-            )
+    tick = tick_after("ts", interval)
+    deadline, keys = shifted(tick, lateness), ["device_id", tick.alias("ts"), MODULATION]
+    missed = F.col("received_at") >= deadline
+    intervals = aggregate_or_set_aside(readings.stream(), missed, deadline, keys, partial_measures())
 
-    return start(closed.unionByName(late, allowMissingColumns=True).writeStream.foreachBatch(append), checkpoint, every)
+    def append(outputs: Outputs) -> None:
+        def summaries() -> DataFrame:
+            return enrich_summary(merge_measures(outputs["closed"]))
 
+        concurrently(
+            checkpoint.spark,
+            lambda: "closed" in outputs and archive.add(summaries(), load=outputs.load),
+            lambda: "aside" in outputs and late_readings.append(outputs["aside"], outputs.load),
+        )
 
-def latest_conditions_table(folder: Folder) -> KeyedTable:
-    # A device's count only grows, so the row with the greatest is the newest, also when a batch is run again.
-    newest = F.max_by(F.struct(*LATEST_CONDITIONS.names), "n_readings").alias("newest")
-    return KeyedTable(folder, LATEST_CONDITIONS, lambda rows: rows.groupBy("device_id").agg(newest).select("newest.*"))
+    return start_split(intervals, append, checkpoint, every)
 
 
 def stream_latest_conditions(
-    readings: Feed, table: KeyedTable, checkpoint: Folder, every: timedelta | None = None
+    readings: Feed, table: Table, checkpoint: Folder, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep one row per device with its newest known value of each measure. No reading is too late to count."""
+    """Keep one row per device with its newest known value of each measure. No reading is too late to count.
+
+    Spark's state has these rows, and each batch publishes them as the table's next version. Nearly every station is
+    heard in every batch, so writing only the changed rows would save little, and leave the merging to each reader.
+    """
     latest = (
         readings.stream()
         .where(readings.is_row())
@@ -88,9 +78,12 @@ def stream_latest_conditions(
             *(newest_known(name).alias(name) for name in LATEST_MEASURES),
         )
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return start(writer, checkpoint, every)
+    own_versions: list[OwnFolder] = []
 
+    def publish(rows: DataFrame, _: str) -> None:
+        own_versions.append(table.replace(rows))
+        # A version outlives one successor, for those who are reading it.
+        if len(own_versions) > 2:
+            own_versions.pop(0).remove()
 
-def _missed_its_tick(interval: timedelta, lateness: timedelta) -> Column:
-    return F.col("received_at") >= shifted(tick_after("ts", interval), lateness)
+    return start(latest, publish, checkpoint, every, mode="complete")

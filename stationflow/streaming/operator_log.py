@@ -1,8 +1,7 @@
 """The operator's live log: radios found, stations newly registered, and each receiver's progress."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
 from stationflow.jobs.ingest import admit_lines
-from stationflow.operators import ordered
 from stationflow.operators.alerts import is_milestone
-from stationflow.operators.joins import look_up
-from stationflow.operators.lines import radio_announcements
+from stationflow.operators.lines import PACKET_MARK, radio_announcements
 from stationflow.operators.packets import STATION_MODELS
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import materialize
-from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.ingest import STREAM_ORDER
-
-_LINE = ("seq", "receiver_id", "received_at")
+from stationflow.streaming.running import Chain, Outputs, start, start_together
+from stationflow.streaming.state import numbered_on, opening_counts
 
 
 def stream_operator_log(
@@ -33,52 +29,77 @@ def stream_operator_log(
     checkpoint: Folder,
     every: timedelta | None = None,
     models: Sequence[str] = STATION_MODELS,
-) -> StreamingQuery:
+) -> Chain:
     """Ingest arriving lines, and append what the operator should hear about them to ``warehouse.operator_log``."""
+    admitted = Feed.relay(checkpoint / "admitted", schemas.READINGS)
 
-    def handle(batch: MicroBatch) -> None:
-        admitted = admit(batch, receivers, warehouse, models)
-        concurrently(batch.rows.sparkSession, *storing_steps(batch, admitted, warehouse))
+    def count() -> StreamingQuery:
+        streams = progress_streams(admitted.stream())
+        return start_together(streams, lambda outputs: log_progress(outputs, warehouse), checkpoint / "counting", every)
 
-    return start_batches(lines, handle, checkpoint, every)
+    return Chain(
+        lambda: start_admitting(lines, admitted, receivers, warehouse, checkpoint / "admitting", every, models),
+        count,
+        every=every,
+    )
 
 
-def admit(batch: MicroBatch, receivers: DataFrame, warehouse: Warehouse, models: Sequence[str]) -> DataFrame:
-    """The batch's readings that no earlier batch had, and whether this batch has ``registered`` their device."""
-    warehouse.registry.create_if_missing()
-    before = batch.once("registry", warehouse.registry.read().agg(F.max("device_id").alias("last_id"))).first().last_id
-    arrived = admit_lines(batch.rows, receivers, warehouse, models, STREAM_ORDER)
-    registered = F.col("device_id") > (before or 0)
-    return batch.once("readings", warehouse.readings.unseen(arrived).withColumn("registered", registered))
+def start_admitting(
+    lines: Feed,
+    admitted: Feed,
+    receivers: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: Folder,
+    every: timedelta | None,
+    models: Sequence[str],
+) -> StreamingQuery:
+    """Store the readings of arriving lines, without rain, and log the radios found and the stations registered.
 
+    Each reading is handed on to ``admitted`` once. So is every line, as a row without a device: one with a ``seq``
+    shows that its receiver has delivered a packet of some kind, and any other is a heartbeat.
+    """
 
-def storing_steps(batch: MicroBatch, admitted: DataFrame, warehouse: Warehouse) -> list[Callable[[], object]]:
-    """The independent steps that store admitted readings, without rain, and log the batch's events."""
-    return [
-        lambda: warehouse.readings.append(admitted, batch.load),
-        lambda: warehouse.note_counters(admitted),
-        lambda: warehouse.operator_log.add(materialize(_events(batch, admitted), "events")),
-    ]
+    def log_newcomers(packets: DataFrame) -> None:
+        firsts = packets.groupBy("device_id").agg(F.min(F.struct(*STREAM_ORDER, "receiver_id")).alias("first"))
+        _log(warehouse, "registered", firsts.select("device_id", "first.*"))
 
+    def admit(batch: DataFrame, load: str) -> None:
+        arrived = lines.rows_of(batch)
+        readings, _ = concurrently(
+            checkpoint.spark,
+            lambda: admit_lines(arrived, receivers, warehouse, models, STREAM_ORDER, log_newcomers),
+            lambda: _log(warehouse, "radio_found", radio_announcements(arrived)),
+        )
+        unseen = materialize(warehouse.readings.unseen(readings), "unseen")
+        heard = arrived.withColumn("seq", F.when(F.col("line").contains(PACKET_MARK), F.col("seq"))).drop("line")
+        # Handed on first: once they are stored, another attempt at this batch would no longer find them new.
+        admitted.publish(unseen.unionByName(heard, allowMissingColumns=True), load=load)
+        warehouse.readings.append(unseen, load)
+        warehouse.note_counters(readings)
 
-def _events(batch: MicroBatch, readings: DataFrame) -> DataFrame:
-    def per_receiver(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("receiver_id").agg(F.sum("count").alias("count"))
+    warehouse.operator_log.create_if_missing()
+    return start(lines.stream(), admit, checkpoint, every)
 
-    saved = readings.groupBy("receiver_id").count()
-    batch.remember("saved", saved, per_receiver)
-    numbered = ordered.scan(readings.select(*_LINE, "device_id"), ["receiver_id"], STREAM_ORDER, n=ordered.row_number())
-    progress = (
-        look_up(numbered, per_receiver(batch.recall("saved", saved.schema)), "receiver_id", "left")
-        .withColumn("n_saved", F.col("n") + F.zeroifnull("count"))
-        .where(is_milestone(F.col("n_saved")))
-    )
-    newcomers = (
-        readings.where("registered")
-        .groupBy("device_id")
-        .agg(F.min(F.struct(*STREAM_ORDER, "receiver_id")).alias("first"))
-        .select("device_id", "first.*")
-    )
-    events = {"radio_found": radio_announcements(batch.rows), "registered": newcomers, "progress": progress}
-    named = (rows.withColumn("event", F.lit(event)).to(schemas.OPERATOR_LOG) for event, rows in events.items())
-    return reduce(DataFrame.union, named)
+
+def progress_streams(admitted: DataFrame) -> dict[str, DataFrame]:
+    """The outputs that ``log_progress`` needs. Spark's state has each receiver's number of readings."""
+    saved = admitted.where(F.col("device_id").isNotNull()).select(*STREAM_ORDER, "receiver_id", "device_id")
+    return {"saved": saved, "saved_before": opening_counts(saved, ["receiver_id"])}
+
+
+def log_progress(outputs: Outputs, warehouse: Warehouse) -> None:
+    """Log the readings of a batch with which their receiver reaches a milestone."""
+    if "saved" in outputs:
+        numbered = numbered_on(outputs["saved"], outputs["saved_before"], ["receiver_id"], STREAM_ORDER, "n_saved")
+        warehouse.operator_log.append(_events("progress", numbered.where(is_milestone(F.col("n_saved")))), outputs.load)
+
+
+def _log(warehouse: Warehouse, event: str, lines: DataFrame) -> None:
+    """Log an event for each of these lines, unless an earlier copy of the line has caused it already."""
+    events = materialize(_events(event, lines), "events")
+    if not events.isEmpty():
+        warehouse.operator_log.add(events)
+
+
+def _events(event: str, lines: DataFrame) -> DataFrame:
+    return lines.withColumn("event", F.lit(event)).to(schemas.OPERATOR_LOG)

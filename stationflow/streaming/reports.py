@@ -1,108 +1,112 @@
-"""Live network reports: one stream of readings fanned out to every account, each at its own interval."""
+"""Live network reports: one stream of readings fanned out to every account, each at its own interval.
+
+Two aggregations are chained. The first reduces readings to minutes, of which every interval is a whole number. Only
+those minutes are joined to the accounts' intervals, and the second sums them up in each interval's open tick.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.numeric import total
-from stationflow.functions.times import DAY, MINUTE, micros, shifted, tick_after
+from stationflow.functions.times import MINUTE, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
-from stationflow.operators.horizons import (
-    INTERVAL_MEANS,
-    RAIN_SPANS,
-    RECENT_WIND_SPAN,
-    averaged_values,
-    rain_terms,
-    rain_total,
-)
-from stationflow.operators.joins import look_up
+from stationflow.operators.horizons import INTERVAL_MEANS, RECENT_WIND_MEANS, RECENT_WIND_SPAN
 from stationflow.operators.reports import is_due_by_network, mixed_reports
 from stationflow.operators.requests import encode_requests
-from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
-from stationflow.streaming.batches import MicroBatch, start_batches
+from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS
-from stationflow.streaming.totals import due_changes, rain_by_tick
+from stationflow.streaming.rain import counting_only
+from stationflow.streaming.running import LATENESS, Outputs, start_together
+from stationflow.streaming.state import postponed
+from stationflow.streaming.totals import by_tick, with_interval_rain, with_trailing_rain
 
 REPORT_INPUTS = ("device_id", "ts", "rainfall_mm", *INTERVAL_MEANS)
-_SCHEDULE = ["device_id", "interval_minutes"]
+_SCHEDULE = ["device_id", "interval"]
 
 
 def stream_network_reports(
     readings: Feed,
     accounts: DataFrame,
-    outbox: Table,
+    warehouse: Warehouse,
     checkpoint: Folder,
     every: timedelta | None = None,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append every account's report and encoded request to the outbox, once, ``lateness`` after each due tick."""
-
-    def handle(batch: MicroBatch) -> None:
-        outbox.append(outbox_rows(due_conditions(batch, batch.rows, accounts, lateness), accounts), batch.load)
+    """Append every account's report and encoded request to the outbox, once, ``lateness`` after each due tick.
 
-    return start_batches(readings.select(*REPORT_INPUTS), handle, checkpoint, every)
+    The rain of the past year is kept in ``warehouse.wet_ticks``.
+    """
+    stream = readings.stream()
+    wet = by_tick(counting_only(stream, F.col("rainfall_mm") != 0), MINUTE, lateness)
 
+    def append(outputs: Outputs) -> None:
+        if "wet" in outputs:
+            warehouse.note_rain(outputs["wet"], outputs.load)
+        if "ticks" in outputs:
+            conditions = due_conditions(outputs["ticks"], warehouse.wet_ticks, accounts)
+            warehouse.outbox.append(outbox_rows(conditions, accounts), outputs.load)
 
-def outbox_rows(conditions: DataFrame, accounts: DataFrame) -> DataFrame:
-    reports = mixed_reports(conditions).withColumn("report_id", F.lit(None).cast("long"))
-    return encode_requests(reports, accounts, how="left")
+    streams = {
+        "wet": wet.agg(F.sum("rainfall_mm").alias("rainfall_mm")),
+        "ticks": closed_ticks(stream, accounts, lateness),
+    }
+    return start_together(streams, append, checkpoint, every)
 
 
-def due_conditions(batch: MicroBatch, readings: DataFrame, accounts: DataFrame, lateness: timedelta) -> DataFrame:
-    """The unrounded conditions for each account and due tick that this batch closes."""
-    accounts = enabled_accounts(accounts).select(*_SCHEDULE, "network", "digest_every")
-    # Every tick is a whole minute, so one set of totals by the minute serves all intervals.
-    wet_minutes = rain_by_tick(batch, readings.where(F.col("rainfall_mm") != 0), MINUTE, lateness)
-    leaves_at = {name: shifted("own_tick", span) for name, span in RAIN_SPANS.items()}
-    # The midnight tick still carries the day that it ends.
-    leaves_at["rain_today"] = shifted(tick_after(shifted("own_tick", -MINUTE), DAY), MINUTE)
-    ticks, changes = concurrently(
-        readings.sparkSession,
-        lambda: _closed_ticks(batch, readings, accounts.select(*_SCHEDULE).distinct(), lateness),
-        lambda: due_changes(batch, wet_minutes, rain_terms(leaves_at), lateness),
+def closed_ticks(readings: DataFrame, accounts: DataFrame, lateness: timedelta) -> DataFrame:
+    """From a stream of readings, the means of each device and ``interval`` at each tick ``ts``, as that closes."""
+    minutes = by_tick(readings, MINUTE, lateness).agg(
+        F.count("*").alias("n_readings"),
+        F.max("ts").alias("last_ts"),
+        *(F.sum(name).alias(name) for name in INTERVAL_MEANS),
+        *(F.count(name).alias(f"n_{name}") for name in INTERVAL_MEANS),
     )
-    in_time = Window.partitionBy("device_id").orderBy("ts")
-    return (
-        ticks.unionByName(changes.withColumnRenamed("at", "ts"), allowMissingColumns=True)
-        .withColumns({name: rain_total(name, lambda part: F.sum(part).over(in_time)) for name in leaves_at})
-        .join(accounts, _SCHEDULE)
-        .where(is_due_by_network())
-    )
-
-
-def _closed_ticks(batch: MicroBatch, readings: DataFrame, schedules: DataFrame, lateness: timedelta) -> DataFrame:
-    """Interval means of the ticks that close now. Open ticks wait as sums and counts."""
-    interval, tick = F.col("interval_minutes").cast("long") * micros(MINUTE), F.col("tick")
-    own = tick_after("ts", interval)
+    interval, tick = F.col("interval"), F.col("ts")
+    own = tick_after("last_ts", interval)
     # Only a one-minute interval is so short that a reading is still among the recent wind of the tick after its own.
     ticks = F.when(interval < micros(RECENT_WIND_SPAN), F.array(own, shifted(own, interval))).otherwise(F.array(own))
-    means = averaged_values(tick == own, F.col("ts") >= shifted(tick, -RECENT_WIND_SPAN))
-    partial = (
-        look_up(readings, schedules, "device_id")
-        .withColumn("tick", F.explode(ticks))
-        .where(batch.arrival() < shifted(tick, lateness))
-        .groupBy(*_SCHEDULE, "tick")
-        .agg(
-            F.count_if(tick == own).alias("n_readings"),
-            F.max("ts").alias("last_ts"),
-            F.sum(F.when(tick == own, F.col("rainfall_mm"))).alias("rain"),
-            *(F.sum(value).alias(f"sum_{name}") for name, value in means.items()),
-            *(F.count(value).alias(f"count_{name}") for name, value in means.items()),
-        )
+    fanned_out = (
+        minutes.join(_subscriptions(accounts).select(*_SCHEDULE).distinct(), "device_id")
+        .withColumn("ts", F.explode(ticks))
+        .where(F.col("first_tick") <= tick)
+        .withColumns({"is_own": tick == own, "is_recent": F.col("last_ts") >= shifted(tick, -RECENT_WIND_SPAN)})
     )
+
+    def summed(name: str, within: str = "is_own"):
+        return F.sum(F.when(F.col(within), F.col(name)))
+
+    means = {name: (name, "is_own") for name in INTERVAL_MEANS}
+    means |= {name: (source, "is_recent") for name, source in RECENT_WIND_MEANS.items()}
     return (
-        batch.hold("open_ticks", partial, shifted(tick, lateness))
-        .groupBy(*_SCHEDULE, tick.alias("ts"))
+        postponed(fanned_out, shifted(tick, lateness))
+        .groupBy(*_SCHEDULE, "ts", "closes_at")
         .agg(
-            F.sum("n_readings").alias("n_readings"),
+            summed("n_readings").alias("n_readings"),
             F.max("last_ts").alias("last_ts"),
-            *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in means),
-            total("rain").alias("rain_interval"),
+            *(F.try_divide(summed(of, on), summed(f"n_{of}", on)).alias(name) for name, (of, on) in means.items()),
         )
         .where(F.col("n_readings") > 0)
+        .drop("closes_at")
     )
+
+
+def due_conditions(ticks: DataFrame, wet_ticks: Table, accounts: DataFrame) -> DataFrame:
+    """From one batch of ``closed_ticks``, the unrounded conditions for each account that is owed a report."""
+    with_rain = with_interval_rain(ticks, wet_ticks, F.col("interval"), "rain_interval")
+    trailing = with_trailing_rain(ticks.select("device_id", "ts").distinct(), wet_ticks)
+    conditions = with_rain.join(trailing, ["device_id", "ts"]).join(_subscriptions(accounts), _SCHEDULE)
+    return conditions.where(is_due_by_network())
+
+
+def outbox_rows(conditions: DataFrame, accounts: DataFrame) -> DataFrame:
+    reports = mixed_reports(conditions).withColumn("report_id", F.lit(None).cast("long"))
+    return encode_requests(reports, accounts, how="left")
+
+
+def _subscriptions(accounts: DataFrame) -> DataFrame:
+    interval = F.col("interval_minutes").cast("long") * micros(MINUTE)
+    return enabled_accounts(accounts).select("device_id", interval.alias("interval"), "network", "digest_every")

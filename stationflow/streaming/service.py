@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow import schemas
 from stationflow.functions.numeric import round_doubles
-from stationflow.functions.times import QUARTER_HOUR, shifted, tick_after, utc_text
+from stationflow.functions.times import QUARTER_HOUR, utc_text
 from stationflow.jobs.upload import deliver
 from stationflow.operators import alerts
 from stationflow.operators.health import SILENCE_TIMEOUT
-from stationflow.operators.lines import PACKET_MARK
 from stationflow.operators.packets import STATION_MODELS
-from stationflow.operators.rain import COUNTER
 from stationflow.operators.requests import Transport, sendable
-from stationflow.operators.summary import SUMMARY_KEY, enrich_summary, interval_summary
+from stationflow.operators.summary import SUMMARY_KEY
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import BY_MONTH, Table
 from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import materialize
-from stationflow.streaming.batches import MicroBatch, start_batches
+from stationflow.streaming.archiving import LiveArchive
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.ingest import continue_rain, is_late, settles_at
-from stationflow.streaming.operator_log import admit, storing_steps
-from stationflow.streaming.reports import due_conditions, outbox_rows
-from stationflow.streaming.running import LATENESS
+from stationflow.streaming.operator_log import log_progress, progress_streams, start_admitting
+from stationflow.streaming.rain import counting_only, is_late
+from stationflow.streaming.reports import closed_ticks, due_conditions, outbox_rows
+from stationflow.streaming.running import LATENESS, Chain, Outputs, start_together
+from stationflow.streaming.state import numbered_on, opening_counts
 from stationflow.streaming.watchdog import silence_changes
 
 _DESTINATION = ["destination", "device_id"]
+# A summary or report, with what the journal and the digests say about it.
+_PRODUCED = schemas.columns(
+    ("network outcome", schemas.STRING),
+    ("device_id n_readings", schemas.LONG),
+    ("ts", schemas.TIMESTAMP),
+    ("digest_every", schemas.INT),
+    ("temperature_c humidity rain_interval rain_1h", schemas.DOUBLE),
+)
 
 
 @dataclass(frozen=True)
@@ -61,10 +68,14 @@ class Settings:
 
 @dataclass(frozen=True)
 class StationService:
-    """All stages run in one query, so they share one clock and one checkpoint.
+    """Three queries, of which each hands its rows on to the next.
 
-    Every reading is stored as it arrives. Its rain follows when it is certain, and ``Warehouse.scan_readings`` puts the
-    two together. A reading that is more than ``lateness`` late gets no rain, and counts in no summary or report.
+    1. *Admitting* parses lines, registers stations, and stores every reading as it arrives.
+    2. *Reporting* has all that waits for the clock under one watermark: rain, summaries, uploads and silent receivers.
+    3. *Digesting* counts each station's summaries and reports.
+
+    A reading's rain follows when it is certain, and ``Warehouse.scan_readings`` puts the two together. A reading that
+    is more than ``lateness`` late gets no rain, and counts in no summary or report.
     """
 
     warehouse: Warehouse
@@ -73,45 +84,66 @@ class StationService:
     transport: Transport
     settings: Settings = Settings()
 
-    def start(self, lines: Feed, checkpoint: Folder, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, lines: Feed, checkpoint: Folder, every: timedelta | None = None) -> Chain:
         """Create the tables that are missing, and start or resume the service."""
         if not callable(self.transport):
             raise TypeError("the transport must be callable")
         self.warehouse.create_missing_tables()
-        return start_batches(lines, self._handle, checkpoint, every)
-
-    def _handle(self, batch: MicroBatch) -> None:
-        spark = batch.rows.sparkSession
-        admitted, silences = concurrently(
-            spark,
-            lambda: admit(batch, self.receivers, self.warehouse, self.settings.models),
-            lambda: self._silences(batch),
-        )
-        readings, *_ = concurrently(
-            spark, lambda: self._book_rain(batch, admitted), *storing_steps(batch, admitted, self.warehouse)
-        )
-        summaries, (reports, failures), _ = concurrently(
-            spark,
-            lambda: self._archive(batch, readings),
-            lambda: self._upload(batch, readings),
-            lambda: self.warehouse.booked_rain.append(readings, batch.load),
+        admitted = Feed.relay(checkpoint / "admitted", schemas.READINGS)
+        produced = Feed.relay(checkpoint / "produced", _PRODUCED, clock="ts")
+        return Chain(
+            lambda: start_admitting(
+                lines, admitted, self.receivers, self.warehouse, checkpoint / "admitting", every, self.settings.models
+            ),
+            lambda: self._start_reporting(admitted, produced, checkpoint / "reporting", every),
+            lambda: self._start_digesting(produced, checkpoint / "digesting", every),
+            every=every,
         )
-        produced, troubles = summaries.unionByName(reports, allowMissingColumns=True), failures.union(silences)
-        concurrently(spark, lambda: self._journal(batch, produced), lambda: self._alert(batch, produced, troubles))
-
-    def _book_rain(self, batch: MicroBatch, admitted: DataFrame) -> DataFrame:
-        """The punctual readings whose rain is now certain, with that rain."""
-        lateness = self.settings.lateness
-        settled = batch.hold("readings", admitted.where(~is_late(batch, lateness)), settles_at(lateness))
-        booked = continue_rain(batch, settled, ["device_id"], COUNTER)
-        return materialize(booked.select(*schemas.READINGS.names), "readings")
-
-    def _archive(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
-        """Archive the intervals that close, and return their unrounded measures with the ``outcome``."""
-        interval = self.settings.archive_interval
-        closed = batch.hold("open_intervals", readings, shifted(tick_after("ts", interval), self.settings.lateness))
-        measures = materialize(interval_summary(closed, interval), "measures")
-        self.warehouse.archive.add(enrich_summary(measures), load=batch.load)
+
+    def _start_reporting(
+        self, admitted: Feed, produced: Feed, checkpoint: Folder, every: timedelta | None
+    ) -> StreamingQuery:
+        warehouse, settings, stream = self.warehouse, self.settings, admitted.stream()
+        live = LiveArchive(warehouse, settings.archive_interval, settings.lateness)
+        punctual = counting_only(stream, ~is_late(settings.lateness))
+        streams = live.streams(punctual) | progress_streams(stream)
+        streams["ticks"] = closed_ticks(punctual, self.accounts, settings.lateness)
+        streams["silences"] = silence_changes(stream, admitted.is_row(), "receiver_id", settings.silence_timeout)
+
+        def weather(outputs: Outputs) -> None:
+            booked = "settled" in outputs and live.book_rain(outputs)
+            *made, _ = concurrently(
+                checkpoint.spark,
+                lambda: "intervals" in outputs and self._with_outcome(live.archive(outputs)),
+                lambda: "ticks" in outputs and self._upload(outputs),
+                lambda: booked and warehouse.booked_rain.append(booked, outputs.load),
+            )
+            if any(made):
+                rows = reduce(DataFrame.union, (rows.to(_PRODUCED) for rows in made if rows))
+                self._record(materialize(rows, "produced"), produced, outputs.load)
+
+        def receivers(outputs: Outputs) -> None:
+            log_progress(outputs, warehouse)
+            if "silences" in outputs:
+                warehouse.alerts.append(alerts.silence_alerts(outputs["silences"]), f"{outputs.load}-silences")
+
+        def handle(outputs: Outputs) -> None:
+            concurrently(checkpoint.spark, lambda: weather(outputs), lambda: receivers(outputs))
+
+        return start_together(streams, handle, checkpoint, every)
+
+    def _start_digesting(self, produced: Feed, checkpoint: Folder, every: timedelta | None) -> StreamingQuery:
+        reports = alerts.digest_values(produced.stream())
+
+        def digest(outputs: Outputs) -> None:
+            numbered = numbered_on(outputs["reports"], outputs["reports_before"], _DESTINATION, ["ts"], "n_reports")
+            self.warehouse.alerts.append(alerts.digest_alerts(alerts.digests(numbered)), outputs.load)
+
+        streams = {"reports": reports, "reports_before": opening_counts(reports, _DESTINATION)}
+        return start_together(streams, digest, checkpoint, every)
+
+    def _with_outcome(self, measures: DataFrame) -> DataFrame:
+        """The measures of archived intervals, as reports to the archive."""
         destination = {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
         return (
             measures.join(self.warehouse.refused_summaries.read(), SUMMARY_KEY, "left")
@@ -119,41 +151,23 @@ class StationService:
             .withColumnRenamed("rainfall_mm", "rain_interval")
         )
 
-    def _upload(self, batch: MicroBatch, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Send the reports that fall due. Returns their conditions with the ``outcome``, and alerts for failures."""
-        conditions = materialize(due_conditions(batch, readings, self.accounts, self.settings.lateness), "conditions")
-        queued = self.warehouse.outbox.append(outbox_rows(conditions, self.accounts), batch.load).read()
-        # The batch keeps its own record, so that running it again neither sends again nor reads all outcomes.
-        attempts = Table(batch.own / "attempts", schemas.OUTCOMES, BY_MONTH)
-        deliver(sendable(queued), self.transport, attempts, self.settings.connections, retry_failures=False)
-        outcomes = self.warehouse.outcomes.append(attempts.read(), batch.load).read()
+    def _upload(self, outputs: Outputs) -> DataFrame:
+        """Send the reports that fall due, and raise an alert for each failure. Returns them with their ``outcome``."""
+        warehouse, load = self.warehouse, outputs.load
+        conditions = materialize(due_conditions(outputs["ticks"], warehouse.wet_ticks, self.accounts), "conditions")
+        queued = sendable(warehouse.outbox.append(outbox_rows(conditions, self.accounts), load).read())
+        outcomes = deliver(queued, self.transport, warehouse.outcomes, self.settings.connections, load=load).read()
 
         delivered, key = F.col("delivered"), ["network", *SUMMARY_KEY]
-        outcome = F.when(delivered, "delivered").when(~delivered, "failed").otherwise("no_station")
-        reports = conditions.join(outcomes.select(*key, delivered), key, "left").withColumn("outcome", outcome)
         name = F.format_string("of device %d at %s", "device_id", utc_text("ts"))
-        return reports, alerts.failure_alerts(outcomes.where(~delivered), name)
-
-    def _journal(self, batch: MicroBatch, produced: DataFrame) -> None:
-        entries = produced.withColumnsRenamed({"network": "destination", "rain_interval": "rainfall_mm"})
-        self.warehouse.journal.append(round_doubles(entries.select(*schemas.JOURNAL.names)), batch.load)
-
-    def _alert(self, batch: MicroBatch, produced: DataFrame, troubles: DataFrame) -> None:
-        """Append ``troubles`` to the feed, and the digests that fall due as the count of reports goes on."""
-
-        def added_up(counts: DataFrame) -> DataFrame:
-            return counts.groupBy(*_DESTINATION).agg(F.sum("count").alias("count"))
-
-        reports = alerts.digest_values(produced)
-        counts = batch.remember("report_counts", reports.groupBy(*_DESTINATION).count(), added_up)
-        earlier = added_up(batch.recall("report_counts", counts.schema).join(counts, _DESTINATION, "left_semi"))
-        numbered = (
-            alerts.number_reports(reports)
-            .join(earlier, _DESTINATION, "left")
-            .withColumn("n_reports", F.col("n_reports") + F.zeroifnull("count"))
+        warehouse.alerts.append(alerts.failure_alerts(outcomes.where(~delivered), name), f"{load}-failures")
+        outcome = F.when(delivered, "delivered").when(~delivered, "failed").otherwise("no_station")
+        return conditions.join(outcomes.select(*key, delivered), key, "left").withColumn("outcome", outcome)
+
+    def _record(self, rows: DataFrame, produced: Feed, load: str) -> None:
+        entries = rows.withColumnsRenamed({"network": "destination", "rain_interval": "rainfall_mm"})
+        concurrently(
+            rows.sparkSession,
+            lambda: self.warehouse.journal.append(round_doubles(entries.select(*schemas.JOURNAL.names)), load),
+            lambda: produced.publish(rows, load=load),
         )
-        self.warehouse.alerts.append(troubles.union(alerts.digest_alerts(alerts.digests(numbered))), batch.load)
-
-    def _silences(self, batch: MicroBatch) -> DataFrame:
-        packets = batch.rows.where(F.col("line").contains(PACKET_MARK))
-        return alerts.silence_alerts(silence_changes(batch, packets, "receiver_id", self.settings.silence_timeout))

@@ -1,46 +1,45 @@
-"""Live rain totals over trailing spans, of an hour or of a year.
+"""Live rain totals over trailing spans.
 
-A sliding window would copy every reading once per tick that it spans: 35,040 times for a year of quarter-hours. Here a
-reading makes one change when it enters a total and one when it leaves, and a batch applies only the changes that have
-fallen due.
+Rain is first summed per tick. A span of up to a day is then a sliding window over those sums, in Spark's state. A year
+would copy each sum into 35,040 quarter-hours, so for long spans the wet ticks, which are few, are appended to a table.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
-from stationflow.functions.numeric import round_doubles
+from stationflow.functions.numeric import round_doubles, total
 from stationflow.functions.times import (
     DAY,
     MICROSECOND,
     QUARTER_HOUR,
+    Span,
+    elapsed,
+    extent,
     instant,
     micros,
-    midnight_of,
     shifted,
     tick_after,
 )
 from stationflow.operators.horizons import (
     RAIN_SPANS,
     Spans,
-    Terms,
     rain_terms,
     rain_total,
     term_names,
     total_changes,
     with_exact_rain,
 )
-from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import Period, Table
-from stationflow.sources.workspace import materialize
-from stationflow.streaming.batches import MicroBatch, start_batches
+from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS
+from stationflow.streaming.running import LATENESS, start
+from stationflow.streaming.state import closing_at, postponed
 
 ROLLING_SPANS = {name: RAIN_SPANS[name] for name in ("rain_1h", "rain_6h", "rain_24h")}
 ROLLING_RAIN_INPUTS = ("device_id", "ts", "rainfall_mm")
@@ -67,79 +66,81 @@ def stream_rolling_rain(
     """At every tick, append the trailing rain of each device that has a reading within the longest span.
 
     A tick closes ``lateness`` after it. A reading that comes later misses it, and counts in the later ticks that still
-    cover it.
+    cover it. A device has one open window per step of the longest span, 96 by default, however often it sends.
     """
     if any(span % step for span in spans.values()):
         raise ValueError("the step must divide every span")
+    ticks = by_tick(readings.stream(), step, lateness).agg(F.count("*").alias("n"), F.sum("rainfall_mm").alias("rain"))
+
+    # A sum enters the windows that end from the first open tick on, at these distances from its own tick.
+    age, youngest, oldest = F.col("age"), elapsed("own_tick", "first_tick"), F.lit(micros(max(spans.values()) - step))
+    covered = (
+        ticks.where(youngest <= oldest)
+        .withColumn("age", F.explode(F.sequence(youngest, oldest, F.lit(micros(step)))))
+        .withColumn("ts", shifted("own_tick", age))
+    )
+    totals = (total(F.when(age < micros(span), F.col("rain"))).alias(name) for name, span in spans.items())
+    windows = postponed(covered, shifted("ts", lateness)).groupBy("device_id", "ts", "closes_at")
+    return start(round_doubles(windows.agg(F.sum("n").alias("n_readings"), *totals)), target.append, checkpoint, every)
+
 
-    def handle(batch: MicroBatch) -> None:
-        ticks = rain_by_tick(batch, batch.rows, step, lateness)
-        terms = [
-            *rain_terms({name: shifted("own_tick", span) for name, span in spans.items()}),
-            ({"n_readings": F.col("n")}, shifted("own_tick", max(spans.values()))),
-        ]
-        changes = due_changes(batch, ticks, terms, lateness)
-
-        # Each row's totals hold until the device's next change, so they are repeated for the ticks up to there.
-        in_time = Window.partitionBy("device_id").orderBy("at")
-        first = F.greatest("at", tick_after(instant(batch.earlier_clock - lateness), step))
-        last = F.least(shifted(F.lead("at").over(in_time), -MICROSECOND), instant(batch.clock - lateness))
-        stretches = changes.select(
-            "device_id",
-            F.unix_micros(first).alias("first"),
-            F.unix_micros(last).alias("last"),
-            F.sum("n_readings").over(in_time).alias("n_readings"),
-            *(rain_total(name, lambda part: F.sum(part).over(in_time)) for name in spans),
-        ).where((F.col("n_readings") > 0) & (F.col("first") <= F.col("last")))
-        rows = round_doubles(stretches).withColumn("tick", F.explode(F.sequence("first", "last", F.lit(micros(step)))))
-        target.append(rows.withColumn("ts", F.timestamp_micros("tick")), batch.load)
-
-    return start_batches(readings.select(*ROLLING_RAIN_INPUTS), handle, checkpoint, every)
-
-
-def rain_by_tick(batch: MicroBatch, readings: DataFrame, step: timedelta, lateness: timedelta) -> DataFrame:
-    """The number ``n`` and ``rain`` of readings, by device, ``own_tick`` and the ``first_tick`` open to them."""
-    own_tick = tick_after("ts", step)
-    first_tick = F.greatest(own_tick, tick_after(shifted(batch.arrival(), -lateness), step))
-    ticks = readings.groupBy("device_id", own_tick.alias("own_tick"), first_tick.alias("first_tick")).agg(
-        F.count("*").alias("n"), F.sum("rainfall_mm").alias("rainfall_mm")
+def by_tick(readings: DataFrame, step: timedelta, lateness: timedelta) -> GroupedData:
+    """A stream's readings by device, ``own_tick``, and the ``first_tick`` that was still open when they arrived.
+
+    A group closes together with that tick. Rows without a ``ts`` only move the clock.
+    """
+    own_tick, oldest_open = tick_after("ts", step), tick_after(shifted("received_at", -lateness), step)
+    first_tick = F.when(own_tick < oldest_open, oldest_open).otherwise(own_tick)
+    stamped = readings.withColumns({"own_tick": own_tick, "first_tick": first_tick})
+    return closing_at(stamped, shifted("first_tick", lateness)).groupBy(*schemas.WET_TICKS.names[:3], "closes_at")
+
+
+def with_interval_rain(ticks: DataFrame, wet_ticks: Table, interval: Span, name: str) -> DataFrame:
+    """Give rows of ``device_id, ts`` the rain of the ``interval`` that ends then, as far as it was known in time."""
+    key, length = ["device_id", "_length", "ts"], F.col("_length")
+    ticks = ticks.drop(name).withColumn("_length", F.lit(micros(interval)).cast("long"))
+    edges = ticks.select(F.explode(F.array(shifted("ts", -length), "ts")).alias("ts"))
+    sums = (
+        wet_ticks.scan(*extent(edges))
+        .join(ticks.select("device_id", length).distinct(), "device_id")
+        .withColumn("ts", _closing_tick(length))
+        .where(F.col("first_tick") <= F.col("ts"))
+        .groupBy(key)
+        .agg(F.sum("rainfall_mm").alias(name))
     )
-    return with_exact_rain(ticks, "rainfall_mm")
+    return ticks.join(sums, key, "left").withColumn(name, F.coalesce(name, F.lit(0.0))).drop("_length")
 
 
-def due_changes(batch: MicroBatch, ticks: DataFrame, terms: Terms, lateness: timedelta) -> DataFrame:
-    """Rows of ``device_id, at`` and differences, whose running sums are the totals at the ticks this batch closes.
+def with_trailing_rain(ticks: DataFrame, wet_ticks: Table, spans: Spans = RAIN_SPANS) -> DataFrame:
+    """Give rows of ``device_id, ts`` the rain of each span and ``rain_today``, as far as it was known in time.
 
-    The amounts of ``terms`` enter at ``first_tick``. Each device's first row holds its totals so far. Changes for later
-    days rest in a table that is read once a day.
+    A wet tick makes one change when it enters a total and one when it leaves. All changes before the first of ``ticks``
+    are summed where they are read, so about one row per device is shuffled, however long the spans are.
     """
-    horizon, earlier_horizon = batch.clock - lateness, batch.earlier_clock - lateness
-    tonight, earlier_tonight = midnight_of(horizon) + DAY, midnight_of(earlier_horizon) + DAY
-    at, enters_at = F.col("at"), F.col("first_tick")
-    sums = [F.sum(name).alias(name) for name in term_names(terms)]
-    matters = F.coalesce(*map(F.nullifzero, term_names(terms))).isNotNull()
-
-    # An amount that comes too late for a total leaves it at once, which adds up to no change.
-    counted = [(amounts, F.greatest(enters_at, leaves_at)) for amounts, leaves_at in terms]
-    changes = ticks.select("device_id", F.inline(F.array(*total_changes(enters_at, counted))))
-    changes = changes.where(matters).groupBy("device_id", "at").agg(*sums).where(matters)
-
-    later = Table(batch.tables / "later_changes", changes.schema, Period("month", "at", monthly=True))
-    if tonight > earlier_tonight:
-        changes = changes.unionByName(later.scan(earlier_tonight + MICROSECOND, tonight).drop("month"))
-    changes = materialize(changes, "changes")
-
-    def unapplied(rows: DataFrame) -> DataFrame:
-        return rows.where(at > instant(earlier_horizon))
-
-    def per_device(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("device_id").agg(F.max(at).alias("at"), *sums).where(matters)
-
-    due = changes.unionByName(unapplied(batch.recall("changes", changes.schema))).where(at <= instant(horizon))
-    concurrently(
-        ticks.sparkSession,
-        lambda: batch.remember("totals", per_device(due), per_device),
-        lambda: batch.remember("changes", changes.where((at > instant(horizon)) & (at <= instant(tonight))), unapplied),
-        lambda: later.append(changes.where(at > instant(tonight)), batch.load),
+    first, last = extent(ticks)
+    leaves_at = {name: shifted("own_tick", span) for name, span in spans.items()}
+    # The midnight tick still carries the day that it ends.
+    leaves_at["rain_today"] = shifted(_closing_tick(DAY), MICROSECOND)
+    # Rain that came too late for a total, or has left it already, leaves as it enters, which adds up to no change.
+    enters_at = F.greatest("first_tick", instant(first))
+    terms = rain_terms({name: F.greatest(at, enters_at) for name, at in leaves_at.items()})
+    changes = (
+        with_exact_rain(wet_ticks.scan(first - max(DAY, *spans.values()), last), "rainfall_mm")
+        .select("device_id", F.inline(F.array(*total_changes(enters_at, terms))))
+        .where(F.col("at") <= instant(last))
+        .groupBy("device_id", F.col("at").alias("ts"))
+        .agg(*(F.sum(name).alias(f"_{name}") for name in term_names(terms)))
     )
-    return per_device(batch.recall("totals", changes.schema)).unionByName(due)
+    in_time = Window.partitionBy("device_id").orderBy("ts")
+    return (
+        ticks.withColumn("_is_tick", F.lit(True))
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumns({name: rain_total(name, lambda part: F.sum(f"_{part}").over(in_time)) for name in leaves_at})
+        .where("_is_tick")
+        .select(*ticks.columns, *leaves_at)
+    )
+
+
+def _closing_tick(interval: Span) -> Column:
+    """The end of the longer interval that holds a wet tick."""
+    return tick_after(shifted("own_tick", -MICROSECOND), interval)

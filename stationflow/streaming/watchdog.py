@@ -1,22 +1,24 @@
 """Live alerts on things that fail to happen: sources that fall silent, and reports that nobody acknowledges."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
-from stationflow.functions.times import QUARTER_HOUR, SECOND, instant, shifted
+from stationflow.functions.times import QUARTER_HOUR, SECOND, micros, whole
 from stationflow.operators.deliveries import is_acknowledged
-from stationflow.operators.health import SILENCE_TIMEOUT, detect_silence
+from stationflow.operators.health import SILENCE_TIMEOUT
 from stationflow.operators.requests import REQUEST_KEY
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
-from stationflow.streaming.batches import MicroBatch, start_batches
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import append_to, duration
+from stationflow.streaming.running import duration, start
+from stationflow.streaming.state import clocked, combined_in_task
 
 VERDICTS = schemas.columns(
     ("report_id", schemas.LONG),
@@ -42,37 +44,69 @@ def stream_silence(
     timeout: timedelta = SILENCE_TIMEOUT,
 ) -> StreamingQuery:
     """Append a ``silent`` row when a source has been unheard for ``timeout``, and a ``resumed`` row when it returns."""
-
-    def handle(batch: MicroBatch) -> None:
-        alerts.append(silence_changes(batch, batch.rows, by, timeout), batch.load)
-
-    return start_batches(arrivals.select(by), handle, checkpoint, every)
-
-
-def silence_changes(batch: MicroBatch, arrivals: DataFrame, by: str, timeout: timedelta) -> DataFrame:
-    """The silences that begin or end in this batch. All that is carried over is each source's last arrival."""
-
-    def last_heard(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(by).agg(F.max("received_at").alias("received_at"))
-
-    heard = arrivals.select(by, batch.arrival().alias("received_at"))
-    batch.remember("last_heard", last_heard(heard), last_heard)
-    heard = heard.unionByName(last_heard(batch.recall("last_heard", heard.schema)))
-
-    def change(kind: str, at: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), at.alias("alert_at"))
-
-    overdue_at = shifted("last_heard", timeout)
-    not_yet_raised = F.when(overdue_at > instant(batch.earlier_clock), overdue_at)
-    return (
-        detect_silence(heard, by, timeout, now=instant(batch.clock))
-        .select(
-            by,
-            "last_heard",
-            F.inline(F.array(change("silent", not_yet_raised), change("resumed", F.col("resumed_at")))),
-        )
-        .where(F.col("alert_at").isNotNull())
+    return start(silence_changes(arrivals.stream(), arrivals.is_row(), by, timeout), alerts.append, checkpoint, every)
+
+
+def silence_changes(stream: DataFrame, is_heard: Column, by: str, timeout: timedelta) -> DataFrame:
+    """The stream of silences that begin or end. A batch touches only the sources that were heard or are overdue.
+
+    No silence fits inside a bucket as long as the timeout. So a task passes on just the first and the last arrival per
+    source and bucket, however often the source sends.
+    """
+    at = F.unix_micros("received_at")
+    heard = clocked(stream, is_heard & F.col(by).isNotNull())
+    stamped = heard.select(by, whole(at, timeout).alias("bucket"), at.alias("first"), at.alias("last"))
+    changes = (
+        combined_in_task(stamped, [by, "bucket"], first="min", last="max")
+        .groupBy(by)
+        .transformWithState(_SilenceTimer(micros(timeout)), _SilenceTimer.OUTPUT, "append", "eventTime")
     )
+    times = {name: F.timestamp_micros(name) for name in ("last_heard", "alert_at")}
+    return changes.withColumns(times).withColumnRenamed("source", by)
+
+
+class _SilenceTimer(StatefulProcessor):
+    """Keeps each source's last arrival, and a timer for when it is overdue. Times are microseconds since the epoch."""
+
+    OUTPUT = "source long, last_heard long, kind string, alert_at long"
+
+    def __init__(self, timeout: int):
+        self._timeout = timeout
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._timers = handle
+        self._source = handle.getValueState("source", "last_heard long, is_silent boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        # A row that is published after the clock has passed it shows that its source is there now.
+        now = 1000 * timerValues.getCurrentWatermarkInMs()
+        stretches = sorted((max(row["first"], now), max(row["last"], now)) for row in rows)
+        known = self._source.get()
+        last_heard, is_silent = known or (stretches[0][0], False)
+        if known and not is_silent:
+            self._timers.deleteTimer(self._overdue_ms(last_heard))
+        for first, last in stretches:
+            if first - last_heard >= self._timeout:
+                if not is_silent:
+                    yield self._silent(key, last_heard)
+                yield Row(source=key[0], last_heard=last_heard, kind="resumed", alert_at=first)
+            last_heard, is_silent = max(last_heard, last), False
+        self._source.update((last_heard, False))
+        self._timers.registerTimer(self._overdue_ms(last_heard))
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        last_heard, _ = self._source.get()
+        self._source.update((last_heard, True))
+        yield self._silent(key, last_heard)
+
+    def _silent(self, key: tuple, last_heard: int) -> Row:
+        return Row(source=key[0], last_heard=last_heard, kind="silent", alert_at=last_heard + self._timeout)
+
+    def _overdue_ms(self, last_heard: int) -> int:
+        """Timers count in milliseconds. Rounding up never raises an alert early."""
+        return -(-(last_heard + self._timeout) // 1000)
 
 
 def delivery_verdicts(reports: DataFrame, deliveries: DataFrame, patience: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -111,6 +145,12 @@ def stream_delivery_timeouts(
     every: timedelta | None = None,
     patience: timedelta = QUARTER_HOUR,
 ) -> StreamingQuery:
-    """Append one verdict per report, once both feeds have moved past its wait. Either may run ahead of the other."""
-    queue, log = reports.resumable_stream(checkpoint / "queue"), deliveries.resumable_stream(checkpoint / "log")
-    return append_to(delivery_verdicts(queue, log, patience), verdicts, checkpoint / "verdicts", every)
+    """Append one verdict per report, once both feeds have moved past its wait. Either may run ahead of the other.
+
+    Spark saves only the slower of the two watermarks, so a feed that is idle after a restart would hold the other back.
+    A restart therefore adds a heartbeat to each feed, behind any backlog.
+    """
+    if checkpoint.exists():
+        reports.repeat_clock()
+        deliveries.repeat_clock()
+    return start(delivery_verdicts(reports.stream(), deliveries.stream(), patience), verdicts.append, checkpoint, every)

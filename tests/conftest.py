@@ -6,6 +6,7 @@ import pytest
 from stationflow.session import build_session
 from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse
+from tests.support import configured
 
 # On tables this small, the JVM's optimising compiler costs more than it saves.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -37,6 +38,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def few_state_stores(spark):
+    """Every batch commits one store per operator and partition, which is most of what a small stream costs."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

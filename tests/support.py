@@ -14,10 +14,12 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.sources.folders import Folder
+from stationflow.streaming.running import Chain
 
 NOON = datetime(2024, 1, 2, 12, tzinfo=UTC)
 STATION = "Bresser-5in1"
@@ -98,6 +100,19 @@ def crash_on_publishing(part_of_path: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def running(query: StreamingQuery | Chain) -> Iterator[None]:
+    try:
+        yield
+    finally:
+        query.stop()
+
+
+def input_rows(query: StreamingQuery) -> list[int]:
+    """How many rows were read by each batch that read any. A file that is scanned twice counts twice."""
+    return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """Rows as dicts with UTC times, sorted by ``order``."""
     found = rows.toArrow()

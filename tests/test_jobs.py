@@ -7,6 +7,7 @@ import pytest
 
 from stationflow import schemas
 from stationflow.jobs import archive, ingest, retention
+from stationflow.operators.rain import COUNTER
 from stationflow.operators.summary import summarize
 from stationflow.sources.archives import database_target, folder_target
 from stationflow.sources.database import DatabaseTable
@@ -81,7 +82,7 @@ def test_replay_writes_every_table_once(spark, warehouse):
         assert column(warehouse.archive.read(), "rainfall_mm") == [0, 2]
 
 
-@pytest.mark.parametrize("step", ["reading_date=2024-01-03", "reading_date=2024-01-04", "rain_counters/version=1/load"])
+@pytest.mark.parametrize("step", ["reading_date=2024-01-03", "reading_date=2024-01-04", "rain_counters/version=1/"])
 def test_an_ingest_that_stopped_books_no_rain_twice(spark, warehouse, no_receivers, step):
     captured = lines(spark, [packet_line(at(days=day), rain_mm=mm) for day, mm in enumerate([10, 15, 16, 18])])
     ingest.ingest_lines(captured.where("seq = 1"), no_receivers, warehouse)
@@ -96,7 +97,7 @@ def test_an_ingest_that_stopped_books_no_rain_twice(spark, warehouse, no_receive
     ("keep", "kept", "step"),
     [
         ("day", [4, 5], "reading_date=2024-01-01"),
-        *((timedelta(hours=24), [3, 4, 5], step) for step in ("/_swap", "/_swap/old/", "version=1/reading_date")),
+        *((timedelta(hours=24), [3, 4, 5], step) for step in ("reading_date=2023-12-28", "/_staged-")),
     ],
 )
 def test_purge_keeps_the_cutoff_itself_and_survives_a_stop(spark, warehouse, keep, kept, step):
@@ -105,22 +106,33 @@ def test_purge_keeps_the_cutoff_itself_and_survives_a_stop(spark, warehouse, kee
     with crash_on_publishing(step):
         retention.expire_readings(store, NOON, keep)
     left = column(store.read(), "seq")
-    assert left in (kept, [2, 3, 4, 5])
+    assert left[-len(kept) :] == kept and len(set(left)) == len(left)
     for expired in (len(left) - len(kept), 0):
         assert column(retention.expire_readings(store, NOON, keep), "expired") == [expired]
         assert column(store.read(), "seq") == kept
 
 
+def test_a_purge_that_stopped_after_writing_the_day_back_shows_no_reading_twice(spark, warehouse):
+    store, keep = warehouse.readings, timedelta(hours=2)
+    store.add(readings(spark, [{"ts": at(hours=hours)} for hours in (-3, -2, -1)]))
+    with crash_on_publishing("/_retired-"):
+        retention.expire_readings(store, NOON, keep)
+    for _ in range(2):
+        assert column(store.read(), "seq") == [2, 3]
+        assert column(retention.expire_readings(store, NOON, keep), "expired") == [0]
+    assert store.folder.children("_staged") == []
+
+
 def test_purge_leaves_later_days_alone_and_loses_nothing_appended_meanwhile(spark, warehouse, monkeypatch):
     store = warehouse.readings
     heard = readings(spark, [{"ts": at(hours=hours)} for hours in (-99, -25, -23, 0, -22, 1)])
     store.add(heard.where("seq <= 4"))
-    untouched, rewrite = store.scan(NOON).inputFiles(), store.rewrite
+    untouched, overwrite = store.scan(NOON).inputFiles(), store.overwrite
 
-    def rewrite_beside_a_writer(wanted, change):
-        return rewrite(wanted, lambda rows: store.add(heard.where("seq > 4")) and change(rows))
+    def overwrite_beside_a_writer(wanted, change):
+        return overwrite(wanted, lambda rows: store.add(heard.where("seq > 4")) and change(rows))
 
-    monkeypatch.setattr(store, "rewrite", rewrite_beside_a_writer)
+    monkeypatch.setattr(store, "overwrite", overwrite_beside_a_writer)
     retention.expire_readings(store, NOON, timedelta(hours=24))
     assert column(store.read(), "seq") == [3, 4, 5, 6]
     assert set(untouched) < set(store.read().inputFiles())
@@ -136,6 +148,15 @@ def test_compaction_merges_only_closed_periods(spark, warehouse):
     assert_same_rows(store.read().drop("reading_date"), heard)
 
 
+def test_compaction_keeps_only_the_newest_rain_counters(spark, warehouse):
+    warehouse.counters.create_if_missing()
+    for minute in range(4):
+        warehouse.note_counters(readings(spark, [{"ts": at(minute), "device_id": minute % 2, COUNTER: minute}]))
+    assert column(warehouse.last_counters(), COUNTER) == [2, 3]
+    retention.compact_warehouse(warehouse, at(days=60))
+    assert column(warehouse.counters.read(), COUNTER) == [2, 3]
+
+
 def test_purge_refuses_a_meaningless_period():
     for keep in ("week", timedelta(hours=-1)):
         with pytest.raises(ValueError, match="keep"):
@@ -174,6 +195,16 @@ def test_upsert_keeps_ids_and_a_second_one_changes_nothing(spark, warehouse, two
     assert_same_rows(warehouse.archive.read(), merged)
 
 
+@pytest.mark.parametrize("step", ["month=2024-01-01", "/_retired-", "version=1/month=2024-01-01/load"])
+def test_an_upsert_that_stopped_loses_and_doubles_no_row(warehouse, two_months, step):
+    archive.backfill(two_months.where("seq < 4"), warehouse.archive)
+    with crash_on_publishing(step):
+        archive.upsert_summaries(two_months, warehouse.archive)
+    assert column(warehouse.archive.read(), "weatherreport_id") == [1, 2, 3]
+    archive.upsert_summaries(two_months, warehouse.archive)
+    assert_same_rows(warehouse.archive.read().select(*schemas.SUMMARIES.names), summarize(two_months))
+
+
 def test_upsert_rewrites_only_the_months_of_its_readings(warehouse, two_months):
     archive.backfill(two_months.where("seq < 4"), warehouse.archive)
     december = warehouse.archive.scan(end=at(days=-5)).inputFiles()

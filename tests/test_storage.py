@@ -7,9 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.operators.rain import COUNTER, last_counters
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import KeyedTable, Table
+from stationflow.sources.table import Table
 from stationflow.sources.warehouse import ReadingStore
 from stationflow.sources.workspace import materialize, working_scope
 from tests.support import assert_same_rows, at, column, crash_on_publishing, readings
@@ -70,13 +69,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(folder, fortnigh
     assert table.superseded() == [f"{table.folder.path}/version=1"]
 
 
-def test_a_keyed_table_writes_only_changes_and_keeps_few_versions(folder, fortnight, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_LOADS", 2)
-    table = KeyedTable(folder / "table", schemas.RAIN_COUNTERS, last_counters)
-    for seq in range(20, 29):
-        table.upsert(fortnight.where(F.col("seq") == seq).withColumns({"device_id": F.lit(seq % 3), COUNTER: F.lit(1)}))
-    assert column(table.read(), "seq") == [26, 27, 28]
-    assert table.versions() == [1, 4, 5]
+def test_an_overwrite_that_fails_leaves_every_row_readable_and_the_next_one_takes_them_back(warehouse, fortnight):
+    store, failing = warehouse.readings, F.raise_error(F.lit("disk on fire")).isNull()
+    store.add(fortnight.where("seq != 2"))
+    with pytest.raises(PySparkException, match="disk on fire"):
+        store.overwrite(lambda day: day < "2024", lambda rows: rows.where(failing))
+    store.add(fortnight)
+    assert_same_rows(store.read().drop("reading_date"), fortnight)
+    store.overwrite(lambda day: day == "2024-01-02", lambda rows: rows.limit(0))
+    assert_same_rows(store.read().drop("reading_date"), fortnight.where("seq <= 14"))
+    assert all("/version=1/" in path for path in store.read().inputFiles())
 
 
 def test_an_unreadable_store_is_an_error(spark, warehouse, fortnight, tmp_path):

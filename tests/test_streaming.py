@@ -13,9 +13,8 @@ from stationflow.plans import live, live_sql
 from stationflow.sources.archives import Archive
 from stationflow.sources.inputs import read_receiver_lines
 from stationflow.sources.table import Table
-from stationflow.streaming import batches, conditions, ingest, reports, totals, watchdog
+from stationflow.streaming import archiving, conditions, ingest, rain, reports, totals, watchdog
 from stationflow.streaming.feed import END_OF_TIME, CaptureFeed, Feed
-from stationflow.streaming.running import await_all
 from stationflow.streaming.service import Settings, StationService
 from tests.odd_fleet import OddFleet, write_tables
 from tests.support import (
@@ -23,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
+    configured,
     crash_on_publishing,
     in_process_database,
     lines,
@@ -31,9 +31,20 @@ from tests.support import (
     readings,
     records,
     run_sql,
+    running,
     table,
 )
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
+OFTEN = timedelta(milliseconds=100)
+
+
+def processor_updates(query) -> list[int]:
+    """How many keys the query's stateful processor wrote in each batch that wrote any."""
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    return [op.numRowsUpdated for op in operators if "transformWithState" in op.operatorName and op.numRowsUpdated]
+
 
 def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
     feed = Feed(folder / "feed", schemas.READINGS)
@@ -54,7 +65,7 @@ def test_a_tick_closes_by_arrival_time_and_not_by_a_fast_clock(spark, folder):
 
 def test_rain_is_put_in_order_and_a_counter_outlasts_any_silence(spark, folder):
     feed = Feed(folder / "feed", schemas.PACKETS)
-    increments, late = Table(folder / "rain", ingest.INCREMENTS), Table(folder / "late", schemas.PACKETS)
+    increments, late = Table(folder / "rain", rain.INCREMENTS), Table(folder / "late", schemas.PACKETS)
     heard = packets(
         spark,
         [
@@ -64,26 +75,50 @@ def test_rain_is_put_in_order_and_a_counter_outlasts_any_silence(spark, folder):
             {"ts": at(days=400), "rain_mm": 13.5},
         ],
     )
-    query = ingest.stream_rain_increments(feed, increments, late, folder / "checkpoint", timedelta(milliseconds=100))
-    try:
+    query = rain.stream_rain_increments(feed, increments, late, folder / "checkpoint", OFTEN)
+    with running(query):
         for seq in range(1, 5):
             feed.publish(heard.where(f"seq = {seq}"), END_OF_TIME if seq == 4 else None)
             query.processAllAvailable()
-    finally:
-        query.stop()
     assert column(increments.read(), "rainfall_mm", "ts") == [0, 1, 2.5]
     assert column(late.read(), "seq") == [3]
-    assert (folder / "checkpoint" / "carried").children() == ["2", "3"]
+
+
+def test_a_station_that_floods_one_instant_is_split_and_its_counter_survives_restarts(spark, folder):
+    feed = Feed(folder / "feed", schemas.PACKETS)
+    increments, late = Table(folder / "rain", rain.INCREMENTS), Table(folder / "late", schemas.PACKETS)
+    flood = packets(spark, [{"ts": at(), "rain_mm": n // 2} for n in range(20_000)])
+    loads = [(flood.where("seq % 2 = 0"), at(5)), (flood.where("seq % 2 = 1"), at(30))]
+    loads += [(packets(spark, [{"seq": 20_001, "ts": at(30), "rain_mm": 10_006}]), END_OF_TIME)]
+    for load in loads:
+        feed.publish(*load)
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            rain.stream_rain_increments(feed, increments, late, folder / "checkpoint").awaitTermination()
+    assert column(increments.read(), "rainfall_mm", "seq") == [0, 0, *[1, 0] * 9999, 7]
+    rows_per_task = column(increments.read().groupBy(F.input_file_name()).count(), "count")
+    assert max(rows_per_task) < 15_000
 
 
 def test_a_copy_that_is_set_aside_suppresses_no_other(spark, folder):
     feed = Feed(folder / "feed", schemas.PACKETS)
+    first, aside = Table(folder / "first", ingest.FIRST_COPIES), Table(folder / "aside", schemas.PACKETS)
     copies = packets(spark, [{"ts": at(), "received_at": at(minutes)} for minutes in (-11, 0, 0, 10, 11)])
     for load, heartbeat in (("seq <= 2", None), ("seq > 2", END_OF_TIME)):
         feed.publish(copies.where(load), heartbeat)
-        await_all(ingest.stream_drop_repeats(feed, folder / "first", folder / "aside", folder / "checkpoint"))
-    assert column((folder / "first").read(ingest.FIRST_COPIES), "seq") == [2]
-    assert column((folder / "aside").read(schemas.PACKETS), "seq") == [1, 5]
+        ingest.stream_drop_repeats(feed, first, aside, folder / "checkpoint").awaitTermination()
+    assert column(first.read(), "seq") == [2]
+    assert column(aside.read(), "seq") == [1, 5]
+
+
+def test_the_latest_conditions_are_one_stored_row_per_device_in_few_versions(spark, folder):
+    feed, latest = Feed(folder / "feed", schemas.READINGS), Table(folder / "latest", conditions.LATEST_CONDITIONS)
+    query = conditions.stream_latest_conditions(feed, latest, folder / "checkpoint", OFTEN)
+    with running(query):
+        for minute in range(5):
+            feed.publish(readings(spark, [{"ts": at(minute), "device_id": minute % 3, "humidity": minute}]))
+            query.processAllAvailable()
+    assert column(latest.read(), "humidity", "device_id") == [3, 4, 2]
+    assert latest.versions() == [4, 5]
 
 
 def test_silence_is_raised_once_and_without_waiting_for_the_return(spark, folder):
@@ -99,14 +134,33 @@ def test_silence_is_raised_once_and_without_waiting_for_the_return(spark, folder
     assert raised_after([{"ts": at(90)}]) == [("silent", at(15)), ("resumed", at(90))]
 
 
+def test_the_watchdog_touches_only_the_sources_that_were_heard_or_are_overdue(spark, folder):
+    feed, alerts = Feed(folder / "feed", schemas.READINGS), Table(folder / "alerts", watchdog.silence_schema())
+    query = watchdog.stream_silence(feed, alerts, folder / "checkpoint", OFTEN)
+    with running(query):
+        for minute, devices in ((0, range(50)), (10, [0] * 5000), (20, [0]), (30, [0, 1])):
+            feed.publish(readings(spark, [{"ts": at(minute), "device_id": n} for n in devices]))
+            query.processAllAvailable()
+    assert processor_updates(query) == [50, 1, 1, 49, 2]
+    assert dict(alerts.read().groupBy("kind").count().collect()) == {"silent": 49, "resumed": 1}
+
+
+def test_a_replay_raises_a_silence_that_falls_due_in_its_last_microsecond(spark, tmp_path):
+    times = {1: at(microseconds=400), 2: at(microseconds=401), 3: at(15, microseconds=400)}
+    heard = readings(spark, [{"device_id": device, "ts": ts} for device, ts in times.items()])
+    heard.write.parquet(f"{tmp_path}/readings.parquet")
+    assert column(live.stream_device_silence(spark, str(tmp_path), loads=1), "device_id") == [1]
+
+
 def test_a_report_gets_no_verdict_while_the_delivery_log_lags(spark, folder):
     queue = Feed(folder / "queue", schemas.QUEUED_REPORTS, "ts")
     log = Feed(folder / "log", schemas.DELIVERIES, "sent_at")
     account = {"network": "windy", "device_id": 1}
 
     def verdicts():
-        watchdog.stream_delivery_timeouts(queue, log, folder / "verdicts", folder / "checkpoint").awaitTermination()
-        return column((folder / "verdicts").read(watchdog.VERDICTS), "timed_out", "report_id")
+        target = Table(folder / "verdicts", watchdog.VERDICTS)
+        watchdog.stream_delivery_timeouts(queue, log, target, folder / "checkpoint").awaitTermination()
+        return column(target.read(), "timed_out", "report_id")
 
     queue.publish(table(spark, queue.schema, [account | {"report_id": n, "ts": at()} for n in (0, 1)]), at(days=5))
     assert verdicts() == []
@@ -121,7 +175,7 @@ def test_a_month_and_a_year_of_rain_survive_restarts(spark, folder, warehouse):
     inches_by_hour = {0: 1, 729: 2, 730: 4, 8759: 8, 8760: 16}
     for hours, inches in inches_by_hour.items():
         feed.publish(readings(spark, [{"ts": at(hours=hours), "rainfall_mm": 25.4 * inches}]), at(25, hours=hours))
-        reports.stream_network_reports(feed, settings, warehouse.outbox, folder / "checkpoint").awaitTermination()
+        reports.stream_network_reports(feed, settings, warehouse, folder / "checkpoint").awaitTermination()
     sent = records(warehouse.outbox.read(), "ts")
     assert [(row["monthrainin"], row["yearrainin"]) for row in sent] == [(1, 1), (3, 3), (6, 7), (8, 15), (24, 30)]
     assert "&monthrainin=24.0&yearrainin=30.0&" in sent[-1]["query_string"]
@@ -149,24 +203,18 @@ def test_a_text_feed_keeps_equal_lines_and_agrees_with_the_batch_reader(spark, f
     assert ingest_lines(read_receiver_lines(spark, feed.folder.path, "text"), receivers, warehouse).is_empty()
 
 
-def test_a_batch_writes_only_the_state_it_touches_and_folders_do_not_pile_up(spark, folder, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 3)
-    feed = Feed(folder / "feed", schemas.READINGS, consumed=folder / "consumed")
-    target = Table(folder / "rain", totals.rolling_rain_schema())
-    query = totals.stream_rolling_rain(feed, target, folder / "checkpoint", timedelta(milliseconds=100))
-    try:
-        for quarter in range(8):
-            wet = [{"ts": at(15 * quarter + 11), "device_id": n, "rainfall_mm": 1} for n in range(1 if quarter else 50)]
-            feed.publish(readings(spark, wet))
-            query.processAllAvailable()
-    finally:
-        query.stop()
+def test_rolling_rain_keeps_a_day_of_windows_and_counts_a_late_reading_in_later_ticks(spark, folder):
+    feed, target = Feed(folder / "feed", schemas.READINGS), Table(folder / "rain", totals.rolling_rain_schema())
+    for quarter in range(8):
+        wet = [{"ts": at(15 * quarter + 11), "device_id": n, "rainfall_mm": 1} for n in range(1 if quarter else 50)]
+        late = [{"ts": at(1), "received_at": at(40), "device_id": 5, "rainfall_mm": 10}] if quarter == 2 else []
+        feed.publish(readings(spark, wet + late))
+        query = totals.stream_rolling_rain(feed, target, folder / "checkpoint")
+        query.awaitTermination()
     assert column(target.read().where("device_id = 0"), "rain_1h", "ts") == [1, 2, 3, 4, 4, 4, 4]
     assert column(target.read().where("device_id = 9"), "rain_1h", "ts") == [1, 1, 1, 1, 0, 0, 0]
-    state = folder / "checkpoint" / "remembered"
-    assert state.children() == ["1", "2"]
-    assert column(spark.read.parquet(f"{state.path}/2/*/7").select("device_id").distinct(), "device_id") == [0]
-    assert (len(feed.folder.children()), len(feed.consumed.children())) == (1, 7)
+    assert column(target.read().where("device_id = 5"), "rain_1h", "ts") == [1, 1, 11, 11, 0, 0, 0]
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 50 * 96
 
 
 def test_vast_rain_counts_and_leaves_no_trace_in_later_totals(spark, folder):
@@ -182,6 +230,13 @@ def test_vast_rain_counts_and_leaves_no_trace_in_later_totals(spark, folder):
     assert [*hourly[:3], hourly[-1]] == pytest.approx(list(amounts.values()), rel=1e-12)
 
 
+def test_an_interval_that_is_no_whole_number_of_minutes_gets_its_own_rain(spark, folder, warehouse):
+    feed = Feed(folder / "feed", schemas.PACKETS)
+    feed.publish(packets(spark, [{"ts": at(seconds=n), "rain_mm": n} for n in (0, 89, 90, 179, 180)]), END_OF_TIME)
+    archiving.stream_archive(feed, warehouse, folder / "checkpoint", interval=timedelta(seconds=90)).awaitTermination()
+    assert column(warehouse.archive.read(), "rainfall_mm", "ts") == [89, 90, 1]
+
+
 @pytest.mark.parametrize("central", [None, in_process_database()], ids=["folder", "database"])
 def test_live_packets_fill_a_central_registry_and_archive(spark, tmp_path, central):
     data = write_tables(tmp_path, OddFleet(seed=1).tables())
@@ -213,8 +268,9 @@ def test_the_service_loses_and_doubles_nothing_when_it_crashes_inside_a_batch(sp
     feed.publish(lines(spark, captured).where("seq <= 3"))
     service.start(feed, folder / "checkpoint").awaitTermination()
     feed.publish(lines(spark, captured), at(70))
-    for step in ("/operator_log/version", "/weather_archive/version", "/alerts/version"):
-        with crash_on_publishing(step):
+    steps = ("operator_log/version", "devices/version", "admitted/waiting", "readings/version")
+    for step in (*steps, "weather_archive/version", "produced/waiting", "alerts/version"):
+        with crash_on_publishing(f"/{step}"):
             service.start(feed, folder / "checkpoint").awaitTermination()
     service.start(feed, folder / "checkpoint").awaitTermination()
 
@@ -241,6 +297,21 @@ def test_the_service_loses_and_doubles_nothing_when_it_crashes_inside_a_batch(sp
     ]
 
 
+def test_the_running_service_hands_rows_from_query_to_query(spark, folder, warehouse):
+    feed, settings = Feed(folder / "feed", schemas.RECEIVER_LINES), accounts(spark, [{"digest_every": 2}], "windy")
+    service = StationService(warehouse, table(spark, schemas.RECEIVERS, []), settings, dry_run)
+    captured = lines(spark, [packet_line(at(minute), rain_mm=minute) for minute in range(0, 30, 3)])
+    queries = service.start(feed, folder / "checkpoint", OFTEN)
+    with running(queries):
+        for load, clock in (("seq < 10", at(25)), ("seq = 10", at(40))):
+            feed.publish(captured.where(load), clock)
+            queries.processAllAvailable()
+    assert column(warehouse.outbox.read(), "precip", "ts") == [12, 27]
+    assert column(warehouse.operator_log.read().where("event = 'progress'"), "n_saved") == [1, 10]
+    (digest,) = column(warehouse.alerts.read(), "alert_text")
+    assert "windy: device 1 has made 2 reports" in digest
+
+
 def test_the_service_names_every_bad_setting():
     with pytest.raises(ValueError, match="archive_interval.*models"):
         Settings(archive_interval=timedelta(0), models="one name")
