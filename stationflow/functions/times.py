@@ -38,10 +38,16 @@ def micros(span: Span) -> int | Column:
     return span // MICROSECOND if isinstance(span, timedelta) else span
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The instant so many microseconds after the epoch, or the nearest one that Python's calendar has."""
+    first, last = (micros(as_utc(end) - EPOCH) for end in (datetime.min, datetime.max))
+    return EPOCH + min(max(since_epoch, first), last) * MICROSECOND
+
+
 def extent(rows: DataFrame, ts: str = "ts") -> tuple[datetime, datetime]:
     """The first and the last time in ``rows``; without any, the epoch for both."""
     first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
-    return EPOCH + (first or 0) * MICROSECOND, EPOCH + (last or 0) * MICROSECOND
+    return from_micros(first or 0), from_micros(last or 0)
 
 
 def elapsed(start: Column | str, end: Column | str) -> Column:

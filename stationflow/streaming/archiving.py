@@ -23,7 +23,7 @@ from stationflow.streaming.ingest import STREAM_ORDER
 from stationflow.streaming.rain import LiveCounters, is_late
 from stationflow.streaming.running import LATENESS, Chain, Outputs, start, start_together
 from stationflow.streaming.state import closing_at
-from stationflow.streaming.totals import with_interval_rain
+from stationflow.streaming.totals import with_rain
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ class LiveArchive:
 
     def archive(self, outputs: Outputs) -> DataFrame:
         """After ``book_rain``, archive the intervals that a batch has closed, and return their unrounded measures."""
-        dry = merge_measures(outputs["intervals"])
-        measures = with_interval_rain(dry, self.warehouse.wet_ticks, self.interval, "rainfall_mm")
+        dry = merge_measures(outputs["intervals"]).withColumn("interval", F.lit(micros(self.interval)).cast("long"))
+        measures = with_rain(dry, self.warehouse.wet_ticks).withColumn("rainfall_mm", F.col("rain_interval"))
         measures = materialize(measures, "measures")
         self.warehouse.archive.add(enrich_summary(measures), load=outputs.load)
         return measures

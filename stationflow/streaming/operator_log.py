@@ -1,6 +1,7 @@
 """The operator's live log: radios found, stations newly registered, and each receiver's progress."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,78 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow import schemas
 from stationflow.jobs.ingest import admit_lines
 from stationflow.operators.alerts import is_milestone
-from stationflow.operators.lines import PACKET_MARK, radio_announcements
+from stationflow.operators.lines import radio_announcements
 from stationflow.operators.packets import STATION_MODELS
 from stationflow.session import concurrently
 from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import materialize
+from stationflow.streaming.counting import Counted, start_counting
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.ingest import STREAM_ORDER
-from stationflow.streaming.running import Chain, Outputs, start, start_together
-from stationflow.streaming.state import numbered_on, opening_counts
+from stationflow.streaming.running import Chain, start
+
+
+@dataclass(frozen=True)
+class LoggedIngest:
+    """Live ingest that keeps ``warehouse.operator_log``. One query stores the readings, and a second counts them."""
+
+    lines: Feed
+    receivers: DataFrame
+    warehouse: Warehouse
+    checkpoint: Folder
+    models: Sequence[str] = STATION_MODELS
+
+    def start_admitting(
+        self, every: timedelta | None, hand_on: Callable[[DataFrame, DataFrame, str], object] | None = None
+    ) -> StreamingQuery:
+        """Store the readings of arriving lines, without rain, and log the radios found and the stations registered.
+
+        ``hand_on`` gets each batch's lines, the readings that no earlier batch had, and the name of its load.
+        """
+        spark, warehouse = self.checkpoint.spark, self.warehouse
+
+        def admit(batch: DataFrame, load: str) -> None:
+            lines = self.lines.rows_of(batch)
+            readings, _ = concurrently(
+                spark,
+                lambda: admit_lines(lines, self.receivers, warehouse, self.models, STREAM_ORDER, self._log_newcomers),
+                lambda: self._log("radio_found", radio_announcements(lines)),
+            )
+            unseen = materialize(warehouse.readings.unseen(readings), "unseen")
+            concurrently(
+                spark,
+                lambda: self._saved().publish(unseen, load=load),
+                lambda: hand_on and hand_on(lines, unseen, load),
+                lambda: warehouse.note_counters(unseen),
+            )
+            # Stored last: from then on, another attempt at this batch would no longer find them new.
+            warehouse.readings.append(unseen, load)
+
+        warehouse.operator_log.create_if_missing()
+        return start(self.lines.stream(), admit, self.checkpoint / "admitting", every)
+
+    def progress(self) -> dict[str, Counted]:
+        """What ``start_counting`` needs to log the readings with which a receiver reaches a milestone."""
+
+        def log(readings: DataFrame, load: str) -> None:
+            milestones = readings.where(is_milestone(F.col("n_saved")))
+            self.warehouse.operator_log.append(_events("progress", milestones), load)
+
+        return {"n_saved": Counted(self._saved().stream(), ["receiver_id"], STREAM_ORDER, log)}
+
+    def _saved(self) -> Feed:
+        return Feed.relay(self.checkpoint / "saved", schemas.READINGS).select("receiver_id", "device_id")
+
+    def _log_newcomers(self, packets: DataFrame) -> None:
+        firsts = packets.groupBy("device_id").agg(F.min(F.struct(*STREAM_ORDER, "receiver_id")).alias("first"))
+        self._log("registered", firsts.select("device_id", "first.*"))
+
+    def _log(self, event: str, lines: DataFrame) -> None:
+        """Log an event for each of these lines, unless an earlier copy of the line has caused it already."""
+        events = materialize(_events(event, lines), "events")
+        if not events.isEmpty():
+            self.warehouse.operator_log.add(events)
 
 
 def stream_operator_log(
@@ -31,75 +94,13 @@ def stream_operator_log(
     models: Sequence[str] = STATION_MODELS,
 ) -> Chain:
     """Ingest arriving lines, and append what the operator should hear about them to ``warehouse.operator_log``."""
-    admitted = Feed.relay(checkpoint / "admitted", schemas.READINGS)
-
-    def count() -> StreamingQuery:
-        streams = progress_streams(admitted.stream())
-        return start_together(streams, lambda outputs: log_progress(outputs, warehouse), checkpoint / "counting", every)
-
+    ingest = LoggedIngest(lines, receivers, warehouse, checkpoint, models)
     return Chain(
-        lambda: start_admitting(lines, admitted, receivers, warehouse, checkpoint / "admitting", every, models),
-        count,
+        lambda: ingest.start_admitting(every),
+        lambda: start_counting(ingest.progress(), checkpoint / "counting", every),
         every=every,
     )
 
 
-def start_admitting(
-    lines: Feed,
-    admitted: Feed,
-    receivers: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: Folder,
-    every: timedelta | None,
-    models: Sequence[str],
-) -> StreamingQuery:
-    """Store the readings of arriving lines, without rain, and log the radios found and the stations registered.
-
-    Each reading is handed on to ``admitted`` once. So is every line, as a row without a device: one with a ``seq``
-    shows that its receiver has delivered a packet of some kind, and any other is a heartbeat.
-    """
-
-    def log_newcomers(packets: DataFrame) -> None:
-        firsts = packets.groupBy("device_id").agg(F.min(F.struct(*STREAM_ORDER, "receiver_id")).alias("first"))
-        _log(warehouse, "registered", firsts.select("device_id", "first.*"))
-
-    def admit(batch: DataFrame, load: str) -> None:
-        arrived = lines.rows_of(batch)
-        readings, _ = concurrently(
-            checkpoint.spark,
-            lambda: admit_lines(arrived, receivers, warehouse, models, STREAM_ORDER, log_newcomers),
-            lambda: _log(warehouse, "radio_found", radio_announcements(arrived)),
-        )
-        unseen = materialize(warehouse.readings.unseen(readings), "unseen")
-        heard = arrived.withColumn("seq", F.when(F.col("line").contains(PACKET_MARK), F.col("seq"))).drop("line")
-        # Handed on first: once they are stored, another attempt at this batch would no longer find them new.
-        admitted.publish(unseen.unionByName(heard, allowMissingColumns=True), load=load)
-        warehouse.readings.append(unseen, load)
-        warehouse.note_counters(readings)
-
-    warehouse.operator_log.create_if_missing()
-    return start(lines.stream(), admit, checkpoint, every)
-
-
-def progress_streams(admitted: DataFrame) -> dict[str, DataFrame]:
-    """The outputs that ``log_progress`` needs. Spark's state has each receiver's number of readings."""
-    saved = admitted.where(F.col("device_id").isNotNull()).select(*STREAM_ORDER, "receiver_id", "device_id")
-    return {"saved": saved, "saved_before": opening_counts(saved, ["receiver_id"])}
-
-
-def log_progress(outputs: Outputs, warehouse: Warehouse) -> None:
-    """Log the readings of a batch with which their receiver reaches a milestone."""
-    if "saved" in outputs:
-        numbered = numbered_on(outputs["saved"], outputs["saved_before"], ["receiver_id"], STREAM_ORDER, "n_saved")
-        warehouse.operator_log.append(_events("progress", numbered.where(is_milestone(F.col("n_saved")))), outputs.load)
-
-
-def _log(warehouse: Warehouse, event: str, lines: DataFrame) -> None:
-    """Log an event for each of these lines, unless an earlier copy of the line has caused it already."""
-    events = materialize(_events(event, lines), "events")
-    if not events.isEmpty():
-        warehouse.operator_log.add(events)
-
-
 def _events(event: str, lines: DataFrame) -> DataFrame:
     return lines.withColumn("event", F.lit(event)).to(schemas.OPERATOR_LOG)

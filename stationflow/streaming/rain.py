@@ -9,23 +9,24 @@ Spark's state holds two things:
 A batch then has its settled rows and the counters that they follow, and the batch operator does the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from stationflow import schemas
 from stationflow.functions.times import MINUTE, elapsed, micros, shifted, tick_after
 from stationflow.operators.packets import is_station_packet
-from stationflow.operators.rain import rain_increments, with_counter
+from stationflow.operators.rain import EVENT_ORDER, rain_increments, with_counter
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS, Outputs, start_together
-from stationflow.streaming.state import closing_at, opening_values
+from stationflow.streaming.state import closing_at
 
 INCREMENTS = schemas.columns(
     ("seq", schemas.LONG),
@@ -52,12 +53,17 @@ class LiveCounters:
         settled = rows.groupBy(*columns, "closes_at").count()
         every_copy = F.explode(F.sequence(F.lit(1), "count"))
 
-        counted = F.struct(F.unix_micros("ts").alias("at"), "seq", self.counter)
-        slices = rows.where(F.col(self.counter).isNotNull()).groupBy(self.station, "closes_at")
-        slice_ends = slices.agg(F.max(counted).alias("last")).select(self.station, "last.*")
+        counted = rows.where(F.col(self.counter).isNotNull())
+        slice_ends = (
+            counted.groupBy(F.col(self.station).alias("station"), "closes_at")
+            .agg(F.max(F.struct(*EVENT_ORDER, self.counter))[self.counter].alias("counter"))
+            .select("station", "counter", F.unix_micros("closes_at").alias("slice"))
+        )
+        schema = slice_ends.drop("slice").schema
+        opening = slice_ends.groupBy("station").transformWithState(_LastCounter(), schema, "append", "none")
         return {
             "settled": settled.withColumn("copy", every_copy).select(*columns),
-            "opening_counters": opening_values(slice_ends, [self.station], max),
+            "opening_counters": opening.toDF(self.station, self.counter),
         }
 
     def increments(self, outputs: Outputs, legacy: bool = False) -> DataFrame:
@@ -65,6 +71,19 @@ class LiveCounters:
         return rain_increments(outputs["settled"], [self.station], self.counter, outputs["opening_counters"], legacy)
 
 
+class _LastCounter(StatefulProcessor):
+    """Gives the counter that a station's newly settled slices follow, and keeps the one that they end on."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._counter = handle.getValueState("counter", "counter double")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        opening = self._counter.get()
+        self._counter.update((max(rows, key=lambda row: row.slice).counter,))
+        if opening:
+            yield Row(station=key[0], counter=opening[0])
+
+
 def stream_rain_increments(
     packets: Feed,
     increments: Table,

@@ -6,13 +6,13 @@ those minutes are joined to the accounts' intervals, and the second sums them up
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.times import MINUTE, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
-from stationflow.operators.horizons import INTERVAL_MEANS, RECENT_WIND_MEANS, RECENT_WIND_SPAN
+from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_MEANS, RECENT_WIND_SPAN
 from stationflow.operators.reports import is_due_by_network, mixed_reports
 from stationflow.operators.requests import encode_requests
 from stationflow.sources.folders import Folder
@@ -22,7 +22,7 @@ from stationflow.streaming.feed import Feed
 from stationflow.streaming.rain import counting_only
 from stationflow.streaming.running import LATENESS, Outputs, start_together
 from stationflow.streaming.state import postponed
-from stationflow.streaming.totals import by_tick, with_interval_rain, with_trailing_rain
+from stationflow.streaming.totals import by_tick, with_rain
 
 REPORT_INPUTS = ("device_id", "ts", "rainfall_mm", *INTERVAL_MEANS)
 _SCHEDULE = ["device_id", "interval"]
@@ -76,7 +76,7 @@ def closed_ticks(readings: DataFrame, accounts: DataFrame, lateness: timedelta)
         .withColumns({"is_own": tick == own, "is_recent": F.col("last_ts") >= shifted(tick, -RECENT_WIND_SPAN)})
     )
 
-    def summed(name: str, within: str = "is_own"):
+    def summed(name: str, within: str = "is_own") -> Column:
         return F.sum(F.when(F.col(within), F.col(name)))
 
     means = {name: (name, "is_own") for name in INTERVAL_MEANS}
@@ -96,10 +96,8 @@ def closed_ticks(readings: DataFrame, accounts: DataFrame, lateness: timedelta)
 
 def due_conditions(ticks: DataFrame, wet_ticks: Table, accounts: DataFrame) -> DataFrame:
     """From one batch of ``closed_ticks``, the unrounded conditions for each account that is owed a report."""
-    with_rain = with_interval_rain(ticks, wet_ticks, F.col("interval"), "rain_interval")
-    trailing = with_trailing_rain(ticks.select("device_id", "ts").distinct(), wet_ticks)
-    conditions = with_rain.join(trailing, ["device_id", "ts"]).join(_subscriptions(accounts), _SCHEDULE)
-    return conditions.where(is_due_by_network())
+    conditions = with_rain(ticks, wet_ticks, RAIN_SPANS)
+    return conditions.join(_subscriptions(accounts), _SCHEDULE).where(is_due_by_network())
 
 
 def outbox_rows(conditions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from stationflow.functions.times import QUARTER_HOUR, utc_text
 from stationflow.jobs.upload import deliver
 from stationflow.operators import alerts
 from stationflow.operators.health import SILENCE_TIMEOUT
+from stationflow.operators.lines import PACKET_MARK
 from stationflow.operators.packets import STATION_MODELS
 from stationflow.operators.requests import Transport, sendable
 from stationflow.operators.summary import SUMMARY_KEY
@@ -23,12 +24,12 @@ from stationflow.sources.folders import Folder
 from stationflow.sources.warehouse import Warehouse
 from stationflow.sources.workspace import materialize
 from stationflow.streaming.archiving import LiveArchive
+from stationflow.streaming.counting import Counted, start_counting
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.operator_log import log_progress, progress_streams, start_admitting
+from stationflow.streaming.operator_log import LoggedIngest
 from stationflow.streaming.rain import counting_only, is_late
 from stationflow.streaming.reports import closed_ticks, due_conditions, outbox_rows
 from stationflow.streaming.running import LATENESS, Chain, Outputs, start_together
-from stationflow.streaming.state import numbered_on, opening_counts
 from stationflow.streaming.watchdog import silence_changes
 
 _DESTINATION = ["destination", "device_id"]
@@ -72,7 +73,7 @@ class StationService:
 
     1. *Admitting* parses lines, registers stations, and stores every reading as it arrives.
     2. *Reporting* has all that waits for the clock under one watermark: rain, summaries, uploads and silent receivers.
-    3. *Digesting* counts each station's summaries and reports.
+    3. *Counting* marks each receiver's progress, and writes a digest of every so many reports.
 
     A reading's rain follows when it is certain, and ``Warehouse.scan_readings`` puts the two together. A reading that
     is more than ``lateness`` late gets no rain, and counts in no summary or report.
@@ -91,12 +92,17 @@ class StationService:
         self.warehouse.create_missing_tables()
         admitted = Feed.relay(checkpoint / "admitted", schemas.READINGS)
         produced = Feed.relay(checkpoint / "produced", _PRODUCED, clock="ts")
+        ingest = LoggedIngest(lines, self.receivers, self.warehouse, checkpoint, self.settings.models)
+
+        def hand_on(arrived: DataFrame, readings: DataFrame, load: str) -> None:
+            """Every line moves the clock. Only a packet, of any kind, keeps its number and shows its receiver alive."""
+            heard = arrived.withColumn("seq", F.when(F.col("line").contains(PACKET_MARK), F.col("seq"))).drop("line")
+            admitted.publish(readings.unionByName(heard, allowMissingColumns=True), load=load)
+
         return Chain(
-            lambda: start_admitting(
-                lines, admitted, self.receivers, self.warehouse, checkpoint / "admitting", every, self.settings.models
-            ),
+            lambda: ingest.start_admitting(every, hand_on),
             lambda: self._start_reporting(admitted, produced, checkpoint / "reporting", every),
-            lambda: self._start_digesting(produced, checkpoint / "digesting", every),
+            lambda: start_counting(ingest.progress() | self._digests(produced), checkpoint / "counting", every),
             every=every,
         )
 
@@ -106,50 +112,37 @@ class StationService:
         warehouse, settings, stream = self.warehouse, self.settings, admitted.stream()
         live = LiveArchive(warehouse, settings.archive_interval, settings.lateness)
         punctual = counting_only(stream, ~is_late(settings.lateness))
-        streams = live.streams(punctual) | progress_streams(stream)
+        streams = live.streams(punctual)
         streams["ticks"] = closed_ticks(punctual, self.accounts, settings.lateness)
         streams["silences"] = silence_changes(stream, admitted.is_row(), "receiver_id", settings.silence_timeout)
 
-        def weather(outputs: Outputs) -> None:
-            booked = "settled" in outputs and live.book_rain(outputs)
+        def report(outputs: Outputs) -> None:
+            if "silences" in outputs:
+                warehouse.alerts.append(alerts.silence_alerts(outputs["silences"]), f"{outputs.load}-silences")
+            booked = live.book_rain(outputs) if "settled" in outputs else None
             *made, _ = concurrently(
                 checkpoint.spark,
-                lambda: "intervals" in outputs and self._with_outcome(live.archive(outputs)),
-                lambda: "ticks" in outputs and self._upload(outputs),
-                lambda: booked and warehouse.booked_rain.append(booked, outputs.load),
+                lambda: self._with_outcome(live.archive(outputs)) if "intervals" in outputs else None,
+                lambda: self._upload(outputs) if "ticks" in outputs else None,
+                lambda: booked is None or warehouse.booked_rain.append(booked, outputs.load),
             )
-            if any(made):
-                rows = reduce(DataFrame.union, (rows.to(_PRODUCED) for rows in made if rows))
-                self._record(materialize(rows, "produced"), produced, outputs.load)
-
-        def receivers(outputs: Outputs) -> None:
-            log_progress(outputs, warehouse)
-            if "silences" in outputs:
-                warehouse.alerts.append(alerts.silence_alerts(outputs["silences"]), f"{outputs.load}-silences")
-
-        def handle(outputs: Outputs) -> None:
-            concurrently(checkpoint.spark, lambda: weather(outputs), lambda: receivers(outputs))
+            if made := [rows.to(_PRODUCED) for rows in made if rows is not None]:
+                self._record(materialize(reduce(DataFrame.union, made), "produced"), produced, outputs.load)
 
-        return start_together(streams, handle, checkpoint, every)
+        return start_together(streams, report, checkpoint, every)
 
-    def _start_digesting(self, produced: Feed, checkpoint: Folder, every: timedelta | None) -> StreamingQuery:
-        reports = alerts.digest_values(produced.stream())
+    def _digests(self, produced: Feed) -> dict[str, Counted]:
+        def append(reports: DataFrame, load: str) -> None:
+            self.warehouse.alerts.append(alerts.digest_alerts(alerts.digests(reports)), load)
 
-        def digest(outputs: Outputs) -> None:
-            numbered = numbered_on(outputs["reports"], outputs["reports_before"], _DESTINATION, ["ts"], "n_reports")
-            self.warehouse.alerts.append(alerts.digest_alerts(alerts.digests(numbered)), outputs.load)
-
-        streams = {"reports": reports, "reports_before": opening_counts(reports, _DESTINATION)}
-        return start_together(streams, digest, checkpoint, every)
+        return {"n_reports": Counted(alerts.digest_values(produced.stream()), _DESTINATION, ["ts"], append)}
 
     def _with_outcome(self, measures: DataFrame) -> DataFrame:
         """The measures of archived intervals, as reports to the archive."""
         destination = {"network": F.lit(alerts.ARCHIVE), "digest_every": F.lit(self.settings.archive_digest_every)}
-        return (
-            measures.join(self.warehouse.refused_summaries.read(), SUMMARY_KEY, "left")
-            .withColumns(destination | {"outcome": F.when(F.col("error").isNull(), "stored").otherwise("refused")})
-            .withColumnRenamed("rainfall_mm", "rain_interval")
-        )
+        outcome = F.when(F.col("error").isNull(), "stored").otherwise("refused")
+        checked = measures.join(self.warehouse.refused_summaries.read(), SUMMARY_KEY, "left")
+        return checked.withColumns(destination | {"outcome": outcome})
 
     def _upload(self, outputs: Outputs) -> DataFrame:
         """Send the reports that fall due, and raise an alert for each failure. Returns them with their ``outcome``."""

@@ -1,26 +1,17 @@
-"""Using Spark's keyed state where one key may hold much of a stream.
+"""Streaming aggregations whose groups close by the feed's arrival clock.
 
-Keyed state hands all rows of a key to one task. So raw rows only ever enter aggregations, which combine them before the
-shuffle, and a stateful processor sees a few summary rows per key.
+Keyed state hands all rows of a key to one task. So raw rows only ever enter Spark's state through aggregations, which
+combine a hot station's rows before the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
-from pyspark.sql.types import StructType
 
 from stationflow.functions.times import tick_after
-from stationflow.operators import ordered
-from stationflow.operators.joins import look_up
 from stationflow.streaming.running import MILLISECOND
 
-_ARROW_BATCHES_COMBINED = 100
-
 
 def clocked(stream: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` rows, under a watermark on ``arrival`` that all rows move, heartbeats included."""
@@ -63,54 +54,3 @@ def aggregate_or_set_aside(
     return groups.select(
         F.when(aside.isNull(), closed).alias("closed"), F.explode_outer(F.array_repeat(aside, "copies")).alias("aside")
     )
-
-
-def combined_in_task(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Reduce each named column by ``min``, ``max`` or ``sum`` within each task, leaving few rows per key.
-
-    Unlike a streaming aggregation, this holds nothing back for later batches.
-    """
-    rows = rows.select(*keys, *aggregates)
-    names = rows.columns
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _ARROW_BATCHES_COMBINED):
-            groups = pa.Table.from_batches(some).group_by(list(keys), use_threads=False)
-            yield from groups.aggregate(list(aggregates.items())).rename_columns(names).to_batches()
-
-    return rows.mapInArrow(combine, rows.schema.toNullable())
-
-
-def opening_values(summaries: DataFrame, keys: Sequence[str], merge: Callable[[Iterable[tuple]], tuple]) -> DataFrame:
-    """For each key in a batch of ``summaries``, what ``merge`` made of its other columns in all earlier batches."""
-    values = summaries.drop(*keys).schema
-    rows = summaries.select(*keys, *values.names)
-    processor = _OpeningValue(rows.columns, values, merge)
-    return rows.groupBy(*keys).transformWithState(processor, rows.schema, "append", "none")
-
-
-def opening_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key in a batch of ``rows`` that has been seen before, its number of rows until then, ``n_before``."""
-    counts = combined_in_task(rows.withColumn("n_before", F.lit(1).cast("long")), keys, n_before="sum")
-    return opening_values(counts, keys, lambda parts: (sum(n for (n,) in parts),))
-
-
-def numbered_on(rows: DataFrame, opening: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number one batch's ``rows`` per key, going on from its ``opening_counts``."""
-    numbered = look_up(ordered.scan(rows, keys, order, **{name: ordered.row_number()}), opening, keys, "left")
-    return numbered.withColumn(name, F.col(name) + F.zeroifnull("n_before")).drop("n_before")
-
-
-class _OpeningValue(StatefulProcessor):
-    def __init__(self, names: Sequence[str], values: StructType, merge: Callable[[Iterable[tuple]], tuple]):
-        self._names, self._values, self._merge = names, values, merge
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._merged = handle.getValueState("merged", self._values)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        opening = self._merged.get()
-        arrived = (tuple(row[name] for name in self._values.names) for row in rows)
-        self._merged.update(self._merge(chain([opening] if opening else [], arrived)))
-        if opening:
-            yield Row(*self._names)(*key, *opening)

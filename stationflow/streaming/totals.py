@@ -4,7 +4,7 @@ Rain is first summed per tick. A span of up to a day is then a sliding window ov
 would copy each sum into 35,040 quarter-hours, so for long spans the wet ticks, which are few, are appended to a table.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,28 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
-from stationflow.functions.numeric import round_doubles, total
+from stationflow.functions.numeric import EXACT_PARTS, round_doubles, total
 from stationflow.functions.times import (
     DAY,
     MICROSECOND,
     QUARTER_HOUR,
     Span,
     elapsed,
-    extent,
+    from_micros,
     instant,
     micros,
     shifted,
     tick_after,
 )
-from stationflow.operators.horizons import (
-    RAIN_SPANS,
-    Spans,
-    rain_terms,
-    rain_total,
-    term_names,
-    total_changes,
-    with_exact_rain,
-)
+from stationflow.operators.horizons import RAIN_SPANS, Spans, rain_total, with_exact_rain
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
@@ -95,48 +87,55 @@ def by_tick(readings: DataFrame, step: timedelta, lateness: timedelta) -> Groupe
     return closing_at(stamped, shifted("first_tick", lateness)).groupBy(*schemas.WET_TICKS.names[:3], "closes_at")
 
 
-def with_interval_rain(ticks: DataFrame, wet_ticks: Table, interval: Span, name: str) -> DataFrame:
-    """Give rows of ``device_id, ts`` the rain of the ``interval`` that ends then, as far as it was known in time."""
-    key, length = ["device_id", "_length", "ts"], F.col("_length")
-    ticks = ticks.drop(name).withColumn("_length", F.lit(micros(interval)).cast("long"))
-    edges = ticks.select(F.explode(F.array(shifted("ts", -length), "ts")).alias("ts"))
+def with_rain(ticks: DataFrame, wet_ticks: Table, spans: Spans | None = None) -> DataFrame:
+    """Give rows of ``device_id, ts, interval`` the rain of that many microseconds up to then, ``rain_interval``.
+
+    With ``spans``, they also get the rain of each span, and ``rain_today``. Only rain that was known in time counts.
+    """
+    length, at = F.col("interval"), F.unix_micros("ts")
+    look_back = F.greatest(length, F.lit(micros(max(DAY, *spans.values())))) if spans else length
+    bounds = ticks.agg(F.min(at - look_back), F.min(at - length), F.min(at), F.max(at)).first()
+    oldest, interval_start, first, last = map(from_micros, bounds)
+    wet = wet_ticks.scan(oldest, last)
+
+    key = ["device_id", "interval", "ts"]
     sums = (
-        wet_ticks.scan(*extent(edges))
+        wet.where(F.col(wet_ticks.period.name) >= wet_ticks.period.of(interval_start))
         .join(ticks.select("device_id", length).distinct(), "device_id")
         .withColumn("ts", _closing_tick(length))
         .where(F.col("first_tick") <= F.col("ts"))
         .groupBy(key)
-        .agg(F.sum("rainfall_mm").alias(name))
+        .agg(F.sum("rainfall_mm").alias("rain_interval"))
     )
-    return ticks.join(sums, key, "left").withColumn(name, F.coalesce(name, F.lit(0.0))).drop("_length")
+    ticks = ticks.join(sums, key, "left").withColumn("rain_interval", F.coalesce("rain_interval", F.lit(0.0)))
+    return _with_trailing_rain(ticks, wet, spans, first, last) if spans else ticks
 
 
-def with_trailing_rain(ticks: DataFrame, wet_ticks: Table, spans: Spans = RAIN_SPANS) -> DataFrame:
-    """Give rows of ``device_id, ts`` the rain of each span and ``rain_today``, as far as it was known in time.
+def _with_trailing_rain(ticks: DataFrame, wet: DataFrame, spans: Spans, first: datetime, last: datetime) -> DataFrame:
+    """A wet tick makes one change when it enters all totals, and one when it leaves each.
 
-    A wet tick makes one change when it enters a total and one when it leaves. All changes before the first of ``ticks``
-    are summed where they are read, so about one row per device is shuffled, however long the spans are.
+    All changes up to the ``first`` tick are summed where they are read, so about one row per device is shuffled,
+    however long the spans are.
     """
-    first, last = extent(ticks)
     leaves_at = {name: shifted("own_tick", span) for name, span in spans.items()}
     # The midnight tick still carries the day that it ends.
     leaves_at["rain_today"] = shifted(_closing_tick(DAY), MICROSECOND)
     # Rain that came too late for a total, or has left it already, leaves as it enters, which adds up to no change.
     enters_at = F.greatest("first_tick", instant(first))
-    terms = rain_terms({name: F.greatest(at, enters_at) for name, at in leaves_at.items()})
-    changes = (
-        with_exact_rain(wet_ticks.scan(first - max(DAY, *spans.values()), last), "rainfall_mm")
-        .select("device_id", F.inline(F.array(*total_changes(enters_at, terms))))
-        .where(F.col("at") <= instant(last))
-        .groupBy("device_id", F.col("at").alias("ts"))
-        .agg(*(F.sum(name).alias(f"_{name}") for name in term_names(terms)))
+    events = {"": enters_at} | {name: F.greatest(at, enters_at) for name, at in leaves_at.items()}
+    differences = (
+        F.expr(f"sum(CASE leaves WHEN '' THEN rain{part} WHEN '{name}' THEN -rain{part} END) AS _{name}{part}")
+        for name in leaves_at
+        for part in EXACT_PARTS
     )
+    every_event = F.array(*(F.struct(F.lit(name).alias("leaves"), at.alias("ts")) for name, at in events.items()))
+    changes = with_exact_rain(wet, "rainfall_mm").select("*", F.inline(every_event))
+    changes = changes.where(F.col("ts") <= instant(last)).groupBy("device_id", "ts").agg(*differences)
     in_time = Window.partitionBy("device_id").orderBy("ts")
     return (
-        ticks.withColumn("_is_tick", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
+        ticks.unionByName(changes, allowMissingColumns=True)
         .withColumns({name: rain_total(name, lambda part: F.sum(f"_{part}").over(in_time)) for name in leaves_at})
-        .where("_is_tick")
+        .where(F.col("interval").isNotNull())
         .select(*ticks.columns, *leaves_at)
     )
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -18,7 +20,9 @@ from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import duration, start
-from stationflow.streaming.state import clocked, combined_in_task
+from stationflow.streaming.state import clocked
+
+_ARROW_BATCHES_COMBINED = 100
 
 VERDICTS = schemas.columns(
     ("report_id", schemas.LONG),
@@ -55,16 +59,23 @@ def silence_changes(stream: DataFrame, is_heard: Column, by: str, timeout: timed
     """
     at = F.unix_micros("received_at")
     heard = clocked(stream, is_heard & F.col(by).isNotNull())
-    stamped = heard.select(by, whole(at, timeout).alias("bucket"), at.alias("first"), at.alias("last"))
     changes = (
-        combined_in_task(stamped, [by, "bucket"], first="min", last="max")
-        .groupBy(by)
+        heard.select(F.col(by).alias("source"), whole(at, timeout).alias("bucket"), at.alias("at"))
+        .mapInArrow(_first_and_last, "source long, bucket long, at_min long, at_max long")
+        .groupBy("source")
         .transformWithState(_SilenceTimer(micros(timeout)), _SilenceTimer.OUTPUT, "append", "eventTime")
     )
     times = {name: F.timestamp_micros(name) for name in ("last_heard", "alert_at")}
     return changes.withColumns(times).withColumnRenamed("source", by)
 
 
+def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A streaming aggregation would hold each bucket back until it is over, while the source's timer ran out."""
+    for some in batched(batches, _ARROW_BATCHES_COMBINED):
+        buckets = pa.Table.from_batches(some).group_by(["source", "bucket"], use_threads=False)
+        yield from buckets.aggregate([("at", "min"), ("at", "max")]).to_batches()
+
+
 class _SilenceTimer(StatefulProcessor):
     """Keeps each source's last arrival, and a timer for when it is overdue. Times are microseconds since the epoch."""
 
@@ -80,7 +91,7 @@ class _SilenceTimer(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         # A row that is published after the clock has passed it shows that its source is there now.
         now = 1000 * timerValues.getCurrentWatermarkInMs()
-        stretches = sorted((max(row["first"], now), max(row["last"], now)) for row in rows)
+        stretches = sorted((max(row["at_min"], now), max(row["at_max"], now)) for row in rows)
         known = self._source.get()
         last_heard, is_silent = known or (stretches[0][0], False)
         if known and not is_silent:

@@ -10,6 +10,7 @@ from tests.support import configured
 
 # On tables this small, the JVM's optimising compiler costs more than it saves.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_JIT}",
+            # Without Hadoop's native library, the default starts several processes for each file of a checkpoint.
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # An awkward zone, with half-hour clock changes, shows up any code that depends on the session's.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },
