@@ -18,11 +18,10 @@ _QUOTE_MARKS = r"^[ \t>]*>"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb\b.*|a écrit|escribió)\s*:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
 _NO_WORDING = r"[^\p{L}\p{N}]+"
-# A message that has less of a quotation than this merely happens to share a phrase with it.
-_MIN_SHARE_OF_QUOTATION = 0.25
+_BEFORE_CODE_FENCE = r"\r?\n(?=```)"
 
 
-def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
+def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, min_share: float = 0.25) -> DataFrame:
     """Put ``conv_id, turn, role, text`` in reply order, without quotations. Other columns are ignored.
 
     Returns each message with its own ``text``, that text ``formatted`` by ``template``, and
@@ -31,15 +30,18 @@ def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> D
     - ``depth``, the number of replies between it and a message that answers none;
     - ``position`` in its conversation, from 0. Replies follow what they answer, and otherwise the order is by turn.
 
-    Quotations may be partial, wrapped anew, or differ in case and punctuation. They are looked for in the earlier turns
-    of the same conversation, and of several with the same words the latest counts. Lines such as "Ann wrote:" go with
-    the quotation after them.
+    Quotations are matched by whole lines or sentences, so they may leave some out, be wrapped anew, or differ in case
+    and punctuation. They are looked for in the earlier turns of the same conversation, and of several with the same
+    words the latest counts. A match is taken for chance if it is less than ``min_share`` of the quotation, and also
+    lacks more than that share of the original. Lines such as "Ann wrote:" go with the quotation after them. Nothing
+    between two code fences is a quotation.
 
     Repeated rows are one message. Null is a conversation like any other, null turns come last, and equal turns are in
-    an arbitrary but fixed order. A null text is empty, and a null role is formatted as ``unknown``.
+    an arbitrary but fixed order. A null text is empty, and a null role is formatted as ``unknown``. A text of any
+    length is read whole, and an empty table stays empty.
     """
     parsed = distil(messages.sparkSession, "messages", lambda: _parse(messages))
-    places = distil(messages.sparkSession, "places", lambda: _reply_order(materialize(_link(parsed), "tree")))
+    places = distil(parsed.sparkSession, "places", lambda: _reply_order(materialize(_link(parsed, min_share), "tree")))
     formatted = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("formatted")
     return parsed.join(places, "id").select(
         "conv_id", "position", "turn", "reply_to", "quote_level", "depth", "role", "text", formatted
@@ -49,12 +51,19 @@ def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> D
 def _parse(messages: DataFrame) -> DataFrame:
     """Each message with an ``id``, its time ``at``, its own ``text``, and the text of each of its quote ``levels``."""
 
-    def parse_line(line: Column) -> Column:
-        marks = F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", "")
-        return F.struct(F.length(marks).alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
+    def parse_line(line: Column, is_code: Column) -> Column:
+        marks = F.when(is_code, "").otherwise(F.regexp_extract(line, _QUOTE_MARKS, 0))
+        text = F.when(is_code, line).otherwise(F.regexp_replace(line, _QUOTE_MARKS, ""))
+        return F.struct(F.length(F.translate(marks, " \t", "")).alias("level"), text.alias("text"))
+
+    def parse_block(block: Column, at: Column) -> Column:
+        is_code = (at % 2 == 1) & (at < F.size("blocks") - 1)
+        return F.transform(F.split(block, r"\r?\n"), lambda line: parse_line(line, is_code))
 
     def is_content(line: Column, at: Column) -> Column:
-        before_quotation = F.coalesce(F.get("raw", at + 1)["level"], F.lit(0)) > line["level"]
+        after = F.get("raw", at + 1)
+        is_gap = (F.trim(after["text"]) == "") & (after["level"] <= line["level"])
+        before_quotation = F.zeroifnull(F.when(is_gap, F.get("raw", at + 2)).otherwise(after)["level"]) > line["level"]
         return ~(before_quotation & line["text"].rlike(_ATTRIBUTION))
 
     def text_at(level: Column) -> Column:
@@ -66,7 +75,8 @@ def _parse(messages: DataFrame) -> DataFrame:
     return (
         messages.select("conv_id", "turn", "role", or_empty("text").alias("text"))
         .distinct()
-        .withColumn("raw", F.transform(F.split("text", r"\r?\n"), parse_line))
+        .withColumn("blocks", F.split(F.concat(F.lit("\n"), "text"), _BEFORE_CODE_FENCE))
+        .withColumn("raw", F.flatten(F.transform("blocks", parse_block)))
         .withColumn("lines", F.filter("raw", is_content))
         .select(
             F.monotonically_increasing_id().alias("id"),
@@ -96,16 +106,17 @@ def _passages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _link(parsed: DataFrame) -> DataFrame:
+def _link(parsed: DataFrame, min_share: float) -> DataFrame:
     """Each message with its ``parent``. An as-of join gives a quoted passage one original, however common it is."""
-    original = ordered.previous(F.when(F.col("own"), F.struct("at", "id")))
+    original = ordered.previous(F.when(F.col("own"), F.struct("at", "id", "level_chars")))
+    enough = F.least(min_share * F.col("level_chars"), (1 - min_share) * F.col("original.level_chars"))
     passages = materialize(_passages(parsed), "passages")
     candidates = (
         ordered.scan(passages, ["thread", "passage"], ["at", "own", "level"], original=original)
         .where(~F.col("own") & F.col("original").isNotNull())
         .groupBy("id", "level", "level_chars", "original")
         .agg(F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= _MIN_SHARE_OF_QUOTATION * F.col("level_chars"))
+        .where(F.col("chars") >= enough)
     )
     best = candidates.groupBy("id").agg(F.max(F.struct(-F.col("level"), "chars", "original", "level")).alias("best"))
     return parsed.join(best, "id", "left").select(

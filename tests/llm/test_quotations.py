@@ -34,6 +34,21 @@ def test_replies_follow_what_they_quote(spark):
     assert result[5].formatted == "<|im_start|>user\nI do.<|im_end|>\n"
 
 
+def test_many_quotations_spaced_attributions_and_code(spark):
+    texts = [prose(n, 12) for n in range(6)]
+    longest = max(range(6), key=lambda n: len(texts[n]))
+    code = "Try:\n```\n>>> 1 + 1\n```"
+    texts += ["".join(f"> {text}\nNo.\n" for text in texts), f"On Monday, Ann wrote:\n\n> {texts[1]}\n{code}\n> Bye."]
+    texts += [f"```\n> {texts[2]}"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    result = build_conversations(spark.createDataFrame(rows, MESSAGES))
+    assert sorted(result.where("turn >= 6").select("turn", "reply_to", "text").collect()) == [
+        (6, longest, "\n".join(["No."] * 6)),
+        (7, 1, code),
+        (8, 2, "```"),
+    ]
+
+
 def test_a_large_thread_with_a_hot_message_is_walked_depth_first(spark):
     rng = random.Random(0)
     parents = [None, *(rng.choice([0, n - 1, rng.randrange(n)]) for n in range(1, 1000))]
