@@ -45,7 +45,8 @@ _FURNITURE_WORDS = re.compile(
 )
 _ARTICLE_WORDS = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
 _WORD_BREAK = re.compile(r"[\d_]|(?<=[a-z])(?=[A-Z])")
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# Python refuses to read numbers of thousands of digits. Without leading zeros, eight are beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What text still counts for inside an element that looks like furniture.
 _FURNITURE_DISCOUNT = 0.002
@@ -104,7 +105,7 @@ class Pages(HTMLParser):
         self._link_chars, self._title = 0, ""
         self.reset()
         # The standard parser raises errors on these two, which browsers read as a bad character and a comment.
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", source).replace("<![", "<! ["))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", source).replace("<![", "<! ["))
         self.close()
         self._end_run()
 

@@ -53,6 +53,7 @@ def test_message_passing_equals_summing_over_all_states():
         ("<p>a<span hidden>x<span>y</span>z</span>b<button>c</p><div style='display: none'><p>d</div>e", ["ab", "e"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![if x]><![weird[ y ]]>d", ["a", "b", "c", "d"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
+        pytest.param(f"&#{'0' * 5000}65;&#0001114109;", ["A\U0010fffd"], id="leading zeros"),
     ],
 )
 def test_runs_of_text(html, runs):
