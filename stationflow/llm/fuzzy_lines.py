@@ -5,12 +5,17 @@ the least shingle of every part under one permutation. So a shingle is permuted
 and lines of similarity J agree on a band with probability about J ** rows. With the defaults, a pair is missed about 2
 times in 1,000 at a similarity of exactly 0.8, and 1 time in 10,000 at 0.85. Lines that start or end alike are compared
 whatever their bands, so a near copy is left to that chance only if it differs at both ends.
+
+Unrelated lines often share one band of common shingles. They then differ in most other samples, which shows in a sketch
+of a few bits per sample, so their text is never fetched.
 """
 
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +32,7 @@ _CHAR_BYTES = 4
 _BITMAP_WORDS = 32
 # About five words, which unrelated lines seldom start or end with alike.
 _END_CHARS = 32
+_SKETCH_MISS = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,8 @@ class FuzzyLines:
 
         Returns a row for each row, with its other columns, the shortened ``text``, and these added or replaced:
         ``n_kept_lines``, and ``removed_lines``, the positions of those cut, from 0. Blank lines always stay, uncounted.
-        A null text stays null. Rows with the same id and text are one document, and get the same result.
+        A null text stays null, and a text or line of any length is compared whole. Rows with the same id and text are
+        one document, and get the same result. An empty table stays empty.
         """
         survivors = distil(docs.sparkSession, "kept-lines", lambda: self._survivors(docs))
         rows = pack(docs).withColumn("document", document_key("row.doc_id", "row.text"))
@@ -66,7 +73,11 @@ class FuzzyLines:
         )
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace each normalised ``line`` by the hashes of its bands. The other columns must tell the rows apart."""
+        """Replace each normalised ``line`` by its ``buckets``, the hashes of its bands, and its ``sketch``.
+
+        The sketch has a long for each part, with the last bits of all its samples. The other columns must tell the rows
+        apart.
+        """
         keys = [name for name in lines.columns if name != "line"]
         # Rotating a hash brings other bits to the front, which is a new permutation for one machine instruction.
         turns = [band * 64 // self.bands for band in range(self.bands)]
@@ -75,7 +86,28 @@ class FuzzyLines:
             *(F.min(value).alias(f"least_{band}") for band, value in enumerate(rotated))
         )
         bands = (F.bit_xor(f"least_{band}") for band in range(self.bands))
-        return samples.groupBy(*keys).agg(F.array(*bands).alias("buckets"))
+        bits = self._sample_bits
+        digits = (F.shiftleft(F.pmod(f"least_{band}", 1 << bits), band * bits) for band in range(self.bands))
+        sketch = (F.bit_or(F.when(F.col("part") == part, F.col("digits")).otherwise(0)) for part in range(self.rows))
+        per_line = samples.withColumn("digits", reduce(Column.bitwiseOR, digits)).groupBy(*keys)
+        return per_line.agg(F.array(*bands).alias("buckets"), F.array(*sketch).alias("sketch"))
+
+    def plausible(self, left: Column, right: Column) -> Column:
+        """False if two sketches differ in more samples than those of similar lines do, but for ``_SKETCH_MISS``."""
+        bits, n, chance = self._sample_bits, self.bands * self.rows, 1 - self.percent / 100
+        tails = accumulate(comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n, -1, -1))
+        most_differing = n - sum(tail <= _SKETCH_MISS for tail in tails)
+        last_bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, {band * bits})") for band in range(self.bands)))
+
+        def differing(difference: Column) -> Column:
+            folded = reduce(Column.bitwiseOR, (F.shiftrightunsigned(difference, bit) for bit in range(bits)))
+            return F.bit_count(folded.bitwiseAND(last_bits))
+
+        return sum(differing(left[part].bitwiseXOR(right[part])) for part in range(self.rows)) <= most_differing
+
+    @property
+    def _sample_bits(self) -> int:
+        return min(64 // self.bands, 8)
 
     def _survivors(self, docs: DataFrame) -> DataFrame:
         """``document, firsts``: the positions of the lines that are the first of their component."""
@@ -92,10 +124,11 @@ class FuzzyLines:
         head, tail = (F.xxhash64(end("line", F.lit(_END_CHARS))) for end in (F.left, F.right))
         signed = self.buckets(distinct.withColumns({"head": head, "tail": F.bitwise_not(tail)}))
         buckets = F.concat("buckets", F.array("head", "tail")).alias("buckets")
-        items = materialize(signed.select(F.monotonically_increasing_id().alias("node"), rank, buckets), "signatures")
+        node = F.monotonically_increasing_id().alias("node")
+        items = materialize(signed.select(node, rank, buckets, "sketch"), "signatures")
 
-        tokens = self._shingle_set("line", F.xxhash64)
-        leaders = group_leaders(items, partial(self._contents, texts), tokens, self._verify, self.percent, self.crowd)
+        fetch, tokens = partial(self._contents, texts), self._shingle_set("line", F.xxhash64)
+        leaders = group_leaders(items, fetch, tokens, self._verify, self.percent, self.crowd, self.plausible)
         return (
             items.join(leaders, "node", "left")
             .where(F.coalesce("leader", "rank") == F.col("rank"))

@@ -26,6 +26,8 @@ CROWD = 32
 _CORE_VOTES, _CORE_VOTERS = 4, 64
 # The members of one bucket that meet its outsiders in the same task.
 _SLICE = 1024
+# Looking through so many sketches for a first partner still costs less than fetching one item's tokens.
+_SEARCHABLE = 4096
 
 
 def group_leaders(
@@ -35,17 +37,20 @@ def group_leaders(
     verify: Callable[[DataFrame, DataFrame], DataFrame],
     percent: int,
     crowd: int = CROWD,
+    plausible: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``node, leader`` for each item with a link: the least ``rank`` among all items that links connect it to.
 
     ``items`` has a unique long ``node``, its ``rank`` and its ``buckets``, and is read several times. ``fetch`` gives
     one row with the ``node`` and contents of each of some items, and ``tokens`` makes that row's set of distinct longs.
     ``verify(pairs, contents)`` keeps the pairs ``(a, b)`` whose Jaccard similarity is at least ``percent``.
+
+    Where many items meet by chance, give them a ``sketch`` and say which two sketches are ``plausible`` for a similar
+    pair. An item's contents are then fetched only if it has such a partner in one of its buckets.
     """
-    entries = items.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("anchor"))
-    buckets = materialize(buckets.where(F.col("members") > 1), "buckets")
-    members = materialize(entries.join(buckets, "bucket"), "members")
+    buckets, members = _shared_buckets(items.select("node", F.explode("buckets").alias("bucket")))
+    if plausible:
+        buckets, members = _shared_buckets(_with_partners(members, items.select("node", "sketch"), plausible))
 
     crowded = F.col("members") > crowd
     sparse = members.groupBy("node").agg(F.collect_list(F.when(~crowded, F.col("bucket"))).alias("buckets"))
@@ -86,6 +91,22 @@ def enough_in_common(common: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * common.cast("long") >= percent * sizes.cast("long")
 
 
+def _shared_buckets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets with several ``members``, each with its ``anchor``, and the entries of those buckets."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("anchor"))
+    buckets = materialize(buckets.where(F.col("members") > 1), "buckets")
+    return buckets, materialize(entries.join(buckets, "bucket"), "members")
+
+
+def _with_partners(members: DataFrame, sketches: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
+    """The entries with a plausible partner in their bucket, and all those of buckets that are too large to search."""
+    searchable = F.col("members") <= _SEARCHABLE
+    sketched = members.where(searchable).select("node", "bucket").join(sketches, "node")
+    meet = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") != F.col("y.node"))
+    kept = sketched.alias("x").join(sketched.alias("y"), meet & plausible(F.col("x.sketch"), F.col("y.sketch")), "semi")
+    return materialize(kept.select("node", "bucket").union(members.where(~searchable).select("node", "bucket")), "kept")
+
+
 def _crowds(members: DataFrame) -> DataFrame:
     """Pools buckets by their best-connected member, since one crowd fills a bucket in every band."""
     connections = members.groupBy("node").agg(F.sum("members").alias("neighbours"))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_similar, prose
@@ -51,6 +52,18 @@ def test_bands_find_pairs_just_over_the_threshold(spark, width, words_per_edit):
     assert missed <= 0.005 * len(pairs)
 
 
+def test_sketches_pass_similar_lines_of_any_length_and_stop_unrelated_ones(spark):
+    texts = [prose(n, 4 + n % 40) for n in range(20_000)]
+    similar = [(text, text[: len(text) * (84 + n % 16) // 100]) for n, text in enumerate(texts)]
+    similar = [(a, b.strip()) for a, b in similar if 0.8 <= similarity(a, b, 5) < 0.84]
+    pairs = [*similar, *zip(texts[:500], texts[40:])]
+    lines = spark.createDataFrame([(n, side, pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)])
+    sketches = FuzzyLines().buckets(lines.toDF("pair", "side", "line")).groupBy("pair").pivot("side", [0, 1])
+    passed = sketches.agg(F.first("sketch")).where(FuzzyLines().plausible(F.col("0"), F.col("1")))
+    assert len(similar) > 3000
+    assert sorted(row.pair for row in passed.collect()) == list(range(len(similar)))
+
+
 def test_odd_rows(spark):
     long = prose(0, 40_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a"), (4, "a"), (4, "b"), (5, long)]
@@ -61,3 +74,4 @@ def test_odd_rows(spark):
     assert in_any_order(result.select("doc_id", "text", "removed_lines").collect()) == in_any_order(
         [*((*row, []) for row in rows[:7]), (6, "", [0]), (None, "\nc", [0])]
     )
+    assert FuzzyLines().deduplicate(docs.limit(0)).collect() == []
