@@ -28,8 +28,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut near copies of earlier lines, update ``n_chars``, and drop the rows that are left without a word."""
-    cut = FuzzyLines().deduplicate(_exposing(docs, "doc_id", "text")).where(F.col("n_kept_lines") > 0)
+    """Cut near copies of earlier lines and update ``n_chars``. Rows without a word go, and those cut to a scrap."""
+    is_scrap = (F.size("removed_lines") > 0) & ~F.col("text").rlike(rf"\A(?:\s*+\S++){{{quality.MIN_WORDS}}}")
+    cut = FuzzyLines().deduplicate(_exposing(docs, "doc_id", "text")).where((F.col("n_kept_lines") > 0) & ~is_scrap)
     return unpack(cut, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
