@@ -6,6 +6,7 @@ met together. This needs only the token total of each *cell*, a combination of c
 factors are tables, so a column may have any number of classes.
 """
 
+import logging
 import math
 import zlib
 from collections import Counter
@@ -35,6 +36,9 @@ _TOLERANCE = 1e-7
 _MAX_SWEEPS = 500
 _MIN_KEYWORD_BYTES = 6
 _OTHERS = "others"
+_NOTABLE_MISS = 1e-4
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -105,8 +109,9 @@ def rake(docs: DataFrame, targets: Targets, share: float, local_cells: int = LOC
     """Calibrate a sample that is expected to hold ``share`` of the ``n_tokens`` of ``docs``, split by ``targets``.
 
     A class that is too small for its target is taken whole, and the others of its column make up for it in proportion.
-    Where columns contradict each other, the last one has its way. ``Mixture.miss`` shows both. Repeated rows all count,
-    and null or negative token counts are 0. A class without any tokens has probability 0.
+    Where columns contradict each other, the last one has its way. ``Mixture.miss`` shows both, and also if 500 sweeps
+    were too few; a notable one is logged. Repeated rows all count, and null or negative token counts are 0. A class
+    without any tokens has probability 0, and an empty table gives a mixture that samples nothing.
 
     Up to ``local_cells`` cells are raked in memory, which spares the Spark jobs of each step. The factors are the same.
     """
@@ -129,6 +134,8 @@ def rake(docs: DataFrame, targets: Targets, share: float, local_cells: int = LOC
         factors[column] = margins[key].select(F.col(key).alias("class"), "log_factor")
         reached = _with_tokens(margins[key], key, expected).withColumnRenamed(key, "class")
         others[column], misses[column] = reached.agg(of_others, miss).first()
+        if misses[column] > _NOTABLE_MISS:
+            _log.warning("a share by %s is %.4f off its target", column, misses[column])
     return Mixture(targets, factors, others, max(misses.values()))
 
 

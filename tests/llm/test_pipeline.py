@@ -25,6 +25,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     texts |= {100: None, 101: "", 102: prose(102, 60).replace(" ", "### ")}
     texts |= {103: texts[0], 104: f"{edited(texts[1], 0, 1)}\n{prose(104, 60)}"}
     texts |= {105: wrapped(texts[2], 7), 106: prose(106, 8000), None: prose(107, 60)}
+    texts |= {108: f"{texts[4]}\n{prose(108, 19)}", 109: f"{texts[4]}\n{prose(109, 20)}"}
     rows = [(n, text, None if n == 5 else "en", "web" if (n or 0) % 3 else None, None) for n, text in texts.items()]
     docs = spark.createDataFrame([*rows, rows[3]], COLUMNS).selectExpr("*", "'mine' as kept", "7 as topic", "8 as row")
 
@@ -35,7 +36,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     filtered, shortened, distinct, mixed, encoded = seen
     ids = [{row.doc_id for row in stage} for stage in seen]
 
-    assert [set(texts) - ids[0], ids[0] - ids[1], ids[1] - ids[2]] == [{100, 101, 102}, {103}, {105}]
+    assert [set(texts) - ids[0], ids[0] - ids[1], ids[1] - ids[2]] == [{100, 101, 102}, {103, 108}, {105}]
     assert (104, prose(104, 60), len(prose(104, 60))) in {(row.doc_id, row.text, row.n_chars) for row in shortened}
     assert len(distinct) == len(ids[2])
     assert set() < ids[3] < ids[2]
