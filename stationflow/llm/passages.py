@@ -1,4 +1,4 @@
-"""Removing repeated passages by hashing lines or paragraphs across the whole corpus."""
+"""Removing repeated passages by hashing paragraphs, lines, or the sentences of lines across the whole corpus."""
 
 import hashlib
 import re
@@ -15,19 +15,21 @@ from stationflow.sources.workspace import materialize
 # What ends a unit. The separator and any blank lines after it belong to the unit before, and go with it.
 LINES = r"\n(?:[^\S\n]*\n)*"
 PARAGRAPHS = r"\n(?:[^\S\n]*\n)+"
+# Where a line is a whole paragraph, a passage that starts or ends inside it shows only in its sentences.
+SENTENCES = rf"""{LINES}|[.!?…]["'’”»)\]]*+[^\S\n]++(?!\n)|[。！？](?!\n)"""
 
-_UNITS = "array<struct<start: int, end: int, n_words: int, digest: binary>>"
+_UNITS = "array<struct<start: int, end: int, n_words: int, digest: binary, text_words: int>>"
 
 
 def remove_repeated_passages(
     docs: DataFrame, separator: str = LINES, min_words: int = 1, rank: Column | None = None
 ) -> DataFrame:
-    """Keep the earliest occurrence of each line or paragraph in the corpus, and cut the others from ``text``.
+    """Keep the earliest occurrence of each unit in the corpus, and cut the others from ``text``.
 
     Units are equal if they are after NFKC, case folding and collapsing white space; blank ones never count. Occurrences
     are ordered by ``rank`` (an expression over ``docs``, nulls first), then ``doc_id`` (nulls last), then offset.
-    Repeated units that follow each other form a passage, which is cut if it has ``min_words`` words, so that a higher
-    minimum spares the short lines that unrelated texts share by chance.
+    Repeated units that follow each other form a passage, which is cut if it has ``min_words`` words or is the whole
+    text. So a higher minimum spares the stock phrases that unrelated texts share, and no copy of a short text.
 
     Returns a row for each row, with its other columns, and these added or replaced:
 
@@ -35,7 +37,8 @@ def remove_repeated_passages(
     - ``removed``: for each unit cut, its ``start`` and ``end`` in the original text, in code points from 0 with the end
       excluded, and the ``kept_id`` and ``kept_start`` of the occurrence that stays.
 
-    Null and empty texts stay as they are. Rows with the same id and text are one document, and get the same result.
+    Null and empty texts stay as they are, and a text of any length is read whole. Rows with the same id and text are
+    one document, and get the same result. An empty table stays empty.
     """
     units = docs.select(
         (F.lit(0) if rank is None else rank).alias("rank"),
@@ -67,26 +70,27 @@ def _cuts(units: DataFrame, min_words: int) -> DataFrame:
     repeats = (
         look_up(units, earliest, "digest")
         .where((F.col("document") != F.col("kept.document")) | (F.col("start") != F.col("kept.start")))
-        .select("document", "number", "n_words", unit.alias("unit"))
+        .select("document", "number", "n_words", "text_words", unit.alias("unit"))
         .distinct()
     )
     passage = F.col("number") - F.row_number().over(Window.partitionBy("document").orderBy("number"))
     return (
         repeats.withColumn("passage", passage)
         .withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("document", "passage")))
-        .where(F.col("passage_words") >= min_words)
+        .where(F.col("passage_words") >= F.least(F.lit(min_words), "text_words"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_list("unit")).alias("removed"))
     )
 
 
-def _units(separator: re.Pattern, text: str) -> list[tuple[int, int, int, bytes]]:
+def _units(separator: re.Pattern, text: str) -> list[tuple[int, int, int, bytes, int]]:
     edges = [0, *(match.end() for match in separator.finditer(text)), len(text)]
     units = []
     for start, end in zip(edges, edges[1:]):
         if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
             units.append((start, end, len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
-    return units
+    text_words = sum(n_words for _, _, n_words, _ in units)
+    return [(*unit, text_words) for unit in units]
 
 
 def _without(text: str | None, starts: list[int], ends: list[int]) -> str | None:

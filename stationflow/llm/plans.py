@@ -19,6 +19,8 @@ from stationflow.sources.workspace import materialize
 # Sources and topics are evened out more than languages, in a sample of half the tokens.
 MIX_EXPONENTS = {"topic": 0.5, "lang": 0.7, "source": 0.5}
 MIX_SHARE = 0.5
+# Of a passage of 50 words, half may lie in the two sentences that it starts and ends in, which differ elsewhere.
+PASSAGE_WORDS = 25
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -61,8 +63,9 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, however short, and where those were."""
-    return passages.remove_repeated_passages(read(spark, data_dir).select("doc_id", "text"))
+    """Each document without the passages that occur earlier in the corpus, and where those were."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    return passages.remove_repeated_passages(docs, passages.SENTENCES, PASSAGE_WORDS)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability and draw in a sample that evens out sources, languages and topics."""
     described = mixing.describe(read(spark, data_dir)).select("doc_id", "source", "lang", "topic", "n_tokens")
     described = materialize(described, "described")
-    return mixing.rake(described, mixing.tempered_targets(described, MIX_EXPONENTS), MIX_SHARE).sample(described)
+    mixture = mixing.rake(described, mixing.tempered_targets(described, MIX_EXPONENTS), MIX_SHARE)
+    return mixture.sample(described).withColumn("target_miss", F.lit(mixture.miss))
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

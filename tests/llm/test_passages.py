@@ -36,12 +36,15 @@ def test_short_lines_go_only_as_part_of_a_long_passage(spark):
     assert remove_repeated_passages(docs, min_words=4).where("doc_id = 2").first().text == "e\nx\ny"
 
 
-def test_the_ready_made_run_cuts_repeats_of_any_length(spark, tmp_path):
-    head, middle, tail = prose(1, 24), prose(2, 10), prose(3, 24)
-    texts = [f"one {head}\n{middle}\n{tail} two", f"three {head}\n{middle}\n{tail} four", "brief", "brief"]
+def test_the_ready_made_run_cuts_passages_inside_lines_and_whole_copies_but_no_stock_line(spark, tmp_path):
+    passage, stock = f'{prose(1, 20)}. "{prose(2, 15)}?" {prose(3, 20)}! ', "All rights reserved.\n"
+    texts = [f"{stock}One. {passage}Two.", f"{stock}Three 😀. {passage}Four.", "Brief. Note", "brief.\nnote"]
     spark.createDataFrame(enumerate(texts), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     result = sorted(plans.passage_dedup(spark, str(tmp_path)).collect())
-    assert [row.text for row in result] == [texts[0], f"three {head}\n{tail} four", "brief", ""]
+    assert [row.text for row in result] == [texts[0], f"{stock}Three 😀. Four.", texts[2], ""]
+    first, *_, last = result[1].removed
+    assert texts[1][first.start : last.end] == passage
+    assert (first.kept_id, first.kept_start) == (0, texts[0].index(passage))
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
