@@ -113,6 +113,12 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     archive.export_summaries(summarize(whole_intervals, interval), target, warehouse.refused_summaries)
 
 
+def run_import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the rows of an existing installation's archive that earlier imports did not bring."""
+    warehouse = Warehouse(spark, options.warehouse, options.source, options.properties, existing_archive=True)
+    print(f"imported {archive.import_archive(warehouse.archive, warehouse.imported_archive).read().count()} rows")
+
+
 def run_expire(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take old readings out of the reading store, and list the folders that may then be reclaimed."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -173,12 +179,13 @@ def json_file(path: str) -> dict[str, str]:
 
 
 def _with_central(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.central, options.properties)
+    return Warehouse(spark, options.warehouse, options.central, options.properties, options.existing_archive)
 
 
 _SHARED_OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--central": {"help": "JDBC URL or folder of the master registry and the archive (default: in the warehouse)"},
+    "--existing-archive": {"action": "store_true", "help": "the central archive is an existing installation's table"},
     "--properties": {"type": json_file, "help": "JSON file of connection properties, such as the password"},
     "--format": {"choices": ("parquet", "orc", "json", "text"), "default": "parquet", "help": "format of the lines"},
     "--receivers": {"required": True, "help": "Parquet table of receivers and their time zones"},
@@ -213,10 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     register = command("register", run_register, "--warehouse")
     register.add_argument("--devices", required=True, help="Parquet table of devices")
 
-    load = command("ingest", run_ingest, "--warehouse --central --properties --receivers --models --format")
+    central = "--warehouse --central --properties --existing-archive"
+    load = command("ingest", run_ingest, f"{central} --receivers --models --format")
     load.add_argument("--lines", required=True, help="captured decoder output")
 
-    command("summarize", run_summarize, "--warehouse --central --properties --as-of --interval")
+    command("summarize", run_summarize, f"{central} --as-of --interval")
+
+    adopt = command("import", run_import, "--warehouse --properties")
+    adopt.add_argument("--source", required=True, help="JDBC URL or folder that has the table weather")
 
     send = command("upload", run_upload, "--warehouse --accounts --transport --connections --as-of --interval")
     send.add_argument("--network", required=True, choices=NETWORKS)
@@ -236,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", run_compact, "--warehouse")
     compact.add_argument("--as-of", required=True, **_SHARED_OPTIONS["--as-of"])
 
-    shared = "--warehouse --central --properties --receivers --accounts --transport --connections --interval --models"
+    shared = f"{central} --receivers --accounts --transport --connections --interval --models"
     live = command("service", run_service, f"{shared} --format")
     live.add_argument("--feed", required=True, help="folder in which the lines arrive")
     live.add_argument("--consumed", help="folder to which processed files are moved, to keep the feed short")

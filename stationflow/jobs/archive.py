@@ -1,20 +1,25 @@
-"""Writing summaries to the archive, correcting it, and exporting to a relational database."""
+"""Writing summaries to the archive, correcting it, and exchanging it with a relational database."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow import schemas
+from stationflow.functions.numeric import round_doubles
 from stationflow.functions.times import QUARTER_HOUR
-from stationflow.operators.summary import SUMMARY_KEY, merge_summaries, repair_derived, summarize
+from stationflow.operators.summary import SUMMARY_KEY, UNROUNDED, merge_summaries, repair_derived, summarize
 from stationflow.sources.archives import Archive, NarrowArchive, with_new_ids
 from stationflow.sources.database import DatabaseTable, Inserted
+from stationflow.sources.inputs import without_non_finite
+from stationflow.sources.installation import InstallationArchive
 from stationflow.sources.table import Load, Table
+from stationflow.sources.warehouse import ArchiveTarget
 from stationflow.sources.workspace import materialize
 
 
 def run_summary(
-    readings: DataFrame, archive: Archive | NarrowArchive, as_of: datetime, interval: timedelta = QUARTER_HOUR
+    readings: DataFrame, archive: ArchiveTarget, as_of: datetime, interval: timedelta = QUARTER_HOUR
 ) -> DataFrame:
     """The scheduled run: archive each device's ``interval`` up to ``as_of``. Returns all of the run's summaries."""
     summaries = materialize(summarize(readings, interval, as_of), "summaries")
@@ -22,9 +27,7 @@ def run_summary(
     return summaries
 
 
-def backfill(
-    readings: DataFrame, archive: Archive | NarrowArchive, interval: timedelta = QUARTER_HOUR
-) -> Load | Inserted:
+def backfill(readings: DataFrame, archive: ArchiveTarget, interval: timedelta = QUARTER_HOUR) -> Load | Inserted:
     """Archive every device and tick in ``readings`` that the archive lacks."""
     return archive.add(summarize(readings, interval))
 
@@ -64,6 +67,20 @@ def repair_archive(source: DataFrame, target: Archive) -> DataFrame:
     return repaired
 
 
+def import_archive(source: InstallationArchive, copy: Archive) -> Load:
+    """Append the rows of an installation that ``copy`` lacks, with the number of this import as their ``load_no``.
+
+    Rows are told apart by id alone, since a database may commit a lower id after a higher one. Values are widened and
+    rounded again, so that a stored 21.37 is 21.37 once more. Nothing is recomputed.
+    """
+    known = copy.read()
+    unseen = source.read().to(schemas.WEATHER_ARCHIVE).join(known, "weatherreport_id", "left_anti")
+    number = (known.agg(F.max("load_no")).first()[0] or 0) + 1
+    rows = round_doubles(without_non_finite(unseen), keep=UNROUNDED)
+    rows = rows.withColumns({"load_no": F.lit(number), copy.period.name: copy.period.of_row()})
+    return copy.append(rows.hint("rebalance", copy.period.name))
+
+
 def export_summaries(summaries: DataFrame, target: Archive | DatabaseTable, refusals: Table) -> None:
     """Add the summaries that ``target`` lacks. One whose text does not fit is refused whole, with an error."""
     NarrowArchive(target, refusals).add(summaries)

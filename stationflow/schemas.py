@@ -106,6 +106,9 @@ SUMMARIES = columns(
 
 WEATHER_ARCHIVE = StructType([StructField("weatherreport_id", LONG), *SUMMARIES])
 
+# Another installation's rows under their own ids, with the number of the import that brought each.
+IMPORTED_ARCHIVE = StructType([*WEATHER_ARCHIVE, StructField("load_no", INT)])
+
 REFUSED_SUMMARIES = columns(("device_id", LONG), ("ts", TIMESTAMP), ("error", STRING))
 
 QUEUED_REPORTS = columns(

@@ -15,7 +15,7 @@ from stationflow.operators.joins import look_up
 from stationflow.operators.summary import SUMMARY_KEY
 from stationflow.sources.database import DatabaseTable, Inserted
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import BY_MONTH, Load, Table
+from stationflow.sources.table import BY_MONTH, Load, Period, Table
 from stationflow.sources.workspace import materialize
 
 # The relational archive holds measures as 4-byte floats, and text in columns of these widths.
@@ -29,8 +29,8 @@ _LAST_ID = "_last_id-"
 class Archive(Table):
     """Interval summaries, each with a unique ``weatherreport_id``."""
 
-    def __init__(self, folder: Folder, schema: StructType = schemas.WEATHER_ARCHIVE):
-        super().__init__(folder, schema, BY_MONTH)
+    def __init__(self, folder: Folder, schema: StructType = schemas.WEATHER_ARCHIVE, period: Period = BY_MONTH):
+        super().__init__(folder, schema, period)
 
     def add(
         self, summaries: DataFrame, start: datetime | None = None, end: datetime | None = None, load: str | None = None

@@ -8,13 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from stationflow.functions.times import instant
 from stationflow.sources.workspace import materialize
 
 # Standard SQL names of the Spark types that stored tables use, where they differ.
-_SQL_TYPES = {"float": "REAL", "double": "DOUBLE PRECISION", "int": "INTEGER"}
+_SQL_TYPES = {"float": "REAL", "double": "DOUBLE PRECISION", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 IDS_PER_COMMIT = 500_000
 
 
@@ -80,7 +80,8 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """All rows in the declared types, read in ranges of the id."""
         lowest, highest = self._extreme_id("MIN"), self.last_id()
-        rows = self.spark.read.option("fetchsize", 10_000).jdbc(
+        without_zone = any(field.dataType == TimestampNTZType() for field in self.schema)
+        rows = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=without_zone).jdbc(
             self.url, self.name, self._id, lowest, highest + 1, self.connections, properties=self.properties
         )
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -92,11 +93,12 @@ class DatabaseTable:
     def last_id(self) -> int:
         return self._extreme_id("MAX")
 
-    def append(self, rows: DataFrame, ids_per_commit: int = IDS_PER_COMMIT) -> Inserted:
+    def append(self, rows: DataFrame, ids_per_commit: int = IDS_PER_COMMIT, keep_ids: bool = True) -> Inserted:
         """Insert ``rows`` in ascending ranges of their ids, each range in one transaction.
 
         A task that is retried after its commit inserts its rows again. So tasks fill a staging table of this call's
-        own, from which the distinct rows are moved across.
+        own, from which the distinct rows are moved across. Without ``keep_ids``, the ids only make the ranges, and the
+        database assigns its own.
         """
         namespace, dot, _ = self.name.rpartition(".")
         label = f"staging_{uuid4().hex}"
@@ -111,10 +113,11 @@ class DatabaseTable:
             writer = rows.repartition(self.connections, self._id).write.option("batchsize", 10_000)
             writer.jdbc(self.url, staging, "append", self.properties)
             self._execute(f"CREATE INDEX {label}_id ON {staging} ({key})")
-            values = ", ".join(f"CAST({_quoted([field.name])} AS {self._sql_type(field)})" for field in self.schema)
+            moved = self.schema if keep_ids else self.schema[1:]
+            values = ", ".join(f"CAST({_quoted([field.name])} AS {self._sql_type(field)})" for field in moved)
             for _, first, last in sorted(ranges):
                 self._execute(
-                    f"INSERT INTO {self.name} ({_quoted(self.schema.names)})"
+                    f"INSERT INTO {self.name} ({_quoted(moved.names)})"
                     f" SELECT DISTINCT {values} FROM {staging} WHERE {key} BETWEEN {first} AND {last}"
                 )
         finally:

@@ -13,8 +13,11 @@ from stationflow.session import parallelism
 from stationflow.sources.archives import Archive, NarrowArchive, database_target, folder_target
 from stationflow.sources.database import DatabaseTable
 from stationflow.sources.folders import Folder
+from stationflow.sources.installation import InstallationArchive, installation_table
 from stationflow.sources.table import BY_MONTH, Load, Period, Table
 
+type ArchiveTarget = Archive | NarrowArchive | InstallationArchive
+
 # A collector numbers the lines of all receivers together, but bare text captures are numbered per receiver.
 ARRIVAL_KEY = ("receiver_id", "seq")
 _FEW_PERIODS = 8
@@ -75,14 +78,22 @@ class Warehouse:
 
     ``central`` puts the master registry and the archive elsewhere, as the tables ``device`` and ``weather`` in the
     narrow types of a relational database. It is a JDBC URL, with its connection ``properties``, or another folder.
+    With ``existing_archive``, its ``weather`` is the table of an existing installation, in that one's own layout.
     """
 
     registry: Table | DatabaseTable
-    archive: Archive | NarrowArchive
+    archive: ArchiveTarget
 
     def __init__(
-        self, spark: SparkSession, path: str, central: str | None = None, properties: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        central: str | None = None,
+        properties: Mapping[str, str] | None = None,
+        existing_archive: bool = False,
     ):
+        if existing_archive and not central:
+            raise ValueError("an existing archive needs its central database or folder")
         self.central = central
         root = self.folder = Folder(spark, path)
         by_arrival = Period("received_date", "received_at")
@@ -97,6 +108,7 @@ class Warehouse:
         self.capture_files = Table(root / "capture_files", schemas.CAPTURE_FILES)
         self.operator_log = ArrivalLog(root / "operator_log", schemas.OPERATOR_LOG, by_arrival, (*ARRIVAL_KEY, "event"))
         self.refused_summaries = Table(root / "refused_summaries", schemas.REFUSED_SUMMARIES)
+        self.imported_archive = Archive(root / "imported_archive", schemas.IMPORTED_ARCHIVE, Period("archive_date"))
         self.outbox = Table(root / "outbox", schemas.OUTBOX, BY_MONTH)
         self.outcomes = Table(root / "outcomes", schemas.OUTCOMES, BY_MONTH)
         self.journal = Table(root / "journal", schemas.JOURNAL, BY_MONTH)
@@ -111,6 +123,9 @@ class Warehouse:
         else:
             self.registry = Table(Folder(spark, central) / "device", schemas.DEVICES)
             self.archive = NarrowArchive(folder_target(spark, f"{central}/weather"), self.refused_summaries)
+        if existing_archive:
+            weather = installation_table(spark, central, properties=properties)
+            self.archive = InstallationArchive(weather, self.refused_summaries)
 
     def create_missing_tables(self) -> None:
         """Create the tables that live jobs write, so that trouble shows at the start, and copy a central registry."""

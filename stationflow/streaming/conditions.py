@@ -13,9 +13,9 @@ from stationflow.operators.horizons import INTERVAL_MEANS
 from stationflow.operators.rain import COUNTER, newest_known
 from stationflow.operators.summary import MODULATION, enrich_summary, merge_measures, partial_measures
 from stationflow.session import concurrently
-from stationflow.sources.archives import Archive, NarrowArchive
 from stationflow.sources.folders import Folder, OwnFolder
 from stationflow.sources.table import Table
+from stationflow.sources.warehouse import ArchiveTarget
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.running import LATENESS, Outputs, start, start_split
 from stationflow.streaming.state import aggregate_or_set_aside
@@ -31,7 +31,7 @@ LATEST_CONDITIONS = StructType(
 
 def stream_interval_summary(
     readings: Feed,
-    archive: Archive | NarrowArchive,
+    archive: ArchiveTarget,
     late_readings: Table,
     checkpoint: Folder,
     every: timedelta | None = None,
