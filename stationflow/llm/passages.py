@@ -59,7 +59,10 @@ def remove_repeated_passages(
 
 
 def _cuts(units: DataFrame, min_words: int) -> DataFrame:
-    """``document, removed`` for the documents that lose anything. Only digests and offsets are shuffled."""
+    """``document, removed`` for the documents that lose anything.
+
+    Only digests and offsets are shuffled, and the first shuffle is freed before the second one is written.
+    """
     units = units.where(F.col("digest").isNotNull())
     earliest = (
         units.groupBy("digest")
@@ -68,7 +71,7 @@ def _cuts(units: DataFrame, min_words: int) -> DataFrame:
     )
     unit = F.struct("start", "end", F.col("kept.document.id").alias("kept_id"), F.col("kept.start").alias("kept_start"))
     repeats = (
-        look_up(units, earliest, "digest")
+        look_up(units, materialize(earliest, "earliest"), "digest")
         .where((F.col("document") != F.col("kept.document")) | (F.col("start") != F.col("kept.start")))
         .select("document", "number", "n_words", "text_words", unit.alias("unit"))
         .distinct()
