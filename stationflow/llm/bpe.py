@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.runtime import or_empty, per_batch, per_value
+from stationflow.llm.runtime import broadcast, or_empty, per_batch, per_value
 
 # The split pattern that the public byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,7 +87,7 @@ class Tokenizer:
     ):
         if not _REACH_OF_A_CUT < overlap <= chunk_chars:
             raise ValueError(f"the overlap must be over {_REACH_OF_A_CUT} characters and at most one chunk")
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
+        self._vocabulary = broadcast(spark, Vocabulary(vocabulary.ranks))
         self._chunk_chars, self._overlap = chunk_chars, overlap
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """What the corpus operators share: Python batches, working tables, and carrying a caller's columns along."""
 
+import pickle
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -35,6 +37,16 @@ def per_value(function: Callable[..., Any], returns: str, *columns: Column | str
     )
 
 
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size together with its class, which executors could otherwise only import."""
+
+    class WithItsClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsClass())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, which Spark does not promise inside filters and lambdas."""
     return F.transform(F.array(value), lambda named: body(named))[0]

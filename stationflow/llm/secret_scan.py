@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.bpe import Vocabulary
-from stationflow.llm.runtime import or_empty, pack, per_value, unpack
+from stationflow.llm.runtime import broadcast, or_empty, pack, per_value, unpack
 
 
 class Shape(NamedTuple):
@@ -84,7 +84,7 @@ class SecretScanner:
         Returns a row for each row, with its other columns, so repeated rows fare alike and an empty table stays empty.
         A null or empty text has no findings. A text of any length is scanned whole, in time proportional to it.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.ranks))
+        shared = broadcast(docs.sparkSession, Vocabulary(vocabulary.ranks))
         found = per_value(lambda text: self.find(text, shared.value), _FINDINGS, or_empty("row.text"))
         return unpack(pack(docs).withColumn("found", found), secrets=F.col("found"))
 

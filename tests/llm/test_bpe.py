@@ -1,12 +1,15 @@
 import hashlib
 import random
 import struct
+import subprocess
+import sys
 
 import pytest
 import tiktoken
 
 from stationflow.llm import plans
-from stationflow.llm.bpe import SPLIT_PATTERN, Tokenizer
+from stationflow.llm.bpe import SPLIT_PATTERN, Tokenizer, Vocabulary
+from stationflow.llm.runtime import broadcast
 from stationflow.llm.token_counts import length_histogram, length_quantiles, truncation_report
 from tests.llm.corpus import DOCUMENTS, in_any_order, prose
 
@@ -46,6 +49,13 @@ def test_a_long_piece_is_split_exactly_like_a_short_one(vocabulary, whole, text)
     assert vocabulary.encode(text).tolist() == whole.encode_ordinary(text)
 
 
+def test_a_broadcast_vocabulary_loads_without_the_package(spark, vocabulary, whole):
+    shared = broadcast(spark, Vocabulary(vocabulary.ranks))
+    script = "import pickle, sys; sys.modules['stationflow'] = None; print(*pickle.load(sys.stdin.buffer).encode('a'))"
+    with open(shared._path, "rb") as sent:
+        assert int(subprocess.check_output([sys.executable, "-c", script], stdin=sent)) == whole.encode("a")[0]
+
+
 def test_odd_rows(spark, vocabulary, whole):
     long = prose(2, 20_000)
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (3, long + "!"), (4, " " * 1_100_000 + "x")]
