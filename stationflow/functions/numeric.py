@@ -9,7 +9,8 @@ from stationflow.schemas import doubles_of
 
 # Endings of the names of the parts of an ``exact`` amount.
 EXACT_PARTS = ("", "_vast", "_n_vast")
-_VAST = 1e18
+# Amounts from this size on do not fit the decimals in which totals are kept.
+VAST = 1e18
 
 
 def finite(name: str) -> Column:
@@ -44,7 +45,7 @@ def exact(amount: Column) -> dict[str, Column]:
     It is a decimal if it fits. A vast one is a double, and is counted, so that no trace of it is left once the count is
     back at zero. Zero becomes null: most readings are dry, and sums skip nulls without any decimal arithmetic.
     """
-    vast = F.abs(amount) >= _VAST
+    vast = F.abs(amount) >= VAST
     decimal = F.when((amount != 0) & ~vast, amount).cast("decimal(28,10)")
     return dict(zip(EXACT_PARTS, (decimal, F.when(vast, amount), F.when(vast, 1).cast("long")), strict=True))
 

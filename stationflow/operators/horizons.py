@@ -5,14 +5,14 @@ There are two ways to ask. ``conditions_at`` answers for one instant, over spans
 two intervals. Both give the same columns, from one pass over the readings.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.numeric import EXACT_PARTS, exact, inexact, round_doubles, total
+from stationflow.functions.numeric import EXACT_PARTS, VAST, exact, inexact, round_doubles, total
 from stationflow.functions.times import (
     DAY,
     HOUR,
@@ -28,11 +28,10 @@ from stationflow.functions.times import (
     utc_date,
 )
 from stationflow.operators import ordered
+from stationflow.operators.blocks import trailing_sums
 from stationflow.sources.workspace import materialize
 
 Spans = Mapping[str, timedelta]
-# Amounts by the name of the total that they enter, with the time at which they leave it again.
-Terms = Sequence[tuple[Mapping[str, Column], Column]]
 
 # Trailing spans by the name of their rain total. A month is a twelfth of a year; none follows the calendar.
 RAIN_SPANS = {"rain_1h": HOUR, "rain_6h": 6 * HOUR, "rain_24h": DAY, "rain_month": 730 * HOUR, "rain_year": 365 * DAY}
@@ -133,59 +132,56 @@ def conditions_by_tick(readings: DataFrame, interval: timedelta = QUARTER_HOUR,
 
 
 def with_exact_rain(rows: DataFrame, amount: str) -> DataFrame:
-    """Add the parts of an ``exact`` amount, as the columns that ``rain_terms`` refers to."""
+    """Add the parts of an ``exact`` amount, as columns whose names start with ``rain``."""
     return rows.withColumns({f"rain{part}": value for part, value in exact(F.col(amount)).items()})
 
 
-def rain_terms(leaves_at: Mapping[str, Column]) -> Terms:
-    """The terms of rain totals, given when rain leaves each of them."""
-    return [({f"{name}{part}": F.col(f"rain{part}") for part in EXACT_PARTS}, at) for name, at in leaves_at.items()]
-
-
 def rain_total(name: str, summed: Callable[[str], Column]) -> Column:
-    """One of the totals of ``rain_terms``, given a way to sum a column of differences."""
+    """A total of exact rain, given a way to sum the column of each of its parts."""
     return inexact(lambda part: summed(f"{name}{part}")).alias(name)
 
 
-def term_names(terms: Terms) -> list[str]:
-    return [name for amounts, _ in terms for name in amounts]
-
-
-def total_changes(enters_at: Column, terms: Terms) -> list[Column]:
-    """How one row changes several trailing totals, as structs of a time ``at`` and one difference per total.
+def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
+    """At every distinct time a device was heard, its rain over ``[ts - span, ts]`` for each span.
 
-    The first struct adds all amounts, and each further one takes those of one term out. A total at any time is the
-    running sum of its differences.
+    Rain enters and leaves running totals as a decimal, which is exact. Amounts too vast for that are summed by blocks
+    of time instead, for the devices that have any.
     """
-    entering = {name: amount for amounts, _ in terms for name, amount in amounts.items()}
-    unchanged = {name: F.lit(None).alias(name) for name in entering}
-
-    def change(at: Column, amounts: Mapping[str, Column]) -> Column:
-        return F.struct(at.alias("at"), *(unchanged | {name: amounts[name].alias(name) for name in amounts}).values())
+    rain = F.col("rainfall_mm")
+    is_vast = (rain >= VAST) | (rain <= -VAST)
+    totals = _running_rain(readings, spans)
+    garbled = readings.where(is_vast).select("device_id")
+    if not garbled.isEmpty():
+        amounts = readings.select("device_id", "ts", F.when(is_vast, rain).alias("amount"))
+        vast = trailing_sums(amounts.join(garbled, "device_id", "semi"), "device_id", spans)
+        totals = totals.unionByName(vast).groupBy("device_id", "ts").agg(*(total(name).alias(name) for name in spans))
+    return round_doubles(totals)
 
-    leaving = (change(at, {name: -amount for name, amount in amounts.items()}) for amounts, at in terms)
-    return [change(enters_at, entering), *leaving]
 
-
-def trailing_rain(readings: DataFrame, spans: Spans = RAIN_SPANS) -> DataFrame:
-    """At every distinct time a device was heard, its rain over ``[ts - span, ts]`` for each span.
+def _running_rain(readings: DataFrame, spans: Spans) -> DataFrame:
+    """Trailing totals of all rain that is not vast, as running sums of what enters and leaves each span.
 
     Dry readings, the great majority, leave nothing to take out again, so the work is little more than one sort.
     """
-    terms = rain_terms({name: shifted("ts", span + MICROSECOND) for name, span in spans.items()})
-    enters, *leaves = total_changes(F.col("ts"), terms)
-    of_reading = F.when(F.col("rainfall_mm") != 0, F.array(enters, *leaves)).otherwise(F.array(enters))
+
+    def change(at: Column, amounts: Mapping[str, Column]) -> Column:
+        return F.struct(at.alias("at"), *(amounts.get(name, F.lit(None)).alias(name) for name in spans))
+
+    rain = F.col("rain")
+    enters = change(F.col("ts"), dict.fromkeys(spans, rain))
+    leaves = (change(shifted("ts", span + MICROSECOND), {name: -rain}) for name, span in spans.items())
+    of_reading = F.when(rain.isNotNull(), F.array(enters, *leaves)).otherwise(F.array(enters))
     changes = (
         with_exact_rain(readings, "rainfall_mm")
         .select("device_id", "seq", F.posexplode(of_reading))
         .select("device_id", "seq", (F.col("pos") == 0).alias("heard"), "col.*")
     )
-    totals = {f"total_{name}": ordered.running_sum(F.col(name)) for name in term_names(terms)}
-    return round_doubles(
-        ordered.scan(changes, ["device_id"], ["at", "heard", "seq"], next_at=ordered.lead(F.col("at")), **totals)
+    running = {f"total_{name}": ordered.running_sum(F.col(name)) for name in spans}
+    totals = (F.zeroifnull(F.col(f"total_{name}").cast("double")).alias(name) for name in spans)
+    return (
+        ordered.scan(changes, ["device_id"], ["at", "heard", "seq"], next_at=ordered.lead(F.col("at")), **running)
         .where(F.col("heard") & ~F.col("next_at").eqNullSafe(F.col("at")))
-        .withColumnRenamed("at", "ts")
-        .select("device_id", "ts", *(rain_total(name, lambda part: F.col(f"total_{part}")) for name in spans))
+        .select("device_id", F.col("at").alias("ts"), *totals)
     )
 
 
