@@ -4,12 +4,13 @@ Iterative proportional fitting (raking) gives every class of every column a fact
 product of its classes' factors, at most 1. Each column's factors in turn are scaled to meet its targets, until all are
 met together. This needs only the token total of each *cell*, a combination of classes that occurs. Targets, cells and
 factors are tables, so a column may have any number of classes.
+
+A cell whose probability has reached 1 cannot grow. So a class that is short of its target is scaled by what its other,
+*free* tokens must grow by. That never overshoots, and spares many sweeps where small classes are taken nearly whole.
 """
 
 import logging
 import math
-import zlib
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.runtime import pack, per_value, unpack, utf8
+from stationflow.llm.runtime import pack, unpack
 from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize, working_folder
 
@@ -34,7 +35,6 @@ type _Margins = dict[str, DataFrame]
 LOCAL_CELLS = 500_000
 _TOLERANCE = 1e-7
 _MAX_SWEEPS = 500
-_MIN_KEYWORD_BYTES = 6
 _OTHERS = "others"
 _NOTABLE_MISS = 1e-4
 
@@ -69,22 +69,6 @@ class Mixture:
         return unpack(rows, probability=probability, sampled=draw < probability)
 
 
-def describe(docs: DataFrame, n_topics: int = 8) -> DataFrame:
-    """Add or replace ``n_tokens`` and ``topic``, for corpora that come without them.
-
-    Tokens are words between ASCII white space. Documents with the same keyword, their most frequent long word (the
-    first of several), share one of ``n_topics`` topics. Without a keyword, as in null and empty texts, it is null.
-    """
-
-    def summary(text: bytes) -> tuple[int, int | None]:
-        words = text.lower().split()
-        keyword = Counter([word for word in words if len(word) >= _MIN_KEYWORD_BYTES]).most_common(1)
-        return len(words), zlib.crc32(keyword[0][0]) % n_topics if keyword else None
-
-    rows = pack(docs).withColumn("summary", per_value(summary, "n_tokens long, topic int", utf8("row.text")))
-    return unpack(rows, n_tokens=F.col("summary.n_tokens"), topic=F.col("summary.topic"))
-
-
 def tempered_targets(docs: DataFrame, exponents: Mapping[str, float], named: int | None = None) -> Targets:
     """Targets in proportion to each value's tokens raised to its column's exponent: 1 as found, 0 all equal.
 
@@ -182,12 +166,14 @@ def _affordable(classes: DataFrame, key: str, cells: DataFrame, budget: float) -
 def _fit_in_tables(cells: DataFrame, margins: _Margins) -> _Margins:
     """Scale each column's factors to its goals in turn. Every step writes a table, which replaces the one before."""
     margins, folders = dict(margins), {}
-    step = F.when(F.col("tokens") > 0, F.log(F.col("goal") / F.col("tokens"))).otherwise(0.0)
+    goal, now, free = F.col("goal"), F.col("tokens"), F.col("free")
+    movable = F.when((goal > now) & (free > 0), free).otherwise(now)
+    step = F.when(now > 0, F.log1p((goal - now) / movable)).otherwise(0.0)
     for _ in range(_MAX_SWEEPS):
         largest_step = 0.0
         for key in margins:
-            scaled = _with_tokens(margins[key], key, _expected(cells, margins))
-            scaled = scaled.withColumns({"log_factor": F.col("log_factor") + step, "step": step}).drop("tokens")
+            scaled = _with_tokens(margins[key], key, _expected(cells, margins), "free")
+            scaled = scaled.withColumns({"log_factor": F.col("log_factor") + step, "step": step}).drop("tokens", "free")
             folder = working_folder(cells.sparkSession, "factors")
             scaled.write.parquet((folder / "rows").path)
             scaled = (folder / "rows").read(scaled.schema)
@@ -217,8 +203,10 @@ def _fit_in_memory(cells: DataFrame, margins: _Margins) -> _Margins:
         largest_step = 0.0
         for key, goal in goals.items():
             log_weight = sum(factors[other][members[other]] for other in margins)
-            now = np.bincount(members[key], tokens * np.exp(np.minimum(log_weight, 0)), len(goal))
-            step = np.log(np.divide(goal, now, out=np.ones(len(goal)), where=now > 0))
+            expected = tokens * np.exp(np.minimum(log_weight, 0))
+            now, free = (np.bincount(members[key], part, len(goal)) for part in (expected, expected * (log_weight < 0)))
+            movable = np.where((goal > now) & (free > 0), free, now)
+            step = np.log1p(np.divide(goal - now, movable, out=np.zeros(len(goal)), where=now > 0))
             factors[key] += step
             largest_step = max(largest_step, np.abs(step).max(initial=0))
         if largest_step < _TOLERANCE:
@@ -233,16 +221,19 @@ def _fit_in_memory(cells: DataFrame, margins: _Margins) -> _Margins:
 
 
 def _expected(cells: DataFrame, margins: _Margins) -> DataFrame:
-    """The cells with the ``tokens`` that a sample by the present factors is expected to hold."""
+    """The cells with the ``tokens`` that a sample by the present factors should hold, and the ``free`` ones."""
     for key, classes in margins.items():
         cells = look_up(cells, classes.select(key, F.col("log_factor").alias(f"{key}_log_factor")), key)
     probability = _probability(sum(F.col(f"{key}_log_factor") for key in margins))
-    return cells.select(*margins, (F.col("tokens") * probability).alias("tokens"))
+    tokens = F.col("tokens") * probability
+    return cells.select(*margins, tokens.alias("tokens"), F.when(probability < 1, tokens).alias("free"))
 
 
-def _with_tokens(classes: DataFrame, key: str, cells: DataFrame) -> DataFrame:
-    totals = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
-    return classes.join(totals, key, "left").fillna(0, "tokens")
+def _with_tokens(classes: DataFrame, key: str, cells: DataFrame, *parts: str) -> DataFrame:
+    """Add each class's total of its cells' ``tokens``, and of any ``parts`` of them."""
+    amounts = ["tokens", *parts]
+    totals = cells.groupBy(key).agg(*(F.sum(name).alias(name) for name in amounts))
+    return classes.join(totals, key, "left").fillna(0, amounts)
 
 
 def _probability(log_weight: Column) -> Column:

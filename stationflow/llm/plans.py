@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import hash_index, mixing, passages, quality, token_counts
+from stationflow.llm import hash_index, mixing, passages, quality, token_counts, topics
 from stationflow.llm.bpe import Tokenizer, Vocabulary
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from stationflow.llm.near_duplicates import NearDuplicates
@@ -75,7 +75,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability and draw in a sample that evens out sources, languages and topics."""
-    described = mixing.describe(read(spark, data_dir)).select("doc_id", "source", "lang", "topic", "n_tokens")
+    profiles = topics.profile(read(spark, data_dir).select("doc_id", "source", "lang", "text"), Vocabulary.load())
+    profiles = materialize(profiles.drop("text"), "profiles")
+    described = topics.Topics.fit(profiles).assign(profiles).select("doc_id", "source", "lang", "topic", "n_tokens")
     described = materialize(described, "described")
     mixture = mixing.rake(described, mixing.tempered_targets(described, MIX_EXPONENTS), MIX_SHARE)
     return mixture.sample(described).withColumn("target_miss", F.lit(mixture.miss))

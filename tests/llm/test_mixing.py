@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stationflow.llm import plans
-from stationflow.llm.mixing import describe, rake, tempered_targets
+from stationflow.llm import mixing, plans
+from stationflow.llm.mixing import rake, tempered_targets
+from stationflow.llm.topics import Topics, profile
+from stationflow.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENTS
 
 TARGETS = {
@@ -41,6 +43,22 @@ def test_all_marginals_are_met_at_once(docs):
             assert drawn[value] == pytest.approx(share * budget, rel=0.05)
 
 
+def test_probabilities_match_raking_document_by_document(docs):
+    rows = docs.where("doc_id < 420")
+    members = rows.collect()
+    budget, weights = 0.45 * sum(row.n_tokens for row in members), {row.doc_id: 1.0 for row in members}
+    targets = TARGETS | {"lang": {"en": 0.5, "de": 0.25, "fr": 0.25}}
+    for _ in range(300):
+        for column, shares in targets.items():
+            for value, share in shares.items():
+                group = [row for row in members if str(row[column]) == str(value)]
+                factor = share * budget / sum(row.n_tokens * min(weights[row.doc_id], 1) for row in group)
+                weights |= {row.doc_id: weights[row.doc_id] * factor for row in group}
+    assert max(weights.values()) > 1
+    found = dict(rake(rows, targets, 0.45).sample(rows).select("doc_id", "probability").collect())
+    assert found == pytest.approx({doc_id: min(weight, 1) for doc_id, weight in weights.items()}, rel=1e-5)
+
+
 def test_the_draw_depends_on_seed_and_id_alone(docs):
     mixture = rake(docs, TARGETS, 0.4)
     first, shuffled, reseeded = (
@@ -57,6 +75,16 @@ def test_a_class_that_is_too_small_is_taken_whole(docs):
     assert mixture.miss == pytest.approx(0.5, abs=0.005)
 
 
+@pytest.mark.parametrize("local_cells", [0, 10])
+def test_a_class_that_is_nearly_all_taken_needs_few_sweeps(spark, monkeypatch, local_cells):
+    """Only a hundredth of the books is left to grow once the German ones are taken whole."""
+    sizes = [("books", "de", 990), ("books", "en", 10), ("web", "de", 1000), ("web", "en", 8000)]
+    rows = spark.createDataFrame(sizes, "source string, lang string, n_tokens long")
+    monkeypatch.setattr(mixing, "_MAX_SWEEPS", 30)
+    targets = {"lang": {"de": 0.45, "en": 0.55}, "source": {"books": 0.25, "web": 0.75}}
+    assert rake(rows, targets, 0.4, local_cells).miss < 1e-6
+
+
 def test_tempered_targets_pool_the_small_values(spark):
     sizes = [("a", 900), (None, 400), ("c", 60), ("d", 40), ("e", None)]
     rows = spark.createDataFrame(sizes, "s string, n_tokens long")
@@ -96,10 +124,12 @@ def test_small_absent_and_unnamed_classes(spark, local_cells):
     assert chances == pytest.approx({"null": 1, None: 0.6, "others": 1 / 3, "x": 1 / 3, "empty": 0})
 
 
-def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "Weather report weather"), (4, "weather " * 200_000)]
-    docs = describe(spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'x' as topic", "1 as summary"))
-    result = rake(docs, tempered_targets(docs, {"topic": 1}), 1).sample(docs).collect()
+def test_odd_rows(spark, vocabulary):
+    rows = [(1, None), (2, ""), (3, "a?"), (3, "a?"), (None, " weather" * 3), (4, " weather" * 200_000)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "string(null) as lang", "'x' as topic", "1 as mean")
+    docs = materialize(profile(docs, vocabulary), "profiles")
+    docs = materialize(Topics.fit(docs).assign(docs), "described")
+    result = rake(docs, tempered_targets(docs, {"topic": 1}), 1).sample(docs).orderBy("n_tokens").collect()
     assert [row.n_tokens for row in result] == [0, 0, 2, 2, 3, 200_000]
     assert result[3].topic is None and result[4].topic == result[5].topic is not None
     assert all(row.sampled for row in result)
