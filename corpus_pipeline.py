@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import mixing, plans, quality
+from stationflow.llm import mixing, plans, quality, topics
 from stationflow.llm.bpe import Tokenizer, Vocabulary
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from stationflow.llm.near_duplicates import NearDuplicates
@@ -28,7 +28,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut near copies of earlier lines and update ``n_chars``. Rows without a word go, and those cut to a scrap."""
+    """Cut near copies of earlier lines and update ``n_chars``. Rows without a word go, and those cut to a scrap.
+
+    Null and empty texts have no word. Of equal lines, the first in the document with the least id stays.
+    """
     is_scrap = (F.size("removed_lines") > 0) & ~F.col("text").rlike(rf"\A(?:\s*+\S++){{{quality.MIN_WORDS}}}")
     cut = FuzzyLines().deduplicate(_exposing(docs, "doc_id", "text")).where((F.col("n_kept_lines") > 0) & ~is_scrap)
     return unpack(cut, text=F.col("text"), n_chars=F.length("text").cast("long"))
@@ -40,15 +43,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens, evening out sources, languages and topics. Null is a class like any other."""
-    described = mixing.describe(_exposing(docs, "doc_id", "text", "source", "lang"))
-    classes = materialize(described.select("n_tokens", *plans.MIX_EXPONENTS), "classes")
+    """Sample half the tokens, evening out sources, languages and the topics learned from ``docs``.
+
+    Null is a class like any other. Repeated rows all count, and are drawn together or not at all.
+    """
+    profiles = topics.profile(_exposing(docs, "doc_id", "text", "source", "lang"), Vocabulary.load())
+    profiles = materialize(profiles.drop("text"), "profiles")
+    learned = topics.Topics.fit(profiles)
+    classes = materialize(learned.assign(profiles.drop("row")).select("n_tokens", *plans.MIX_EXPONENTS), "classes")
     mixture = mixing.rake(classes, mixing.tempered_targets(classes, plans.MIX_EXPONENTS), plans.MIX_SHARE)
-    return unpack(mixture.sample(described).where("sampled"))
+    return unpack(mixture.sample(learned.assign(profiles)).where("sampled"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, token_ids, n_tokens`` for each row, with the SHA-256 of what the ids decode to. Null has no tokens."""
+    """``doc_id, token_ids, n_tokens`` for each row, with the SHA-256 of what the ids decode to.
+
+    Null and empty texts have no tokens, a text of any length is encoded whole, and repeated rows all stay.
+    """
     tokenizer = Tokenizer(spark, Vocabulary.load())
     return tokenizer.encode(docs).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
