@@ -4,11 +4,14 @@ Lines that start with ``>`` are quotations, one level deeper for each mark. A me
 quotes at the shallowest level. No step gathers a conversation, or the replies to one message, into one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.runtime import distil, or_empty
+from stationflow.llm.runtime import distil, let, or_empty
 from stationflow.operators import ordered
+from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
 
 # ChatML, for a role and a text.
@@ -21,7 +24,9 @@ _NO_WORDING = r"[^\p{L}\p{N}]+"
 _BEFORE_CODE_FENCE = r"\r?\n(?=```)"
 
 
-def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, min_share: float = 0.25) -> DataFrame:
+def build_conversations(
+    messages: DataFrame, template: str = CHAT_TEMPLATE, min_share: float = 0.25, excerpt_words: int = 4
+) -> DataFrame:
     """Put ``conv_id, turn, role, text`` in reply order, without quotations. Other columns are ignored.
 
     Returns each message with its own ``text``, that text ``formatted`` by ``template``, and
@@ -31,7 +36,8 @@ def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, min_
     - ``position`` in its conversation, from 0. Replies follow what they answer, and otherwise the order is by turn.
 
     Quotations are matched by whole lines or sentences, so they may leave some out, be wrapped anew, or differ in case
-    and punctuation. They are looked for in the earlier turns of the same conversation, and of several with the same
+    and punctuation. One that finds no original so, such as part of a sentence, is matched by its runs of
+    ``excerpt_words`` words. Originals are the earlier turns of the same conversation, and of several with the same
     words the latest counts. A match is taken for chance if it is less than ``min_share`` of the quotation, and also
     lacks more than that share of the original. Lines such as "Ann wrote:" go with the quotation after them. Nothing
     between two code fences is a quotation.
@@ -41,7 +47,8 @@ def build_conversations(messages: DataFrame, template: str = CHAT_TEMPLATE, min_
     length is read whole, and an empty table stays empty.
     """
     parsed = distil(messages.sparkSession, "messages", lambda: _parse(messages))
-    places = distil(parsed.sparkSession, "places", lambda: _reply_order(materialize(_link(parsed, min_share), "tree")))
+    tree = distil(parsed.sparkSession, "tree", lambda: _link(parsed, min_share, excerpt_words))
+    places = distil(parsed.sparkSession, "places", lambda: _reply_order(tree))
     formatted = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("formatted")
     return parsed.join(places, "id").select(
         "conv_id", "position", "turn", "reply_to", "quote_level", "depth", "role", "text", formatted
@@ -91,13 +98,26 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """Hashes of everything said at each level: lines survive quoting in part, and sentences survive wrapping."""
+def _whole_passages() -> Column:
+    """The wordings of what is ``said``: lines survive quoting in part, and sentences survive wrapping."""
     cut_both_ways = F.array_union(F.split("said", "\n"), F.split("said", _SENTENCE_END))
-    wordings = F.transform(cut_both_ways, lambda passage: F.regexp_replace(F.lower(passage), _NO_WORDING, ""))
+    return F.transform(cut_both_ways, lambda passage: F.regexp_replace(F.lower(passage), _NO_WORDING, ""))
+
+
+def _excerpts(width: int) -> Column:
+    """Every run of ``width`` words in what is ``said``."""
+
+    def runs(words: Column) -> Column:
+        starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+        return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + at) for at in range(width))))
+
+    return let(F.array_remove(F.split(F.lower("said"), _NO_WORDING), ""), runs)
+
+
+def _hashed(levels: DataFrame, wordings: Column) -> DataFrame:
+    """A row for each distinct ``passage`` of each level of a message, with its length and that of all together."""
     return (
-        parsed.select("id", "thread", "at", F.inline("levels"))
-        .withColumn("wordings", F.array_remove(F.array_distinct(wordings), ""))
+        levels.withColumn("wordings", F.array_remove(F.array_distinct(wordings), ""))
         .withColumn("level_chars", F.length(F.array_join("wordings", "")))
         .withColumn("wording", F.explode_outer("wordings"))
         .where(F.col("wording").isNotNull())
@@ -106,18 +126,39 @@ def _passages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _link(parsed: DataFrame, min_share: float) -> DataFrame:
-    """Each message with its ``parent``. An as-of join gives a quoted passage one original, however common it is."""
+def _matches(passages: DataFrame, min_share: float) -> DataFrame:
+    """The originals of each quoted level. An as-of join gives a quoted passage one original, however common it is."""
     original = ordered.previous(F.when(F.col("own"), F.struct("at", "id", "level_chars")))
     enough = F.least(min_share * F.col("level_chars"), (1 - min_share) * F.col("original.level_chars"))
-    passages = materialize(_passages(parsed), "passages")
-    candidates = (
+    passages = materialize(passages, "passages")
+    return (
         ordered.scan(passages, ["thread", "passage"], ["at", "own", "level"], original=original)
         .where(~F.col("own") & F.col("original").isNotNull())
         .groupBy("id", "level", "level_chars", "original")
         .agg(F.sum("chars").alias("chars"))
         .where(F.col("chars") >= enough)
     )
+
+
+def _quoted_excerpts(levels: DataFrame, unmatched: DataFrame, width: int) -> DataFrame:
+    """The hashed excerpts of the ``unmatched`` quotations, and those of own words that equal one of them."""
+    quotations = levels.join(unmatched, ["id", "level"], "semi")
+    quoted = materialize(_hashed(quotations, _excerpts(width)), "excerpts")
+    originals = look_up(levels.where(F.col("level") == 0), quoted.select("thread").distinct(), "thread", "semi")
+    wanted = quoted.select("thread", "passage").distinct()
+    return look_up(_hashed(originals, _excerpts(width)), wanted, wanted.columns, "semi").unionByName(quoted)
+
+
+def _link(parsed: DataFrame, min_share: float, excerpt_words: int) -> DataFrame:
+    """Each message with its ``parent``. Excerpts are hashed only where they could find a shallower original."""
+    spark, levels = parsed.sparkSession, parsed.select("id", "thread", "at", F.inline("levels"))
+    candidates = distil(spark, "matches", lambda: _matches(_hashed(levels, _whole_passages()), min_share))
+    quotations = parsed.select("id", "thread", F.explode("levels.level").alias("level")).where(F.col("level") > 0)
+    settled = (F.col("quoted.id") == F.col("found.id")) & (F.col("quoted.level") >= F.col("found.level"))
+    unmatched = materialize(quotations.alias("quoted").join(candidates.alias("found"), settled, "anti"), "unmatched")
+    if not unmatched.isEmpty():
+        candidates = candidates.unionByName(_matches(_quoted_excerpts(levels, unmatched, excerpt_words), min_share))
+
     best = candidates.groupBy("id").agg(F.max(F.struct(-F.col("level"), "chars", "original", "level")).alias("best"))
     return parsed.join(best, "id", "left").select(
         "id",
@@ -144,12 +185,14 @@ def _reply_order(tree: DataFrame) -> DataFrame:
             2 * id + 1, coalesce(2 * last_reply + 1, 2 * id),              0L, 1L
         ) as (step, before, entered, exited)"""
     )
-    walk = materialize(walk, "walk")
+    walk, finished = materialize(walk, "walk"), []
     while not (unfinished := walk.where(F.col("before").isNotNull())).isEmpty():
-        earlier = walk.select(F.col("step").alias("before"), F.struct("before", "entered", "exited").alias("earlier"))
+        steps = reduce(DataFrame.unionByName, finished, walk)
+        earlier = steps.select(F.col("step").alias("before"), F.struct("before", "entered", "exited").alias("earlier"))
         sums = {name: F.col(name) + F.col("earlier")[name] for name in ("entered", "exited")}
         jumped = unfinished.join(earlier, "before").withColumns(sums | {"before": F.col("earlier.before")})
-        walk = materialize(walk.where(F.col("before").isNull()).unionByName(jumped.drop("earlier")), "walk")
-    return tree.join(walk, F.col("step") == 2 * F.col("id")).selectExpr(
+        finished.append(walk.where(F.col("before").isNull()))
+        walk = materialize(jumped.drop("earlier"), "walk")
+    return tree.join(reduce(DataFrame.unionByName, finished, walk), F.col("step") == 2 * F.col("id")).selectExpr(
         "id", "reply_to", "quote_level", "entered - 1 as position", "entered - exited - 1 as depth"
     )

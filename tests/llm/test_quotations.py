@@ -49,6 +49,28 @@ def test_many_quotations_spaced_attributions_and_code(spark):
     ]
 
 
+def test_parts_of_sentences_find_what_searching_all_earlier_turns_finds(spark):
+    rng = random.Random(0)
+    said = {(conv, turn): prose(rng.randrange(25), 30) for conv in range(3) for turn in range(40)}
+    rows, expected = [], {}
+    for (conv, turn), text in said.items():
+        start = rng.randrange(20)
+        excerpt = " ".join(prose(rng.randrange(25), 30).split()[start : start + rng.randint(4, 10)])
+        rows.append((conv, turn, "user", f"> [...] {excerpt.upper()} ...\n{text}"))
+        expected[conv, turn] = max((earlier for earlier in range(turn) if excerpt in said[conv, earlier]), default=None)
+    result = build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert {(row.conv_id, row.turn): row.reply_to for row in result} == expected
+    assert {(row.conv_id, row.turn): row.text for row in result} == said
+
+
+def test_an_excerpt_of_a_long_text_counts_before_a_deeper_quotation(spark):
+    words = prose(1, 100_000).split()
+    texts = [prose(0, 9), " ".join(words), f">> {prose(0, 9)}\n> {' '.join(words[-9:-2])}", f"> {' '.join(words[5:8])}"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    result = build_conversations(spark.createDataFrame(rows, MESSAGES)).where("turn >= 2")
+    assert sorted(result.select("turn", "reply_to", "quote_level").collect()) == [(2, 1, 1), (3, None, None)]
+
+
 def test_a_large_thread_with_a_hot_message_is_walked_depth_first(spark):
     rng = random.Random(0)
     parents = [None, *(rng.choice([0, n - 1, rng.randrange(n)]) for n in range(1, 1000))]
