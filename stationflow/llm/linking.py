@@ -9,6 +9,9 @@ That is linear for a crowd of close copies, but not for a crowd of variants that
 members of crowded buckets are first regrouped by prefix filtering (Xiao et al., 2008). In any fixed order of the
 tokens, two similar sets must share an early one, so this loses no pair. With rare tokens first, a variant that strays
 too far meets nobody.
+
+Forms that are filled in from a few values have no rare tokens, and most of them do meet. Parity bitmaps of whole sets
+then bound the difference inside the join (Sandes et al., 2020), so that little but true links is ever shuffled.
 """
 
 from collections.abc import Callable
@@ -16,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.numeric import is_true
 from stationflow.llm.union_find import find_roots, with_root
 from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
@@ -28,6 +32,7 @@ _CORE_VOTES, _CORE_VOTERS = 4, 64
 _SLICE = 1024
 # Looking through so many sketches for a first partner still costs less than fetching one item's tokens.
 _SEARCHABLE = 4096
+PARITY_WORDS = 16
 
 
 def group_leaders(
@@ -38,6 +43,7 @@ def group_leaders(
     percent: int,
     crowd: int = CROWD,
     plausible: Callable[[Column, Column], Column] | None = None,
+    parity: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``node, leader`` for each item with a link: the least ``rank`` among all items that links connect it to.
 
@@ -47,6 +53,9 @@ def group_leaders(
 
     Where many items meet by chance, give them a ``sketch`` and say which two sketches are ``plausible`` for a similar
     pair. An item's contents are then fetched only if it has such a partner in one of its buckets.
+
+    Where crowds may be filled-in forms, give ``parity``, which folds an array of tokens into ``PARITY_WORDS`` longs
+    with one bit flipped per token. It never rules out a similar pair, and stops helping at about 2,000 tokens a set.
     """
     buckets, members = _shared_buckets(items.select("node", F.explode("buckets").alias("bucket")))
     if plausible:
@@ -61,14 +70,22 @@ def group_leaders(
     sets = candidates.select("node", "buckets", F.lit(0).alias("size"), F.lit(1).alias("slices"))
     anchors = buckets.select("bucket", "anchor", F.lit(0).alias("smallest"))
     spokes = members.where(~crowded).select("node", "anchor")
+    bitmaps = None
     if not buckets.where(crowded).isEmpty():
-        prefixes = _prefixes(_crowds(members.where(crowded)).join(contents, "node"), tokens, percent)
+        token_sets = _token_sets(_crowds(members.where(crowded)).join(contents, "node"), tokens)
+        if parity:
+            bitmap = F.struct(F.size("tokens").cast("long").alias("size"), parity(F.col("tokens")).alias("bits"))
+            bitmaps = materialize(token_sets.select("node", bitmap.alias("bitmap")).distinct(), "bitmaps")
+        prefixes = _prefixes(token_sets, percent)
         prefix_anchors = _most_typical(prefixes)
         sets, anchors = sets.unionByName(prefixes.drop("typicality")), anchors.unionByName(prefix_anchors)
         spokes = spokes.union(_probes(prefixes).join(prefix_anchors, "bucket").select("node", "anchor"))
+    if bitmaps is not None:
+        spokes = _with_bitmap(_with_bitmap(spokes, bitmaps, "node", "left"), bitmaps, "anchor", "right")
+        spokes = spokes.where(_few_bits_apart(percent))
 
     roots = find_roots(verify(_distinct_pairs(spokes, "node", "anchor"), contents))
-    bridges = verify(_pairs_across_groups(sets, anchors, roots, percent), contents)
+    bridges = verify(_pairs_across_groups(sets, anchors, roots, percent, bitmaps), contents)
     bridges = with_root(with_root(bridges, roots, "a", "root_a"), roots, "b", "root_b")
     merged = find_roots(bridges.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
@@ -116,14 +133,17 @@ def _crowds(members: DataFrame) -> DataFrame:
     return look_up(crowds, crowds.groupBy("crowd").agg(F.count("*").alias("members")), "crowd")
 
 
-def _prefixes(crowds: DataFrame, tokens: Column, percent: int) -> DataFrame:
+def _token_sets(crowds: DataFrame, tokens: Column) -> DataFrame:
+    sets = crowds.repartition("crowd", "node").select("crowd", "node", "members", "neighbours", tokens.alias("tokens"))
+    return materialize(sets, "sets")
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each member's early tokens as its new ``buckets``, with null for those that nobody else has.
 
     Tokens that much of a crowd has would be hot keys. They are the crowd's core, which is put in order once and handed
     to each member as an array. Only the other tokens are shuffled and counted, and they come first.
     """
-    sets = crowds.repartition("crowd", "node").select("crowd", "node", "members", "neighbours", tokens.alias("tokens"))
-    sets = materialize(sets, "sets")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     cores = (
         sets.where(F.pmod(F.xxhash64("node"), "members") < _CORE_VOTERS)
@@ -175,7 +195,9 @@ def _probes(prefixes: DataFrame) -> DataFrame:
     return prefixes.select("node", F.explode(F.array(middle, last)).alias("bucket"))
 
 
-def _pairs_across_groups(sets: DataFrame, anchors: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_groups(
+    sets: DataFrame, anchors: DataFrame, roots: DataFrame, percent: int, bitmaps: DataFrame | None
+) -> DataFrame:
     """The pairs that share a bucket, are not connected yet, and could be similar.
 
     A set's ``reach`` in a bucket is how many of its tokens come from that one on: the most that it can have in common
@@ -195,11 +217,28 @@ def _pairs_across_groups(sets: DataFrame, anchors: DataFrame, roots: DataFrame,
         .select("bucket", every_slice.alias("slice"), "home", member.alias("x"))
     )
     everyone = postings.select("bucket", F.pmod(F.xxhash64("node"), "slices").alias("slice"), member.alias("y"))
-    met = outsiders.join(everyone, ["bucket", "slice"]).where(
-        ((y["root"] == F.col("home")) | (x["root"] < y["root"]))
-        & enough_in_common(F.least(x["reach"], y["reach"]), x["size"] + y["size"], percent)
-    )
-    return _distinct_pairs(met, "x.node", "y.node")
+    is_open = (y["root"] == F.col("home")) | (x["root"] < y["root"])
+    is_open &= enough_in_common(F.least(x["reach"], y["reach"]), x["size"] + y["size"], percent)
+    if bitmaps is not None:
+        # Bitmaps are wider than postings, so only the buckets that have an outsider get them.
+        outsiders = materialize(outsiders, "outsiders")
+        everyone = look_up(everyone, outsiders.select("bucket").distinct(), "bucket", "semi")
+        outsiders = _with_bitmap(outsiders, bitmaps, "x.node", "left")
+        everyone = _with_bitmap(everyone, bitmaps, "y.node", "right")
+        is_open &= _few_bits_apart(percent)
+    return _distinct_pairs(outsiders.join(everyone, ["bucket", "slice"]).where(is_open), "x.node", "y.node")
+
+
+def _with_bitmap(rows: DataFrame, bitmaps: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the bitmap of ``node`` under ``name``. It is null for an item that is in no crowd."""
+    return look_up(rows.withColumn("owner", F.col(node)), bitmaps.toDF("owner", name), "owner", "left").drop("owner")
+
+
+def _few_bits_apart(percent: int) -> Column:
+    """False if the bitmaps ``left`` and ``right`` rule a pair out: each differing bit is a token that only one has."""
+    left, right = F.col("left"), F.col("right")
+    apart = sum(F.bit_count(left["bits"][word].bitwiseXOR(right["bits"][word])) for word in range(PARITY_WORDS))
+    return ~is_true((100 + percent) * apart > (100 - percent) * (left["size"] + right["size"]))
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:

@@ -9,13 +9,14 @@ import hashlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.linking import CROWD, group_leaders, with_both
+from stationflow.llm.linking import CROWD, PARITY_WORDS, group_leaders, with_both
 from stationflow.llm.odd_sketch import OddSketch
-from stationflow.llm.runtime import distil, document_key, pack, per_value, unpack, utf8
+from stationflow.llm.runtime import distil, document_key, pack, per_batch, per_value, unpack, utf8
 from stationflow.operators.joins import look_up
 from stationflow.sources.workspace import materialize
 
@@ -33,7 +34,7 @@ class NearDuplicates:
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle.
     A null text or one without words has none, and is linked with nothing. A lower ``percent`` needs more ``bands`` or
-    fewer ``rows`` for the same recall.
+    fewer ``rows`` for the same recall. A text of any length is compared whole, and an empty table stays empty.
     """
 
     shingle_words: int = 5
@@ -86,7 +87,7 @@ class NearDuplicates:
             return wanted.join(texts, F.col("rank") == F.col("document")).select("node", "sketch", "text").distinct()
 
         tokens = per_value(lambda text: _hashes(_words(text), width).view(np.int64), "array<long>", "text")
-        leaders = group_leaders(distinct, fetch, tokens, self._verify, self.percent, self.crowd)
+        leaders = group_leaders(distinct, fetch, tokens, self._verify, self.percent, self.crowd, parity=_parity)
 
         leader = F.coalesce("leader", "rank").alias("leader")
         by_digest = distinct.join(leaders, "node", "left").select("digest", leader)
@@ -131,6 +132,16 @@ def _profiler(width: int, bands: int, sketch: OddSketch):
     return profile
 
 
+def _parity(tokens: Column) -> Column:
+    """The odd sketch of a whole set of shingle hashes, in place of samples from it."""
+
+    def fold(sets: pa.Array) -> pa.Array:
+        hashes = (row.values.to_numpy().view(np.uint64) for row in sets)
+        return pa.array([OddSketch(len(one), PARITY_WORDS).fold(one) for one in hashes], pa.list_(pa.int64()))
+
+    return per_batch(fold, "array<long>", tokens)
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 

@@ -67,6 +67,26 @@ def test_a_crowd_of_variants_costs_few_comparisons(spark):
     assert sum(compared) < 1200
 
 
+def test_of_filled_in_forms_little_but_true_links_is_compared(spark):
+    """One text has ten slots of ten values each, so two in three pairs of forms share a value."""
+    rng, words = random.Random(0), prose(0, 200).split()
+    texts = [
+        " ".join(f"{word}{rng.randrange(10)}" if at % 20 == 10 else word for at, word in enumerate(words))
+        for _ in range(900)
+    ]
+    compared = []
+
+    class Counting(NearDuplicates):
+        def _verify(self, pairs, contents):
+            compared.append(pairs.count())
+            return super()._verify(pairs, contents)
+
+    result = Counting(shingle_words=4).components(spark.createDataFrame(enumerate(texts), DOCUMENTS))
+    expected = least_similar(dict(enumerate(map(shingles, texts))))
+    assert dict(result.select("doc_id", "component_id").collect()) == expected
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "a"), (4, "a"), (None, "a"), (None, "b"), (5, long), (6, long + " x")]
@@ -75,3 +95,4 @@ def test_odd_rows(spark):
         [*((n, n, True) for n in (1, 2, 3, 4, 4, None, 5)), (None, 4, False), (6, 5, False)]
     )
     assert sorted(row.document for row in NearDuplicates().deduplicate(docs).collect()) == [0, 1, 2, 3, 6, 7]
+    assert NearDuplicates().deduplicate(docs.limit(0)).collect() == []
