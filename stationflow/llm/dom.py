@@ -44,6 +44,13 @@ _FURNITURE_WORDS = re.compile(
     r"|respon[ds](?!ive)|share|sidebar|signup|social|sponsor|subscri|teaser|toolbar|topbar|widget"
 )
 _ARTICLE_WORDS = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
+# Words that go with those in the names of a page's parts, and say nothing about a subject.
+_LAYOUT_WORDS = re.compile(
+    r"\b(all|area|bar|block|box|button|container|form|left|link|list|module|page|panel|posts|reader|right|section|site"
+    r"|articles|stories|thread|tool|user|wrap|wrapper)s?\b"
+)
+# Elements whose id, inside an article, is usually made from a heading so that it can be linked to.
+_LINK_TARGETS = frozenset("section h2 h3 h4 h5 h6".split())
 _WORD_BREAK = re.compile(r"[\d_]|(?<=[a-z])(?=[A-Z])")
 # Python refuses to read numbers of thousands of digits. Without leading zeros, eight are beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -59,6 +66,7 @@ class Node(NamedTuple):
     shape: int = 0
     furniture_words: bool = False
     article_words: bool = False
+    unclear_id: bool = False
     doubts: int = 0
     controls_before: int = 0
     chars: int = 0
@@ -157,16 +165,20 @@ class Pages(HTMLParser):
 
     def _add_block(self, tag: str, attributes: dict[str, str | None]) -> int:
         self._end_run()
-        names = (attributes.get("class"), attributes.get("id"), attributes.get("role"))
+        anchor = attributes.get("id")
+        in_article = self._open_tags["article"] + self._open_tags["main"] > 0
+        has_subject = bool(anchor) and in_article and tag in _LINK_TARGETS and _names_a_subject(anchor)
+        names = (attributes.get("class"), None if has_subject else anchor, attributes.get("role"))
         if (tag, names) not in self._shapes:
-            words = _WORD_BREAK.sub(" ", " ".join(filter(None, names))).lower()
+            words = _words_of(" ".join(filter(None, names)))
             marked = bool(_FURNITURE_WORDS.search(words)) and tag != "body"
             self._shapes[tag, names] = len(self._shapes) + 1, marked, not marked and bool(_ARTICLE_WORDS.search(words))
         shape, marked, article = self._shapes[tag, names]
         parent, kind = self._stack[-1].node, _KIND_OF_TAG[tag]
         above = self.nodes[parent]
         doubts = above.doubts + (marked or kind >= _KIND["form"])
-        self.nodes.append(Node(parent, above.depth + 1, kind, shape, marked, article, doubts, self._controls))
+        unclear = has_subject and bool(_FURNITURE_WORDS.search(_words_of(anchor)))
+        self.nodes.append(Node(parent, above.depth + 1, kind, shape, marked, article, unclear, doubts, self._controls))
         return len(self.nodes) - 1
 
     def _end_run(self) -> None:
@@ -190,6 +202,17 @@ def subtree_sums(forest: Forest, values: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _words_of(name: str) -> str:
+    return _WORD_BREAK.sub(" ", name).lower()
+
+
+def _names_a_subject(anchor: str) -> bool:
+    """Whether an id has a word that is not about layout: ``emergency-response`` does, and ``user-responses`` not."""
+    about_layout = (_FURNITURE_WORDS, _ARTICLE_WORDS, _LAYOUT_WORDS)
+    words = re.findall(r"\w{3,}", _words_of(anchor))
+    return any(not any(pattern.search(word) for pattern in about_layout) for word in words)
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
@@ -223,6 +246,7 @@ def _features(node: Node, outline: Forest, page: np.ndarray, controls: np.ndarra
         is_a["article"][parent],
         node.furniture_words,
         node.article_words,
+        node.unclear_id,
         *(count > 0 for count in contains),
         share(links, chars),
         share(links, chars) > 0.5,

@@ -31,6 +31,7 @@ def extract(pages: DataFrame, model: TreeModel) -> DataFrame:
     The text is the runs that are more likely content than not, in page order, with character references decoded and
     white space reduced to single spaces. Scripts, styles, controls and hidden elements are never part of it. Broken
     markup is read much as a browser would. A null or empty page gives an empty text, and repeated rows all stay.
+    An empty table stays empty.
     """
 
     def main_texts(sources: pa.Array) -> pa.Array:
