@@ -79,7 +79,7 @@ class QualityRules:
 
     That holds if the labelled documents are a random sample of their stratum, and for the documents that pass the two
     fixed base rules: at least 20 words, and at most 30 percent of them in repeated windows. Null is a stratum like any
-    other. Where the labels are too few to certify any rung, only the base rules apply.
+    other. Where the labels are too few to certify any rung, only the base rules apply. An empty table stays empty.
     """
 
     strata: Sequence[str] = ("lang",)

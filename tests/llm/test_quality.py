@@ -72,6 +72,32 @@ def test_strata_are_certified_apart_and_share_the_confidence(spark):
     assert rules.judge(measured.limit(0), rules.calibrate(measured.limit(0), labels.limit(0))).collect() == []
 
 
+def test_verdicts_match_trying_every_rung_on_every_document(spark):
+    rng = np.random.default_rng(0)
+    langs, is_clean = rng.choice(["en", "de"], 700).tolist(), (rng.random(700) < 0.7).tolist()
+    symbols = [int(rng.exponential(3 if clean else 9)) for clean in is_clean]
+    texts = [" ".join(word + "#" * (at < count) for at, word in enumerate(prose(0, 47).split())) for count in symbols]
+    severity = [text.count("#") / 47 / 0.1 for text in texts]
+
+    def cutoff(lang: str) -> float:
+        members = [n for n in range(700) if langs[n] == lang]
+        trials, errors = sum(is_clean[n] for n in members), {}
+        for rung in LADDER:
+            lost = sum(is_clean[n] and severity[n] > rung for n in members)
+            if sum(math.comb(trials, k) * 0.05**k * 0.95 ** (trials - k) for k in range(lost + 1)) > 0.05 / 2:
+                break
+            errors[rung] = sum(is_clean[n] == (severity[n] > rung) for n in members)
+        best = [rung for rung in errors if errors[rung] == min(errors.values())]
+        return best[(len(best) - 1) // 2]
+
+    cutoffs = {lang: cutoff(lang) for lang in set(langs)}
+    measured = measure(spark.createDataFrame(zip(range(700), texts, langs), f"{DOCUMENTS}, lang string"))
+    labels = spark.createDataFrame(enumerate(map(int, is_clean)), LABELS)
+    rules = QualityRules(rules=quality.RULES[:1])
+    kept = dict(rules.judge(measured, rules.calibrate(measured, labels)).select("doc_id", "kept").collect())
+    assert kept == {n: severity[n] <= cutoffs[langs[n]] for n in range(700)}
+
+
 def test_accuracy_on_labels_that_calibration_never_saw(spark, data_root):
     docs, labels = (plans.read(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     rules, measured = QualityRules(), measure(docs.join(labels, "doc_id").drop("toxic"))
