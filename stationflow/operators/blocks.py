@@ -1,7 +1,7 @@
 """Trailing sums that never subtract, so that an amount leaves no rounding error behind once it is out of the span.
 
-Time is cut into blocks as long as the span. Any span is then the end of one block and the start of the next, and its sum
-is a running sum backwards plus one forwards (van Herk, 1992). The cost does not depend on the length of the span.
+Time is cut into blocks as long as the span. Any span is then the end of one block and the start of the next, and its
+sum is a running sum backwards plus one forwards (van Herk, 1992). The cost does not depend on the length of the span.
 """
 
 from collections.abc import Mapping
