@@ -58,6 +58,34 @@ class Vocabulary:
         parts = enumerate(_BLANK_PRE_TOKEN.split(piece))
         return np.concatenate([_ids_of(part, self._merging if at % 2 else self._splitting) for at, part in parts])
 
+    def encode_batch(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of many texts, none for null, with each distinct word encoded once.
+
+        A space before a visible ASCII character always starts a pre-token, so cutting there changes no id.
+        """
+        encoded = [(text or "").encode() for text in texts.to_pylist()]
+        data, edges = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[edges] = True
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] <= ord("~")) & ~is_cut[1:-1]
+        cuts = np.flatnonzero(is_cut)
+
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        firsts = np.searchsorted(cuts, edges)
+        openers = words.indices.to_numpy()[firsts[firsts < len(words)]]
+        ids = self._encode_words(words.dictionary, openers).take(words.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+    def _encode_words(self, words: pa.Array, openers: np.ndarray) -> pa.LargeListArray:
+        """Encode words end to end, and part the ids again by length. Only the ``openers`` of texts need a new start."""
+        starts = np.union1d(openers, [0, len(words)])
+        runs = pc.binary_join(pa.LargeListArray.from_arrays(starts, words), pa.scalar(b"", words.type))
+        ids = np.concatenate([self.encode(run.decode()) for run in [b"", *runs.to_pylist()]])
+        token_ends = pc.binary_length(self._spellings.take(ids)).to_numpy().cumsum()
+        word_ends = np.append(0, pc.binary_length(words).to_numpy().cumsum())
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, word_ends, "right"), ids)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         flat = ids.flatten()

@@ -35,10 +35,10 @@ def profile(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     n_ids = max(vocabulary.ranks.values()) + 1
 
     def profiles(texts: pa.Array) -> pa.Array:
-        encoded = [shared.value.encode(text) for text in texts.to_pylist()]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        encoded = shared.value.encode_batch(texts)
+        lengths = encoded.value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(encoded)), lengths)
-        terms, counts = np.unique(rows << 32 | np.concatenate(encoded), return_counts=True)
+        terms, counts = np.unique(rows << 32 | encoded.flatten().to_numpy(), return_counts=True)
         rows, ids = terms >> 32, terms & 0xFFFFFFFF
         slots, weights = _projection(n_ids)
         sums = np.bincount(rows * DIMENSIONS + slots[ids], weights[ids] * np.log1p(counts), len(encoded) * DIMENSIONS)
@@ -51,7 +51,7 @@ def profile(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 @dataclass(frozen=True)
 class Topics:
-    """The ``centres`` of the topics, and a working table with the mean terms for each value of the column ``within``."""
+    """The ``centres`` of the topics, and a working table of the mean terms for each value of ``within``."""
 
     within: str
     means: DataFrame
@@ -71,8 +71,7 @@ class Topics:
         centred = per_batch(lambda terms, mean: _to_bytes(_centred(terms, mean)), "binary", "terms", "mean")
         vectors = materialize(look_up(rows, means, "stratum").select(centred.alias("terms")), "vectors")
 
-        pool = vectors.where(_has_terms("terms")).distinct().orderBy(F.xxhash64("terms"), "terms").limit(_SEED_VECTORS)
-        centres = _first_centres(_from_bytes(pool.toArrow()["terms"]), n_topics)
+        centres = _first_centres(_seed_pool(vectors), n_topics)
         for _ in range(rounds):
             centres = _refined(vectors, centres)
         return cls(within, means, centres)
@@ -133,6 +132,13 @@ def _group_sums(rows: DataFrame, group_of: Callable[[pa.RecordBatch, np.ndarray]
     )
 
 
+def _seed_pool(vectors: DataFrame) -> np.ndarray:
+    """At most ``_SEED_VECTORS`` distinct vectors: a hash deals all of them into so many lots, and picks one of each."""
+    ticket = F.xxhash64("terms")
+    lots = vectors.where(_has_terms("terms")).groupBy(F.pmod(ticket, _SEED_VECTORS).alias("lot"))
+    return _from_bytes(lots.agg(F.min_by("terms", ticket).alias("terms")).toArrow().sort_by("lot")["terms"])
+
+
 def _first_centres(pool: np.ndarray, n_topics: int) -> np.ndarray:
     """The tightest of several clusterings of ``pool``, each seeded by k-means++ (Arthur and Vassilvitskii, 2007)."""
     if not len(pool):

@@ -4,6 +4,7 @@ import struct
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -106,3 +107,12 @@ def test_the_histogram_answers_like_the_lengths_themselves(spark, vocabulary, wh
 def test_no_documents_have_no_histogram(spark, vocabulary):
     histogram = length_histogram(spark.createDataFrame([], DOCUMENTS), Tokenizer(spark, vocabulary))
     assert histogram.collect() == length_quantiles(histogram, [0.5]).collect() == []
+
+
+def test_encoding_each_distinct_word_once_gives_the_same_ids(vocabulary):
+    rng = random.Random(0)
+    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\x1f", "a", "the", "'s", "'", "7", "!", "é", "😀"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000))]
+    for batch in (texts, texts[:2], [" "], []):
+        found = vocabulary.encode_batch(pa.array(["sliced off", *batch], pa.string())[1:])
+        assert found.to_pylist() == [vocabulary.encode(text or "").tolist() for text in batch]
