@@ -16,7 +16,7 @@ then bound the difference inside the join (Sandes et al., 2020), so that little
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.numeric import is_true
@@ -142,7 +142,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each member's early tokens as its new ``buckets``, with null for those that nobody else has.
 
     Tokens that much of a crowd has would be hot keys. They are the crowd's core, which is put in order once and handed
-    to each member as an array. Only the other tokens are shuffled and counted, and they come first.
+    to each member as an array. Only the other tokens are shuffled and counted, and they come first. In a giant crowd
+    even those can be hot, so they are counted in each task first and handed back by a join that splits hot keys.
     """
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     cores = (
@@ -159,16 +160,14 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     sets = look_up(sets, cores, "crowd", "left").withColumns(parts).drop("tokens", "core")
     sets = materialize(sets.repartition("crowd", "node"), "parted")
 
-    rarities = (
-        sets.select("crowd", "node", F.explode("own").alias("token"))
-        .withColumn("count", F.count("*").over(Window.partitionBy("crowd", "token")))
-        .withColumn("token", F.when(F.col("count") > 1, F.col("token")))
-        .groupBy("crowd", "node")
-        .agg(rarest_first.alias("rare"))
-    )
+    holders = sets.select("crowd", "node", F.explode("own").alias("token"))
+    shared = materialize(holders.groupBy("crowd", "token").count().where(F.col("count") > 1), "shared")
+    rarities = look_up(holders, shared, ["crowd", "token"]).groupBy("crowd", "node").agg(rarest_first.alias("rare"))
+    rare = F.coalesce("rare", F.array())
+    unshared = F.array_repeat(F.lit(None).cast("long"), F.size("own") - F.size(rare))
     size = (F.size("own") + F.size("common")).cast("long")
     length = (size - F.ceil(size * percent / 100) + 1).cast("int")
-    prefix = F.slice(F.concat(F.coalesce("rare", F.array()), "common"), 1, length)
+    prefix = F.slice(F.concat(unshared, rare, "common"), 1, length)
     prefixes = sets.join(rarities, ["crowd", "node"], "left").select(
         "node",
         F.transform(prefix, lambda token: token.bitwiseXOR(F.xxhash64("crowd"))).alias("buckets"),
