@@ -11,7 +11,6 @@ of a few bits per sample, so their text is never fetched.
 """
 
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -20,9 +19,10 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.linking import CROWD, enough_in_common, group_leaders, with_both
+from stationflow.llm.linking import CROWD, group_leaders, with_both
 from stationflow.llm.runtime import distil, document_key, let, pack, unpack
 from stationflow.operators.joins import look_up
+from stationflow.session import parallelism
 from stationflow.sources.workspace import materialize
 
 # ASCII white space within a line, besides the space.
@@ -127,7 +127,7 @@ class FuzzyLines:
         node = F.monotonically_increasing_id().alias("node")
         items = materialize(signed.select(node, rank, buckets, "sketch"), "signatures")
 
-        fetch, tokens = partial(self._contents, texts), self._shingle_set("line", F.xxhash64)
+        fetch, tokens = partial(self._contents, texts), self._hash_set(F.col("line"))
         leaders = group_leaders(items, fetch, tokens, self._verify, self.percent, self.crowd, self.plausible)
         return (
             items.join(leaders, "node", "left")
@@ -148,16 +148,19 @@ class FuzzyLines:
     def _verify(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """A bit that only one line has proves a shingle that only it has. That settles most false pairs cheaply."""
 
-        def similar(sets: Column) -> Column:
-            common, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
-            return enough_in_common(common, sizes, self.percent)
+        def similar(shingles: Column) -> Column:
+            common, either = F.array_intersect(shingles[0], shingles[1]), F.array_union(shingles[0], shingles[1])
+            return 100 * F.size(common).cast("long") >= self.percent * F.size(either).cast("long")
 
-        # Spark intersects arrays of strings through a hash set, but arrays of binaries element by element.
-        both = F.array(*(self._shingle_set(side, lambda shingle: shingle.cast("string")) for side in ("left", "right")))
+        # Each match looks a shingle ahead and steps over one whole code point.
+        next_shingle = F.lit(f"(?s)(?=(.{{{self.shingle_chars}}})).")
+        both = F.array(*(F.regexp_extract_all(self._padded(F.col(side)), next_shingle) for side in ("left", "right")))
         left, right = F.col("left.bitmap"), F.col("right.bitmap")
         unshared = sum(F.bit_count(left[at].bitwiseXOR(right[at])) for at in range(_BITMAP_WORDS))
         possible = (100 + self.percent) * unshared <= (100 - self.percent) * (F.col("left.n") + F.col("right.n"))
-        pairs = with_both(pairs, contents, "outline").where(possible)
+        pairs = with_both(pairs, contents, "outline").where(possible).select("a", "b")
+        # A pair is a few bytes but much work, so adaptive execution would give far too many to one task.
+        pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
         return with_both(pairs, contents, "line").where(let(both, similar)).select("a", "b")
 
     def _hashes(self, lines: DataFrame) -> DataFrame:
@@ -169,15 +172,18 @@ class FuzzyLines:
             .drop("line", "wide", "start")
         )
 
-    def _shingle_set(self, line: str, convert: Callable[[Column], Column]) -> Column:
+    def _hash_set(self, line: Column) -> Column:
         def cut(wide: Column) -> Column:
-            return F.transform(self._starts(wide), lambda start: convert(self._shingle(wide, start)))
+            return F.transform(self._starts(wide), lambda start: F.xxhash64(self._shingle(wide, start)))
 
-        return F.array_distinct(let(self._wide(F.col(line)), cut))
+        return F.array_distinct(let(self._wide(line), cut))
 
-    def _wide(self, line: Column) -> Column:
+    def _padded(self, line: Column) -> Column:
         padding = F.lit("\n" * (self.shingle_chars - 1))
-        return F.encode(F.concat(padding, line, padding), "UTF-32")
+        return F.concat(padding, line, padding)
+
+    def _wide(self, line: Column) -> Column:
+        return F.encode(self._padded(line), "UTF-32")
 
     def _starts(self, wide: Column) -> Column:
         return F.sequence(F.lit(1), F.length(wide) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(_CHAR_BYTES))

@@ -1,10 +1,12 @@
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stationflow.llm.fuzzy_lines import FuzzyLines
-from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_similar, prose
+from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_connected, least_similar, prose
 
 
 def shingles(line: str, width: int) -> set:
@@ -17,6 +19,20 @@ def similarity(a: str, b: str, width: int) -> float:
     return len(shingles(a, width) & shingles(b, width)) / len(shingles(a, width) | shingles(b, width))
 
 
+def all_links(sets: list[set]) -> list[tuple[int, int]]:
+    """Every pair with a similarity of 0.8 or more, from counting what each set shares with all others."""
+    holders = defaultdict(list)
+    for at, own in enumerate(sets):
+        for shingle in own:
+            holders[shingle].append(at)
+    postings = {shingle: np.array(places) for shingle, places in holders.items()}
+    sizes, links = np.array([len(own) for own in sets]), []
+    for at, own in enumerate(sets):
+        common = np.bincount(np.concatenate([postings[shingle] for shingle in own]), minlength=len(sets))
+        links += [(at, other) for other in np.flatnonzero(5 * common >= 4 * (sizes + len(own) - common)).tolist()]
+    return links
+
+
 def test_a_line_with_one_word_changed_is_a_near_copy(spark):
     # A sentence made up for the test.
     line = "heavy showers will cross the northern hills before dawn and clear by late morning"
@@ -40,6 +56,27 @@ def test_matches_comparing_all_lines(spark, width):
     assert sorted(FuzzyLines(width).deduplicate(spark.createDataFrame(docs, DOCUMENTS)).collect()) == expected
 
 
+def test_cuts_the_sample_documents_as_an_exact_search_does(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    texts = sorted(docs.select("doc_id", "text").dropna().collect())
+    lines = {(doc_id, at): line for doc_id, text in texts for at, line in enumerate(text.split("\n")) if line.strip()}
+    first = least_connected(range(len(lines)), all_links([shingles(line, 5) for line in lines.values()]))
+    cut = FuzzyLines().deduplicate(docs).select("doc_id", F.explode("removed_lines")).collect()
+    assert len(cut) > 1000
+    assert sorted(cut) == [place for n, place in enumerate(lines) if first[n] < n]
+
+
+def test_a_character_beyond_the_basic_plane_counts_once(spark):
+    def line(seed: int) -> str:
+        return "".join(chr(0x4E00 + 100 * seed + at) for at in range(32 + seed))
+
+    pairs = [(line(n) + "😀😁", line(n) + "🙂🙃") for n in range(30)]
+    docs = spark.createDataFrame([(n, "\n".join(pair)) for n, pair in enumerate(pairs)], DOCUMENTS)
+    expected = [n for n, pair in enumerate(pairs) if similarity(*pair, 5) >= 0.8]
+    assert 0 < len(expected) < len(pairs)
+    assert sorted(row.doc_id for row in FuzzyLines().deduplicate(docs).collect() if row.removed_lines) == expected
+
+
 @pytest.mark.parametrize("width, words_per_edit", [(5, 14), (7, 18)])
 def test_bands_find_pairs_just_over_the_threshold(spark, width, words_per_edit):
     texts = [prose(n, 20 + n % 60) for n in range(3000)]
