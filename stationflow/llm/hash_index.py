@@ -86,7 +86,8 @@ def exact_duplicates(docs: DataFrame, page_bytes: int | None = None) -> DataFram
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row. Of identical texts, the greatest id stays.
 
     Texts of any length are compared byte for byte, and null equals empty. Exactly one row of each group is kept, even
-    if it is repeated. A null id stays only if its group has no other. Other columns are ignored.
+    if it is repeated. A null id stays only if its group has no other. Other columns are ignored, and an empty table
+    stays empty.
     """
     return HashIndex.build(docs, working_folder(docs.sparkSession, "hash-index"), page_bytes).groups()
 

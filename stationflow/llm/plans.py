@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import hash_index, mixing, passages, quality, token_counts, topics
+from stationflow.llm import extraction, hash_index, mixing, passages, quality, quotations, token_counts, topics
 from stationflow.llm.bpe import Tokenizer, Vocabulary
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from stationflow.llm.near_duplicates import NearDuplicates
@@ -46,6 +46,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quoted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message without its quotations, with the turn that it answers and its place in reply order."""
+    return quotations.build_conversations(read(spark, data_dir, "conversations"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = Tokenizer(spark, Vocabulary.load())
@@ -88,6 +93,12 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return FuzzyLines().deduplicate(read(spark, data_dir).select("doc_id", "text"))
 
 
+def main_text(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """The article of each page, by a model that learns from the ``html`` and main ``text`` of ``labelled`` pages."""
+    pages = read(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.train(labelled)).select("page_id", "url", "text", "n_chars")
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each encoded length: its documents, its quantile, and the tokens that a context of that length keeps."""
     return token_counts.length_histogram(read(spark, data_dir), Tokenizer(spark, Vocabulary.load()))

@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from stationflow.llm import plans
 from stationflow.llm.dom import Pages
 from stationflow.llm.extraction import extract, train
 from stationflow.llm.tree_model import CONTENT, WRAPPER, Forest, TreeModel
@@ -34,14 +35,36 @@ def model(spark):
     return train(spark.createDataFrame([(None, "x"), ("x", None), *map(made_up_page, range(80))], LABELLED), 60)
 
 
+def every_labelling(model: TreeModel, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each way to give all nodes a state, and the odds of each."""
+    size = len(forest.parents)
+    states = np.array([(*own, WRAPPER) for own in product(range(3), repeat=size)])
+    potentials = model.log_potentials(forest)[np.arange(size), states[:, forest.parents], states[:, :size]]
+    return states[:, :size], np.exp(potentials.sum(axis=1))
+
+
 def test_message_passing_equals_summing_over_all_states():
     rng = np.random.default_rng(0)
     forest = Forest(np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 1, 2, 2, 1, 0, 1]), rng.normal(size=(7, 4)))
     model = TreeModel(rng.normal(size=(4, 5)))
-    states = np.array([(*own, WRAPPER) for own in product(range(3), repeat=7)])
-    odds = np.exp(model.log_potentials(forest)[np.arange(7), states[:, forest.parents], states[:, :7]].sum(axis=1))
+    states, odds = every_labelling(model, forest)
     assert model.infer(forest)[1] == pytest.approx(np.log(odds.sum()))
-    assert model.content_marginals(forest) == pytest.approx(odds @ (states[:, :7] == CONTENT) / odds.sum())
+    assert model.content_marginals(forest) == pytest.approx(odds @ (states == CONTENT) / odds.sum())
+
+
+def test_the_text_is_the_runs_that_most_labellings_by_odds_call_content(spark, model):
+    parts = [f"<p>{prose(1, 40)}</p>", f"<p>{prose(2, 3)}</p>", f"<div class='ad'>{prose(3, 12)}</div>"]
+    parts += ["<li><a href='/'>home</a></li>"]
+    expected = {}
+    for chosen in product(parts, repeat=3):
+        html = f"<div>{''.join(chosen)}"
+        page = Pages([html])
+        states, odds = every_labelling(model, page.forest())
+        likely = odds @ (states == CONTENT) > odds.sum() / 2
+        expected[html] = " ".join(run for node, run in page.texts.items() if likely[node])
+    pages = spark.createDataFrame([(html,) for html in expected], "html string")
+    assert len(set(expected.values())) > 5
+    assert dict(extract(pages, model).select("html", "text").collect()) == expected
 
 
 @pytest.mark.parametrize(
@@ -65,6 +88,14 @@ def test_held_out_pages(spark, model):
     assert extract(pages, model).where("text = wanted and n_chars = length(wanted)").count() >= 196
 
 
+def test_the_plan_learns_from_the_pages_that_it_is_given(spark, tmp_path):
+    html, article = made_up_page(1000)
+    pages = spark.createDataFrame([(1, "https://example.org/1", html), (2, None, None)], ["page_id", "url", "html"])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    result = plans.main_text(spark, str(tmp_path), spark.createDataFrame(map(made_up_page, range(60)), LABELLED))
+    assert sorted(result.collect()) == [(1, "https://example.org/1", article, len(article)), (2, None, "", 0)]
+
+
 def test_odd_rows(spark, model):
     long = prose(0, 200_000)
     sources = [None, "", "<<>", f"<div><p>{long}", f"<div><p>{long}", "<div>" * 3000]

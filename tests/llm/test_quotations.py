@@ -1,5 +1,6 @@
 import random
 
+from stationflow.llm import plans
 from stationflow.llm.quotations import build_conversations
 from tests.llm.corpus import in_any_order, prose
 
@@ -85,6 +86,14 @@ def test_a_large_thread_with_a_hot_message_is_walked_depth_first(spark):
     ]
 
 
+def test_the_plan_threads_a_stored_table(spark, tmp_path):
+    texts = ["Who has the ladder?", "It is raining.", "> Who has the ladder?\nI do."]
+    messages = spark.createDataFrame([(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES)
+    messages.write.parquet(str(tmp_path / "conversations.parquet"))
+    result = plans.quoted_conversations(spark, str(tmp_path)).select("position", "reply_to", "text")
+    assert sorted(result.collect()) == [(0, None, texts[0]), (1, 0, "I do."), (2, None, texts[1])]
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     rows = [(None, None, None, f"> {long}\nb"), (None, 5, "user", long), (1, 0, "user", None), (1, 0, "user", "")]
