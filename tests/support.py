@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -108,6 +108,20 @@ def running(query: StreamingQuery | Chain) -> Iterator[None]:
         query.stop()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[tuple[str, str]]]:
+    """Collect the path and the physical plan of every Parquet write in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        yield plans
+
+
 def input_rows(query: StreamingQuery) -> list[int]:
     """How many rows were read by each batch that read any. A file that is scanned twice counts twice."""
     return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]

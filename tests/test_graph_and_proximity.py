@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import graph, proximity
-from tests.support import distances, records, table
+from tests.support import distances, plans_written, records, table
 
 
 def groups_of(nodes, edges) -> set[frozenset]:
@@ -110,3 +110,12 @@ def test_touching_groups_where_crowds_barely_reach_each_other(spark, direct):
     rows = proximity.placed_devices(registry(spark, positions)).withColumn("step", step)
     found = found_groups(proximity.with_touching_group(rows, 10_000, direct), "device_id")
     assert found == groups_of(range(len(positions)), np.argwhere(touching).tolist())
+
+
+def test_the_visits_to_nearby_cubes_are_not_broadcast(spark):
+    rows = proximity.placed_devices(registry(spark, [(5.0, 52.0), (5.1, 52.0), (6.0, 52.0)]))
+    with plans_written() as plans:
+        found = proximity.with_touching_group(rows.withColumn("step", F.lit(0)), 10_000)
+    assert found_groups(found, "device_id") == {frozenset({0, 1}), frozenset({2})}
+    (pairing,) = (plan for path, plan in plans if "/box-pairs-" in path)
+    assert "Broadcast" not in pairing
