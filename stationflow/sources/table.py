@@ -42,6 +42,10 @@ class Period:
         day = as_utc(moment).date()
         return day.replace(day=1) if self.monthly else day
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each period in as few tasks as its size allows, so that it is written as few files."""
+        return rows.withColumn(self.name, self.of_row()).hint("rebalance", self.name)
+
 
 BY_MONTH = Period("month", monthly=True)
 

@@ -169,4 +169,4 @@ class Warehouse:
 
     def note_rain(self, wet_ticks: DataFrame, load: str) -> None:
         """Add one batch's rain to ``wet_ticks``. Later batches read it again and again, so it gets few files."""
-        self.wet_ticks.append(wet_ticks.hint("rebalance", "own_tick"), load)
+        self.wet_ticks.append(self.wet_ticks.period.gathered(wet_ticks), load)

@@ -1,7 +1,7 @@
 """Live network reports: one stream of readings fanned out to every account, each at its own interval.
 
-Two aggregations are chained. The first reduces readings to minutes, of which every interval is a whole number. Only
-those minutes are joined to the accounts' intervals, and the second sums them up in each interval's open tick.
+Readings are joined to the distinct intervals of their device's accounts, and summed up in each interval's open tick. So
+Spark's state has one row per device, interval and open tick.
 """
 
 from datetime import timedelta
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.times import MINUTE, micros, shifted, tick_after
+from stationflow.functions.times import HOUR, MINUTE, floor_time, micros, shifted, tick_after
 from stationflow.operators.accounts import enabled_accounts
-from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_MEANS, RECENT_WIND_SPAN
+from stationflow.operators.horizons import INTERVAL_MEANS, RAIN_SPANS, RECENT_WIND_SPAN, averaged_values
 from stationflow.operators.reports import is_due_by_network, mixed_reports
 from stationflow.operators.requests import encode_requests
 from stationflow.sources.folders import Folder
@@ -21,11 +21,13 @@ from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming.feed import Feed
 from stationflow.streaming.rain import counting_only
 from stationflow.streaming.running import LATENESS, Outputs, start_together
-from stationflow.streaming.state import postponed
+from stationflow.streaming.state import closing_at, postponed
 from stationflow.streaming.totals import by_tick, with_rain
 
 REPORT_INPUTS = ("device_id", "ts", "rainfall_mm", *INTERVAL_MEANS)
 _SCHEDULE = ["device_id", "interval"]
+# Spark splits no hot key in a stateful query, so the hours of a station's backlog are dealt over this many tasks.
+_LANES = 8
 
 
 def stream_network_reports(
@@ -59,38 +61,33 @@ def stream_network_reports(
 
 def closed_ticks(readings: DataFrame, accounts: DataFrame, lateness: timedelta) -> DataFrame:
     """From a stream of readings, the means of each device and ``interval`` at each tick ``ts``, as that closes."""
-    minutes = by_tick(readings, MINUTE, lateness).agg(
-        F.count("*").alias("n_readings"),
-        F.max("ts").alias("last_ts"),
-        *(F.sum(name).alias(name) for name in INTERVAL_MEANS),
-        *(F.count(name).alias(f"n_{name}") for name in INTERVAL_MEANS),
-    )
-    interval, tick = F.col("interval"), F.col("ts")
-    own = tick_after("last_ts", interval)
+    interval, tick = F.col("interval"), F.col("tick")
+    own = tick_after("ts", interval)
     # Only a one-minute interval is so short that a reading is still among the recent wind of the tick after its own.
     ticks = F.when(interval < micros(RECENT_WIND_SPAN), F.array(own, shifted(own, interval))).otherwise(F.array(own))
+    lane, every_lane = F.pmod(F.hash(floor_time("ts", HOUR)), _LANES), F.explode(F.lit(list(range(_LANES))))
+    schedules = _subscriptions(accounts).select(*_SCHEDULE).distinct().withColumn("lane", every_lane)
     fanned_out = (
-        minutes.join(_subscriptions(accounts).select(*_SCHEDULE).distinct(), "device_id")
-        .withColumn("ts", F.explode(ticks))
-        .where(F.col("first_tick") <= tick)
-        .withColumns({"is_own": tick == own, "is_recent": F.col("last_ts") >= shifted(tick, -RECENT_WIND_SPAN)})
+        closing_at(readings, shifted("ts", lateness))
+        .withColumn("lane", lane)
+        # Both sides grow with the fleet, so neither may be broadcast, however small a batch's files are.
+        .join(schedules.hint("shuffle_hash"), ["device_id", "lane"])
+        .withColumn("tick", F.explode(ticks))
+        .where(F.col("received_at") < shifted(tick, lateness))
+        .withColumns({"is_own": tick == own, "is_recent": F.col("ts") >= shifted(tick, -RECENT_WIND_SPAN)})
     )
-
-    def summed(name: str, within: str = "is_own") -> Column:
-        return F.sum(F.when(F.col(within), F.col(name)))
-
-    means = {name: (name, "is_own") for name in INTERVAL_MEANS}
-    means |= {name: (source, "is_recent") for name, source in RECENT_WIND_MEANS.items()}
+    means = averaged_values(F.col("is_own"), F.col("is_recent"))
     return (
         postponed(fanned_out, shifted(tick, lateness))
-        .groupBy(*_SCHEDULE, "ts", "closes_at")
+        .groupBy(*_SCHEDULE, "tick", "closes_at")
         .agg(
-            summed("n_readings").alias("n_readings"),
-            F.max("last_ts").alias("last_ts"),
-            *(F.try_divide(summed(of, on), summed(f"n_{of}", on)).alias(name) for name, (of, on) in means.items()),
+            F.count_if("is_own").alias("n_readings"),
+            F.max("ts").alias("last_ts"),
+            *(F.avg(value).alias(name) for name, value in means.items()),
         )
         .where(F.col("n_readings") > 0)
         .drop("closes_at")
+        .withColumnRenamed("tick", "ts")
     )
 
 

@@ -101,7 +101,7 @@ def with_rain(ticks: DataFrame, wet_ticks: Table, spans: Spans | None = None) ->
     key = ["device_id", "interval", "ts"]
     sums = (
         wet.where(F.col(wet_ticks.period.name) >= wet_ticks.period.of(interval_start))
-        .join(ticks.select("device_id", length).distinct(), "device_id")
+        .join(ticks.select("device_id", length).distinct().hint("shuffle_hash"), "device_id")
         .withColumn("ts", _closing_tick(length))
         .where(F.col("first_tick") <= F.col("ts"))
         .groupBy(key)

@@ -181,6 +181,17 @@ def test_a_month_and_a_year_of_rain_survive_restarts(spark, folder, warehouse):
     assert "&monthrainin=24.0&yearrainin=30.0&" in sent[-1]["query_string"]
 
 
+def test_a_batch_that_closes_a_backlog_of_reports_broadcasts_none_of_it(spark, folder, warehouse, capsys):
+    feed, settings = Feed(folder / "feed", schemas.READINGS), accounts(spark, [{"interval_minutes": 30}], "windy")
+    feed.publish(readings(spark, [{"ts": at(minute), "temperature_c": minute} for minute in range(60)]), END_OF_TIME)
+    query = reports.stream_network_reports(feed, settings, warehouse, folder / "checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert column(warehouse.outbox.read(), "temp", "ts") == [14.5, 44.5]
+
+
 def test_live_ingest_stores_a_line_once_when_its_copies_arrive_apart(spark, folder, warehouse):
     feed, receivers = Feed(folder / "feed", schemas.RECEIVER_LINES), table(spark, schemas.RECEIVERS, [])
     captured = lines(spark, [packet_line(at(0)), {"line": "read timeout"}, packet_line(at(1), id=5)])
