@@ -7,13 +7,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import geo
 from stationflow.functions.numeric import round_doubles
 from stationflow.operators.climate import hourly_temperature
-from stationflow.operators.proximity import nearest_stations, nearest_to, placed_devices
+from stationflow.operators.joins import look_up
+from stationflow.operators.proximity import cubes_near, nearest_stations, nearest_to, placed_devices
 from stationflow.operators.regional import beside_neighbours
 from stationflow.session import parallelism
 from stationflow.sources.workspace import materialize
@@ -21,6 +22,11 @@ from stationflow.sources.workspace import materialize
 NEIGHBOURS = 12
 RADIUS_M = 50_000
 NODES_PER_DEGREE = 10
+# The sites of a tile are compared with all stations in reach if those are no more than this; crowds are searched.
+STATIONS_PER_TILE = 512
+_TILE = ["hour_start", "cube"]
+_REPORTS_PER_TASK = 50_000
+_SITES_PER_STEP = 1024
 # Without any nugget, two stations at one position would make the kriging system singular.
 _LEAST_NUGGET = 1e-4
 _SURFACE = "lon double, lat double, hour_start timestamp, n_stations int, temperature_c double, uncertainty_c double"
@@ -119,44 +125,103 @@ def krige(
     neighbours: int = NEIGHBOURS,
     radius_m: int = RADIUS_M,
 ) -> DataFrame:
-    """Estimate each ``lon, lat, hour_start`` of ``sites`` from the nearest devices that have a temperature then."""
-    place = ["hour_start", "point"]
+    """Estimate each ``lon, lat, hour_start`` of ``sites`` from the nearest devices that have a temperature then.
+
+    Sites far outnumber stations, and those close together have the same few in reach. So they are grouped into tiles,
+    each a cube in one hour, and a station is sent once to every tile that it reaches instead of to every site.
+    """
+    limit, point = geo.chord_limit(radius_m), F.col("point")
+    side = 2 * limit
     reports = materialize(temperatures.join(placed_devices(devices).drop("lon", "lat"), "device_id"), "reports")
-    # Sites are few bytes but much work, so they must not be coalesced by size.
-    sites = sites.repartition(parallelism(sites.sparkSession), "lon", "lat", "hour_start")
-    sites = sites.select("lon", "lat", "hour_start", geo.point(F.col("lon"), F.col("lat")).alias("point"))
-    sites = materialize(sites, "sites")
-    offsets = ((F.col("station")[axis] - F.col("point")[axis]).alias(axis) for axis in geo.AXES)
+    sites = materialize(sites.select("lon", "lat", "hour_start"), "sites")
+    sites = sites.withColumn("point", geo.point(F.col("lon"), F.col("lat"))).withColumn("cube", geo.cube(point, side))
+    in_reach = cubes_near(reports, geo.as_box(point), limit, side)
+    crowded = materialize(in_reach.groupBy(_TILE).count().where(F.col("count") > STATIONS_PER_TILE), "crowded-tiles")
+
+    # Tiles are few bytes but much work, so they must not be coalesced by size.
+    tasks = max(parallelism(sites.sparkSession), math.ceil(reports.count() / _REPORTS_PER_TASK))
+    tiles = sites.repartition(tasks, *_TILE).groupBy(_TILE).agg(F.collect_set(F.struct("lon", "lat")).alias("sites"))
+    stations = look_up(in_reach, crowded, _TILE, "anti").repartition(tasks, *_TILE).groupBy(_TILE).agg(_stations())
+    tiles = tiles.join(stations.hint("merge"), _TILE).drop("cube")
+    if not crowded.isEmpty():
+        crowds = look_up(in_reach, crowded, _TILE, "semi").select("device_id", "hour_start").distinct()
+        crowds = materialize(reports.join(crowds.hint("merge"), ["device_id", "hour_start"]), "crowds")
+        near_crowds = materialize(look_up(sites, crowded, _TILE, "semi").drop("cube").distinct(), "sites")
+        tiles = tiles.unionByName(_searched(near_crowds, crowds, neighbours, radius_m))
+    located = F.transform("sites", lambda site: site.withField("point", geo.point(site["lon"], site["lat"])))
+    return tiles.withColumn("sites", located).mapInArrow(partial(_estimate, variogram, neighbours, radius_m), _SURFACE)
+
+
+def _stations() -> Column:
+    """Aggregate: the reports of a group, by rising id."""
+    return F.sort_array(F.collect_list(F.struct("device_id", "point", "temperature_c"))).alias("stations")
+
+
+def _searched(sites: DataFrame, reports: DataFrame, neighbours: int, radius_m: int) -> DataFrame:
+    """Each site as a tile of its own, with only its nearest stations, however many are in reach."""
+    place = ["hour_start", "point"]
+    nearest = nearest_to(sites.select(place), reports, neighbours, radius_m, ["hour_start"])
     return (
-        sites.join(nearest_to(sites.select(place), reports, neighbours, radius_m, ["hour_start"]), place)
-        .withColumn("device_id", F.explode("nearest.neighbour_id"))
-        .join(reports.withColumnRenamed("point", "station"), ["device_id", "hour_start"])
+        sites.join(nearest.hint("merge"), place)
+        .select("lon", "lat", "hour_start", F.explode("nearest.neighbour_id").alias("device_id"))
+        .join(reports.hint("merge"), ["device_id", "hour_start"])
         .groupBy("lon", "lat", "hour_start")
-        .agg(F.collect_list(F.struct(*offsets, "temperature_c")).alias("stations"))
-        .mapInArrow(partial(_solve, variogram), _SURFACE)
+        .agg(_stations())
+        .select("hour_start", F.array(F.struct("lon", "lat")).alias("sites"), "stations")
     )
 
 
-def _solve(variogram: Variogram, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve the kriging systems of a batch, all those of one size at once."""
+def _estimate(
+    variogram: Variogram, neighbours: int, radius_m: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn tiles into a row for each site that has a station in range, a bounded number of sites at a time."""
     for batch in batches:
-        sizes = batch["stations"].value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        *axes, observed = (column.to_numpy() for column in batch["stations"].flatten().flatten())
-        offsets = np.column_stack(axes)
-        estimate, variance = np.empty(len(sizes)), np.empty(len(sizes))
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            members = starts[rows, None] + np.arange(size)
-            at = offsets[members]
-            # The last row and column make the weights add up to 1.
-            system, wanted = np.ones((len(rows), size + 1, size + 1)), np.ones((len(rows), size + 1))
-            system[:, :size, :size] = variogram.covariance(np.linalg.norm(at[:, :, None] - at[:, None], axis=-1))
-            system[:, :size, :size] += variogram.nugget * np.eye(size)
-            system[:, size, size] = 0
-            wanted[:, :size] = variogram.covariance(np.linalg.norm(at, axis=-1))
-            weights = np.linalg.solve(system, wanted[..., None])[..., 0]
-            estimate[rows] = np.sum(weights[:, :size] * observed[members], axis=1)
-            variance[rows] = variogram.sill - np.sum(weights * wanted, axis=1)
-        results = {"n_stations": sizes, "temperature_c": estimate, "uncertainty_c": np.sqrt(np.maximum(variance, 0))}
-        yield pa.record_batch({name: batch[name] for name in ("lon", "lat", "hour_start")} | results)
+        lon, lat, site_points = batch["sites"].flatten().flatten()
+        _, station_points, observed = batch["stations"].flatten().flatten()
+        site_points, station_points = (np.column_stack(points.flatten()) for points in (site_points, station_points))
+        tile = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths())
+        n_stations = batch["stations"].value_lengths().to_numpy()
+        ends = np.cumsum(n_stations)
+        for start in range(0, len(tile), _SITES_PER_STEP):
+            own = tile[start : start + _SITES_PER_STEP]
+            counts = n_stations[own]
+            site = np.repeat(start + np.arange(len(own)), counts)
+            station = np.arange(len(site)) + np.repeat(ends[own] - np.cumsum(counts), counts)
+            offsets = station_points[station] - site_points[site]
+            chosen = _nearest_pairs(site, offsets, neighbours, radius_m)
+            found, sizes = np.unique(site[chosen], return_counts=True)
+            hours = batch["hour_start"].take(tile[found])
+            place = {"lon": lon.take(found), "lat": lat.take(found), "hour_start": hours}
+            results = _solve(variogram, sizes, offsets[chosen], observed.to_numpy()[station[chosen]])
+            yield pa.record_batch(place | {"n_stations": sizes.astype(np.int32)} | results)
+
+
+def _nearest_pairs(site: np.ndarray, offsets: np.ndarray, k: int, radius_m: int) -> np.ndarray:
+    """The indexes of each site's ``k`` nearest pairs in range, ranked by whole metres and then as they are listed."""
+    chords = np.linalg.norm(offsets, axis=1)
+    pairs = np.flatnonzero(chords < geo.chord_limit(radius_m))
+    diameter = 2 * geo.EARTH_RADIUS_M
+    metres = np.floor(diameter * np.arcsin(chords[pairs] / diameter) + 0.5)
+    pairs = pairs[np.lexsort((metres, site[pairs]))]
+    rank = np.arange(len(pairs)) - np.searchsorted(site[pairs], site[pairs])
+    return pairs[rank < k]
+
+
+def _solve(variogram: Variogram, sizes: np.ndarray, offsets: np.ndarray, observed: np.ndarray) -> dict[str, np.ndarray]:
+    """Solve the kriging systems of sites with ``sizes`` stations each, all those of one size at once."""
+    starts = np.cumsum(sizes) - sizes
+    estimate, variance = np.empty(len(sizes)), np.empty(len(sizes))
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        members = starts[rows, None] + np.arange(size)
+        at = offsets[members]
+        apart = np.sqrt(sum((along[:, :, None] - along[:, None]) ** 2 for along in np.moveaxis(at, -1, 0)))
+        # The last row and column make the weights add up to 1.
+        system, wanted = np.ones((len(rows), size + 1, size + 1)), np.ones((len(rows), size + 1))
+        system[:, :size, :size] = variogram.covariance(apart) + variogram.nugget * np.eye(size)
+        system[:, size, size] = 0
+        wanted[:, :size] = variogram.covariance(np.linalg.norm(at, axis=-1))
+        weights = np.linalg.solve(system, wanted[..., None])[..., 0]
+        estimate[rows] = np.sum(weights[:, :size] * observed[members], axis=1)
+        variance[rows] = variogram.sill - np.sum(weights * wanted, axis=1)
+    return {"temperature_c": estimate, "uncertainty_c": np.sqrt(np.maximum(variance, 0))}

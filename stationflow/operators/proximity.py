@@ -58,14 +58,14 @@ def nearest_to(sites: DataFrame, placed: DataFrame, k: int, radius_m: int, by: S
     # The extra metre takes in every device whose rounded distance could tie with the kth.
     proven_reach = geo.farthest_chord(geo.as_box(point), F.col("box")) + 1.001
     searches = (
-        look_up(in_every_grid(sites), full_cubes, place, "left")
+        look_up(in_every_grid(sites), full_cubes.hint("merge"), place, "left")
         .groupBy(site)
         .agg(
             F.least(F.min(F.when(F.col("box").isNotNull(), side)), F.lit(limit)).alias("side"),
             F.least(F.min(proven_reach), F.lit(limit)).alias("reach"),
         )
     )
-    visits = _cubes_near(materialize(searches, "searches"), geo.as_box(point), F.col("reach"), side)
+    visits = cubes_near(materialize(searches, "searches"), geo.as_box(point), F.col("reach"), side)
     return _search(visits, candidates.withColumn("part", F.col("cube")), k, by)
 
 
@@ -82,10 +82,11 @@ def _search(visits: DataFrame, devices: DataFrame, k: int, by: Sequence[str]) ->
     best = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest")
     apart, gap = geo.chord(point, F.col("other")), geo.nearest_chord(geo.as_box(point), F.col("box"))
     last_compared = F.element_at("lowest", -1)["neighbour_id"]
+    # Visits and grids multiply rows, which Spark's estimates overlook. The hints keep it from broadcasting them.
     while True:
         parts = _first(devices, [*place, "part"], size, "device_id").groupBy(*place, "part").agg(lowest.alias("lowest"))
         boxes = devices.groupBy(*place, "part").agg(geo.bounding_box(point).alias("box"))
-        parts = materialize(parts.join(boxes, [*place, "part"]), "parts")
+        parts = materialize(parts.join(boxes.hint("merge"), [*place, "part"]), "parts").hint("merge")
         found = (
             look_up(visits, parts, place)
             .where(gap < F.col("reach"))
@@ -139,7 +140,7 @@ def _first(rows: DataFrame, keys: Sequence[str], k: int, *order: str) -> DataFra
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
-def _cubes_near(rows: DataFrame, box: Column, reach: Column | float, side: Column | float) -> DataFrame:
+def cubes_near(rows: DataFrame, box: Column, reach: Column | float, side: Column | float) -> DataFrame:
     """One row for each grid ``cube`` that comes within ``reach`` of the row's box along every axis."""
     for axis in geo.AXES:
         first, last = F.floor((box["low"][axis] - reach) / side), F.floor((box["high"][axis] + reach) / side)
@@ -160,7 +161,7 @@ def _nearby_nodes(nodes: DataFrame, limit: float) -> DataFrame:
     waiting = _as_end(nodes, "b", "step", geo.cube(F.col("box.low"), coarse).alias("cube"))
     visiting = _as_end(nodes, "a", F.col("step").alias("own_step"))
     return (
-        _cubes_near(visiting, F.col("box_a"), limit + limit / math.sqrt(3), coarse)
+        cubes_near(visiting, F.col("box_a"), limit + limit / math.sqrt(3), coarse)
         .withColumn("step", F.explode(F.array("own_step", F.col("own_step") + 1)))
         .join(waiting.hint("shuffle_hash"), ["step", "cube"])
         .where((F.col("step") > F.col("own_step")) | (F.col("a") < F.col("b")))

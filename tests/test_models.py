@@ -178,3 +178,25 @@ def test_the_surface_covers_its_radius_from_the_stations_that_reported_in_each_h
     }
     found = records(surface.temperature_surface(readings(spark, rows), devices))
     assert {(row["lon"], row["lat"], row["hour_start"]): row["n_stations"] for row in found} == expected
+
+
+def test_only_sites_near_a_crowd_are_searched_and_both_ways_give_the_same_surface(spark, monkeypatch):
+    chance, searched, search = np.random.default_rng(0), [], surface.nearest_to
+    places = [*chance.normal((5, 52), 0.05, (60, 2)), *chance.normal((20, 45), 0.2, (10, 2)), *[(20.0, 45.0)] * 15]
+    rows = [{"device_id": n, "lon": lon, "lat": lat} for n, (lon, lat) in enumerate(places)]
+    devices = table(spark, schemas.DEVICES, rows)
+    heard = readings(spark, [{"device_id": n, "ts": at(), "temperature_c": n} for n in range(len(places))])
+    temperatures = hourly_temperature(heard)
+    nodes = surface.grid_nodes(temperatures, devices)
+
+    def noting(sites, reports, *more):
+        searched.append(reports.count())
+        return search(sites, reports, *more)
+
+    monkeypatch.setattr(surface, "nearest_to", noting)
+    by_tile = surface.krige(nodes, temperatures, devices, surface.Variogram()).toArrow()
+    assert searched == []
+    for most in (30, 0):
+        monkeypatch.setattr(surface, "STATIONS_PER_TILE", most)
+        assert_same_rows(surface.krige(nodes, temperatures, devices, surface.Variogram()), by_tile)
+    assert searched == [60, 85]
