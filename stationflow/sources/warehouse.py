@@ -1,7 +1,8 @@
 """The stored tables of one installation."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ type ArchiveTarget = Archive | NarrowArchive | InstallationArchive
 
 # A collector numbers the lines of all receivers together, but bare text captures are numbered per receiver.
 ARRIVAL_KEY = ("receiver_id", "seq")
+# About 100 MB of readings in memory, which is ten times their size in a file.
+ROWS_PER_TASK = 500_000
 _FEW_PERIODS = 8
 # Wide enough for a garbled radio id, which gets registered like any other.
 _DEVICE_TEXT_LENGTHS = {"model": 1000, "model_id": 20_000, "location": 1000}
@@ -39,18 +42,18 @@ class ArrivalLog(Table):
     def add(self, rows: DataFrame) -> Load:
         """Append the rows that are not stored yet. ``rows`` must not repeat a key itself.
 
-        Busy periods are written by the tasks that already hold their rows. When a load also has many quiet periods,
-        each of those is gathered in one task, or every task would leave a tiny file in every one.
+        A task sorts its rows by period before it writes them, and leaves a file in each period that it has. So a load
+        that is large or has many periods is first cut into ranges of periods and numbers, each of bounded size.
         """
-        census, tasks = self._census(rows), parallelism(rows.sparkSession)
+        census = self._census(rows)
         rows = self._unseen(rows, census)
-        fair_share = sum(period.n_rows for period in census) / tasks
-        busy = [period.name for period in census if period.n_rows > fair_share]
-        if len(census) - len(busy) > _FEW_PERIODS:
-            is_busy = self.period.of_row().isin([date.fromisoformat(name) for name in busy])
-            rows = rows.where(is_busy).union(rows.where(~is_busy).repartition(tasks, self.period.of_row()))
+        if _is_large(census) or len(census) > _FEW_PERIODS:
+            rows = rows.repartitionByRange(self._tasks(census), self.period.of_row(), "seq", *self.key)
         return self.append(rows)
 
+    def _tasks(self, census: list[Row]) -> int:
+        return max(parallelism(self.folder.spark), ceil(sum(period.n_rows for period in census) / ROWS_PER_TASK))
+
     def _census(self, rows: DataFrame) -> list[Row]:
         """One row per period that ``rows`` touch, so the calendar bounds it."""
         periods = rows.groupBy(self.period.of_row().alias("name"))
@@ -63,7 +66,14 @@ class ArrivalLog(Table):
             return rows
         in_range = F.col("seq").between(min(period.first for period in census), max(period.last for period in census))
         names = {period.name for period in census}
-        return rows.join(self.read_periods(lambda name: name in names).where(in_range), self.key, "left_anti")
+        stored = self.read_periods(lambda name: name in names).where(in_range).select(self.key)
+        if _is_large(census) and self.exists():
+            rows, stored = (side.repartition(self._tasks(census), *self.key) for side in (rows, stored))
+        return rows.join(stored, self.key, "left_anti")
+
+
+def _is_large(census: list[Row]) -> bool:
+    return sum(period.n_rows for period in census) > ROWS_PER_TASK
 
 
 class ReadingStore(ArrivalLog):

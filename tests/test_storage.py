@@ -34,6 +34,16 @@ def test_a_scan_includes_both_ends_and_lists_only_its_dates(warehouse, fortnight
     assert len(found.inputFiles()) == 2
 
 
+def test_a_large_load_is_written_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stationflow.sources.warehouse.ROWS_PER_TASK", 100, raising=False)
+    heard = readings(spark, [{"ts": at(days=n % 2)} for n in range(3000)]).coalesce(1)
+    for load in (heard.where("seq <= 1000"), heard):
+        warehouse.readings.add(load)
+    assert warehouse.readings.add(heard).is_empty()
+    assert_same_rows(warehouse.readings.read().drop("reading_date"), heard)
+    assert max(column(warehouse.readings.read().groupBy(F.input_file_name()).count(), "count")) <= 200
+
+
 def test_a_load_that_stopped_between_two_dates_is_completed(warehouse, fortnight):
     warehouse.readings.create_if_missing()
     with crash_on_publishing("reading_date=2023-12-25"):
