@@ -1,9 +1,10 @@
 """Live rain totals over trailing spans.
 
-Rain is first summed per tick. A span of up to a day is then a sliding window over those sums, in Spark's state. A year
-would copy each sum into 35,040 quarter-hours, so for long spans the wet ticks, which are few, are appended to a table.
+Rain is first summed per tick, in Spark's state. Sliding windows there would copy each sum into 96 quarter-hours for a
+day and into 35,040 for a year. So closed sums are appended to a table, from which the totals of closed ticks are taken.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,13 +29,14 @@ from stationflow.functions.times import (
 )
 from stationflow.operators.horizons import RAIN_SPANS, Spans, rain_total, with_exact_rain
 from stationflow.sources.folders import Folder
-from stationflow.sources.table import Table
+from stationflow.sources.table import Period, Table
 from stationflow.streaming.feed import Feed
-from stationflow.streaming.running import LATENESS, start
+from stationflow.streaming.running import LATENESS, Outputs, start_together
 from stationflow.streaming.state import closing_at, postponed
 
 ROLLING_SPANS = {name: RAIN_SPANS[name] for name in ("rain_1h", "rain_6h", "rain_24h")}
 ROLLING_RAIN_INPUTS = ("device_id", "ts", "rainfall_mm")
+_TICK_SUMS = StructType([*schemas.WET_TICKS, *schemas.columns(("n", schemas.LONG))])
 
 
 def rolling_rain_schema(spans: Spans = ROLLING_SPANS) -> StructType:
@@ -58,33 +60,79 @@ def stream_rolling_rain(
     """At every tick, append the trailing rain of each device that has a reading within the longest span.
 
     A tick closes ``lateness`` after it. A reading that comes later misses it, and counts in the later ticks that still
-    cover it. A device has one open window per step of the longest span, 96 by default, however often it sends.
+    cover it. Spark's state holds the sums of open ticks, and one row for the whole fleet per tick that is still owed.
+    Closed sums are kept in the checkpoint, and only those within the longest span of a closing tick are read.
     """
     if any(span % step for span in spans.values()):
         raise ValueError("the step must divide every span")
-    ticks = by_tick(readings.stream(), step, lateness).agg(F.count("*").alias("n"), F.sum("rainfall_mm").alias("rain"))
+    stream, oldest = readings.stream(), micros(max(spans.values()) - step)
+    closed_sums = Table(checkpoint / "tick_sums", _TICK_SUMS, Period("tick_date", "own_tick"))
 
-    # A sum enters the windows that end from the first open tick on, at these distances from its own tick.
-    age, youngest, oldest = F.col("age"), elapsed("own_tick", "first_tick"), F.lit(micros(max(spans.values()) - step))
+    # A sum counts in the ticks from the first open one on, at these distances from its own tick.
+    youngest = elapsed("own_tick", "first_tick")
+    sums = by_tick(stream, step, lateness).agg(F.count("*").alias("n"), F.sum("rainfall_mm").alias("rainfall_mm"))
     covered = (
-        ticks.where(youngest <= oldest)
-        .withColumn("age", F.explode(F.sequence(youngest, oldest, F.lit(micros(step)))))
-        .withColumn("ts", shifted("own_tick", age))
+        by_tick(stream, step, lateness, keys=())
+        .count()
+        .where(youngest <= oldest)
+        .withColumn("age", F.explode(F.sequence(youngest, F.lit(oldest), F.lit(micros(step)))))
+        .withColumn("ts", shifted("own_tick", F.col("age")))
     )
-    totals = (total(F.when(age < micros(span), F.col("rain"))).alias(name) for name, span in spans.items())
-    windows = postponed(covered, shifted("ts", lateness)).groupBy("device_id", "ts", "closes_at")
-    return start(round_doubles(windows.agg(F.sum("n").alias("n_readings"), *totals)), target.append, checkpoint, every)
+    ticks = postponed(covered, shifted("ts", lateness)).groupBy("ts", "closes_at").count()
 
+    def append(outputs: Outputs) -> None:
+        if "sums" in outputs:
+            closed_sums.append(closed_sums.period.gathered(outputs["sums"]), outputs.load)
+        if "ticks" in outputs:
+            first, last = outputs["ticks"].agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+            known = closed_sums.scan(from_micros(first - oldest), from_micros(last))
+            target.append(round_doubles(_rolling_totals(known, first, last, spans, micros(step))), outputs.load)
 
-def by_tick(readings: DataFrame, step: timedelta, lateness: timedelta) -> GroupedData:
-    """A stream's readings by device, ``own_tick``, and the ``first_tick`` that was still open when they arrived.
+    target.create_if_missing()
+    return start_together({"sums": sums.where(youngest <= oldest), "ticks": ticks}, append, checkpoint, every)
+
+
+def _rolling_totals(sums: DataFrame, first: int, last: int, spans: Spans, step: int) -> DataFrame:
+    """The totals at the ticks from ``first`` to ``last``. Those and the ``step`` are in microseconds.
+
+    A count changes where a sum enters and where it leaves the longest span, and the ticks between are filled in last.
+    Rain is never subtracted, which could leave a trace of it: the few wet sums are added to each tick that covers them.
+    """
+    own, at, rain = F.unix_micros("own_tick"), F.col("at"), F.col("rainfall_mm")
+    enters = F.greatest(F.unix_micros("first_tick"), F.lit(first))
+    leaves = F.least(own + micros(max(spans.values())), F.lit(last + step))
+    counted = sums.where(enters < leaves)
+    steps = (F.struct(tick.alias("at"), (sign * F.col("n")).alias("n")) for tick, sign in ((enters, 1), (leaves, -1)))
+    wet = (
+        counted.where(rain != 0)
+        .withColumn("at", F.explode(F.sequence(enters, leaves - step, F.lit(step))))
+        .select("device_id", at, *(F.when(at - own < micros(span), rain).alias(name) for name, span in spans.items()))
+    )
+    in_time = Window.partitionBy("device_id").orderBy(at)
+    totals = (F.when(F.col("tick") == at, F.col(name)).otherwise(0.0).alias(name) for name in spans)
+    return (
+        counted.select("device_id", F.inline(F.array(*steps)))
+        .unionByName(wet, allowMissingColumns=True)
+        .groupBy("device_id", at)
+        .agg(F.sum("n").alias("n"), *(total(name).alias(name) for name in spans))
+        .withColumns({"n_readings": F.sum("n").over(in_time), "until": F.lead(at).over(in_time)})
+        .where(F.col("n_readings") > 0)
+        .withColumn("tick", F.explode(F.sequence(at, F.col("until") - step, F.lit(step))))
+        .select("device_id", F.timestamp_micros("tick").alias("ts"), "n_readings", *totals)
+    )
+
+
+def by_tick(
+    readings: DataFrame, step: timedelta, lateness: timedelta, keys: Sequence[str] = ("device_id",)
+) -> GroupedData:
+    """A stream's readings by ``keys``, ``own_tick``, and the ``first_tick`` that was still open when they arrived.
 
     A group closes together with that tick. Rows without a ``ts`` only move the clock.
     """
     own_tick, oldest_open = tick_after("ts", step), tick_after(shifted("received_at", -lateness), step)
     first_tick = F.when(own_tick < oldest_open, oldest_open).otherwise(own_tick)
     stamped = readings.withColumns({"own_tick": own_tick, "first_tick": first_tick})
-    return closing_at(stamped, shifted("first_tick", lateness)).groupBy(*schemas.WET_TICKS.names[:3], "closes_at")
+    return closing_at(stamped, shifted("first_tick", lateness)).groupBy(*keys, "own_tick", "first_tick", "closes_at")
 
 
 def with_rain(ticks: DataFrame, wet_ticks: Table, spans: Spans | None = None) -> DataFrame:

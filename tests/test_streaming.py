@@ -228,6 +228,18 @@ def test_rolling_rain_keeps_a_day_of_windows_and_counts_a_late_reading_in_later_
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 50 * 96
 
 
+def test_rolling_rain_keeps_no_state_per_device_and_future_tick(spark, folder):
+    feed, target = Feed(folder / "feed", schemas.READINGS), Table(folder / "rain", totals.rolling_rain_schema())
+    feed.publish(readings(spark, [{"ts": at(), "device_id": n, "rainfall_mm": n % 2} for n in range(50)]), at(60))
+    query = totals.stream_rolling_rain(feed, target, folder / "checkpoint")
+    query.awaitTermination()
+    assert sum(op.numRowsUpdated for batch in query.recentProgress for op in batch.stateOperators) == 50 + 1 + 96
+    feed.publish(heartbeat=END_OF_TIME)
+    totals.stream_rolling_rain(feed, target, folder / "checkpoint").awaitTermination()
+    assert column(target.read(), "n_readings") == [1] * 50 * 96
+    assert column(target.read().where("device_id = 1"), "rain_6h", "ts") == [1] * 24 + [0] * 72
+
+
 def test_vast_rain_counts_and_leaves_no_trace_in_later_totals(spark, folder):
     amounts = {0: 0.25, 20: 1e18, 40: 3.3e40, 200: 0.5}
     heard = readings(spark, [{"ts": at(minute), "rainfall_mm": mm} for minute, mm in amounts.items()])
