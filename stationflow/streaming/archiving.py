@@ -31,12 +31,14 @@ class LiveArchive:
     """Summaries from a stream of punctual readings that have a rain counter, but no rain yet.
 
     Open intervals wait in Spark's state as sums and counts, and only the counters wait row by row. All rain of an
-    interval is settled by the time that it closes, and is then read from the warehouse's ``wet_ticks``.
+    interval is settled by the time that it closes, and is then read from the warehouse's ``wet_ticks``. If it is
+    also needed ``for_uploads``, it is settled every minute, which takes more state.
     """
 
     warehouse: Warehouse
     interval: timedelta = QUARTER_HOUR
     lateness: timedelta = LATENESS
+    for_uploads: bool = True
 
     def streams(self, readings: DataFrame) -> dict[str, DataFrame]:
         """The outputs that the other methods need. Rows without a ``ts`` only move the clock."""
@@ -47,9 +49,8 @@ class LiveArchive:
 
     def book_rain(self, outputs: Outputs) -> DataFrame:
         """Note the rain of the readings that a batch has settled, and return it reading by reading."""
-        counters = self._counters()
-        booked = materialize(counters.increments(outputs), "booked")
-        tick = tick_after("ts", counters.slice_length)
+        booked = self._shared(self._counters().increments(outputs), "booked")
+        tick = tick_after("ts", self._wet_tick())
         wet = booked.where("rainfall_mm != 0").groupBy("device_id", tick.alias("own_tick"), tick.alias("first_tick"))
         self.warehouse.note_rain(wet.agg(F.sum("rainfall_mm").alias("rainfall_mm")), outputs.load)
         return booked
@@ -58,15 +59,22 @@ class LiveArchive:
         """After ``book_rain``, archive the intervals that a batch has closed, and return their unrounded measures."""
         dry = merge_measures(outputs["intervals"]).withColumn("interval", F.lit(micros(self.interval)).cast("long"))
         measures = with_rain(dry, self.warehouse.wet_ticks).withColumn("rainfall_mm", F.col("rain_interval"))
-        measures = materialize(measures, "measures")
+        measures = self._shared(measures, "measures")
         self.warehouse.archive.add(enrich_summary(measures), load=outputs.load)
         return measures
 
     def _counters(self) -> LiveCounters:
-        """Slices divide both the archive's interval and those of the accounts, which are whole minutes."""
-        slice_length = gcd(micros(self.interval), micros(MINUTE)) * MICROSECOND
+        slice_length = self._wet_tick() if self.for_uploads else self.interval
         return LiveCounters("device_id", COUNTER, ARRIVAL_KEY, self.lateness, slice_length)
 
+    def _wet_tick(self) -> timedelta:
+        """It divides both the archive's interval and those of the accounts, which are whole minutes."""
+        return gcd(micros(self.interval), micros(MINUTE)) * MICROSECOND
+
+    def _shared(self, rows: DataFrame, label: str) -> DataFrame:
+        """The archive reads these rows once, so they are written down only where there is a second reader."""
+        return materialize(rows, label) if self.for_uploads else rows
+
 
 def stream_archive(
     packets: Feed,
@@ -81,7 +89,8 @@ def stream_archive(
 
     Packets that are later than that still register their station, and then go to ``warehouse.late_packets``.
     """
-    readings, live = Feed.relay(checkpoint / "readings", schemas.READINGS), LiveArchive(warehouse, interval, lateness)
+    readings = Feed.relay(checkpoint / "readings", schemas.READINGS)
+    live = LiveArchive(warehouse, interval, lateness, for_uploads=False)
 
     def register(batch: DataFrame, load: str) -> None:
         heard, late = station_packets(batch, models), is_late(lateness)

@@ -4,7 +4,8 @@ Event time is cut into slices, and a slice is *settled* once every row that coul
 Spark's state holds two things:
 
 - each unsettled counter, keyed by its own row, so that a hot station is spread over all tasks;
-- each station's last settled counter, which is fed one row per station and slice.
+- each station's last settled counter, which is fed one row per station and slice. Stations share a state key by hash,
+  since each key costs several calls between Python and the state store.
 
 A batch then has its settled rows and the counters that they follow, and the batch operator does the rest.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import DataType
 
 from stationflow import schemas
 from stationflow.functions.times import MINUTE, elapsed, micros, shifted, tick_after
@@ -34,6 +36,8 @@ INCREMENTS = schemas.columns(
     ("ts", schemas.TIMESTAMP),
     ("counter_mm rainfall_mm", schemas.DOUBLE),
 )
+# The state keys that the stations' counters are dealt over. A million stations make about 16 KB for each.
+_SHELVES = 1024
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ class LiveCounters:
             .select("station", "counter", F.unix_micros("closes_at").alias("slice"))
         )
         schema = slice_ends.drop("slice").schema
-        opening = slice_ends.groupBy("station").transformWithState(_LastCounter(), schema, "append", "none")
+        shelves = slice_ends.withColumn("shelf", F.pmod(F.xxhash64("station"), _SHELVES)).groupBy("shelf")
+        opening = shelves.transformWithState(_LastCounters(schema["station"].dataType), schema, "append", "none")
         return {
             "settled": settled.withColumn("copy", every_copy).select(*columns),
             "opening_counters": opening.toDF(self.station, self.counter),
@@ -71,17 +76,23 @@ class LiveCounters:
         return rain_increments(outputs["settled"], [self.station], self.counter, outputs["opening_counters"], legacy)
 
 
-class _LastCounter(StatefulProcessor):
-    """Gives the counter that a station's newly settled slices follow, and keeps the one that they end on."""
+class _LastCounters(StatefulProcessor):
+    """Gives the counter that each station's newly settled slices follow, and keeps the one that they end on."""
+
+    def __init__(self, station_type: DataType):
+        self._schema = f"stations array<{station_type.simpleString()}>, counters array<double>"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._counter = handle.getValueState("counter", "counter double")
+        self._shelf = handle.getValueState("counter", self._schema)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        opening = self._counter.get()
-        self._counter.update((max(rows, key=lambda row: row.slice).counter,))
-        if opening:
-            yield Row(station=key[0], counter=opening[0])
+        opening, newest, closing = dict(zip(*(self._shelf.get() or ((), ())))), {}, {}
+        for station, counter, time_slice, _ in rows:
+            if time_slice >= newest.get(station, time_slice):
+                newest[station], closing[station] = time_slice, counter
+        kept = opening | closing
+        self._shelf.update((list(kept), list(kept.values())))
+        yield from (Row(station=station, counter=opening[station]) for station in closing if station in opening)
 
 
 def stream_rain_increments(

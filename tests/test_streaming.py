@@ -99,6 +99,17 @@ def test_a_station_that_floods_one_instant_is_split_and_its_counter_survives_res
     assert max(rows_per_task) < 15_000
 
 
+def test_a_fleet_shares_few_state_keys_and_each_station_continues_its_own_counter(spark, folder, warehouse):
+    feed, fleet = Feed(folder / "feed", schemas.PACKETS), range(2500)
+    for turn in (1, 2):
+        heard = [{"seq": 2 * n + turn, "ts": at(hours=turn), "model_id": str(n), "rain_mm": turn * n} for n in fleet]
+        feed.publish(packets(spark, heard), at(30, hours=turn))
+        job = archiving.stream_archive(feed, warehouse, folder / "checkpoint")
+        job.awaitTermination()
+    assert column(warehouse.archive.read(), "rainfall_mm", "ts", "device_id") == [0] * len(fleet) + list(fleet)
+    assert max(processor_updates(job.queries[-1])) <= 1024
+
+
 def test_a_copy_that_is_set_aside_suppresses_no_other(spark, folder):
     feed = Feed(folder / "feed", schemas.PACKETS)
     first, aside = Table(folder / "first", ingest.FIRST_COPIES), Table(folder / "aside", schemas.PACKETS)
