@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.jobs.retention import expire_readings
 from stationflow.sources.folders import Folder
 from stationflow.sources.table import Table
 from stationflow.sources.warehouse import ReadingStore
@@ -44,6 +45,17 @@ def test_a_large_load_is_written_in_tasks_of_bounded_size(spark, warehouse, monk
     assert max(column(warehouse.readings.read().groupBy(F.input_file_name()).count(), "count")) <= 200
 
 
+def test_a_long_history_is_stored_in_bounded_tasks_and_few_files_and_then_purged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stationflow.sources.warehouse.ROWS_PER_TASK", 100, raising=False)
+    history = [{"ts": at(days=-1 - n % 10)} for n in range(3000)]
+    warehouse.readings.add(readings(spark, history + [{"ts": at()}] * 1000))
+    rows_per_file = column(warehouse.readings.read().groupBy(F.input_file_name()).count(), "count")
+    assert max(rows_per_file) <= 200
+    assert len(rows_per_file) <= 40 + 10
+    (account,) = expire_readings(warehouse.readings, at()).collect()
+    assert (account.expired, account.kept) == (3000, 1000)
+
+
 def test_a_load_that_stopped_between_two_dates_is_completed(warehouse, fortnight):
     warehouse.readings.create_if_missing()
     with crash_on_publishing("reading_date=2023-12-25"):
