@@ -8,6 +8,7 @@ from stationflow.llm.linking import group_leaders, with_both
 from stationflow.llm.near_duplicates import NearDuplicates
 from stationflow.llm.odd_sketch import OddSketch
 from stationflow.llm.union_find import find_roots
+from stationflow.operators.joins import look_up
 from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_connected, least_similar, prose
 
 
@@ -67,6 +68,28 @@ def test_a_crowd_of_variants_costs_few_comparisons(spark):
     assert sum(compared) < 1200
 
 
+def test_tokens_that_few_variants_share_link_them_without_a_join(spark, monkeypatch):
+    """Beside a common core, 200 sets each have one token of their own, and 30 that they share with three others."""
+    sets = [[*range(70), 100 + n, *range(-30 * (n // 4 + 1), -30 * (n // 4))] for n in range(200)]
+    items = spark.createDataFrame([(n, n, [0], sets[n]) for n in range(200)], ["node", "rank", "buckets", "tokens"])
+    handed_back = []
+
+    def counting(rows, per_key, keys, how="inner"):
+        joined = look_up(rows, per_key, keys, how)
+        if "token" in keys:
+            handed_back.append(joined.count())
+        return joined
+
+    def verify(pairs, contents):
+        similar = "5 * size(array_intersect(left, right)) >= 4 * size(array_union(left, right))"
+        return with_both(pairs, contents, "tokens").where(similar)
+
+    monkeypatch.setattr("stationflow.llm.linking.look_up", counting)
+    leaders = group_leaders(items, lambda wanted: wanted.select("node", "tokens"), F.col("tokens"), verify, 80)
+    assert dict(leaders.collect()) == {n: n - n % 4 for n in range(200)}
+    assert handed_back == [0]
+
+
 def test_of_filled_in_forms_little_but_true_links_is_compared(spark):
     """One text has ten slots of ten values each, so two in three pairs of forms share a value."""
     rng, words = random.Random(0), prose(0, 200).split()
