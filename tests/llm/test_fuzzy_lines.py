@@ -101,6 +101,22 @@ def test_sketches_pass_similar_lines_of_any_length_and_stop_unrelated_ones(spark
     assert sorted(row.pair for row in passed.collect()) == list(range(len(similar)))
 
 
+def test_carried_columns_come_back_with_the_same_signatures(spark):
+    rows = [(n, -n if n % 3 else None, n % 2 == 0, prose(n, n) or "a") for n in range(20)]
+    lines = spark.createDataFrame(rows, "id long, place int, even boolean, line string")
+    assert sorted(FuzzyLines().buckets(lines, ["place", "even"]).collect()) == sorted(
+        FuzzyLines().buckets(lines).collect()
+    )
+
+
+def test_a_repeated_shingle_counts_once_on_either_side_of_the_threshold(spark):
+    pairs = [(" ".join([prose(n, 40)] * (1 + n % 3)), edited(prose(n, 40), n, 1 + n % 4)) for n in range(36)]
+    docs = spark.createDataFrame([(n, "\n".join(pair)) for n, pair in enumerate(pairs)], DOCUMENTS)
+    expected = [n for n, pair in enumerate(pairs) if similarity(*pair, 5) >= 0.8]
+    assert 0 < len(expected) < len(pairs)
+    assert sorted(row.doc_id for row in FuzzyLines().deduplicate(docs).collect() if row.removed_lines) == expected
+
+
 def test_odd_rows(spark):
     long = prose(0, 40_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a"), (4, "a"), (4, "b"), (5, long)]

@@ -68,6 +68,22 @@ def test_a_crowd_of_variants_costs_few_comparisons(spark):
     assert sum(compared) < 1200
 
 
+def test_no_pair_is_compared_twice(spark):
+    """The least node of a bucket is like no other, so the two similar sets meet only after both have failed with it."""
+    sets = [[*range(10)], [*range(20, 30)], [*range(20, 31)], [*range(40, 50)]]
+    items = spark.createDataFrame([(n, n, [0], sets[n]) for n in range(4)], ["node", "rank", "buckets", "tokens"])
+    compared = []
+
+    def verify(pairs, contents):
+        compared.extend(pairs.collect())
+        similar = "5 * size(array_intersect(left, right)) >= 4 * size(array_union(left, right))"
+        return with_both(pairs, contents, "tokens").where(similar)
+
+    leaders = group_leaders(items, lambda wanted: wanted.select("node", "tokens"), F.col("tokens"), verify, 80)
+    assert dict(leaders.collect()) == {1: 1, 2: 1}
+    assert sorted(compared) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+
+
 def test_tokens_that_few_variants_share_link_them_without_a_join(spark, monkeypatch):
     """Beside a common core, 200 sets each have one token of their own, and 30 that they share with three others."""
     sets = [[*range(70), 100 + n, *range(-30 * (n // 4 + 1), -30 * (n // 4))] for n in range(200)]
