@@ -1,12 +1,15 @@
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.llm import linking
 from stationflow.llm.fuzzy_lines import FuzzyLines
 from tests.llm.corpus import DOCUMENTS, edited, in_any_order, least_connected, least_similar, prose
+from tests.support import configured, plans_written
 
 
 def shingles(line: str, width: int) -> set:
@@ -117,6 +120,42 @@ def test_a_repeated_shingle_counts_once_on_either_side_of_the_threshold(spark):
     assert sorted(row.doc_id for row in FuzzyLines().deduplicate(docs).collect() if row.removed_lines) == expected
 
 
+@pytest.mark.parametrize("kind, ids, n_keys", [("long", [-1, 2, None], 3), ("string", ["a", "b", None], 4)])
+def test_shingles_are_grouped_by_an_id_only_if_it_is_no_number(spark, kind, ids, n_keys):
+    texts = [prose(0, 40), edited(prose(0, 40), 0, 1), prose(1, 40)]
+    docs = spark.createDataFrame(list(zip(ids, texts)), f"doc_id {kind}, text string")
+    with plans_written() as plans:
+        cut = {row.doc_id: row.removed_lines for row in FuzzyLines().deduplicate(docs).collect()}
+    assert cut == dict(zip(ids, [[], [0], []]))
+    (signing,) = (plan for path, plan in plans if "/signatures-" in path)
+    keys = re.findall(r"HashAggregate\(keys=\[([^]]*)], functions=\[partial_min", signing)
+    assert [names.count("#") for names in keys] == [n_keys]
+    assert spark.conf.get("spark.sql.codegen.aggregate.fastHashMap.capacityBit", None) is None
+
+
+@pytest.mark.parametrize("partition_bytes, join", [("64m", "ShuffledHashJoin"), ("1b", "SortMergeJoin")])
+def test_bucket_entries_are_sorted_only_if_the_shared_buckets_are_large(spark, monkeypatch, partition_bytes, join):
+    plans, materialize = {}, linking.materialize
+
+    def run_and_materialize(rows, label):
+        rows.collect()
+        plans[label] = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        return materialize(rows, label)
+
+    monkeypatch.setattr(linking, "materialize", run_and_materialize)
+    entries = spark.range(5000).selectExpr("id AS node", "xxhash64(id % 4990) AS bucket")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+    }
+    with configured(spark, settings):
+        _, members = linking._shared_buckets(entries)
+    expected = [(node, 2, node % 4990) for node in (*range(10), *range(4990, 5000))]
+    assert sorted(members.select("node", "members", "anchor").collect()) == expected
+    assert join in plans["members"]
+    assert spark.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", None) is None
+
+
 def test_odd_rows(spark):
     long = prose(0, 40_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a"), (4, "a"), (4, "b"), (5, long)]
